@@ -79,7 +79,8 @@ def occurs(schedule: Column) -> Column:
 def occurs_detail(schedule: Column) -> Column:
     """On which days a schedule fires, in words."""
     kind, interval, every = schedule.freq_type, schedule.freq_interval, schedule.freq_recurrence_factor
-    weekdays = F.concat_ws(", ", *[F.when(F.bit_get(interval, F.lit(bit)) == 1, day) for bit, day in enumerate(WEEKDAYS)])
+    set_days = [F.when(F.bit_get(interval, F.lit(bit)) == 1, day) for bit, day in enumerate(WEEKDAYS)]
+    weekdays = F.concat_ws(", ", *set_days)
     week, day = decode(schedule.freq_relative_interval, RELATIVE_WEEKS), decode(interval, RELATIVE_DAYS)
     return (
         F.when(kind == 1, "O")

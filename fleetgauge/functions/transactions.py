@@ -12,7 +12,11 @@ INTERNAL_DATABASE_ID = 32_767
 
 def writing_transactions() -> Column:
     """The entries that have begun to write, outside the engine's internal database."""
-    return F.filter("open_trans", lambda entry: entry.begin_time.isNotNull() & (entry.database_id != INTERNAL_DATABASE_ID))
+
+    def is_writing(entry: Column) -> Column:
+        return entry.begin_time.isNotNull() & (entry.database_id != INTERNAL_DATABASE_ID)
+
+    return F.filter("open_trans", is_writing)
 
 
 def log_use_by_database() -> Column:

@@ -37,7 +37,8 @@ def _reached_roles(members: DataFrame, principals: DataFrame) -> DataFrame:
     links = principals.selectExpr(
         *DATABASE, "principal_id AS source", "explode(member_of) AS target", "principal_id AS origin"
     )
-    with_members = direct(principals).select(*DATABASE, "origin").distinct()
+    everyone = principals.select(*DATABASE, "member_of").unionByName(members.select(*DATABASE, "member_of"))
+    with_members = direct(everyone).select(*DATABASE, "origin").distinct()
     above = graph.reach(links.join(with_members, [*DATABASE, "origin"], "left_semi"), DATABASE)
     nested = direct(members).join(above, [*DATABASE, "origin"])
     nested = nested.selectExpr(*members.columns, "node AS role_id", "distance + 1 AS distance")

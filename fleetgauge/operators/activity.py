@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions import agent, tasks, times
+from fleetgauge.functions import tasks, times
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.sessions import decoded_settings, is_blocked
 from fleetgauge.functions.statements import guarded_statement, statement
 from fleetgauge.functions.transactions import log_use_by_database, log_use_columns
-from fleetgauge.keys import BATCH, JOB, REQUEST, SAMPLE, SESSION
+from fleetgauge.keys import BATCH, REQUEST, SAMPLE, SESSION
 from fleetgauge.operators import graph
 from fleetgauge.operators.activity_options import DELTAS, FORMATTED_NUMBERS, ActivityOptions
 from fleetgauge.operators.blocked_resources import lock_wait_details
 from fleetgauge.operators.blockers import blocking_links
-from fleetgauge.operators.deltas import with_deltas
+from fleetgauge.operators.deltas import delta_columns, earlier_readings
+from fleetgauge.operators.jobs import agent_job_sessions
 from fleetgauge.operators.locks import lock_documents
 from fleetgauge.operators.plan_cache import batch_plan, statement_stat, usual_milliseconds
 from fleetgauge.operators.session_filter import with_blockers
@@ -47,17 +48,20 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
         shown = telemetry.sessions.where(options.sessions.condition())
     rows = _combined(_session_side(shown), _request_side(telemetry, options, wanted), options.requests_only)
 
+    if wanted & set(DELTAS.values()):
+        counters = [name for name, delta in DELTAS.items() if delta in wanted and name != "cpu_time"]
+        earlier = earlier_readings(rows, sample_intervals(telemetry.sessions), counters)
+        rows = _with_request_value(rows, earlier, "earlier").withColumns(delta_columns(counters))
     if "blocked_session_count" in wanted:
         rows = _with_followers(rows, telemetry.requests)
     if "locks" in wanted:
-        rows = _with_locks(rows, telemetry)
-    if wanted & set(DELTAS.values()):
-        counters = [name for name, delta in DELTAS.items() if delta in wanted and name != "cpu_time"]
-        rows = with_deltas(rows, sample_intervals(telemetry.sessions), counters, _all_counters(telemetry))
+        documents = lock_documents(telemetry.locks, telemetry.objects, telemetry.principals)
+        # The locks of an idle session are listed under request 0.
+        rows = _with_request_value(rows, documents, "locks", idle_id=0)
     if "additional_info" in wanted:
         rows = _with_additional_info(rows, telemetry, options)
-    # Texts and plans join last, so that they are never shuffled once per row.
     rows = _presented(rows, options, selected)
+    # Texts and plans join last, so that they are never shuffled once per row.
     if wanted & {"sql_text", "query_plan", "avg_elapsed_ms", "avg_duration"}:
         rows = _with_texts(rows, telemetry.batches, options)
     return rows.select(*REQUEST, *selected)
@@ -119,9 +123,11 @@ def _combined(sessions: DataFrame, requests: DataFrame, requests_only: bool) ->
     return joined.withColumns(shared).withColumns(derived)
 
 
-def _all_counters(telemetry: Telemetry) -> DataFrame:
-    """The rows to take deltas against. They are unfiltered, since a session may not have been shown a sample ago."""
-    return _combined(_session_side(telemetry.sessions), _requests_once(telemetry.requests), requests_only=False)
+def _with_request_value(rows: DataFrame, values: DataFrame, name: str, idle_id: int = -1) -> DataFrame:
+    """Add a column that ``values`` has per request. Joining by session spares the wide report rows a shuffle."""
+    request = F.coalesce("request_id", F.lit(idle_id))
+    per_session = values.groupBy(SESSION).agg(F.map_from_entries(F.collect_list(F.struct(request, name))).alias(name))
+    return rows.join(per_session, SESSION, "left").withColumn(name, F.try_element_at(name, request))
 
 
 def _with_followers(rows: DataFrame, requests: DataFrame) -> DataFrame:
@@ -129,29 +135,16 @@ def _with_followers(rows: DataFrame, requests: DataFrame) -> DataFrame:
     return rows.join(counts, SESSION, "left").withColumn("blocked_session_count", or_zero("followers"))
 
 
-def _with_locks(rows: DataFrame, telemetry: Telemetry) -> DataFrame:
-    """The locks of an idle session are listed under request 0."""
-    documents = lock_documents(telemetry.locks, telemetry.objects, telemetry.principals)
-    documents = documents.withColumnRenamed("request_id", "holder")
-    return rows.withColumn("holder", or_zero("request_id")).join(documents, [*SESSION, "holder"], "left")
-
-
 def _with_additional_info(rows: DataFrame, telemetry: Telemetry, options: ActivityOptions) -> DataFrame:
     waits = lock_wait_details(telemetry.requests, telemetry.objects).where(F.lit(options.tasks == "all"))
-    first_wait = F.min_by(F.struct(*waits.drop(*REQUEST, "task_id").columns), "task_id")
-    job = F.struct("job_id", "job_name", "step_id", agent.step_with_id("step_id").step_name.alias("step_name"))
-    info = F.struct(
-        *decoded_settings(),
-        F.col("command").alias("command_type"),
-        "sql_handle",
-        "plan_handle",
-        F.when(F.isnotnull("job_id"), job).alias("agent_job"),
-        "block_info",
-    )
+    first_wait = F.min_by(F.struct(*waits.drop(*REQUEST, "task_id").columns), "task_id").alias("block_info")
+    jobs = agent_job_sessions(telemetry.sessions, telemetry.jobs).where("job_id IS NOT NULL")
+    jobs = jobs.select(*SESSION, F.struct("job_id", "job_name", "step_id", "step_name").alias("agent_job"))
+    command = F.col("command").alias("command_type")
+    info = F.struct(*decoded_settings(), command, "sql_handle", "plan_handle", "agent_job", "block_info")
     return (
-        rows.join(waits.groupBy(REQUEST).agg(first_wait.alias("block_info")), REQUEST, "left")
-        .withColumns({"job_id": agent.job_id_of("program_name"), "step_id": agent.step_id_of("program_name")})
-        .join(telemetry.jobs.select(*JOB, "job_name", "steps"), JOB, "left")
+        _with_request_value(rows, waits.groupBy(REQUEST).agg(first_wait), "block_info")
+        .join(jobs, SESSION, "left")
         .withColumn("additional_info", info)
     )
 

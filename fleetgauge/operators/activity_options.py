@@ -75,7 +75,7 @@ class ActivityOptions:
     average_time: how long the statement usually takes.
     additional_info: session settings, the agent job and, with all tasks, the lock waited for.
     block_leaders: how many sessions wait behind each session, at any depth.
-    deltas: what each row consumed since the server's previous sample.
+    deltas: what each row consumed since the server's previous sample, if it was shown there too.
     columns: bracketed names with ``%`` and ``_`` wildcards. The key columns always come first. A column stands
         where it first fits, and a feature none of whose columns is listed or sorted by costs nothing.
     sort: bracketed names, each perhaps followed by ASC or DESC, that give ``position`` within a sample.

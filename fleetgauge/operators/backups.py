@@ -29,7 +29,8 @@ def backups_taken(backups: DataFrame, database: str) -> DataFrame:
     files = backups.where(equals_any_case("database_name", database)).select(
         *BACKUP, F.explode("devices").alias("device"), "backup_start_date", "backup_finish_date"
     )
-    return numbered(files.distinct(), SERVER, [F.desc_nulls_last("backup_finish_date"), F.desc("backup_set_id"), "device"])
+    newest_first = [F.desc_nulls_last("backup_finish_date"), F.desc("backup_set_id"), "device"]
+    return numbered(files.distinct(), SERVER, newest_first)
 
 
 def restore_chain(backups: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def restore_chain(backups: DataFrame) -> DataFrame:
     differential = join_summary(_of_type(backups, DIFFERENTIAL), full, NAMED_DATABASE).where("first_lsn >= full_lsn")
     differential = differential.groupBy(NAMED_DATABASE).agg(F.max("last_lsn").alias("differential_lsn"))
     bases = full.join(differential, NAMED_DATABASE, "left")
-    logs = join_summary(_of_type(backups, LOG), bases, NAMED_DATABASE).where("first_lsn >= coalesce(differential_lsn, full_lsn)")
+    logs = join_summary(_of_type(backups, LOG), bases, NAMED_DATABASE)
+    logs = logs.where("first_lsn >= coalesce(differential_lsn, full_lsn)")
 
     position = [*NAMED_DATABASE, "last_lsn"]
     base_ends = bases.select(*NAMED_DATABASE, F.explode(F.array("full_lsn", "differential_lsn")).alias("last_lsn"))
@@ -62,7 +64,7 @@ def restore_chain(backups: DataFrame) -> DataFrame:
 
 def log_chain_gaps(backups: DataFrame) -> DataFrame:
     """The log backups that start beyond everything that the log backups before them cover."""
-    logs = _of_type(backups, LOG).where("first_lsn IS NOT NULL").select(*BACKUP, "database_name", "first_lsn", "last_lsn")
+    logs = _of_type(backups, LOG).select(*BACKUP, "database_name", "first_lsn", "last_lsn").dropna()
     order = ["first_lsn", "last_lsn", "backup_set_id"]
     covered = with_earlier_max(logs.distinct(), NAMED_DATABASE, order, F.col("last_lsn"), "gap_from")
     return join_summary(covered.where("first_lsn > gap_from"), _last_full(backups), NAMED_DATABASE, "left").selectExpr(

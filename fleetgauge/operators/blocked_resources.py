@@ -16,10 +16,10 @@ from fleetgauge.sources.workspace import checkpointed
 def with_resource_name(rows: DataFrame, objects: DataFrame) -> DataFrame:
     """Replace the rows' ``resource`` by its ``database_id`` and a ``resource_name`` for people to read."""
     parsed = checkpointed(rows.withColumns(resources.resource_ids("resource")).drop("resource"))
-    located = with_owner(with_page_owner(parsed, objects), objects, ["object_id", "hobt_id"])
+    by_page = F.coalesce("object_id", F.when(F.isnull("hobt_id"), F.col("page_owner_id")))
+    located = with_owner(with_page_owner(parsed, objects).withColumn("object_id", by_page), objects, "hobt_id")
     name = F.coalesce(
         fill("{}.{}", "owner.schema_name", "owner.object_name"),
-        "page_owner",
         fill("[{}]", "metadata_resource"),
         F.when(F.col("database_id") == resources.TEMPDB_ID, "[tempdb object]").otherwise("[N/A]"),
     )
@@ -58,10 +58,11 @@ def blocked_resource_ids(requests: DataFrame) -> DataFrame:
 def lock_wait_details(requests: DataFrame, objects: DataFrame) -> DataFrame:
     """Each lock wait on which a task and its request name the same blocker, with the lock's ids and object."""
     fields = task_fields("task_id", "wait_type", "blocking_session_id", "resource")
-    tasks = requests.where(is_blocked()).select(*REQUEST, F.col("blocking_session_id").alias("blocker"), F.inline(fields))
+    blocked = requests.where(is_blocked()).withColumnRenamed("blocking_session_id", "blocker")
+    tasks = blocked.select(*REQUEST, "blocker", F.inline(fields))
     confirmed = tasks.where(is_lock_wait("wait_type") & (F.col("blocking_session_id") == F.col("blocker")))
     ids = resources.lock_wait_ids("resource")
     parsed = confirmed.select(*REQUEST, "task_id", "resource").distinct().withColumns(ids)
-    return with_owner(parsed, objects, ["object_id", "hobt_id"]).select(
+    return with_owner(parsed, objects, "hobt_id").select(
         *REQUEST, "task_id", *ids, "owner.schema_name", "owner.object_name"
     )

@@ -21,7 +21,8 @@ _LOGGED_CLIENT = ["login_name", "nt_username", "host_name", "program_name"]
 
 def blocking_links(requests: DataFrame) -> DataFrame:
     """One link per blocked request, from its session (``source``) to its blocker (``target``); repeats included."""
-    return requests.where(is_blocked()).selectExpr(*SAMPLE, "request_id", "session_id AS source", "blocking_session_id AS target")
+    blocked = requests.where(is_blocked())
+    return blocked.selectExpr(*SAMPLE, "request_id", "session_id AS source", "blocking_session_id AS target")
 
 
 def blockers(requests: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def blockers(requests: DataFrame) -> DataFrame:
 
 def of_blockers(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of sessions that block a request in the same sample."""
-    return rows.join(blocking_links(requests).selectExpr(*SAMPLE, "target AS session_id").distinct(), SESSION, "left_semi")
+    blocking = blocking_links(requests).selectExpr(*SAMPLE, "target AS session_id").distinct()
+    return rows.join(blocking, SESSION, "left_semi")
 
 
 def blocked_session_counts(requests: DataFrame) -> DataFrame:
@@ -78,7 +80,8 @@ def root_blockers(sessions: DataFrame, requests: DataFrame, batches: DataFrame)
     times = ("login_time", "last_request_start_time", "last_request_end_time")
     head_sessions = sessions.select(*SESSION, *times, "login_name", "host_name").join(heads, SESSION, "left_semi")
     work = requests.select(*REQUEST, "status", "start_time", "wait_type", "sql_handle", "start_offset", "end_offset")
-    rows = head_sessions.join(work, SESSION, "left").distinct().join(batches.select(*BATCH, "batch_text"), BATCH, "left")
+    rows = head_sessions.join(work, SESSION, "left").distinct()
+    rows = rows.join(batches.select(*BATCH, "batch_text"), BATCH, "left")
     activity = (
         F.when(F.isnull("request_id"), "does not have an open request and may be due to an uncommitted transaction.")
         .when(F.isnotnull("wait_type"), fill("is currently experiencing a {} wait.", "wait_type"))
@@ -137,7 +140,8 @@ def blocked_log(sessions: DataFrame, requests: DataFrame) -> DataFrame:
 def blocker_command_counts(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """How often each client command was caught blocking. Blockers whose command is unknown show a count of 0."""
     commands = sessions.select(*SESSION, F.left("input_buffer", F.lit(COMMAND_WIDTH)).alias("command"))
-    counts = of_blockers(commands, requests).distinct().groupBy(*SERVER, "command").agg(F.count("command").alias("episodes"))
+    caught = of_blockers(commands, requests).distinct()
+    counts = caught.groupBy(*SERVER, "command").agg(F.count("command").alias("episodes"))
     return numbered(counts, SERVER, [F.desc("episodes"), "command"])
 
 
@@ -159,4 +163,5 @@ def block_wait_percentiles(requests: DataFrame, accuracy: int = 2_000) -> DataFr
         F.max("wait_time").alias("max_ms"),
         F.percentile_approx("wait_time", list(PERCENTILES.values()), accuracy).alias("percentiles"),
     )
-    return groups.withColumns({name: F.get("percentiles", place) for place, name in enumerate(PERCENTILES)}).drop("percentiles")
+    named = {name: F.get("percentiles", place) for place, name in enumerate(PERCENTILES)}
+    return groups.withColumns(named).drop("percentiles")

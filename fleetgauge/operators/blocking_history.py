@@ -55,7 +55,8 @@ def blocking_history(requests: DataFrame, sessions: DataFrame, batches: DataFram
         F.lit(True).alias("has_request"),
     )
     idle = idle_transactions(sessions, requests, *CLIENT, *COUNTERS).withColumnRenamed("begin_time", "start_time")
-    return active.unionByName(idle.selectExpr("*", "false AS has_request", "1L AS thread_count"), allowMissingColumns=True)
+    idle = idle.selectExpr("*", "false AS has_request", "1L AS thread_count")
+    return active.unionByName(idle, allowMissingColumns=True)
 
 
 def _chains(history: DataFrame, objects: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def _chains(history: DataFrame, objects: DataFrame) -> DataFrame:
     first = F.row_number().over(Window.partitionBy(SESSION).orderBy("request_id", F.asc_nulls_last("database_name")))
     per_session = with_module(history.withColumn("place", first).where("place = 1"), objects)
     details = ["database_name", "module", "statement"]
-    per_session = checkpointed(per_session.select(*SESSION, *details, "blocking_session_id", "wait_time", "first_resource"))
+    waiting = ["blocking_session_id", "wait_time", "first_resource"]
+    per_session = checkpointed(per_session.select(*SESSION, *details, *waiting))
 
     blocked = per_session.where(is_blocked())
     roots = per_session.where(~F.coalesce(is_blocked(), F.lit(False)))
@@ -107,7 +109,11 @@ def blocking_report(
         _chains(period, objects)
         .where("first_resource IS NOT NULL")
         .groupBy(*SERVER, *[column.alias(name) for name, column in pair.items()])
-        .agg(F.count("*").alias("blocks"), F.sum("wait_time").alias("wait_time"), F.min("first_resource").alias("resource"))
+        .agg(
+            F.count("*").alias("blocks"),
+            F.sum("wait_time").alias("wait_time"),
+            F.min("first_resource").alias("resource"),
+        )
     )
-    named = with_resource_name(totals, objects).drop("database_id").withColumnRenamed("resource_name", "blocked_resource")
-    return numbered(named, SERVER, [F.desc("blocks"), F.desc("wait_time"), *pair], "block_rank")
+    named = with_resource_name(totals, objects).withColumnRenamed("resource_name", "blocked_resource")
+    return numbered(named.drop("database_id"), SERVER, [F.desc("blocks"), F.desc("wait_time"), *pair], "block_rank")

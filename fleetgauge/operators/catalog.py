@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import entries
+from fleetgauge.functions.columns import only_fields
 from fleetgauge.functions.text import fill
 from fleetgauge.keys import DATABASE, OBJECT
 from fleetgauge.operators.skew import join_summary
 
 USER_TABLE = "U"
 
-# Page ranges are matched in blocks of 2**10, 2**15, ... pages.
-_SMALLEST_BLOCK_BITS = 10
+# Page ranges are matched in blocks of 2**12, 2**17, ... pages.
+_SMALLEST_BLOCK_BITS = 12
 _BLOCK_STEP_BITS = 5
 
 
@@ -33,35 +33,35 @@ def with_module(rows: DataFrame, objects: DataFrame) -> DataFrame:
     return rows.join(objects.select(*OBJECT, qualified_name().alias("module")), OBJECT, "left")
 
 
-def with_owner(rows: DataFrame, objects: DataFrame, id_columns: list[str]) -> DataFrame:
-    """Add ``owner``, the object that the first non-null of ``id_columns`` leads to; the lowest if there are several.
+def with_owner(rows: DataFrame, objects: DataFrame, *partition_ids: str) -> DataFrame:
+    """Add ``owner``: the object with the rows' ``object_id``, or else the lowest that has their partition.
 
-    The ids are among ``object_id``, ``hobt_id`` and ``allocation_unit_id``. ``owner`` has the object's id and names,
-    its ``index_names`` by id, and the ``index_id`` of the partition that led to it.
+    ``partition_ids`` are the columns that may name a partition: ``hobt_id``, ``allocation_unit_id`` or both.
+    ``owner`` has the object's names and its ``index_names`` by id. ``partition_index_id`` is that partition's index.
     """
+    keys = [*DATABASE, "_id_kind", "_id"]
+    partitions = (
+        objects.select(*OBJECT, F.inline(only_fields("partition_list", "index_id", *partition_ids)))
+        .select("*", F.posexplode(F.array(*partition_ids)).alias("_id_kind", "_id"))
+        .groupBy(keys)
+        .agg(F.min("object_id").alias("_owner_id"), F.min_by("index_id", "object_id").alias("partition_index_id"))
+    )
+    kind = F.coalesce(*[F.when(F.isnotnull(name), place) for place, name in enumerate(partition_ids)])
+    asking = rows.withColumns({"_id_kind": kind, "_id": F.coalesce(*partition_ids)})
+    led = join_summary(asking, partitions, keys, "left")
 
-    def route(kind: str, value: Column, index_id: Column) -> Column:
-        return F.struct(F.lit(kind).alias("_id_kind"), value.alias("_id"), index_id.alias("index_id"))
-
-    def partition_routes(kind: str) -> Column:
-        ids, indexes = f"partition_list.{kind}", "partition_list.index_id"
-        return entries(F.zip_with(ids, indexes, lambda value, index_id: route(kind, value, index_id)))
-
-    own_route = F.array(route("object_id", F.col("object_id"), F.lit(None).cast("int")))
-    routes = F.concat(*[own_route if kind == "object_id" else partition_routes(kind) for kind in id_columns])
     index_names = F.map_from_arrays("index_list.index_id", "index_list.name").alias("index_names")
-    named = objects.select(*OBJECT, "schema_name", "object_name", index_names, routes.alias("routes"))
-    owner = F.struct("object_id", "schema_name", "object_name", "index_names", "index_id")
-
-    keys = [*DATABASE, "_id_kind", "_id"]
-    owners = named.select("*", F.inline("routes")).groupBy(keys).agg(F.min_by(owner, "object_id").alias("owner"))
-    kind = F.coalesce(*[F.when(F.isnotnull(name), name) for name in id_columns])
-    asking = rows.withColumns({"_id_kind": kind, "_id": F.coalesce(*id_columns)})
-    return join_summary(asking, owners, keys, "left").drop("_id_kind", "_id")
+    names = objects.select(*DATABASE, F.col("object_id").alias("_owner_id"), "schema_name", "object_name", index_names)
+    fields = ["schema_name", "object_name", "index_names"]
+    return (
+        led.withColumn("_owner_id", F.coalesce("object_id", "_owner_id"))
+        .join(names, [*DATABASE, "_owner_id"], "left")
+        .select(*rows.columns, "partition_index_id", F.struct(*fields).alias("owner"))
+    )
 
 
 def with_page_owner(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add ``page_owner``, the 'schema.object' whose partition covers the rows' ``file_id`` and ``page_no``.
+    """Add ``page_owner_id``, the lowest object whose partition covers the rows' ``file_id`` and ``page_no``.
 
     Comparing each page with each range of its file would be quadratic. Instead a range is filed under the few
     blocks that it touches, at a block size that suits its length, and a page looks into its one block of each size.
@@ -72,12 +72,17 @@ def with_page_owner(rows: DataFrame, objects: DataFrame) -> DataFrame:
     pages = rows.select(page).dropna().distinct().withColumn("bits", F.explode(F.lit(list(sizes))))
     pages = pages.withColumn("block", F.expr("shiftright(page_no, bits)"))
 
-    ranges = objects.select(*OBJECT, qualified_name().alias("name"), F.inline("partition_list"))
+    extents = only_fields("partition_list", "file_id", "first_page", "last_page")
+    ranges = objects.select(*OBJECT, F.inline(extents))
     length = F.col("last_page") - F.col("first_page")
     suited_size = F.coalesce(*[F.when(F.shiftright(length, bits) < 2**_BLOCK_STEP_BITS, bits) for bits in sizes])
     blocks = F.expr("explode(sequence(shiftright(first_page, bits), shiftright(last_page, bits)))")
     ranges = ranges.where(length >= 0).withColumn("bits", suited_size).withColumn("block", blocks)
 
-    covering = pages.join(ranges, [*DATABASE, "file_id", "bits", "block"]).where("page_no BETWEEN first_page AND last_page")
-    owners = covering.groupBy(page).agg(F.min_by("name", "object_id").alias("page_owner"))
+    owners = (
+        pages.join(ranges, [*DATABASE, "file_id", "bits", "block"])
+        .where("page_no BETWEEN first_page AND last_page")
+        .groupBy(page)
+        .agg(F.min("object_id").alias("page_owner_id"))
+    )
     return join_summary(rows, owners, page, "left")

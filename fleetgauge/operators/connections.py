@@ -110,7 +110,9 @@ def database_usage_audit(polls: DataFrame, sessions: DataFrame, backups: DataFra
     """When each user database was last connected to and last backed up in full."""
     listed = databases(polls).where((F.col("database_id") > LAST_SYSTEM_DATABASE_ID) & F.isnull("source_database_id"))
     use = sessions.where("is_user_process").groupBy(DATABASE)
-    use = use.agg(F.count_distinct("session_id", "login_time").alias("connections"), F.max("sampled_at").alias("last_connection"))
+    use = use.agg(
+        F.count_distinct("session_id", "login_time").alias("connections"), F.max("sampled_at").alias("last_connection")
+    )
     full = backups.where(F.col("backup_type") == FULL).groupBy(*SERVER, F.lower("database_name").alias("lower_name"))
     full = full.agg(F.max("backup_finish_date").alias("last_full_backup"))
     return (

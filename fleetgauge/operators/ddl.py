@@ -87,10 +87,16 @@ def table_ddl(objects: DataFrame) -> DataFrame:
         .where(~F.lower("object_name").rlike(TOOL_TABLES))
         .withColumn("key_index", F.get(F.filter("index_list", lambda index: index.is_primary_key), 0))
         .withColumns(parts)
-        .select(*OBJECT, "object_name", *parts, script.alias("script"))
+        .select(*OBJECT, "database_name", "object_name", *parts, script.alias("script"))
     )
 
 
+def under_their_databases(lines: DataFrame, named: DataFrame) -> DataFrame:
+    """Script lines, and a USE line for each database of ``named``. Its other columns are null, so it sorts first."""
+    switches = named.groupBy(DATABASE).agg(fill("USE {}", bracketed(F.min("database_name"))).alias("script"))
+    return lines.unionByName(switches.where("script IS NOT NULL"), allowMissingColumns=True)
+
+
 def constraint_ddl(objects: DataFrame) -> DataFrame:
     """For each check and default constraint, the scripts that drop it and add it again."""
 

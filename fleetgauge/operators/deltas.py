@@ -9,6 +9,7 @@ from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.tasks import TASK_COUNTERS, request_tempdb, task_sum
 from fleetgauge.keys import REQUEST, SAMPLE, SERVER
 from fleetgauge.operators.skew import sample_intervals
+from fleetgauge.sources.workspace import checkpointed
 
 # Figures that may really fall. For any other counter a fall means that it was reset.
 GAUGES = ("tempdb_current",)
@@ -24,27 +25,29 @@ REQUEST_COUNTERS = (
 )
 
 
-def with_deltas(rows: DataFrame, intervals: DataFrame, counters: Sequence[str], readings: DataFrame) -> DataFrame:
-    """Add ``previous_at``, ``cpu_delta`` and a ``<counter>_delta`` for each counter.
+def earlier_readings(readings: DataFrame, intervals: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """Each row's counters as the struct ``earlier``, filed under its server's next sample."""
+    earlier = F.struct("start_time", "cpu_time", "thread_cpu_ms", *counters).alias("earlier")
+    moved = readings.withColumnRenamed("sampled_at", "previous_at").join(intervals, [*SERVER, "previous_at"])
+    return moved.select(*REQUEST, earlier)
 
-    A row is compared with the same request among the previous sample's ``readings``, provided it has the same
-    ``start_time``. The request's own CPU time lags while it runs in parallel, so the threads' is used if it is more.
+
+def delta_columns(counters: Sequence[str]) -> dict[str, Column]:
+    """``cpu_delta`` and a ``<counter>_delta`` for each counter, against ``earlier`` if it has the same start time.
+
+    A request's own CPU time lags while it runs in parallel, so its threads' time is used where that is more.
     """
-    work = F.struct("session_id", "request_id", "start_time").alias("_work")
-    measured = ("cpu_time", "thread_cpu_ms", *counters)
-    earlier = readings.select(*SERVER, F.col("sampled_at").alias("previous_at"), work, F.struct(*measured).alias("_earlier"))
-    paired = rows.join(intervals, SAMPLE).select("*", work).join(earlier, [*SERVER, "previous_at", "_work"], "left")
 
     def gain(name: str) -> Column:
-        return F.col(name) - F.col(f"_earlier.{name}")
+        return F.expr(f"if(start_time = earlier.start_time, {name} - earlier.{name}, NULL)")
 
     def unless_reset(delta: Column) -> Column:
         return F.when(delta >= 0, delta)
 
     threads, own = gain("thread_cpu_ms"), gain("cpu_time")
-    deltas = {"cpu_delta": unless_reset(F.when((threads > 0) & (threads > own), threads).otherwise(own))}
-    deltas |= {f"{name}_delta": gain(name) if name in GAUGES else unless_reset(gain(name)) for name in counters}
-    return paired.withColumns(deltas).select(*rows.columns, "previous_at", *deltas)
+    cpu = unless_reset(F.when((threads > 0) & (threads > own), threads).otherwise(own))
+    others = {f"{name}_delta": gain(name) if name in GAUGES else unless_reset(gain(name)) for name in counters}
+    return {"cpu_delta": cpu, **others}
 
 
 def session_deltas(requests: DataFrame) -> DataFrame:
@@ -52,4 +55,10 @@ def session_deltas(requests: DataFrame) -> DataFrame:
     sums = {name: or_zero(task_sum(name)) for name in TASK_COUNTERS} | request_tempdb()
     measured = ["start_time", "cpu_time", "thread_cpu_ms", *REQUEST_COUNTERS]
     once = requests.withColumns(sums).select(*REQUEST, *measured).repartition(*SAMPLE).distinct()
-    return with_deltas(once, sample_intervals(requests), REQUEST_COUNTERS, once).drop(*measured)
+    intervals, deltas = checkpointed(sample_intervals(requests)), delta_columns(REQUEST_COUNTERS)
+    return (
+        once.join(intervals, SAMPLE)
+        .join(earlier_readings(once, intervals, REQUEST_COUNTERS), REQUEST, "left")
+        .withColumns(deltas)
+        .select(*REQUEST, "previous_at", *deltas)
+    )

@@ -24,7 +24,8 @@ DEADLOCK_EVENT = "xml_deadlock_report"
 REPLICA_CHANGE_EVENT = "availability_replica_state_change"
 CPU_BUFFER = "RING_BUFFER_SCHEDULER_MONITOR"
 
-_CPU_FIELDS = "_id string, SchedulerMonitorEvent struct<SystemHealth struct<ProcessUtilization string, SystemIdle string>>"
+_CPU_FIELDS = """_id string,
+    SchedulerMonitorEvent struct<SystemHealth struct<ProcessUtilization string, SystemIdle string>>"""
 
 # The readers travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(deadlock_xml)
@@ -51,7 +52,8 @@ def readable_events(records: DataFrame, name: str) -> DataFrame:
 def failover_history(records: DataFrame) -> DataFrame:
     """The state changes of availability replicas, each server's newest first."""
     event = F.col("event")
-    changes = readable_events(records.where(is_from_files(FILE_FAMILIES["alwayson_health"])), REPLICA_CHANGE_EVENT).select(
+    replica_files = records.where(is_from_files(FILE_FAMILIES["alwayson_health"]))
+    changes = readable_events(replica_files, REPLICA_CHANGE_EVENT).select(
         "event_id",
         "server_name",
         F.col("server_time").alias("event_time"),
@@ -82,7 +84,8 @@ def deadlock_hotspots(records: DataFrame) -> DataFrame:
     """The objects involved in each server's deadlocks, most often involved first."""
     objects = _described_deadlocks(deadlock_xml.objects, "array<struct<object_name string, has_victim boolean>>")
     deadlock = [*SERVER, "event_id", "event_utc"]
-    involved = readable_events(records, DEADLOCK_EVENT).select(*deadlock, F.posexplode(objects).alias("place", "objects"))
+    reports = readable_events(records, DEADLOCK_EVENT)
+    involved = reports.select(*deadlock, F.posexplode(objects).alias("place", "objects"))
     counts = (
         involved.select(*deadlock, "place", F.inline("objects"))
         .distinct()

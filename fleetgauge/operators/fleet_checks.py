@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import entries
@@ -71,7 +71,7 @@ def snapshot_orphans(polls: DataFrame, targets: DataFrame) -> DataFrame:
     default_share = F.lower(fill("\\\\{}\\{}_nxt\\", "server_name", "server_name"))
     folders = F.when(F.size("registered") > 0, F.transform("registered", folder_of)).otherwise(F.array(default_share))
 
-    def is_orphan(path):
+    def is_orphan(path: Column) -> Column:
         return F.array_contains("folders", folder_of(F.lower(path))) & ~F.array_contains("registered", F.lower(path))
 
     return (
@@ -87,7 +87,8 @@ def snapshots_on_secondaries(polls: DataFrame, targets: DataFrame) -> DataFrame:
     """The snapshot files of target servers, once for each availability group whose primary is another server."""
     newest = _on(targets, newest_polls(polls, "database_list", "database_files", "availability_groups"))
     snapshots = newest.select(*SERVER, F.inline("database_list")).where("source_database_id IS NOT NULL")
-    led_elsewhere = F.filter("availability_groups", lambda group: F.lower(group.primary_replica) != F.lower("server_name"))
+    server = F.lower("server_name")
+    led_elsewhere = F.filter("availability_groups", lambda group: F.lower(group.primary_replica) != server)
     files = newest.withColumn("groups", led_elsewhere).select(*SERVER, "groups", F.inline("database_files"))
     return (
         files.join(snapshots, DATABASE)

@@ -98,7 +98,8 @@ def _reach_by_joins(links: DataFrame) -> DataFrame:
     seen = frontier = checkpointed(first_steps.distinct())
     for distance in count(2):
         onward = frontier.join(steps, ["graph", "node"]).selectExpr("graph", "origin", "target AS node").distinct()
-        seen = checkpointed(seen.unionByName(onward.join(seen, walk, "left_anti").withColumn("distance", F.lit(distance))))
+        unseen = onward.join(seen, walk, "left_anti").withColumn("distance", F.lit(distance))
+        seen = checkpointed(seen.unionByName(unseen))
         frontier = seen.where(F.col("distance") == distance)
         if frontier.isEmpty():
             return seen
@@ -139,7 +140,8 @@ def _paths_by_joins(links: DataFrame) -> DataFrame:
     levels = []
     while not walks.isEmpty():
         longer = walks.join(steps, ["graph", "node"]).where("NOT array_contains(visited, target)")
-        walks = checkpointed(longer.groupBy("graph", F.col("target").alias("node"), visited.alias("visited")).agg(total))
+        merged = longer.groupBy("graph", F.col("target").alias("node"), visited.alias("visited")).agg(total)
+        walks = checkpointed(merged)
         levels.append(walks)
     paths = reduce(DataFrame.unionByName, levels).groupBy("graph", "node").agg(total)
     return _followers_by_joins(links).join(paths, ["graph", "node"])

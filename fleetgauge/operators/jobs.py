@@ -29,7 +29,8 @@ def job_schedule_report(jobs: DataFrame) -> DataFrame:
         return F.when(flag == 1, "Yes").otherwise("No")
 
     details = ["job_name", "category", "owner_name", "description"]
-    timed = jobs.where("category IS NOT NULL").select(*JOB, *details, "enabled", "schedules", _mean_seconds(_run_seconds()))
+    categorised = jobs.where("category IS NOT NULL")
+    timed = categorised.select(*JOB, *details, "enabled", "schedules", _mean_seconds(_run_seconds()))
     schedule = F.col("schedule")
     next_run = agent.packed_timestamp(schedule.next_run_date, schedule.next_run_time)
     return timed.withColumn("schedule", F.explode_outer("schedules")).select(
@@ -57,7 +58,7 @@ def schedule_descriptions(jobs: DataFrame) -> DataFrame:
 
 def job_run_durations(jobs: DataFrame) -> DataFrame:
     """How often each job has run and failed, and how long its runs took."""
-    timed = jobs.select(*JOB, "job_name", _run_seconds().alias("durations"), F.size(agent.failure_times()).alias("failures"))
+    timed = jobs.withColumns({"durations": _run_seconds(), "failures": F.size(agent.failure_times())})
     return timed.where("size(durations) > 0").select(
         *JOB,
         "job_name",

@@ -45,10 +45,10 @@ def request_plans(requests: DataFrame, batches: DataFrame) -> DataFrame:
         whole_milliseconds("start_time", "sampled_at").alias("elapsed_ms"),
         usual_milliseconds().alias("avg_elapsed_ms"),
     )
-    status = F.when(F.isnotnull("statement_plan"), "statement").when(F.isnotnull("query_plan"), "batch").otherwise("missing")
+    status = F.when(F.isnotnull("statement_plan"), "statement").when(F.isnotnull("query_plan"), "batch")
     return planned.select(
         *REQUEST,
-        status.alias("plan_status"),
+        status.otherwise("missing").alias("plan_status"),
         *planned.drop(*REQUEST).columns,
         (F.col("elapsed_ms") > F.col("avg_elapsed_ms")).alias("is_overrunning"),
     )
@@ -81,7 +81,7 @@ def top_queries(batches: DataFrame, objects: DataFrame, top: int = 10, database:
         return stats.withColumn(rank, F.row_number().over(costliest)).where(F.col(rank) <= top)
 
     both = leaders("total_worker_time", "cpu_rank").unionByName(leaders("total_logical_reads", "reads_rank"), True)
-    chosen = both.groupBy(*STATEMENT, *totals).agg(F.max("cpu_rank").alias("cpu_rank"), F.max("reads_rank").alias("reads_rank"))
+    chosen = both.groupBy(*STATEMENT, *totals).agg(*[F.max(rank).alias(rank) for rank in ("cpu_rank", "reads_rank")])
     duration = quotient("total_elapsed_time", 1_000_000)
     return with_module(chosen.join(batches.drop("query_stats"), BATCH), objects).select(
         *STATEMENT,

@@ -25,7 +25,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     by its keys. Joining on the keys packed into a struct gives it that shuffle. Null keys match each other.
     """
     packed = F.struct(*keys)
-    return rows.withColumn("_key", packed).join(summary.withColumn("_key", packed).drop(*keys), "_key", how).drop("_key")
+    joined = rows.withColumn("_key", packed).join(summary.withColumn("_key", packed).drop(*keys), "_key", how)
+    return joined.drop("_key")
 
 
 def _range_sliced(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
@@ -44,7 +45,8 @@ def _accumulated(
     slice_keys = [*keys, "_slice"]
     totals = sliced.groupBy(slice_keys).agg(aggregate(value).alias("_total"))
     carried = totals.select(*slice_keys, aggregate("_total").over(before(keys, ["_slice"])).alias("_earlier_slices"))
-    return sliced.withColumn("_earlier_rows", aggregate(value).over(before(slice_keys, order))).join(carried, slice_keys)
+    within = aggregate(value).over(before(slice_keys, order))
+    return sliced.withColumn("_earlier_rows", within).join(carried, slice_keys)
 
 
 def numbered(rows: DataFrame, keys: list[str], order: Order, name: str = "position", as_type: str = "int") -> DataFrame:

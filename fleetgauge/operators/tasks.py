@@ -1,6 +1,6 @@
 """The tasks (threads) that work on requests: their waits, counters and pending I/O."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import resources, tasks
@@ -102,21 +102,20 @@ def tempdb_contention(requests: DataFrame) -> DataFrame:
     waiting = requests.select(*REQUEST, F.inline(tasks.task_fields(*names)))
     waiting = waiting.where(tasks.is_page_latch("wait_type") & F.col("resource").startswith(f"{resources.TEMPDB_ID}:"))
     kind = resources.page_type("page_no")
-    verdict = F.when(kind.isin("PFS", "GAM", "SGAM"), fill("Is {} Page", kind)).otherwise("Is Not PFS, GAM, or SGAM page")
+    verdict = F.when(kind.isin("PFS", "GAM", "SGAM"), fill("Is {} Page", kind))
     return (
         waiting.distinct()
         .withColumn("page_no", captured("resource", r":([0-9]{1,18})\z").cast("bigint"))
-        .withColumn("resource_type", verdict)
+        .withColumn("resource_type", verdict.otherwise("Is Not PFS, GAM, or SGAM page"))
     )
 
 
 def tempdb_usage(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Pages of tempdb taken and still held by each request, and by each session that has no request."""
 
-    def usage(columns: dict) -> list:
-        return [column.alias(name) for name, column in columns.items()]
+    def usage(rows: DataFrame, key: list[str], pages: dict[str, Column], name: str) -> DataFrame:
+        return rows.withColumns(pages).select(*key, F.struct(*pages).alias(name)).repartition(*SESSION).distinct()
 
-    of_session = sessions.select(*SESSION, F.struct(*usage(tasks.session_tempdb())).alias("of_session")).distinct()
-    of_request = requests.select(*REQUEST, F.struct(*usage(tasks.request_tempdb())).alias("of_request"))
-    joined = of_session.join(of_request.repartition(*SESSION).distinct(), SESSION, "left")
+    of_session = usage(sessions, SESSION, tasks.session_tempdb(), "of_session")
+    joined = of_session.join(usage(requests, REQUEST, tasks.request_tempdb(), "of_request"), SESSION, "left")
     return joined.withColumn("pages", F.coalesce("of_request", "of_session")).select(*REQUEST, "pages.*")

@@ -11,7 +11,8 @@ TRANSACTION = ["transaction_id", "database_id", "database_name", "begin_time"]
 
 
 def _transactions(sessions: DataFrame, *session_columns: str) -> DataFrame:
-    entries = sessions.where("size(open_trans) > 0").select(*SESSION, *session_columns, F.inline(writing_transactions()))
+    holders = sessions.where("size(open_trans) > 0")
+    entries = holders.select(*SESSION, *session_columns, F.inline(writing_transactions()))
     return entries.select(*SESSION, *TRANSACTION, *session_columns).repartition(*SESSION).distinct()
 
 

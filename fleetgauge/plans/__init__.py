@@ -1,4 +1,4 @@
-"""Batch jobs. Each takes a session and the folder of landed tables, and returns its result.
+"""Batch jobs. Nearly all take a session and the folder of landed tables, and return their result.
 
 A module named ``*_sql`` restates the results of the module beside it in DuckDB's SQL, for the tests.
 """

@@ -1,23 +1,15 @@
 """Jobs on who blocks whom."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import or_zero
-from fleetgauge.keys import SERVER
 from fleetgauge.operators import blocked_resources as resources
 from fleetgauge.operators import blockers, blocking_history
-from fleetgauge.plans.defaults import AS_OF
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import from_day
 from fleetgauge.sources.telemetry import Telemetry
-from fleetgauge.sources.workspace import checkpointed
-from fleetgauge.streaming.recorder import BLOCKING_HISTORY, record_blocked_sessions
-
-RETENTION_DAYS = 30
-PURGE_TIME = AS_OF.replace(hour=12)
+from fleetgauge.streaming.recorder import BLOCKING_HISTORY, backfill_blocking_history
 
 
 def blocking_report(
@@ -26,15 +18,14 @@ def blocking_report(
     store: Store | None = None,
     since: datetime | None = None,
     until: datetime | None = None,
-    collect_first: bool = True,
 ) -> DataFrame:
     """From the blocking history to the CSV table ``blocking_report``: which root statement blocked which, and on what.
 
-    The history is first brought up to date. Turn ``collect_first`` off where a collector is running on the store.
+    ``store`` is the one that the collector writes to. Without one, the landed samples are first recorded in a new one.
     """
-    store = store or Store.scratch(spark)
-    if collect_first:
-        record_blocked_sessions(spark, data_dir, store)
+    if store is None:
+        store = Store.scratch(spark)
+        backfill_blocking_history(spark, data_dir, store)
     days = from_day(since.date() if since else date.min, until.date() if until else date.max)
     history, objects = BLOCKING_HISTORY.read(store, days), Telemetry(spark, data_dir).objects
     report = blocking_history.blocking_report(history, objects, since, until)
@@ -42,36 +33,6 @@ def blocking_report(
     return report
 
 
-def purge_blocking_history(
-    spark: SparkSession,
-    data_dir: str,
-    store: Store | None = None,
-    now: datetime = PURGE_TIME,
-    retention_days: int = RETENTION_DAYS,
-    collect_first: bool = True,
-) -> DataFrame:
-    """Remove the expired rows from the blocking history, and count per server what went and what stayed.
-
-    The history is first brought up to date, so that no expired row is collected right after the purge.
-    """
-    if retention_days < 1:
-        raise ValueError(f"retention_days must be at least 1, not {retention_days}")
-    store = store or Store.scratch(spark)
-    if collect_first:
-        record_blocked_sessions(spark, data_dir, store)
-    before = checkpointed(BLOCKING_HISTORY.read(store).groupBy(SERVER).agg(F.count("*").alias("rows_before")))
-    BLOCKING_HISTORY.purge(store, now - timedelta(days=retention_days))
-    after = BLOCKING_HISTORY.read(store).groupBy(SERVER)
-    after = after.agg(F.count("*").alias("kept"), F.min("sampled_at").alias("oldest_kept"))
-    return before.join(after, SERVER, "left").select(
-        *SERVER,
-        "rows_before",
-        (F.col("rows_before") - or_zero("kept")).alias("rows_deleted"),
-        or_zero("kept").alias("rows_kept"),
-        "oldest_kept",
-    )
-
-
 def blocking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every blocked session traced to the root of its chain, with the root's statement."""
     tables = Telemetry(spark, data_dir)

@@ -73,7 +73,8 @@ _RESOURCE_NAMES = f"""{_RESOURCE_IDS}, {PARTITIONS}, names AS (
 _BLOCKERS = f"""blockers AS (
     SELECT {SAMPLE}, blocking_session_id AS session_id, count(DISTINCT r.session_id) AS direct_count
     FROM requests r WHERE blocked GROUP BY ALL)"""
-_CLIENT = ", ".join(f"rtrim({name}, ' ') AS {name}" for name in ("login_name", "nt_username", "host_name", "program_name"))
+_CLIENT = """rtrim(login_name, ' ') AS login_name, rtrim(nt_username, ' ') AS nt_username,
+    rtrim(host_name, ' ') AS host_name, rtrim(program_name, ' ') AS program_name"""
 
 BLOCKING_CHAINS = f"""
 WITH RECURSIVE {_TREES}
@@ -95,13 +96,6 @@ SELECT totals.* EXCLUDE (resource), resource_name AS blocked_resource, row_numbe
 FROM totals JOIN names USING (server_name, resource)
 """
 
-PURGE_BLOCKING_HISTORY = f"""
-WITH {HISTORY}
-SELECT server_name, count(*) AS rows_before, count(*) FILTER (NOT stays) AS rows_deleted,
-       count(*) FILTER (stays) AS rows_kept, min(sampled_at) FILTER (stays) AS oldest_kept
-FROM (SELECT *, sampled_at > TIMESTAMP '2024-01-01 12:00:00' AS stays FROM history) GROUP BY ALL
-"""
-
 ROOT_BLOCKERS = f"""
 WITH {SESSIONS}, {REQUESTS}, heads AS (
     SELECT {SAMPLE}, blocking_session_id AS session_id FROM requests WHERE blocking_session_id != 0

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.keys import DATABASE
+from fleetgauge.keys import SERVER
 from fleetgauge.operators import catalog_reports, ddl
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.telemetry import Telemetry
@@ -10,11 +10,12 @@ from fleetgauge.sources.workspace import checkpointed
 
 
 def table_ddl(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Script every user table with its columns, primary key and checks, into ``table_scripts`` by database."""
+    """Script every user table with its columns, primary key and checks, database by database into ``table_scripts``."""
     store = store or Store.scratch(spark)
     tables = checkpointed(ddl.table_ddl(Telemetry(spark, data_dir).objects))
-    store.replace_scripts("table_scripts", tables, DATABASE, ["object_name", "object_id"])
-    return tables
+    lines = ddl.under_their_databases(tables, tables)
+    store.replace_scripts("table_scripts", lines, SERVER, ["database_id", "object_name", "object_id"])
+    return tables.drop("database_name")
 
 
 def constraint_ddl(spark: SparkSession, data_dir: str) -> DataFrame:

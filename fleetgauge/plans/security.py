@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import DATABASE, SERVER
 from fleetgauge.operators import access_audit, security_scripts
+from fleetgauge.operators.ddl import under_their_databases
+from fleetgauge.operators.principals import of_databases
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.sources.workspace import checkpointed
@@ -33,7 +35,7 @@ def database_security_export(spark: SparkSession, data_dir: str, store: Store |
     store, tables = store or Store.scratch(spark), Telemetry(spark, data_dir)
     statements = checkpointed(security_scripts.export_statements(tables.principals, tables.objects))
     manifest = checkpointed(security_scripts.export_manifest(tables.principals, statements))
-    lines = security_scripts.export_lines(statements, manifest)
+    lines = under_their_databases(security_scripts.export_lines(statements, manifest), of_databases(tables.principals))
     store.replace_scripts("security_scripts", lines, DATABASE, ["section_no", "step", "script"])
     return manifest
 

@@ -71,7 +71,8 @@ WITH own AS (
     SELECT *, {_name_of("owning_principal_id", "p")} AS owner_name FROM security_principals p
     WHERE database_id != 0 AND principal_id > 4 AND NOT is_fixed_role
 )
-SELECT {_PRINCIPAL}, 'role' AS kind, 'CREATE ROLE ' || {_NAME} || ' AUTHORIZATION ' || {bracketed("owner_name")} AS script
+SELECT {_PRINCIPAL}, 'role' AS kind,
+       'CREATE ROLE ' || {_NAME} || ' AUTHORIZATION ' || {bracketed("owner_name")} AS script
 FROM own WHERE principal_type = 'R' AND owner_name IS NOT NULL
 UNION ALL
 SELECT {_PRINCIPAL}, 'application role',

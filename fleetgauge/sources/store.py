@@ -32,7 +32,8 @@ def table_identifier(name: str) -> str:
     """Quote a table name of one, two or three parts. A part may be bare, in brackets or in backticks."""
     if not isinstance(name, str) or not re.fullmatch(rf"(?:{_NAME_PART})(?:\.(?:{_NAME_PART})){{0,2}}", name):
         raise ValueError(f"Not a table name of one to three parts: {name!r}")
-    parts = [part[1:-1].replace(part[-1] * 2, part[-1]) if part[0] in "[`" else part for part in re.findall(_NAME_PART, name)]
+    written = re.findall(_NAME_PART, name)
+    parts = [part[1:-1].replace(part[-1] * 2, part[-1]) if part[0] in "[`" else part for part in written]
     return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
 
 
@@ -87,6 +88,8 @@ class Store:
         A script may come in several parts, so that a long one needs no single task. The parts follow each other
         in the order of their file names.
         """
-        ordered = lines.repartitionByRange(*owner, *order).sortWithinPartitions(*owner, *order)
+        # The work lies in the many small files, so the tasks are not merged by their bytes.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = lines.repartitionByRange(tasks, *owner, *order).sortWithinPartitions(*owner, *order)
         writer = ordered.select(*owner, "script").write
         writer.saveAsTable(self.name_of(table), format="text", mode="overwrite", partitionBy=owner)

@@ -54,9 +54,14 @@ class AppendTable:
             CREATE TABLE IF NOT EXISTS {store.name_of(self.name)} ({self._stored_schema}, period string)
             USING parquet PARTITIONED BY (period)""")
 
+    def stored(self, store: Store) -> DataFrame:
+        """The rows as they lie in storage. An empty table says so, and drops out of a plan with every join to it."""
+        rows = store.read(self.name)
+        return rows if self._partitions(store) else rows.limit(0)
+
     def read(self, store: Store, days: Column | None = None) -> DataFrame:
         """The table's rows, in all partitions or in those that ``on_days`` or ``from_day`` selects."""
-        stored = store.read(self.name)
+        stored = self.stored(store)
         return (stored if days is None else stored.where(days)).drop("period")
 
     def append(self, store: Store, rows: DataFrame) -> None:
@@ -77,7 +82,8 @@ class AppendTable:
         """
         stored = store.read(self.name)
         expired = F.col(self.time_column) <= moment(cutoff)
-        periods = self._periods(stored.where(from_day(date.min, cutoff.date()) & expired))
+        holding = stored.where(from_day(date.min, cutoff.date()) & expired).select("period").distinct()
+        periods = sorted(row.period for row in holding.collect())
         if not periods:
             return
         suffix = f"_after_{cutoff:%H%M%S%f}"
@@ -90,9 +96,9 @@ class AppendTable:
         period = F.concat(F.col(self.time_column).cast("date").cast("string"), F.lit(suffix))
         rows.withColumn("period", period).hint("rebalance", "period").write.insertInto(store.name_of(self.name))
 
-    @staticmethod
-    def _periods(stored: DataFrame) -> list[str]:
-        return sorted(row.period for row in stored.select("period").distinct().collect())
+    def _partitions(self, store: Store) -> list[str]:
+        listed = store.spark.sql(f"SHOW PARTITIONS {store.name_of(self.name)}").collect()
+        return sorted(row.partition.removeprefix("period=") for row in listed)
 
     def _drop(self, store: Store, periods: list[str]) -> None:
         partitions = ", ".join(f"PARTITION (period = '{period}')" for period in periods)
@@ -123,8 +129,8 @@ class MergeTable(AppendTable):
         self._insert(store, changes.select("row.*", F.lit(time.time_ns()).alias("revision"), "is_deleted"))
 
     def compact(self, store: Store) -> None:
-        """Drop superseded changes. A deletion stays until the rows it hides are gone, in case this run stops halfway."""
-        periods = self._periods(store.read(self.name))
+        """Drop superseded changes. A deletion stays until the rows it hides are gone, in case this stops halfway."""
+        periods = self._partitions(store)
         if not periods:
             return
         counted = super().read(store).withColumn("changes", F.count("*").over(Window.partitionBy(self.key)))

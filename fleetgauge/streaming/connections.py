@@ -30,6 +30,7 @@ WINDOW_COUNTS = MergeTable(
     [*SERVER, "database_name", "window_start"],
     "window_start",
 )
+TABLES = (CONNECTION_HISTORY, CONNECTION_SIGHTINGS, WINDOW_COUNTS)
 
 
 def collect_connections(

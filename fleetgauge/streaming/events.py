@@ -22,6 +22,7 @@ EVENTS = AppendTable("events", f"{_RECORD}, event_utc timestamp_ntz", ["event_id
 QUARANTINE = AppendTable(
     "event_quarantine", f"{_RECORD}, damaged_line string", ["event_id", "damaged_line"], "collected_at"
 )
+TABLES = (EVENTS, QUARANTINE)
 
 
 def ingest_summary(store: Store) -> DataFrame:

@@ -55,8 +55,8 @@ BLOCKER_LOCKS = MergeTable(
     f"{_SESSION}, database_id bigint, entity_id bigint, resource_type string, number_locks bigint",
     [*SESSION, "database_id", "entity_id", "resource_type"],
 )
-
-TABLES = (BLOCKER_LOG, BLOCKED_LOG, BLOCKER_LOCKS, blocking.BLOCKED_STATE, blocking.SERVER_EPISODES, blocking.ALERTS)
+TABLES = (SIGHTINGS, BLOCKED_REQUESTS, SESSIONS, LOCKS, BLOCKER_LOG, BLOCKED_LOG, BLOCKER_LOCKS)
+RESULTS = (BLOCKER_LOG, BLOCKED_LOG, BLOCKER_LOCKS, blocking.BLOCKED_STATE, blocking.SERVER_EPISODES, blocking.ALERTS)
 
 
 def _log_blocking(arrivals: Arrivals) -> None:
@@ -73,7 +73,7 @@ def monitor_summary(store: Store) -> DataFrame:
     """For each server and each of the monitor's tables, how many rows it has there and from when to when."""
     timed = [
         table.read(store).selectExpr(*SERVER, f"'{table.name}' AS table_name", f"{table.time_column} AS time")
-        for table in TABLES
+        for table in RESULTS
     ]
     return (
         reduce(DataFrame.unionByName, timed)
@@ -95,7 +95,7 @@ def blocking_monitor(
     them, so one store should be fed by either, not by both.
     """
     store, telemetry = store or Store.scratch(spark), Telemetry(spark, data_dir)
-    for table in TABLES:
+    for table in RESULTS:
         table.create(store)
     requests = telemetry.stream("request_samples", pace.batch_bytes)
     feeds = [

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.tasks import task_fields
 from fleetgauge.functions.transactions import writing_transactions
-from fleetgauge.keys import REQUEST, SESSION
+from fleetgauge.keys import REQUEST, SAMPLE, SESSION
 from fleetgauge.operators.blocking_history import blocking_history
+from fleetgauge.operators.skew import in_samples
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable
 from fleetgauge.sources.telemetry import Telemetry
@@ -39,6 +40,8 @@ BLOCKING_HISTORY = MergeTable(
     database_id bigint, transaction_id bigint, first_resource string""",
     [*REQUEST, "transaction_id", "database_id"],
 )
+TABLES = (RECORDED_REQUESTS, RECORDED_SESSIONS, BLOCKING_HISTORY)
+
 # Stored to tell rows apart and to resolve names in reports, but of no use to a reader.
 _BOOKKEEPING = ("database_id", "transaction_id", "first_resource")
 
@@ -65,3 +68,15 @@ def record_blocked_sessions(
     ]
     run_logged(feeds, [partial(_record, telemetry)], store, "record_blocked_sessions", pace)
     return BLOCKING_HISTORY.read(store).drop(*_BOOKKEEPING)
+
+
+def backfill_blocking_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Record a folder of whole samples in one pass, in the place of what the history has for them; return the history.
+
+    Nothing is logged for later corrections, which makes this the cheaper way to take in an archive.
+    """
+    store, tables = store or Store.scratch(spark), Telemetry(spark, data_dir)
+    BLOCKING_HISTORY.create(store)
+    recorded = in_samples(BLOCKING_HISTORY.read(store), tables.sessions.select(SAMPLE).distinct())
+    BLOCKING_HISTORY.merge(store, blocking_history(tables.requests, tables.sessions, tables.batches), recorded)
+    return BLOCKING_HISTORY.read(store).drop(*_BOOKKEEPING)

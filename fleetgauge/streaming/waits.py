@@ -19,6 +19,7 @@ WAIT_READINGS = AppendTable("wait_delta_stream_log", f"{_WAIT}, {_COUNTERS}", WA
 # A server's previous sample may be weeks old. This index finds its day without reading the weeks in between.
 SAMPLED_DAYS = AppendTable("wait_delta_stream_days", "server_name string, day date", [*SERVER, "day"], "day")
 WAIT_DELTAS = MergeTable("wait_deltas", f"{_WAIT}, previous_at timestamp_ntz, is_new boolean, {_COUNTERS}", WAIT)
+TABLES = (WAIT_READINGS, SAMPLED_DAYS, WAIT_DELTAS)
 
 
 def _touched_days(arrivals: Arrivals) -> DataFrame:
