@@ -2,6 +2,7 @@
 
     python -m fleetgauge --list
     python -m fleetgauge top_queries --data /data/telemetry top=5 database=ledger
+    python -m fleetgauge root_blockers --data /data/telemetry --server db01 --since "2024-01-30 14:00"
     python -m fleetgauge blocking_monitor --data /data/telemetry --store ops pace.interval="1 minute"
     python -m fleetgauge purge_store --store ops now=2024-03-01 retention_days=30
 """
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from fleetgauge import plans, streaming
 from fleetgauge.session import build_session
 from fleetgauge.sources.store import Store, append_to_table, table_identifier
+from fleetgauge.sources.telemetry import DataDir, Excerpt
 
 Job = Callable[..., DataFrame]
 
@@ -96,13 +98,35 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("settings", nargs="*", metavar="name=value", help="the job's own parameters")
     parser.add_argument("--list", action="store_true", help="list the jobs and stop")
     parser.add_argument("--data", metavar="FOLDER", help="the folder of landed tables")
+    parser.add_argument("--server", action="append", default=[], help="read only this server; may be repeated")
+    parser.add_argument("--since", type=datetime.fromisoformat, metavar="TIME", help="read no earlier samples")
+    parser.add_argument("--until", type=datetime.fromisoformat, metavar="TIME", help="read no later samples")
     parser.add_argument("--store", help="the database in which the job keeps its tables and progress")
     parser.add_argument("--store-location", help="where to create that database if it is missing")
-    parser.add_argument("--append-to", metavar="TABLE", help="append the result to a table instead of showing it")
+    parser.add_argument("--append-to", type=table_identifier, metavar="TABLE", help="append the result to a table")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to show")
     return parser
 
 
+def _data_dir(job: Job, given: argparse.Namespace) -> DataDir:
+    if not given.data:
+        raise ValueError(f"{given.job} needs --data")
+    if not (given.server or given.since or given.until):
+        return given.data
+    if inspect.signature(job).parameters["data_dir"].annotation is str:
+        raise ValueError(f"{given.job} reads whole files and cannot be narrowed")
+    return Excerpt(given.data, given.server, given.since, given.until)
+
+
+def _checked_arguments(job: Job, given: argparse.Namespace) -> dict[str, object]:
+    """The job's arguments, apart from those that need a session."""
+    if given.store and "store" not in inspect.signature(job).parameters:
+        raise ValueError(f"{given.job} keeps no tables; use --append-to to save its result")
+    if not given.store and not reads_tables(job):
+        raise ValueError(f"{given.job} needs --store")
+    return job_arguments(job, given.settings) | ({"data_dir": _data_dir(job, given)} if reads_tables(job) else {})
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser, jobs = _parser(), all_jobs()
     given = parser.parse_intermixed_args(arguments)
@@ -113,21 +137,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if given.job not in jobs:
         parser.error("name a job; --list shows them")
     job = jobs[given.job]
-    if not (given.data if reads_tables(job) else given.store):
-        parser.error(f"{given.job} needs {'--data' if reads_tables(job) else '--store'}")
-    if given.store and "store" not in inspect.signature(job).parameters:
-        parser.error(f"{given.job} keeps no tables; use --append-to to save its result")
     try:
-        options = job_arguments(job, given.settings)
-        destination = given.append_to and table_identifier(given.append_to)
+        values = _checked_arguments(job, given)
     except ValueError as error:
         parser.error(str(error))
 
     spark = build_session(f"fleetgauge {given.job}")
     if given.store:
-        options["store"] = Store.open(spark, given.store, given.store_location)
-    result = job(spark, given.data, **options) if reads_tables(job) else job(**options)
-    if destination:
-        append_to_table(result, destination)
+        values["store"] = Store.open(spark, given.store, given.store_location)
+    result = job(spark, **values) if reads_tables(job) else job(**values)
+    if given.append_to:
+        append_to_table(result, given.append_to)
     else:
         result.show(given.show, truncate=60)

@@ -101,11 +101,11 @@ def replica_login_mismatches(principals: DataFrame, polls: DataFrame) -> DataFra
     servers = p.of_servers(principals).select(SERVER).distinct()
     pairs = (
         newest_polls(polls, "availability_groups")
-        .join(servers, SERVER)
-        .select(F.col("server_name").alias("secondary_server"), F.inline("availability_groups"))
-        .where("lower(primary_replica) != lower(secondary_server)")
-        .join(servers, F.lower("primary_replica") == F.lower("server_name"))
-        .selectExpr("secondary_server", "server_name AS primary_server")
+        .select(F.lower("server_name").alias("polled"), F.inline("availability_groups"))
+        .where("lower(primary_replica) != polled")
+        .join(servers.toDF("secondary_server"), F.expr("lower(secondary_server) = polled"))
+        .join(servers.toDF("primary_server"), F.expr("lower(primary_server) = lower(primary_replica)"))
+        .select("secondary_server", "primary_server")
         .distinct()
     )
     logins = p.logins(principals).withColumn("lower_name", F.lower("principal_name"))

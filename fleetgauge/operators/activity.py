@@ -17,8 +17,8 @@ from fleetgauge.operators.deltas import delta_columns, earlier_readings
 from fleetgauge.operators.jobs import agent_job_sessions
 from fleetgauge.operators.locks import lock_documents
 from fleetgauge.operators.plan_cache import batch_plan, statement_stat, usual_milliseconds
+from fleetgauge.operators.samples import once_by_session, sample_intervals
 from fleetgauge.operators.session_filter import with_blockers
-from fleetgauge.operators.skew import sample_intervals
 from fleetgauge.operators.tasks import request_top_wait
 from fleetgauge.sources.telemetry import Telemetry
 
@@ -42,11 +42,12 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     selected = options.selected_columns()
     wanted = {*selected, *(options.sort_columns() if "position" in selected else ())}
 
+    sessions = _session_side(telemetry.sessions)
     if options.add_blockers:
-        shown = with_blockers(telemetry.sessions, telemetry.requests, options.sessions)
+        shown = with_blockers(sessions, telemetry.requests, options.sessions)
     else:
-        shown = telemetry.sessions.where(options.sessions.condition())
-    rows = _combined(_session_side(shown), _request_side(telemetry, options, wanted), options.requests_only)
+        shown = sessions.where(options.sessions.condition())
+    rows = _combined(once_by_session(shown), _request_side(telemetry, options, wanted), options.requests_only)
 
     if wanted & set(DELTAS.values()):
         counters = [name for name, delta in DELTAS.items() if delta in wanted and name != "cpu_time"]
@@ -71,20 +72,7 @@ def _session_side(sessions: DataFrame) -> DataFrame:
     """Everything that the report can say about a session. The optimizer drops what isn't selected."""
     idle_since = F.coalesce(F.nullif("last_request_end_time", times.moment(times.NEVER)), "login_time")
     derived = {"start_time": idle_since, "log_use": log_use_by_database(), **tasks.session_tempdb()}
-    described = sessions.withColumns(derived).withColumns(log_use_columns("log_use"))
-    return described.select(
-        *SESSION,
-        *[F.col(name).alias(f"session_{name}") for name in _SHARED],
-        *[F.rtrim(name).alias(name) for name in ("login_name", "host_name", "program_name")],
-        "login_time",
-        "last_request_start_time",
-        "memory_pages",
-        "open_tran_count",
-        "input_buffer",
-        "settings",
-        "tran_start_time",
-        "tran_log_writes",
-    ).dropDuplicates(SESSION)
+    return sessions.withColumns(derived).withColumns(log_use_columns("log_use"))
 
 
 def _requests_once(requests: DataFrame) -> DataFrame:
@@ -98,7 +86,7 @@ def _requests_once(requests: DataFrame) -> DataFrame:
     }
     copied = ["command", "wait_type", "granted_pages", "plan_handle", "start_offset", "end_offset"]
     described = requests.withColumns(derived).select(*dict.fromkeys([*REQUEST, *_SHARED, *derived, *copied]))
-    return described.repartition(*SESSION).dropDuplicates(REQUEST)
+    return once_by_session(described, "request_id")
 
 
 def _request_side(telemetry: Telemetry, options: ActivityOptions, wanted: set[str]) -> DataFrame:
@@ -114,11 +102,13 @@ def _request_side(telemetry: Telemetry, options: ActivityOptions, wanted: set[st
 def _combined(sessions: DataFrame, requests: DataFrame, requests_only: bool) -> DataFrame:
     shared = {name: F.expr(f"if(request_id IS NULL, session_{name}, {name})") for name in _SHARED}
     derived = {
+        **{name: F.rtrim(name) for name in ("login_name", "host_name", "program_name")},
         "status": F.lower("status"),
         "used_memory": F.col("memory_pages") + or_zero("granted_pages"),
         "elapsed_ms": times.whole_milliseconds("start_time", "sampled_at"),
         "sql_command": F.expr("if(request_id IS NULL OR start_time = last_request_start_time, input_buffer, NULL)"),
     }
+    sessions = sessions.withColumnsRenamed({name: f"session_{name}" for name in _SHARED})
     joined = sessions.join(requests, SESSION, "inner" if requests_only else "left")
     return joined.withColumns(shared).withColumns(derived)
 
@@ -151,11 +141,14 @@ def _with_additional_info(rows: DataFrame, telemetry: Telemetry, options: Activi
 
 def _presented(rows: DataFrame, options: ActivityOptions, selected: list[str]) -> DataFrame:
     """Number each sample's rows, and format them. A sample holds no more rows than its server has connections."""
-    sample = Window.partitionBy(SAMPLE)
-    columns = {"session_number": F.dense_rank().over(sample.orderBy("session_id"))}
-    if "position" in selected:
-        order = [F.desc(name) if descending else F.asc(name) for name, descending in options.sort_columns().items()]
-        columns["position"] = F.row_number().over(sample.orderBy(*order, "session_id", "request_id"))
+    sort = options.sort_columns() if "position" in selected else {}
+    order = [F.desc(name) if descending else F.asc(name) for name, descending in sort.items()]
+    ranking = Window.partitionBy(SAMPLE).orderBy(*order, "session_id", "request_id")
+    sample = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {
+        "position": F.row_number().over(ranking),
+        "session_number": F.dense_rank().over(Window.partitionBy(SAMPLE).orderBy("session_id")),
+    }
 
     def formatted(name: str) -> Column:
         text = F.format_number(name, FORMATTED_NUMBERS[name])

@@ -13,6 +13,7 @@ from fleetgauge.keys import BATCH, REQUEST, SAMPLE, SERVER, SESSION
 from fleetgauge.operators import graph
 from fleetgauge.operators.blocked_resources import with_resource_name
 from fleetgauge.operators.catalog import with_module
+from fleetgauge.operators.samples import once_by_session
 from fleetgauge.operators.skew import numbered
 from fleetgauge.operators.tasks import with_session_tasks
 from fleetgauge.operators.transactions import idle_transactions
@@ -39,10 +40,10 @@ def blocking_history(requests: DataFrame, sessions: DataFrame, batches: DataFram
         .join(named.distinct().withColumn("is_named", F.lit(True)), SESSION, "left")
         .where("blocking_session_id > 0 OR is_named")
         .join(sessions.select(*SESSION, *CLIENT), SESSION)
-        .distinct()
-        .join(batches.select(*BATCH, "database_id", "object_id", "batch_text"), BATCH)
     )
-    active = involved.select(
+    texts = batches.select(*BATCH, "database_id", "object_id", "batch_text")
+    with_text = once_by_session(involved, "request_id").join(texts, BATCH)
+    active = with_text.select(
         *REQUEST,
         *REQUEST_DETAILS,
         *CLIENT,

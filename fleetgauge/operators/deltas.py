@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.tasks import TASK_COUNTERS, request_tempdb, task_sum
 from fleetgauge.keys import REQUEST, SAMPLE, SERVER
-from fleetgauge.operators.skew import sample_intervals
+from fleetgauge.operators.samples import sample_intervals
 from fleetgauge.sources.workspace import checkpointed
 
 # Figures that may really fall. For any other counter a fall means that it was reset.

@@ -15,6 +15,7 @@ from fleetgauge.operators.blockers import of_blockers
 from fleetgauge.operators.catalog import with_module
 from fleetgauge.operators.events import cpu_at_samples
 from fleetgauge.operators.plan_cache import statement_stat
+from fleetgauge.operators.samples import once_by_session
 from fleetgauge.operators.tasks import pending_io_by_scheduler, with_session_tasks
 
 PAGES_PER_MB = 128
@@ -39,7 +40,7 @@ def running_requests(
     )
     ranked = (
         with_session_tasks(requests.where(wanted).select(*REQUEST, *waits, *progress, *others, *_TEXT_PLACE))
-        .join(running.select(*SESSION, *client).repartition(*SESSION).distinct(), SESSION)
+        .join(once_by_session(running.select(*SESSION, *client)), SESSION)
         .join(pending_io_by_scheduler(requests), [*SAMPLE, "scheduler_id"], "left")
         .withColumn("seconds", boundaries("start_time", "sampled_at", SECOND))
         .withColumn("position", F.row_number().over(busiest_first))

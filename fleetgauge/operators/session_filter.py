@@ -11,6 +11,7 @@ from fleetgauge.functions.text import equals_any_case, fits_pattern
 from fleetgauge.keys import SAMPLE, SESSION
 from fleetgauge.operators import graph
 from fleetgauge.operators.blockers import blocking_links
+from fleetgauge.operators.skew import broadcast_if_few
 
 FILTER_COLUMNS = {
     "session": "session_id",
@@ -86,7 +87,8 @@ def with_blockers(sessions: DataFrame, requests: DataFrame, chosen: SessionFilte
     # The inner join drops the links of sessions without a row, so that no chain is followed through them.
     waiters = sessions.select(*SAMPLE, F.col("session_id").alias("source"), F.when(passes, 0).alias("origin"))
     reached = graph.reach(blocking_links(requests).join(waiters, [*SAMPLE, "source"]), SAMPLE)
-    marked = sessions.join(reached.selectExpr(*SAMPLE, "node AS session_id", "distance"), SESSION, "left")
+    added = broadcast_if_few(reached.selectExpr(*SAMPLE, "node AS session_id", "distance"))
+    marked = sessions.join(added, SESSION, "left")
     return marked.withColumn("distance", F.when(passes, 0).otherwise(F.col("distance"))).where("distance IS NOT NULL")
 
 

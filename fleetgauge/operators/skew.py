@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import seconds
-from fleetgauge.keys import SAMPLE, SERVER
 from fleetgauge.sources.workspace import checkpointed
 
 Order = Sequence[ColumnOrName]
 
+# So many rows of keys and times take some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Store and count narrow rows that a large table will join. A few are broadcast, more are left to a shuffle.
+
+    Adaptive execution would come to the same choice, but only after it has begun to shuffle the large table.
+    """
+    stored = checkpointed(keys)
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same keys, such that adaptive execution can split a hot key.
@@ -80,19 +91,3 @@ def with_neighbours(
     window = Window.partitionBy(*keys, "_day").orderBy(time)
     windowed = rows.withColumn("_day", F.explode(days)).withColumns(columns(window))
     return windowed.where(F.col("_day") == F.unix_date(F.to_date(time))).drop("_day")
-
-
-def sample_intervals(rows: DataFrame) -> DataFrame:
-    """One row per sample, with ``previous_at``: the same server's sample before it, however long ago."""
-    samples = rows.select(SAMPLE).distinct()
-    return with_earlier_max_in_time(samples, SERVER, ["sampled_at"], F.col("sampled_at"), "previous_at")
-
-
-def latest_samples(rows: DataFrame) -> DataFrame:
-    """One row per server, with the time of its latest sample."""
-    return rows.groupBy(SERVER).agg(F.max("sampled_at").alias("sampled_at"))
-
-
-def in_samples(rows: DataFrame, samples: DataFrame) -> DataFrame:
-    """The rows that belong to these samples."""
-    return rows.join(samples, SAMPLE, "left_semi")

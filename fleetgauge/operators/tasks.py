@@ -9,6 +9,7 @@ from fleetgauge.functions.numbers import list_sum
 from fleetgauge.functions.text import blank_to_null, captured, fill
 from fleetgauge.keys import DATABASE, REQUEST, SAMPLE, SERVER, SESSION
 from fleetgauge.operators.polls import databases
+from fleetgauge.operators.samples import once_by_session
 
 
 def with_session_tasks(requests: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def with_session_tasks(requests: DataFrame) -> DataFrame:
         "wait_resources": F.array_join(sorted_field(listed, "wait_resources"), ","),
         "first_resource": F.min("first_resource").over(session),
     }
-    once = requests.withColumns(own).drop("tasks").repartition(*SESSION).distinct()
+    once = once_by_session(requests.withColumns(own).drop("tasks"), "request_id")
     return once.withColumns(combined).withColumn("wait_resources", blank_to_null("wait_resources"))
 
 
@@ -113,9 +114,9 @@ def tempdb_contention(requests: DataFrame) -> DataFrame:
 def tempdb_usage(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Pages of tempdb taken and still held by each request, and by each session that has no request."""
 
-    def usage(rows: DataFrame, key: list[str], pages: dict[str, Column], name: str) -> DataFrame:
-        return rows.withColumns(pages).select(*key, F.struct(*pages).alias(name)).repartition(*SESSION).distinct()
+    def usage(rows: DataFrame, pages: dict[str, Column], name: str, *ids: str) -> DataFrame:
+        return once_by_session(rows.withColumns(pages).select(*SESSION, *ids, F.struct(*pages).alias(name)), *ids)
 
-    of_session = usage(sessions, SESSION, tasks.session_tempdb(), "of_session")
-    joined = of_session.join(usage(requests, REQUEST, tasks.request_tempdb(), "of_request"), SESSION, "left")
+    of_session = usage(sessions, tasks.session_tempdb(), "of_session")
+    joined = of_session.join(usage(requests, tasks.request_tempdb(), "of_request", "request_id"), SESSION, "left")
     return joined.withColumn("pages", F.coalesce("of_request", "of_session")).select(*REQUEST, "pages.*")

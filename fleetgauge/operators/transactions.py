@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import MINUTE, boundaries
 from fleetgauge.functions.transactions import log_use_by_database, log_use_columns, writing_transactions
 from fleetgauge.keys import SAMPLE, SERVER, SESSION
+from fleetgauge.operators.samples import once_by_session
 
 TRANSACTION = ["transaction_id", "database_id", "database_name", "begin_time"]
 
@@ -13,7 +14,7 @@ TRANSACTION = ["transaction_id", "database_id", "database_name", "begin_time"]
 def _transactions(sessions: DataFrame, *session_columns: str) -> DataFrame:
     holders = sessions.where("size(open_trans) > 0")
     entries = holders.select(*SESSION, *session_columns, F.inline(writing_transactions()))
-    return entries.select(*SESSION, *TRANSACTION, *session_columns).repartition(*SESSION).distinct()
+    return once_by_session(entries.select(*SESSION, *TRANSACTION, *session_columns), "transaction_id", "database_id")
 
 
 def idle_transactions(sessions: DataFrame, requests: DataFrame, *session_columns: str) -> DataFrame:
@@ -55,5 +56,5 @@ def idle_open_transactions(sessions: DataFrame, requests: DataFrame) -> DataFram
 def transaction_log_use(sessions: DataFrame) -> DataFrame:
     """The log written by each session's open transactions, per database and in total."""
     used = sessions.where("size(open_trans) > 0").select(*SESSION, log_use_by_database().alias("databases"))
-    used = used.withColumns(log_use_columns("databases")).drop("databases").dropDuplicates(SESSION)
+    used = once_by_session(used.withColumns(log_use_columns("databases")).drop("databases"))
     return used.where("tran_log_writes IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero, ratio, scaled
 from fleetgauge.keys import SAMPLE, SERVER, WAIT
-from fleetgauge.operators.skew import in_samples, latest_samples, sample_intervals
+from fleetgauge.operators.samples import in_latest_samples, sample_intervals
 
 # Wait types of background tasks with nothing to do. They say nothing about load.
 IDLE_WAITS = (
@@ -33,7 +33,8 @@ def without_idle(waits: DataFrame, idle_types: Collection[str] = IDLE_WAITS) ->
 
 def latest_waits(waits: DataFrame) -> DataFrame:
     """The rows of each server's latest sample: its waiting since it started."""
-    return in_samples(waits, latest_samples(waits)).distinct()
+    (latest,) = in_latest_samples(waits)
+    return latest.repartition(*SAMPLE).distinct()
 
 
 def wait_deltas(waits: DataFrame, intervals: DataFrame | None = None) -> DataFrame:

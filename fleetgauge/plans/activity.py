@@ -7,7 +7,7 @@ from fleetgauge.operators.activity import session_activity
 from fleetgauge.operators.activity_options import ActivityOptions
 from fleetgauge.operators.session_filter import SessionFilter
 from fleetgauge.sources.store import Store, append_to_table, table_identifier
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 # For storing: the everyday columns, unformatted.
 STORED = ActivityOptions(
@@ -53,7 +53,7 @@ ACTIVE_SERVICES = SessionFilter(
 
 
 def session_activity_report(
-    spark: SparkSession, data_dir: str, options: ActivityOptions = STORED, destination: str | None = None
+    spark: SparkSession, data_dir: DataDir, options: ActivityOptions = STORED, destination: str | None = None
 ) -> DataFrame:
     """Append the activity at every sample to a table named in one to three parts, and return what the table holds.
 
@@ -63,27 +63,27 @@ def session_activity_report(
     return append_to_table(session_activity(Telemetry(spark, data_dir), options), table)
 
 
-def session_activity_preset(spark: SparkSession, data_dir: str, options: ActivityOptions = ON_CALL) -> DataFrame:
+def session_activity_preset(spark: SparkSession, data_dir: DataDir, options: ActivityOptions = ON_CALL) -> DataFrame:
     """Activity with full text, plan, outer command, transaction start, usual duration and block leaders."""
     return session_activity(Telemetry(spark, data_dir), options)
 
 
 def session_activity_formatted(
-    spark: SparkSession, data_dir: str, options: ActivityOptions = HEAVIEST_FIRST
+    spark: SparkSession, data_dir: DataDir, options: ActivityOptions = HEAVIEST_FIRST
 ) -> DataFrame:
     """Activity for reading: chosen columns, ordered rows, and formatted durations and numbers."""
     return session_activity(Telemetry(spark, data_dir), options)
 
 
 def session_activity_all_options(
-    spark: SparkSession, data_dir: str, options: ActivityOptions = ALL_FEATURES
+    spark: SparkSession, data_dir: DataDir, options: ActivityOptions = ALL_FEATURES
 ) -> DataFrame:
     """Activity under any mix of options; by default with every feature."""
     return session_activity(Telemetry(spark, data_dir), options)
 
 
 def filtered_sessions_with_blockers(
-    spark: SparkSession, data_dir: str, sessions: SessionFilter = ACTIVE_SERVICES
+    spark: SparkSession, data_dir: DataDir, sessions: SessionFilter = ACTIVE_SERVICES
 ) -> DataFrame:
     """The sessions that pass a filter, and everyone who blocks them, so that no chain is cut."""
     tables = Telemetry(spark, data_dir)

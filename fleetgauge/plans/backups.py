@@ -6,31 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import backup_model, backups, polls
 from fleetgauge.plans.defaults import APPLICATION_DATABASE, AS_OF
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 A_WEEK_AGO = AS_OF - timedelta(days=7)
 
 
-def backups_taken(spark: SparkSession, data_dir: str, database: str = APPLICATION_DATABASE) -> DataFrame:
+def backups_taken(spark: SparkSession, data_dir: DataDir, database: str = APPLICATION_DATABASE) -> DataFrame:
     """One database's backups on every server, with their files, newest first."""
     return backups.backups_taken(Telemetry(spark, data_dir).backups, database)
 
 
-def restore_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_chain(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The files needed to restore each database: last full, last differential and the logs after them."""
     return backups.restore_chain(Telemetry(spark, data_dir).backups)
 
 
-def log_chain_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_chain_gaps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The holes in each database's chain of log backups, which would stop a restore."""
     return backups.log_chain_gaps(Telemetry(spark, data_dir).backups)
 
 
-def backup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def backup_locations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Where each database's backups go: its override or the server's default share."""
     return polls.backup_locations(Telemetry(spark, data_dir).polls)
 
 
-def backup_duration_model(spark: SparkSession, data_dir: str, train_before: datetime = A_WEEK_AGO) -> DataFrame:
+def backup_duration_model(spark: SparkSession, data_dir: DataDir, train_before: datetime = A_WEEK_AGO) -> DataFrame:
     """Recent backups with the duration that earlier ones predict, to plan backup windows and notice slow ones."""
     return backup_model.backup_duration_model(Telemetry(spark, data_dir).backups, train_before)

@@ -8,13 +8,13 @@ from fleetgauge.operators import blocked_resources as resources
 from fleetgauge.operators import blockers, blocking_history
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import from_day
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.streaming.recorder import BLOCKING_HISTORY, backfill_blocking_history
 
 
 def blocking_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     store: Store | None = None,
     since: datetime | None = None,
     until: datetime | None = None,
@@ -27,82 +27,83 @@ def blocking_report(
         store = Store.scratch(spark)
         backfill_blocking_history(spark, data_dir, store)
     days = from_day(since.date() if since else date.min, until.date() if until else date.max)
-    history, objects = BLOCKING_HISTORY.read(store, days), Telemetry(spark, data_dir).objects
-    report = blocking_history.blocking_report(history, objects, since, until)
+    tables = Telemetry(spark, data_dir)
+    history = tables.excerpt.of(BLOCKING_HISTORY.read(store, days))
+    report = blocking_history.blocking_report(history, tables.objects, since, until)
     store.replace_csv("blocking_report", report)
     return report
 
 
-def blocking_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocking_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every blocked session traced to the root of its chain, with the root's statement."""
     tables = Telemetry(spark, data_dir)
     history = blocking_history.blocking_history(tables.requests, tables.sessions, tables.batches)
     return blocking_history.blocking_chains(history, tables.objects)
 
 
-def root_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+def root_blockers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sessions at the head of blocking, and in words what each is doing."""
     tables = Telemetry(spark, data_dir)
     return blockers.root_blockers(tables.sessions, tables.requests, tables.batches)
 
 
-def blocked_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_session_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Block leaders: how many sessions wait behind each blocker, at any depth."""
     return blockers.blocked_session_counts(Telemetry(spark, data_dir).requests)
 
 
-def blocking_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocking_cycles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sessions that wait for each other in a circle, which reports that start from a root miss."""
     return blockers.blocking_cycles(Telemetry(spark, data_dir).requests)
 
 
-def blocking_by_agent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocking_by_agent_job(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The scheduled jobs that hold up other sessions, directly or down a chain."""
     tables = Telemetry(spark, data_dir)
     return blockers.blocking_by_agent_job(tables.requests, tables.sessions, tables.jobs)
 
 
-def blocker_command_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocker_command_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often each client command was caught blocking others."""
     tables = Telemetry(spark, data_dir)
     return blockers.blocker_command_counts(tables.sessions, tables.requests)
 
 
-def blocker_lock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocker_lock_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each blocker's locks, counted per database, entity and lock type."""
     tables = Telemetry(spark, data_dir)
     return blockers.blocker_lock_counts(tables.locks, tables.requests)
 
 
-def blocker_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocker_log(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every session caught blocking, with its client, its command and how many wait for it directly."""
     tables = Telemetry(spark, data_dir)
     return blockers.blocker_log(tables.sessions, tables.requests)
 
 
-def blocked_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_log(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every blocked request, with its blocker, its client, its command and how long it has run."""
     tables = Telemetry(spark, data_dir)
     return blockers.blocked_log(tables.sessions, tables.requests)
 
 
-def block_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_wait_percentiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Typical and extreme waiting times of blocked requests, per server and for the fleet."""
     return blockers.block_wait_percentiles(Telemetry(spark, data_dir).requests)
 
 
-def blocked_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_resources(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The tables that blocked tasks wait for, found through object ids, partitions or pages, with the waiting."""
     tables = Telemetry(spark, data_dir)
     return resources.blocked_resources(tables.requests, tables.objects)
 
 
-def blocked_resource_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocked_resource_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The waiting of blocked tasks per object id, partition or single page, to find hot pages."""
     return resources.blocked_resource_ids(Telemetry(spark, data_dir).requests)
 
 
-def lock_wait_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def lock_wait_details(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each confirmed lock wait broken into its lock type and ids, with the object's name."""
     tables = Telemetry(spark, data_dir)
     return resources.lock_wait_details(tables.requests, tables.objects)

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.keys import SERVER
 from fleetgauge.operators import catalog_reports, ddl
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.sources.workspace import checkpointed
 
 
-def table_ddl(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def table_ddl(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
     """Script every user table with its columns, primary key and checks, database by database into ``table_scripts``."""
     store = store or Store.scratch(spark)
     tables = checkpointed(ddl.table_ddl(Telemetry(spark, data_dir).objects))
@@ -18,31 +18,31 @@ def table_ddl(spark: SparkSession, data_dir: str, store: Store | None = None) ->
     return tables.drop("database_name")
 
 
-def constraint_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_ddl(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scripts that drop and re-add every check and default constraint."""
     return ddl.constraint_ddl(Telemetry(spark, data_dir).objects)
 
 
-def statistics_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
+def statistics_ddl(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Scripts that drop and re-create the column statistics of user tables."""
     return ddl.statistics_ddl(Telemetry(spark, data_dir).objects)
 
 
-def index_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_usage_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Indexes from least to most used, each with scripts to drop it and make it again."""
     return ddl.index_usage_report(Telemetry(spark, data_dir).objects)
 
 
-def queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_depths(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The messages waiting in each queue table."""
     return catalog_reports.queue_depths(Telemetry(spark, data_dir).objects)
 
 
-def script_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def script_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stored scripts split into numbered lines, for export and comparison."""
     return catalog_reports.script_lines(Telemetry(spark, data_dir).objects)
 
 
-def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The columns in which a table departs from most of its copies across the fleet."""
     return catalog_reports.schema_drift(Telemetry(spark, data_dir).objects)

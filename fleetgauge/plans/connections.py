@@ -1,33 +1,46 @@
 """Jobs on who connects to which database."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import connections
 from fleetgauge.plans.defaults import APPLICATION_DATABASE
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.store import Store
+from fleetgauge.sources.telemetry import DataDir, Telemetry
+from fleetgauge.streaming.connections import CONNECTION_HISTORY
 
 
-def connections_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sampled user connections per database, each server's busiest first."""
-    return connections.connections_by_database(Telemetry(spark, data_dir).sessions)
+def _connections(spark: SparkSession, data_dir: DataDir, store: Store | None) -> DataFrame:
+    """The connection history of a store, which outlives the landed samples; without a store, those samples."""
+    tables = Telemetry(spark, data_dir)
+    if store is None:
+        return tables.sessions
+    return tables.excerpt.of(CONNECTION_HISTORY.read(store)).withColumn("is_user_process", F.lit(True))
+
+
+def connections_by_database(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
+    """The sampled or collected user connections per database, each server's busiest first."""
+    return connections.connections_by_database(_connections(spark, data_dir, store))
 
 
-def connection_detail(spark: SparkSession, data_dir: str, database: str = APPLICATION_DATABASE) -> DataFrame:
+def connection_detail(
+    spark: SparkSession, data_dir: DataDir, database: str = APPLICATION_DATABASE, store: Store | None = None
+) -> DataFrame:
     """Who connects to one database, from where and with what program."""
-    return connections.connection_detail(Telemetry(spark, data_dir).sessions, database)
+    return connections.connection_detail(_connections(spark, data_dir, store), database)
 
 
-def distinct_clients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_clients_approx(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """About how many different clients use each database across the fleet, per day and overall."""
     return connections.distinct_clients_approx(Telemetry(spark, data_dir).sessions)
 
 
-def session_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_settings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Session options in words, and how many connections use each combination."""
     return connections.session_settings(Telemetry(spark, data_dir).sessions)
 
 
-def database_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_usage_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """When each database was last used and backed up, and which ones nobody connects to."""
     tables = Telemetry(spark, data_dir)
     return connections.database_usage_audit(tables.polls, tables.sessions, tables.backups)

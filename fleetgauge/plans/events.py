@@ -3,35 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import events, health
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
-def failover_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def failover_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The state changes of availability replicas, each server's newest first."""
     return events.failover_history(Telemetry(spark, data_dir).events)
 
 
-def deadlock_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
+def deadlock_graphs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each deadlock graph as XML, with its UTC and server time."""
     return events.deadlock_graphs(Telemetry(spark, data_dir).events)
 
 
-def deadlock_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def deadlock_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The tables most often involved in each server's deadlocks."""
     return events.deadlock_hotspots(Telemetry(spark, data_dir).events)
 
 
-def event_file_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_file_patterns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The wildcard path of each event session's rolling files, and how many files and records it covers."""
     return events.event_file_patterns(Telemetry(spark, data_dir).events)
 
 
-def cpu_utilization_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_utilization_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each server's CPU time series, split into database, other and idle."""
     return events.cpu_utilization_history(Telemetry(spark, data_dir).events)
 
 
-def server_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_health_hourly(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Blocking, CPU load, deadlocks and job failures on one hourly timeline per server."""
     tables = Telemetry(spark, data_dir)
     return health.server_health_hourly(tables.requests, tables.events, tables.jobs)

@@ -8,7 +8,7 @@ from fleetgauge.operators import fleet_checks, polls
 from fleetgauge.operators.fleet_checks import PRODUCTION_SERVERS
 from fleetgauge.operators.jobs import failed_jobs
 from fleetgauge.plans.defaults import AS_OF
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 # LIKE patterns for the jobs of the two processes, and the control subject that marks a running baseline.
 DEPLOY_JOBS = "SQLDeploy %"
@@ -18,14 +18,14 @@ BASELINE_SUBJECT = "job_control_BASE"
 
 
 def target_servers(
-    spark: SparkSession, data_dir: str, jobs: str = DEPLOY_JOBS, excluded_servers: str = PRODUCTION_SERVERS
+    spark: SparkSession, data_dir: DataDir, jobs: str = DEPLOY_JOBS, excluded_servers: str = PRODUCTION_SERVERS
 ) -> DataFrame:
     """The servers that a fleet check covers: those that have a fitting job and aren't excluded by name."""
     return fleet_checks.target_servers(Telemetry(spark, data_dir).jobs, jobs, excluded_servers)
 
 
 def recent_failed_jobs(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF, days: int = 1, jobs: str = DEPLOY_JOBS
+    spark: SparkSession, data_dir: DataDir, now: datetime = AS_OF, days: int = 1, jobs: str = DEPLOY_JOBS
 ) -> DataFrame:
     """The deployment jobs that failed lately, on any server."""
     return failed_jobs(Telemetry(spark, data_dir).jobs, jobs, now - timedelta(days=days))
@@ -33,7 +33,7 @@ def recent_failed_jobs(
 
 def baseline_status_check(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     now: datetime = AS_OF,
     days: int = 2,
     jobs: str = BASELINE_JOBS,
@@ -49,7 +49,7 @@ def baseline_status_check(
 
 def deploy_queue_check(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     now: datetime = AS_OF,
     errors_only: bool = False,
     jobs: str = DEPLOY_JOBS,
@@ -61,7 +61,7 @@ def deploy_queue_check(
 
 
 def snapshot_orphans(
-    spark: SparkSession, data_dir: str, jobs: str = DEPLOY_JOBS, excluded_servers: str = PRODUCTION_SERVERS
+    spark: SparkSession, data_dir: DataDir, jobs: str = DEPLOY_JOBS, excluded_servers: str = PRODUCTION_SERVERS
 ) -> DataFrame:
     """The files in snapshot folders that belong to no registered database snapshot."""
     targets = target_servers(spark, data_dir, jobs, excluded_servers)
@@ -69,13 +69,13 @@ def snapshot_orphans(
 
 
 def snapshots_on_secondaries(
-    spark: SparkSession, data_dir: str, jobs: str = DEPLOY_JOBS, excluded_servers: str = PRODUCTION_SERVERS
+    spark: SparkSession, data_dir: DataDir, jobs: str = DEPLOY_JOBS, excluded_servers: str = PRODUCTION_SERVERS
 ) -> DataFrame:
     """The database snapshots left on servers that are not the primary of their availability group."""
     targets = target_servers(spark, data_dir, jobs, excluded_servers)
     return fleet_checks.snapshots_on_secondaries(Telemetry(spark, data_dir).polls, targets)
 
 
-def io_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def io_stalls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The average I/O stall of every database file, each server's worst first."""
     return polls.io_stalls(Telemetry(spark, data_dir).polls)

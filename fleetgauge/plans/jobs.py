@@ -3,30 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import jobs, polls
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
-def job_schedule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_schedule_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every job with its schedules, next run and average duration."""
     return jobs.job_schedule_report(Telemetry(spark, data_dir).jobs)
 
 
-def schedule_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_descriptions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each schedule in words: on which days it fires, and how often on such a day."""
     return jobs.schedule_descriptions(Telemetry(spark, data_dir).jobs)
 
 
-def job_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_run_durations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often each job has run and failed, and its shortest, average and longest run."""
     return jobs.job_run_durations(Telemetry(spark, data_dir).jobs)
 
 
-def agent_job_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_job_sessions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Which scheduled job and step each agent session is running."""
     tables = Telemetry(spark, data_dir)
     return jobs.agent_job_sessions(tables.sessions, tables.jobs)
 
 
-def availability_group_jobs(spark: SparkSession, data_dir: str, subject: str = "ag_job") -> DataFrame:
+def availability_group_jobs(spark: SparkSession, data_dir: DataDir, subject: str = "ag_job") -> DataFrame:
     """The jobs that each server's control table marks as following its availability group."""
     return polls.control_entries(Telemetry(spark, data_dir).polls, subject)

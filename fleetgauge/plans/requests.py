@@ -3,59 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import deltas, requests, tasks
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
-def running_requests(spark: SparkSession, data_dir: str, session_id: int | None = None) -> DataFrame:
+def running_requests(spark: SparkSession, data_dir: DataDir, session_id: int | None = None) -> DataFrame:
     """Each running request with its threads, statement, wait resources, memory and its scheduler's pending I/O."""
     tables = Telemetry(spark, data_dir)
     return requests.running_requests(tables.requests, tables.sessions, tables.batches, tables.objects, session_id)
 
 
-def requests_by_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_by_cpu(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Active requests ranked by CPU, with the server's load at the time, their job and their blocker's statement."""
     tables = Telemetry(spark, data_dir)
     return requests.requests_by_cpu(tables.requests, tables.sessions, tables.batches, tables.events, tables.jobs)
 
 
-def session_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_deltas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each running request consumed since the previous sample."""
     return deltas.session_deltas(Telemetry(spark, data_dir).requests)
 
 
-def request_top_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_top_wait(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each request's most telling wait, labelled for reading."""
     tables = Telemetry(spark, data_dir)
     return tasks.request_top_wait(tables.requests, tables.polls)
 
 
-def task_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_wait_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All tasks of each request summed up: their counters, and one line on their waits."""
     return tasks.task_wait_summary(Telemetry(spark, data_dir).requests)
 
 
-def task_wait_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_wait_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sampled waiting per wait type and file, latch class, plan node or remote session."""
     tables = Telemetry(spark, data_dir)
     return tasks.task_wait_labels(tables.requests, tables.polls)
 
 
-def session_wait_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_wait_resources(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each waiting session's threads wait for."""
     return tasks.session_wait_resources(Telemetry(spark, data_dir).requests)
 
 
-def pending_io_by_scheduler(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_io_by_scheduler(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The I/Os that each scheduler has outstanding, to spot a stuck disk."""
     return tasks.pending_io_by_scheduler(Telemetry(spark, data_dir).requests)
 
 
-def tempdb_contention(spark: SparkSession, data_dir: str) -> DataFrame:
+def tempdb_contention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tasks waiting for page latches in tempdb, and whether the page is an allocation page."""
     return tasks.tempdb_contention(Telemetry(spark, data_dir).requests)
 
 
-def tempdb_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tempdb_usage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The tempdb pages that each request or idle session has taken and still holds."""
     tables = Telemetry(spark, data_dir)
     return tasks.tempdb_usage(tables.sessions, tables.requests)

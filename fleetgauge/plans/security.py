@@ -8,11 +8,11 @@ from fleetgauge.operators import access_audit, security_scripts
 from fleetgauge.operators.ddl import under_their_databases
 from fleetgauge.operators.principals import of_databases
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.sources.workspace import checkpointed
 
 
-def login_migration_script(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def login_migration_script(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
     """Script each server's logins into ``login_scripts``, so that they can be made elsewhere with the same sids."""
     store = store or Store.scratch(spark)
     logins = security_scripts.login_scripts(Telemetry(spark, data_dir).principals)
@@ -21,7 +21,7 @@ def login_migration_script(spark: SparkSession, data_dir: str, store: Store | No
     return logins
 
 
-def server_access_script(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def server_access_script(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
     """Script each server's role memberships and then its permissions into ``server_access_scripts``."""
     store = store or Store.scratch(spark)
     statements = security_scripts.server_access_scripts(Telemetry(spark, data_dir).principals)
@@ -30,7 +30,7 @@ def server_access_script(spark: SparkSession, data_dir: str, store: Store | None
     return statements
 
 
-def database_security_export(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def database_security_export(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
     """Write each database's whole security as one script into ``security_scripts``, and return their manifest."""
     store, tables = store or Store.scratch(spark), Telemetry(spark, data_dir)
     statements = checkpointed(security_scripts.export_statements(tables.principals, tables.objects))
@@ -40,50 +40,50 @@ def database_security_export(spark: SparkSession, data_dir: str, store: Store |
     return manifest
 
 
-def user_migration_script(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_migration_script(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Statements that create database users for their logins or certificates, with default schemas."""
     return security_scripts.user_scripts(Telemetry(spark, data_dir).principals).drop("principal_type")
 
 
-def role_and_certificate_script(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_and_certificate_script(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Statements that create each database's own roles, application roles and certificates."""
     return security_scripts.role_and_certificate_scripts(Telemetry(spark, data_dir).principals)
 
 
-def database_grant_script(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_grant_script(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Statements that give database, schema and object permissions."""
     tables = Telemetry(spark, data_dir)
     return security_scripts.grant_scripts(tables.principals, tables.objects)
 
 
-def role_membership_script(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_membership_script(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Statements that put users into roles, and roles into other roles."""
     return security_scripts.membership_scripts(Telemetry(spark, data_dir).principals)
 
 
-def object_permission_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def object_permission_listing(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every permission on every object, with a readable sentence."""
     tables = Telemetry(spark, data_dir)
     return access_audit.object_permission_listing(tables.principals, tables.objects)
 
 
-def effective_role_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_role_members(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Everyone who belongs to each role, directly or through other roles."""
     return access_audit.effective_role_members(Telemetry(spark, data_dir).principals)
 
 
-def effective_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_permissions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What each database user is granted or denied, directly, through nested roles or through public."""
     return access_audit.effective_permissions(Telemetry(spark, data_dir).principals)
 
 
-def entitlement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def entitlement_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Object permissions that a role has on some copies of a database but not on others."""
     tables = Telemetry(spark, data_dir)
     return access_audit.entitlement_drift(tables.principals, tables.objects)
 
 
-def replica_login_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replica_login_mismatches(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Logins that would break after a failover: missing on a secondary, or there under another sid."""
     tables = Telemetry(spark, data_dir)
     return access_audit.replica_login_mismatches(tables.principals, tables.polls)

@@ -177,9 +177,8 @@ WHERE holders < copies
 REPLICA_LOGIN_MISMATCHES = f"""
 WITH {_LOGINS}, {NEWEST_POLLS}, pairs AS (
     SELECT DISTINCT server_name AS secondary_server, lower(primary_replica) AS named
-    FROM (SELECT server_name, unnest(availability_groups, recursive := true) FROM polls)
-    WHERE named != lower(server_name)
-      AND server_name IN (SELECT server_name FROM security_principals WHERE database_id = 0)
+    FROM (SELECT lower(server_name) AS polled, unnest(availability_groups, recursive := true) FROM polls)
+    JOIN security_principals ON lower(server_name) = polled AND database_id = 0 WHERE named != polled
 )
 SELECT secondary_server, p.server_name AS primary_server, p.principal_id, p.principal_name,
        if(count(s.principal_id) = 0, 'missing', 'sid differs') AS problem

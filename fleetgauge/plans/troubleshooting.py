@@ -10,20 +10,18 @@ from fleetgauge.operators.ddl import index_usage_report
 from fleetgauge.operators.events import deadlock_graphs
 from fleetgauge.operators.plan_cache import top_queries
 from fleetgauge.operators.requests import running_requests
-from fleetgauge.operators.skew import in_samples, latest_samples
+from fleetgauge.operators.samples import in_latest_samples
 from fleetgauge.operators.transactions import open_transactions
 from fleetgauge.operators.waits import top_waits
 from fleetgauge.parallel import together
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.telemetry import Telemetry
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
-def troubleshooting_pack(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def troubleshooting_pack(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
     """Replace the six ``troubleshooting_<section>`` tables, and return how many rows each server has in each."""
     store, tables = store or Store.scratch(spark), Telemetry(spark, data_dir)
-    latest = checkpointed(latest_samples(tables.sessions))
-    sessions, requests = in_samples(tables.sessions, latest), in_samples(tables.requests, latest)
+    sessions, requests = in_latest_samples(tables.sessions, tables.requests)
     reports = {
         "deadlocks": partial(deadlock_graphs, tables.events),
         "running": partial(running_requests, requests, sessions, tables.batches, tables.objects),

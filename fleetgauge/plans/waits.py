@@ -6,35 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import wait_profiles, waits
 from fleetgauge.operators.waits import DOMINANT_PERCENT, IDLE_WAITS
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
-def wait_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def wait_deltas(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The waiting of every type in each interval between two samples, computed in one pass over all of them."""
     return waits.wait_deltas(Telemetry(spark, data_dir).waits)
 
 
 def wait_sample_report(
-    spark: SparkSession, data_dir: str, idle_types: Collection[str] = IDLE_WAITS, threshold: float = DOMINANT_PERCENT
+    spark: SparkSession, data_dir: DataDir, idle_types: Collection[
+        str
+    ] = IDLE_WAITS, threshold: float = DOMINANT_PERCENT
 ) -> DataFrame:
     """For each interval between two samples, the wait types that make up most of the waiting."""
     return waits.wait_sample_report(Telemetry(spark, data_dir).waits, idle_types, threshold)
 
 
 def cpu_pressure_report(
-    spark: SparkSession, data_dir: str, idle_types: Collection[str] = IDLE_WAITS, threshold: float = DOMINANT_PERCENT
+    spark: SparkSession, data_dir: DataDir, idle_types: Collection[
+        str
+    ] = IDLE_WAITS, threshold: float = DOMINANT_PERCENT
 ) -> DataFrame:
     """Each server's dominant waits since it started. A large share of scheduler yields means CPU pressure."""
     return waits.cpu_pressure_report(Telemetry(spark, data_dir).waits, idle_types, threshold)
 
 
-def top_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_waits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """All of each server's wait types, ranked by time waited."""
     return waits.top_waits(Telemetry(spark, data_dir).waits)
 
 
 def wait_profile_clusters(
-    spark: SparkSession, data_dir: str, groups: int = 5, idle_types: Collection[str] = IDLE_WAITS
+    spark: SparkSession, data_dir: DataDir, groups: int = 5, idle_types: Collection[str] = IDLE_WAITS
 ) -> DataFrame:
     """Servers grouped by what they wait on, so that one diagnosis serves many."""
     return wait_profiles.wait_profile_clusters(Telemetry(spark, data_dir).waits, groups, idle_types)

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch. This lets Spark clear the checkpoints that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where a later step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site for every column expression costs more than running a small micro-batch.

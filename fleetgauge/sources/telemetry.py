@@ -1,22 +1,48 @@
 """The landed telemetry: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import moment
 from fleetgauge.sources.schemas import SCHEMAS
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """Part of a folder of landed tables, to give to a job in place of the folder. The filters reach the scans.
+
+    servers: only these servers, in every table; all if none is named.
+    since, until: only the samples of this period, both ends included. Tables that aren't sampled stay whole.
+    """
+
+    folder: str
+    servers: Collection[str] = ()
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        if self.servers:
+            rows = rows.where(F.col("server_name").isin(list(self.servers)))
+        if self.since and "sampled_at" in rows.columns:
+            rows = rows.where(F.col("sampled_at") >= moment(self.since))
+        if self.until and "sampled_at" in rows.columns:
+            rows = rows.where(F.col("sampled_at") <= moment(self.until))
+        return rows
+
+
+DataDir = str | Excerpt
+
+
 def _landed(name: str) -> property:
     return property(lambda telemetry: telemetry.table(name), doc=f"The {name} table.")
 
 
-@dataclass(frozen=True)
 class Telemetry:
-    """Reads the tables under ``folder``, in batch or as streams, with their declared schemas."""
-
-    spark: SparkSession
-    folder: str
+    """Reads the landed tables, in batch or as streams, with their declared schemas."""
 
     sessions = _landed("session_samples")
     requests = _landed("request_samples")
@@ -31,11 +57,15 @@ class Telemetry:
     objects = _landed("catalog_objects")
     principals = _landed("security_principals")
 
+    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
+        self.spark = spark
+        self.excerpt = data_dir if isinstance(data_dir, Excerpt) else Excerpt(data_dir)
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.excerpt.of(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.excerpt.folder}/{name}.parquet"))
 
     def stream(self, name: str, batch_bytes: int) -> DataFrame:
         """The table's files as they arrive, about ``batch_bytes`` of them per micro-batch."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
         # A file stream takes a folder or a glob. The braces make a glob, so a table may also be a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self.excerpt.of(reader.parquet(f"{self.excerpt.folder}/{{{name}.parquet}}"))

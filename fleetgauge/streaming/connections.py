@@ -7,7 +7,7 @@ from fleetgauge.operators import connections
 from fleetgauge.operators.skew import join_summary
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable, on_days
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.streaming.batches import Arrivals, Pace, days_of, run_logged, run_stream
 
 CONNECTION_HISTORY = AppendTable(
@@ -34,7 +34,7 @@ TABLES = (CONNECTION_HISTORY, CONNECTION_SIGHTINGS, WINDOW_COUNTS)
 
 
 def collect_connections(
-    spark: SparkSession, data_dir: str, store: Store | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: DataDir, store: Store | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append every user connection to a user database to the connection history, and return the history."""
     store = store or Store.scratch(spark)
@@ -59,7 +59,7 @@ def _recount_windows(arrivals: Arrivals) -> None:
 
 
 def connection_window_counts(
-    spark: SparkSession, data_dir: str, store: Store | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: DataDir, store: Store | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep count of each database's user connections in five-minute windows, and return the counts."""
     store = store or Store.scratch(spark)

@@ -12,7 +12,7 @@ from fleetgauge.operators.episodes import AlertThresholds, blocking_sightings
 from fleetgauge.parallel import together
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.streaming import blocking
 from fleetgauge.streaming.batches import Arrivals, Pace, run_logged
 
@@ -84,7 +84,7 @@ def monitor_summary(store: Store) -> DataFrame:
 
 def blocking_monitor(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     store: Store | None = None,
     pace: Pace = Pace(),
     thresholds: AlertThresholds = AlertThresholds(),

@@ -8,10 +8,10 @@ from fleetgauge.functions.tasks import task_fields
 from fleetgauge.functions.transactions import writing_transactions
 from fleetgauge.keys import REQUEST, SAMPLE, SESSION
 from fleetgauge.operators.blocking_history import blocking_history
-from fleetgauge.operators.skew import in_samples
+from fleetgauge.operators.samples import in_samples
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.streaming.batches import Arrivals, Pace, run_logged
 
 RECORDED_REQUESTS = AppendTable(
@@ -52,7 +52,7 @@ def _record(telemetry: Telemetry, arrivals: Arrivals) -> None:
 
 
 def record_blocked_sessions(
-    spark: SparkSession, data_dir: str, store: Store | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: DataDir, store: Store | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append blocked requests, their blockers and idle open transactions to the blocking history, and return it.
 
@@ -70,7 +70,7 @@ def record_blocked_sessions(
     return BLOCKING_HISTORY.read(store).drop(*_BOOKKEEPING)
 
 
-def backfill_blocking_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def backfill_blocking_history(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
     """Record a folder of whole samples in one pass, in the place of what the history has for them; return the history.
 
     Nothing is logged for later corrections, which makes this the cheaper way to take in an archive.

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import SAMPLE, SERVER, WAIT
-from fleetgauge.operators.skew import in_samples, join_summary, sample_intervals
+from fleetgauge.operators.samples import in_samples, sample_intervals
 from fleetgauge.operators.waits import wait_deltas
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable, on_days
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.sources.workspace import checkpointed
 from fleetgauge.streaming.batches import Arrivals, Pace, days_of, run_logged
 
@@ -45,7 +45,7 @@ def _correct_deltas(arrivals: Arrivals) -> None:
     days = on_days(days_of(near, "day"))
     readings = arrivals.known(WAIT_READINGS, days)
 
-    samples = join_summary(readings.select(*SAMPLE, F.to_date("sampled_at").alias("day")), near, SAMPLED_DAYS.key)
+    samples = readings.select(*SAMPLE, F.to_date("sampled_at").alias("day")).distinct().join(near, SAMPLED_DAYS.key)
     ends = sample_intervals(samples).withColumn("end", F.explode(F.array("previous_at", "sampled_at")))
     new_samples = arrivals.new(WAIT_READINGS).selectExpr(*SERVER, "sampled_at AS end").distinct()
     affected = checkpointed(ends.join(new_samples, [*SERVER, "end"], "left_semi").drop("end").distinct())
@@ -54,7 +54,9 @@ def _correct_deltas(arrivals: Arrivals) -> None:
     WAIT_DELTAS.merge(arrivals.store, wait_deltas(readings, affected), stored)
 
 
-def wait_delta_stream(spark: SparkSession, data_dir: str, store: Store | None = None, pace: Pace = Pace()) -> DataFrame:
+def wait_delta_stream(
+    spark: SparkSession, data_dir: DataDir, store: Store | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Turn arriving wait counters into waiting per interval, and return that history.
 
     A sample that comes late splits the interval that it falls into.

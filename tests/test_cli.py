@@ -4,7 +4,7 @@ import pytest
 
 from fleetgauge import cli
 from fleetgauge.plans import activity
-from tests.rows import session, wait
+from tests.rows import at, session, wait
 from tests.support import assert_rows
 
 JOBS = cli.all_jobs()
@@ -40,6 +40,8 @@ def test_dotted_settings_start_from_the_default_options():
         "top_queries --data x ten",
         "session_activity_report --data x options.plans=both",
         "purge_store --store ops",
+        "purge_store now=2024-01-01",
+        "ingest_event_files --data x --server a",
     ],
 )
 def test_mistakes_are_reported_before_spark_starts(arguments, monkeypatch):
@@ -51,7 +53,9 @@ def test_mistakes_are_reported_before_spark_starts(arguments, monkeypatch):
 def test_running_jobs(spark, landing, store, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     folder = landing.land(wait_stats=[wait("WRITELOG", 0, 1, 5)], session_samples=[session(1)])
-    cli.main(["top_waits", "--data", folder, "--append-to", f"{store.database}.ranking"])
+    landing.land(wait_stats=[wait("LATER", 60, 1, 5), wait("ELSEWHERE", 0, 1, 5, server_name="beta")])
+    excerpt = ["--server", "alpha", "--since", str(at(0)), "--until", str(at(0))]
+    cli.main(["top_waits", "--data", folder, *excerpt, "--append-to", f"{store.database}.ranking"])
     assert_rows(store.read("ranking"), "wait_type position", [("WRITELOG", 1)])
     cli.main(["collect_connections", "--data", folder, "--store", store.database])
     assert "svc_app" in capsys.readouterr().out

@@ -1,7 +1,8 @@
 from fleetgauge.plans import connections
 from fleetgauge.plans.shared_sql import USER_CONNECTION
+from fleetgauge.streaming.connections import collect_connections
 from tests.rows import at, backup, poll, session
-from tests.support import assert_rows, bag
+from tests.support import Landing, assert_rows, bag
 
 
 def test_case_and_blanks_do_not_make_another_connection(spark, landing):
@@ -19,6 +20,13 @@ def test_case_and_blanks_do_not_make_another_connection(spark, landing):
     assert_rows(connections.connection_detail(spark, folder, "Ledger"), "host_name", ["web", "", None])
 
 
+def test_reports_can_read_the_collected_history(spark, landing, store, tmp_path):
+    collect_connections(spark, landing.land(session_samples=[session(1, host_name="WEB  "), session(1, 60)]), store)
+    cleared = Landing.empty(tmp_path / "cleared").folder
+    assert_rows(connections.connections_by_database(spark, cleared, store), "connection_count", [2])
+    assert_rows(connections.connection_detail(spark, cleared, store=store), "host_name", ["web", None])
+
+
 def test_client_estimates_are_close(spark, fleet, landing):
     crowd = [
         session(number, number % 400, database_name="crowd", host_name=f"h{number % 15_000}")

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from fleetgauge.plans import blocking, catalog, events, fleet, jobs, locks, plan_cache, requests, security, waits
+from fleetgauge.sources.telemetry import Excerpt
+from tests.rows import START
 from tests.support import spark_settings
 
 AS_IF_LARGE = {
@@ -16,9 +18,9 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def plan_of(spark, small_fleet):
-    def explain(job):
+    def explain(job, **narrowing):
         with spark_settings(spark, AS_IF_LARGE):
-            return job(spark, small_fleet.folder)._jdf.queryExecution().executedPlan().toString()
+            return job(spark, Excerpt(small_fleet.folder, **narrowing))._jdf.queryExecution().executedPlan().toString()
 
     return explain
 
@@ -63,6 +65,12 @@ def test_scans_skip_the_fields_and_rows_that_are_not_needed(plan_of):
     assert "tasks:array<struct<task_id:bigint,wait_ms:bigint,resource:string>>" in plan
 
 
+def test_an_excerpt_narrows_every_scan(plan_of):
+    filters = re.findall(r"PushedFilters: \[.*", plan_of(requests.tempdb_usage, servers=["alpha"], since=START))
+    assert len(filters) == 2
+    assert all("EqualTo(server_name,alpha)" in each and "GreaterThanOrEqual(sampled_at" in each for each in filters)
+
+
 def test_top_queries_are_cut_before_the_shuffle_and_without_their_plans(plan_of):
     plan = plan_of(plan_cache.top_queries)
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 2

@@ -140,7 +140,7 @@ def test_logins_that_would_break_after_a_failover(spark, landing):
             *[login(number, name, sid=sid) for number, (name, sid) in enumerate(primary.items())],
             *[login(number, name, sid=sid, server_name="beta") for number, (name, sid) in enumerate(secondary.items())],
         ],
-        fleet_polls=[poll(server_name=server, availability_groups=groups) for server in ("alpha", "beta", "unlisted")],
+        fleet_polls=[poll(server_name=server, availability_groups=groups) for server in ("alpha", "Beta", "unlisted")],
     )
     assert_rows(
         security.replica_login_mismatches(spark, folder),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import moment, seconds
 from fleetgauge.operators import skew
+from fleetgauge.operators.samples import sample_intervals
 from tests.rows import START
 from tests.support import bag, executed_plan, spark_settings
 
@@ -45,7 +46,7 @@ def test_earlier_max_across_slices(spark, rows):
 def test_previous_sample_across_empty_days(rows):
     previous = F.lag("sampled_at").over(Window.partitionBy("server_name").orderBy("sampled_at"))
     expected = rows.select("server_name", "sampled_at", previous)
-    assert bag(skew.sample_intervals(rows.union(rows)).collect()) == bag(expected.collect())
+    assert bag(sample_intervals(rows.union(rows)).collect()) == bag(expected.collect())
 
 
 def test_neighbours_across_midnight(rows):
@@ -69,3 +70,10 @@ def test_join_to_a_summary_can_be_split(spark, rows):
     with spark_settings(spark, eager_to_split):
         assert "skew=true" in executed_plan(skew.join_summary(rows, sizes, ["server_name"], "left"))
         assert "skew=true" not in executed_plan(rows.join(sizes, "server_name", "left"))
+
+
+def test_only_few_rows_are_broadcast(spark, rows):
+    servers = rows.select("server_name").distinct()
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" in executed_plan(rows.join(skew.broadcast_if_few(servers, limit=8), "server_name"))
+        assert "Broadcast" not in executed_plan(rows.join(skew.broadcast_if_few(servers, limit=7), "server_name"))
