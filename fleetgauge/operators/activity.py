@@ -79,7 +79,7 @@ def _requests_once(requests: DataFrame) -> DataFrame:
     derived = {
         **{name: tasks.task_sum(name) for name in tasks.TASK_COUNTERS},
         **tasks.request_tempdb(),
-        "tasks": tasks.task_count(),
+        "tasks": F.nullifzero(tasks.task_count()),
         "waits": tasks.task_waits(),
         "blocking_session_id": F.when(is_blocked(), F.col("blocking_session_id")),
         "percent_complete": F.nullifzero("percent_complete"),

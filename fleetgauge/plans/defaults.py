@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-# Jobs never read the clock, so that a rerun gives the same result. A scheduled run passes its own ``now``.
+# No result depends on the clock, so that a rerun gives the same one. A scheduled run passes its own ``now``.
 AS_OF = datetime(2024, 1, 31)
 
 APPLICATION_DATABASE = "ledger"

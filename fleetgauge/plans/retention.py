@@ -50,6 +50,9 @@ def purge_store(store: Store, now: datetime, retention_days: int = RETENTION_DAY
     present = [table for table in STORED_TABLES if store.spark.catalog.tableExists(store.name_of(table.name))]
     if not present:
         raise ValueError(f"No streaming job has written to {store.database}")
+    if blocking.BLOCKED_STATE in present:
+        # Every batch reads this table whole, so its superseded rows go at once rather than when they expire.
+        blocking.BLOCKED_STATE.compact(store)
     counts = [
         _purged(store, table, now, retention_days).withColumn("table_name", F.lit(table.name)) for table in present
     ]

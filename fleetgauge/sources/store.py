@@ -1,12 +1,10 @@
-"""Where jobs keep their output: one database of the Spark catalog.
-
-Every output is a managed table. The catalog owns its files and refuses to adopt a folder that holds anything
-else, so replacing or purging a table never touches what the jobs did not write.
-"""
+"""Where jobs keep their output: one database of the Spark catalog, with a table for each output."""
 
+import json
 import re
 import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,11 +74,18 @@ class Store:
         self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self.name_of(table), format="parquet", mode="overwrite")
+    def folder_of(self, table: str) -> str:
+        """Where a table's files lie now."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)} AS JSON").first()[0]
+        return json.loads(details)["location"]
+
+    def replace(self, table: str, rows: DataFrame, format: str = "parquet", **options: object) -> None:
+        """Write the rows to a new folder, and point the table at it. The files of earlier runs are left alone."""
+        folder = f"{self.location}/{table}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        rows.write.saveAsTable(self.name_of(table), format, "overwrite", path=folder, **options)
 
     def replace_csv(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self.name_of(table), format="csv", mode="overwrite", **CSV_OPTIONS)
+        self.replace(table, rows, "csv", **CSV_OPTIONS)
 
     def replace_scripts(self, table: str, lines: DataFrame, owner: list[str], order: list[str]) -> None:
         """Write the ``script`` column as text, in a folder per ``owner`` and in the given order.
@@ -91,5 +96,4 @@ class Store:
         # The work lies in the many small files, so the tasks are not merged by their bytes.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         ordered = lines.repartitionByRange(tasks, *owner, *order).sortWithinPartitions(*owner, *order)
-        writer = ordered.select(*owner, "script").write
-        writer.saveAsTable(self.name_of(table), format="text", mode="overwrite", partitionBy=owner)
+        self.replace(table, ordered.select(*owner, "script"), "text", partitionBy=owner)

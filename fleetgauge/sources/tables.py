@@ -1,7 +1,8 @@
 """History and state tables on plain Parquet, partitioned by day.
 
-Writes only add files, and each may be repeated, so a job that stops anywhere can simply be run again.
-A table has one writer at a time.
+Writes only add files, and each may be repeated, so a job that stops anywhere can simply be run again. A table has
+one writer at a time. Only retention takes rows out of storage, by having the catalog drop partitions. The tables are
+managed ones, so the catalog made their folders and they hold nothing that the jobs did not write.
 """
 
 import time

@@ -17,6 +17,8 @@ class Excerpt:
 
     servers: only these servers, in every table; all if none is named.
     since, until: only the samples of this period, both ends included. Tables that aren't sampled stay whole.
+
+    A streaming job reads each file once, so all its runs on one store need the same excerpt.
     """
 
     folder: str

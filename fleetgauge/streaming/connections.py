@@ -40,7 +40,7 @@ def collect_connections(
     store = store or Store.scratch(spark)
     CONNECTION_HISTORY.create(store)
 
-    def append(rows: DataFrame, _: int) -> None:
+    def append(rows: DataFrame) -> None:
         CONNECTION_HISTORY.add_new(store, rows, on_days(days_of(rows)))
 
     sessions = Telemetry(spark, data_dir).stream("session_samples", pace.batch_bytes)

@@ -55,7 +55,7 @@ def ingest_event_files(
     records = event_file_stream(spark, data_dir, families.values(), pace.batch_bytes).withColumn("family", family)
     is_readable = F.expr("event_utc IS NOT NULL AND damaged_line IS NULL")
 
-    def load(rows: DataFrame, _: int) -> None:
+    def load(rows: DataFrame) -> None:
         days = on_days(days_of(rows, "collected_at"))
         together(
             spark,

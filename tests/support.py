@@ -79,13 +79,13 @@ def assert_matches_sql(frame: DataFrame, landing: Landing, sql: str) -> int:
     return len(rows)
 
 
-def local_path(store: Store, *parts: str) -> Path:
-    return Path(urlparse(store.location).path, *parts)
+def local_path(store: Store, table: str, *parts: str) -> Path:
+    return Path(urlparse(store.folder_of(table)).path, *parts)
 
 
-def script_text(store: Store, *folder: str) -> str:
+def script_text(store: Store, table: str, *folder: str) -> str:
     """A written script: its parts in the order of their names."""
-    return "".join(part.read_text() for part in sorted(local_path(store, *folder).glob("part-*")))
+    return "".join(part.read_text() for part in sorted(local_path(store, table, *folder).glob("part-*")))
 
 
 def executed_plan(frame: DataFrame) -> str:

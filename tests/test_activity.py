@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.times import NEVER
 from fleetgauge.operators.activity_options import ActivityOptions
 from fleetgauge.operators.session_filter import SessionFilter
-from fleetgauge.plans import activity
+from fleetgauge.plans import activity, activity_sql, locks_sql, requests_sql
+from fleetgauge.plans.shared_sql import REQUEST, SESSION
 from fleetgauge.sources.telemetry import Telemetry
 from tests import rows
 from tests.rows import at, batch, request, session, task
-from tests.support import assert_rows
+from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.mark.parametrize(
@@ -163,6 +164,16 @@ def test_all_features_together(spark, busy_server):
     assert (holder.locks[0].locks[0].request_count, holder.locks[0].objects[0].object_name) == (1, "Entry")
 
 
+def test_all_features_agree_with_the_single_reports(spark, small_fleet):
+    sql = f"""
+        SELECT * EXCLUDE (sql_text, thread_cpu_ms) FROM ({activity_sql.SESSION_ACTIVITY_PRESET})
+        LEFT JOIN ({requests_sql.TASK_WAIT_SUMMARY}) USING ({REQUEST})
+        LEFT JOIN (SELECT {SESSION}, tran_log_writes FROM ({locks_sql.TRANSACTION_LOG_USE})) USING ({SESSION})"""
+    options = replace(activity.ALL_FEATURES, output="raw")
+    report = activity.session_activity_all_options(spark, small_fleet.folder, options)
+    assert assert_matches_sql(report.select(small_fleet.query(sql).columns), small_fleet, sql) > 0
+
+
 def test_top_wait_and_whole_plan(spark, busy_server):
     waiter, _ = latest_rows(spark, busy_server, ActivityOptions(plans="batch", average_time=True, output="raw"))
     assert (waiter.wait_info, waiter.query_plan, waiter.avg_elapsed_ms) == ("(40ms)LCK_M_X", "<all/>", 2_500)

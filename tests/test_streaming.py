@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.operators.episodes import AlertThresholds
 from fleetgauge.plans import blocking_sql as batch_sql
+from fleetgauge.plans.retention import purge_store
 from fleetgauge.sources.tables import MergeTable
 from fleetgauge.streaming import (
     blocking,
@@ -131,7 +132,6 @@ def test_state_survives_a_stop_after_its_write(spark, landing, store, monkeypatc
         merge(*arguments)
         raise RuntimeError("stopped before the batch was committed")
 
-    monkeypatch.setattr(blocking, "BATCHES_PER_COMPACTION", 2)
     landing.land(request_samples=[request(2, 1, 120), request(3, 1, 120)])
     assert_rows(state(), "session_id block_start host_name", [(2, at(120), ""), (3, at(120), "")])
 
@@ -139,6 +139,7 @@ def test_state_survives_a_stop_after_its_write(spark, landing, store, monkeypatc
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(MergeTable, "merge", merge_then_stop)
         state()
+    purge_store(store, now=at(0))
     landing.land(session_samples=[session(2, 200, host_name="web  ")])
     assert_rows(
         state(), "session_id block_start blocked_seconds host_name", [(2, at(60), 140, "web"), (4, at(200), 0, "")]
