@@ -101,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--server", action="append", default=[], help="read only this server; may be repeated")
     parser.add_argument("--since", type=datetime.fromisoformat, metavar="TIME", help="read no earlier samples")
     parser.add_argument("--until", type=datetime.fromisoformat, metavar="TIME", help="read no later samples")
+    parser.add_argument("--bucketed-in", metavar="STORE", help="read the copies that bucket_samples has made there")
     parser.add_argument("--store", help="the database in which the job keeps its tables and progress")
     parser.add_argument("--store-location", help="where to create that database if it is missing")
     parser.add_argument("--append-to", type=table_identifier, metavar="TABLE", help="append the result to a table")
@@ -108,23 +109,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _data_dir(job: Job, given: argparse.Namespace) -> DataDir:
-    if not given.data:
-        raise ValueError(f"{given.job} needs --data")
-    if not (given.server or given.since or given.until):
-        return given.data
-    if inspect.signature(job).parameters["data_dir"].annotation is str:
-        raise ValueError(f"{given.job} reads whole files and cannot be narrowed")
-    return Excerpt(given.data, given.server, given.since, given.until)
+def _is_excerpt(given: argparse.Namespace) -> bool:
+    return any((given.server, given.since, given.until, given.bucketed_in))
 
 
-def _checked_arguments(job: Job, given: argparse.Namespace) -> dict[str, object]:
-    """The job's arguments, apart from those that need a session."""
-    if given.store and "store" not in inspect.signature(job).parameters:
-        raise ValueError(f"{given.job} keeps no tables; use --append-to to save its result")
-    if not given.store and not reads_tables(job):
+def _check_places(job: Job, given: argparse.Namespace) -> None:
+    """Whether the job has been told where to read and write, and nothing that it cannot use."""
+    data_dir, store = map(inspect.signature(job).parameters.get, ("data_dir", "store"))
+    if data_dir and not given.data:
+        raise ValueError(f"{given.job} needs --data")
+    if _is_excerpt(given) and not (data_dir and data_dir.annotation == DataDir):
+        raise ValueError(f"{given.job} cannot be narrowed")
+    if store and store.default is not None and not given.store:
         raise ValueError(f"{given.job} needs --store")
-    return job_arguments(job, given.settings) | ({"data_dir": _data_dir(job, given)} if reads_tables(job) else {})
+    if given.store and not store:
+        raise ValueError(f"{given.job} keeps no tables; use --append-to to save its result")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -138,14 +137,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("name a job; --list shows them")
     job = jobs[given.job]
     try:
-        values = _checked_arguments(job, given)
+        _check_places(job, given)
+        values = job_arguments(job, given.settings)
     except ValueError as error:
         parser.error(str(error))
 
     spark = build_session(f"fleetgauge {given.job}")
     if given.store:
         values["store"] = Store.open(spark, given.store, given.store_location)
-    result = job(spark, **values) if reads_tables(job) else job(**values)
+    if reads_tables(job):
+        copies = given.bucketed_in and Store(spark, given.bucketed_in)
+        excerpt = Excerpt(given.data, given.server, given.since, given.until, copies)
+        values |= {"spark": spark, "data_dir": excerpt if _is_excerpt(given) else given.data}
+    result = job(**values)
     if given.append_to:
         append_to_table(result, given.append_to)
     else:

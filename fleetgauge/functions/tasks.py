@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import resources
 from fleetgauge.functions.columns import ColumnOrName, as_column, entries, only_fields, sorted_field
 from fleetgauge.functions.numbers import list_sum, or_zero, quotient
-from fleetgauge.functions.text import blank_to_null, captured, fill, or_empty
+from fleetgauge.functions.text import captured, fill, or_empty
 
 PARALLELISM_WAIT = "CXPACKET"
 TASK_COUNTERS = ("physical_io", "context_switches", "thread_cpu_ms")
@@ -55,10 +55,10 @@ def session_tempdb() -> dict[str, Column]:
 
 
 def wait_resources() -> Column:
-    """'(resource),(resource)' over the reportable resources in task order, null if there is none."""
+    """'(resource),(resource)' over the reportable resources in task order, '' if there is none."""
     waiting = F.filter(task_fields("task_id", "resource"), lambda task: resources.is_reportable(task.resource))
     wrapped = F.transform(sorted_field(waiting, "resource"), lambda resource: fill("({})", resource))
-    return blank_to_null(F.array_join(wrapped, ","))
+    return F.array_join(wrapped, ",")
 
 
 def top_wait() -> Column:

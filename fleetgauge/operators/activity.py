@@ -42,12 +42,11 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     selected = options.selected_columns()
     wanted = {*selected, *(options.sort_columns() if "position" in selected else ())}
 
-    sessions = _session_side(telemetry.sessions)
     if options.add_blockers:
-        shown = with_blockers(sessions, telemetry.requests, options.sessions)
+        shown = with_blockers(telemetry.sessions, telemetry.requests, options.sessions)
     else:
-        shown = sessions.where(options.sessions.condition())
-    rows = _combined(once_by_session(shown), _request_side(telemetry, options, wanted), options.requests_only)
+        shown = telemetry.sessions.where(options.sessions.condition())
+    rows = _combined(_session_side(shown), _request_side(telemetry, options, wanted), options.requests_only)
 
     if wanted & set(DELTAS.values()):
         counters = [name for name, delta in DELTAS.items() if delta in wanted and name != "cpu_time"]
@@ -70,23 +69,21 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
 
 def _session_side(sessions: DataFrame) -> DataFrame:
     """Everything that the report can say about a session. The optimizer drops what isn't selected."""
-    idle_since = F.coalesce(F.nullif("last_request_end_time", times.moment(times.NEVER)), "login_time")
+    last_end = F.col("last_request_end_time")
+    idle_since = F.when(last_end != times.moment(times.NEVER), last_end).otherwise(F.col("login_time"))
     derived = {"start_time": idle_since, "log_use": log_use_by_database(), **tasks.session_tempdb()}
-    return sessions.withColumns(derived).withColumns(log_use_columns("log_use"))
+    return once_by_session(sessions.withColumns(derived).withColumns(log_use_columns("log_use")))
 
 
 def _requests_once(requests: DataFrame) -> DataFrame:
     derived = {
         **{name: tasks.task_sum(name) for name in tasks.TASK_COUNTERS},
         **tasks.request_tempdb(),
-        "tasks": F.nullifzero(tasks.task_count()),
+        "tasks": tasks.task_count(),
         "waits": tasks.task_waits(),
         "blocking_session_id": F.when(is_blocked(), F.col("blocking_session_id")),
-        "percent_complete": F.nullifzero("percent_complete"),
     }
-    copied = ["command", "wait_type", "granted_pages", "plan_handle", "start_offset", "end_offset"]
-    described = requests.withColumns(derived).select(*dict.fromkeys([*REQUEST, *_SHARED, *derived, *copied]))
-    return once_by_session(described, "request_id")
+    return once_by_session(requests.withColumns(derived).drop("database_id"), "request_id")
 
 
 def _request_side(telemetry: Telemetry, options: ActivityOptions, wanted: set[str]) -> DataFrame:
@@ -103,6 +100,7 @@ def _combined(sessions: DataFrame, requests: DataFrame, requests_only: bool) ->
     shared = {name: F.expr(f"if(request_id IS NULL, session_{name}, {name})") for name in _SHARED}
     derived = {
         **{name: F.rtrim(name) for name in ("login_name", "host_name", "program_name")},
+        **{name: F.nullifzero(name) for name in ("tasks", "percent_complete")},
         "status": F.lower("status"),
         "used_memory": F.col("memory_pages") + or_zero("granted_pages"),
         "elapsed_ms": times.whole_milliseconds("start_time", "sampled_at"),

@@ -9,6 +9,7 @@ from fleetgauge.functions.text import equals_any_case
 from fleetgauge.functions.times import SECOND, boundaries
 from fleetgauge.keys import BACKUP, SERVER
 from fleetgauge.operators.skew import join_summary, numbered, with_earlier_max
+from fleetgauge.sources.workspace import checkpointed
 
 FULL, DIFFERENTIAL, LOG = "D", "I", "L"
 TYPE_NAMES = {FULL: "Full", DIFFERENTIAL: "Differential", LOG: "Transaction Log"}
@@ -41,7 +42,7 @@ def restore_chain(backups: DataFrame) -> DataFrame:
     full = _last_full(backups)
     differential = join_summary(_of_type(backups, DIFFERENTIAL), full, NAMED_DATABASE).where("first_lsn >= full_lsn")
     differential = differential.groupBy(NAMED_DATABASE).agg(F.max("last_lsn").alias("differential_lsn"))
-    bases = full.join(differential, NAMED_DATABASE, "left")
+    bases = checkpointed(full.join(differential, NAMED_DATABASE, "left"))
     logs = join_summary(_of_type(backups, LOG), bases, NAMED_DATABASE)
     logs = logs.where("first_lsn >= coalesce(differential_lsn, full_lsn)")
 

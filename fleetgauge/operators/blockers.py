@@ -16,6 +16,15 @@ from fleetgauge.operators.skew import numbered
 COMMAND_WIDTH = 255
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
+# The notes on a root blocker, by what it is doing.
+ROOT_NOTES = {
+    "idle": "Blocking session does not have an open request and may be due to an uncommitted transaction.",
+    "waiting": "Blocking session is currently experiencing a {} wait.",
+    "runnable": "Blocking session is currently waiting for CPU time.",
+    "suspended": "Blocking session has been suspended by the scheduler.",
+    "other": "Blocking session is currently in a {} status.",
+}
+
 _LOGGED_CLIENT = ["login_name", "nt_username", "host_name", "program_name"]
 
 
@@ -82,12 +91,12 @@ def root_blockers(sessions: DataFrame, requests: DataFrame, batches: DataFrame)
     work = requests.select(*REQUEST, "status", "start_time", "wait_type", "sql_handle", "start_offset", "end_offset")
     rows = head_sessions.join(work, SESSION, "left").distinct()
     rows = rows.join(batches.select(*BATCH, "batch_text"), BATCH, "left")
-    activity = (
-        F.when(F.isnull("request_id"), "does not have an open request and may be due to an uncommitted transaction.")
-        .when(F.isnotnull("wait_type"), fill("is currently experiencing a {} wait.", "wait_type"))
-        .when(equals_any_case("status", "runnable"), "is currently waiting for CPU time.")
-        .when(equals_any_case("status", "suspended"), "has been suspended by the scheduler.")
-        .otherwise(fill("is currently in a {} status.", "status"))
+    note = (
+        F.when(F.isnull("request_id"), ROOT_NOTES["idle"])
+        .when(F.isnotnull("wait_type"), fill(ROOT_NOTES["waiting"], "wait_type"))
+        .when(equals_any_case("status", "runnable"), ROOT_NOTES["runnable"])
+        .when(equals_any_case("status", "suspended"), ROOT_NOTES["suspended"])
+        .otherwise(fill(ROOT_NOTES["other"], "status"))
     )
     return rows.select(
         *REQUEST,
@@ -98,7 +107,7 @@ def root_blockers(sessions: DataFrame, requests: DataFrame, batches: DataFrame)
         F.coalesce("start_time", "last_request_start_time").alias("request_start"),
         F.expr("if(last_request_end_time >= last_request_start_time, last_request_end_time, NULL) AS request_end"),
         statement().alias("statement"),
-        fill("Blocking session {}", activity).alias("note"),
+        note.alias("note"),
     )
 
 

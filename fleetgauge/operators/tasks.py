@@ -26,7 +26,7 @@ def with_session_tasks(requests: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct("request_id", "wait_resources")).over(session)
     combined = {
         "thread_count": F.sum("thread_count").over(session),
-        "wait_resources": F.array_join(sorted_field(listed, "wait_resources"), ","),
+        "wait_resources": F.array_join(F.array_remove(sorted_field(listed, "wait_resources"), ""), ","),
         "first_resource": F.min("first_resource").over(session),
     }
     once = once_by_session(requests.withColumns(own).drop("tasks"), "request_id")

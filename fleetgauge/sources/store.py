@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetgauge.sources.workspace import new_folder
 
@@ -79,13 +79,21 @@ class Store:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)} AS JSON").first()[0]
         return json.loads(details)["location"]
 
-    def replace(self, table: str, rows: DataFrame, format: str = "parquet", **options: object) -> None:
-        """Write the rows to a new folder, and point the table at it. The files of earlier runs are left alone."""
+    def _repoint(self, table: str, writer: DataFrameWriter) -> None:
+        """Write to a new folder, and point the table at it. The files of earlier runs are left alone."""
         folder = f"{self.location}/{table}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        rows.write.saveAsTable(self.name_of(table), format, "overwrite", path=folder, **options)
+        writer.saveAsTable(self.name_of(table), mode="overwrite", path=folder)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        self._repoint(table, rows.write.format("parquet"))
 
     def replace_csv(self, table: str, rows: DataFrame) -> None:
-        self.replace(table, rows, "csv", **CSV_OPTIONS)
+        self._repoint(table, rows.write.format("csv").options(**CSV_OPTIONS))
+
+    def replace_bucketed(self, table: str, rows: DataFrame, buckets: int, keys: list[str]) -> None:
+        """Write one file per bucket of the keys."""
+        writer = rows.repartition(buckets, *keys).write.format("parquet")
+        self._repoint(table, writer.bucketBy(buckets, keys).sortBy(keys))
 
     def replace_scripts(self, table: str, lines: DataFrame, owner: list[str], order: list[str]) -> None:
         """Write the ``script`` column as text, in a folder per ``owner`` and in the given order.
@@ -96,4 +104,4 @@ class Store:
         # The work lies in the many small files, so the tasks are not merged by their bytes.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         ordered = lines.repartitionByRange(tasks, *owner, *order).sortWithinPartitions(*owner, *order)
-        self.replace(table, ordered.select(*owner, "script"), "text", partitionBy=owner)
+        self._repoint(table, ordered.select(*owner, "script").write.format("text").partitionBy(owner))

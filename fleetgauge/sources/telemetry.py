@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import moment
 from fleetgauge.sources.schemas import SCHEMAS
+from fleetgauge.sources.store import Store
+
+SESSION_TABLES = ("session_samples", "request_samples", "lock_samples")
 
 
 @dataclass(frozen=True)
@@ -17,6 +20,7 @@ class Excerpt:
 
     servers: only these servers, in every table; all if none is named.
     since, until: only the samples of this period, both ends included. Tables that aren't sampled stay whole.
+    bucketed_in: a store that ``bucket_samples`` has filled. Batch jobs read ``SESSION_TABLES`` from there.
 
     A streaming job reads each file once, so all its runs on one store need the same excerpt.
     """
@@ -25,6 +29,7 @@ class Excerpt:
     servers: Collection[str] = ()
     since: datetime | None = None
     until: datetime | None = None
+    bucketed_in: Store | None = None
 
     def of(self, rows: DataFrame) -> DataFrame:
         if self.servers:
@@ -64,6 +69,8 @@ class Telemetry:
         self.excerpt = data_dir if isinstance(data_dir, Excerpt) else Excerpt(data_dir)
 
     def table(self, name: str) -> DataFrame:
+        if self.excerpt.bucketed_in and name in SESSION_TABLES:
+            return self.excerpt.of(self.excerpt.bucketed_in.read(name))
         return self.excerpt.of(self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.excerpt.folder}/{name}.parquet"))
 
     def stream(self, name: str, batch_bytes: int) -> DataFrame:

@@ -39,7 +39,10 @@ class Landing:
         """Add one file to each named table, and return the folder. Columns that a row leaves out are null."""
         for name, rows in tables.items():
             table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-            pq.write_table(table, self.path / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet")
+            # A file gets its name only once it is whole, so that a running stream never sees half of it.
+            unfinished = self.path / f"{name}.parquet" / ".unfinished"
+            pq.write_table(table, unfinished)
+            unfinished.rename(unfinished.with_name(f"{uuid.uuid4().hex}.parquet"))
         return self.folder
 
     def rows(self, name: str) -> list[dict]:

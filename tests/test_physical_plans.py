@@ -4,10 +4,24 @@ import re
 
 import pytest
 
-from fleetgauge.plans import blocking, catalog, events, fleet, jobs, locks, plan_cache, requests, security, waits
-from fleetgauge.sources.telemetry import Excerpt
+from fleetgauge.plans import (
+    activity,
+    blocking,
+    catalog,
+    events,
+    fleet,
+    jobs,
+    layout,
+    locks,
+    plan_cache,
+    requests,
+    requests_sql,
+    security,
+    waits,
+)
+from fleetgauge.sources.telemetry import SESSION_TABLES, Excerpt
 from tests.rows import START
-from tests.support import spark_settings
+from tests.support import assert_matches_sql, assert_rows, spark_settings
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,6 +79,19 @@ def test_scans_skip_the_fields_and_rows_that_are_not_needed(plan_of):
     assert "tasks:array<struct<task_id:bigint,wait_ms:bigint,resource:string>>" in plan
 
 
+@pytest.mark.parametrize("job", [requests.session_wait_resources, activity.session_activity_all_options])
+def test_summaries_of_tasks_read_only_some_of_their_fields(plan_of, job):
+    assert "pending_io_ms" not in plan_of(job)
+
+
+def test_bucketed_copies_are_joined_without_a_shuffle(spark, small_fleet, store, plan_of):
+    counts = layout.bucket_samples(spark, small_fleet.folder, store, buckets=4)
+    assert_rows(counts, "table_name row_count", [(name, len(small_fleet.rows(name))) for name in SESSION_TABLES])
+    assert "Exchange" not in plan_of(requests.tempdb_usage, bucketed_in=store)
+    running = requests.running_requests(spark, Excerpt(small_fleet.folder, bucketed_in=store))
+    assert assert_matches_sql(running, small_fleet, requests_sql.RUNNING_REQUESTS) > 0
+
+
 def test_an_excerpt_narrows_every_scan(plan_of):
     filters = re.findall(r"PushedFilters: \[.*", plan_of(requests.tempdb_usage, servers=["alpha"], since=START))
     assert len(filters) == 2

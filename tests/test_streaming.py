@@ -1,6 +1,9 @@
 """Whatever the order, the batches and the restarts, a streaming job ends with the result over all rows."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,6 +79,68 @@ def test_monitor_over_shuffled_micro_batches(spark, small_fleet, landing, store)
     assert monitor.BLOCKED_LOG.stored(store).select("revision").distinct().count() == DELIVERIES
 
 
+def random_timelines(rows_at, gaps):
+    """Deliveries for many servers, each a case of its own: stretches of samples out of order, and stray late rows."""
+    draw = random.Random(5)
+    deliveries = [[] for _ in range(DELIVERIES)]
+    for server in range(150):
+        times = list(accumulate(draw.choices(gaps, k=24), initial=-draw.randrange(1_200)))
+        start = draw.randrange(len(times))
+        stretch = times[start : start + draw.randrange(6)]
+        usual, other = draw.sample(deliveries, 2)
+        for time in times:
+            for row in rows_at(draw, time):
+                delivery = draw.choice(deliveries) if draw.random() < 0.02 else other if time in stretch else usual
+                delivery.append({**row, "server_name": f"s{server}"})
+    return deliveries
+
+
+def test_corrections_reach_as_far_as_a_late_request_matters(spark, landing, store):
+    def requests_at(draw, time):
+        blocked = draw.choices([0, 1, 10, 11, 20], [1, 1, 8, 8, 1])[0]
+        return [request(1, time=time), *[request(2 + each, draw.choice([1, 99]), time) for each in range(blocked)]]
+
+    for delivery in random_timelines(requests_at, [30, 60, 60, 90, 90, 90, 90, 90, 91]):
+        folder = landing.land(request_samples=delivery)
+        monitor.blocking_monitor(spark, folder, store)
+        blocking.blocked_session_episodes(spark, folder, store)
+    tables = [
+        (blocking.BLOCKED_STATE, blocking_sql.BLOCKED_STATE_UPSERT),
+        (blocking.SESSION_EPISODES, blocking_sql.BLOCKED_SESSION_EPISODES),
+        (blocking.SERVER_EPISODES, blocking_sql.SERVER_BLOCKING_EPISODES),
+        (blocking.ALERTS, blocking_sql.BLOCKING_ALERTS),
+    ]
+    for table, sql in tables:
+        assert assert_matches_sql(table.read(store), landing, sql) > 100
+
+
+def test_corrections_reach_as_far_as_a_late_wait_sample_matters(spark, landing, store):
+    def waits_at(draw, time):
+        return [wait(kind, time, draw.randrange(9), draw.randrange(9)) for kind in draw.sample("abc", 2)]
+
+    for delivery in random_timelines(waits_at, [30, 30, 50_000, 200_000]):
+        history = waits.wait_delta_stream(spark, landing.land(wait_stats=delivery), store)
+    assert assert_matches_sql(history, landing, waits_sql.WAIT_DELTA_STREAM) > 100
+
+
+def test_a_paced_job_runs_until_it_is_stopped(spark, landing, store):
+    def after_processing(number):
+        landing.land(session_samples=[session(number)])
+        spark.streams.active[0].processAllAvailable()
+        return connections.CONNECTION_HISTORY.read(store).count()
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(connections.collect_connections, spark, landing.folder, store, Pace(interval="1 second"))
+        try:
+            while not (spark.streams.active or job.done()):
+                sleep(0.1)
+            assert [after_processing(number) for number in (1, 2)] == [1, 2]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(job.result(), "session_id", [1, 2])
+
+
 def test_late_request_withdraws_an_idle_row(spark, landing, store):
     folder = landing.land(
         session_samples=[session(1, open_trans=[transaction(1)]), session(2)], cached_batches=[batch()]

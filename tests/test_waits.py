@@ -42,7 +42,8 @@ def test_report_parameters(spark, landing):
 
 
 def test_clusters_halve_the_scatter_and_repeat(spark, fleet):
-    latest = fleet.query(waits_sql.TOP_WAITS).df()
+    ranked = fleet.query(waits_sql.TOP_WAITS)
+    latest = pd.DataFrame(ranked.fetchall(), columns=ranked.columns)
     busy = latest[~latest.wait_type.isin(IDLE_WAITS) & (latest.wait_time_ms > 0)]
     waited = busy.pivot(index="server_name", columns="wait_type", values="wait_time_ms").fillna(0)
     shares = waited.div(waited.sum(axis=1), axis=0)
