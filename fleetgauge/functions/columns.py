@@ -1,5 +1,7 @@
 """Small conveniences shared by the column expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,18 @@ def only_fields(structs: str, *names: str) -> Column:
     return F.arrays_zip(*[F.col(f"{structs}.{name}").alias(name) for name in names])
 
 
+def picked(struct: Column, *names: str) -> Column:
+    """A struct with these fields only."""
+    return F.struct(*[struct[name].alias(name) for name in names])
+
+
+def per_group(structs: ColumnOrName, keys: list[str], summarize: Callable[[Column], Column]) -> Column:
+    """Group a short list of structs by some fields, and summarize each group's list, in order of first appearance."""
+    groups = F.array_distinct(F.transform(structs, lambda struct: picked(struct, *keys)))
+    members = F.transform(groups, lambda group: F.filter(structs, lambda struct: picked(struct, *keys) == group))
+    return F.transform(members, summarize)
+
+
 def sorted_field(structs: ColumnOrName, field: str) -> Column:
     """One field of a list of structs, in the order of the structs' leading fields."""
     return F.sort_array(structs).getField(field)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import resources
-from fleetgauge.functions.columns import ColumnOrName, as_column, entries, only_fields, sorted_field
+from fleetgauge.functions.columns import ColumnOrName, as_column, entries, only_fields, per_group, sorted_field
 from fleetgauge.functions.numbers import list_sum, or_zero, quotient
 from fleetgauge.functions.text import captured, fill, or_empty
 
@@ -101,20 +101,15 @@ def task_waits() -> Column:
 
 def wait_summary(waits: ColumnOrName) -> Column:
     """One line for a list from ``task_waits``, like '(1x: 40ms)LCK_M_X, (3x: 2/5/9ms)CXPACKET'; null if it is empty."""
-    waits = as_column(waits)
-
-    def gathered(kind: Column) -> Column:
-        return F.struct(kind.alias("kind"), F.filter(waits, lambda wait: wait.kind == kind).getField("ms").alias("ms"))
 
     def described(group: Column) -> Column:
-        count, shortest, longest = F.size(group.ms), F.array_min(group.ms), F.array_max(group.ms)
+        kind, count, shortest, longest = group[0].kind, F.size(group), F.array_min(group.ms), F.array_max(group.ms)
         lengths = (
             F.when(shortest == longest, shortest.cast("string"))
             .when(count == 2, fill("{}/{}", shortest, longest))
             .otherwise(fill("{}/{}/{}", shortest, quotient(list_sum(group.ms), count), longest))
         )
-        rank = F.struct(~is_lock_wait(group.kind), -count, group.kind)
-        return F.struct(rank.alias("rank"), fill("({}x: {}ms){}", count, lengths, group.kind).alias("text"))
+        rank = F.struct(~is_lock_wait(kind), -count, kind)
+        return F.struct(rank.alias("rank"), fill("({}x: {}ms){}", count, lengths, kind).alias("text"))
 
-    groups = F.transform(F.array_distinct(waits.getField("kind")), gathered)
-    return F.when(F.size(waits) > 0, F.array_join(sorted_field(F.transform(groups, described), "text"), ", "))
+    return F.when(F.size(waits) > 0, F.array_join(sorted_field(per_group(waits, ["kind"], described), "text"), ", "))

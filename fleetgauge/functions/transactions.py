@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import ColumnOrName, as_column, sorted_field
+from fleetgauge.functions.columns import ColumnOrName, as_column, per_group, sorted_field
 from fleetgauge.functions.numbers import list_sum, quotient
 from fleetgauge.functions.text import fill
 
@@ -37,10 +37,7 @@ def log_use_by_database() -> Column:
         rank = F.struct(start.isNull(), F.col("sampled_at") - start, F.array_min(entries.database_id))
         return F.struct(rank.alias("rank"), use.alias("use"))
 
-    counted = F.filter("open_trans", was_open)
-    databases = F.array_distinct(counted.getField("database_id"))
-    groups = F.transform(databases, lambda database: F.filter(counted, lambda entry: entry.database_id == database))
-    return sorted_field(F.transform(groups, summed), "use")
+    return sorted_field(per_group(F.filter("open_trans", was_open), ["database_id"], summed), "use")
 
 
 def log_use_columns(databases: ColumnOrName) -> dict[str, Column]:

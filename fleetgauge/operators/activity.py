@@ -13,7 +13,7 @@ from fleetgauge.operators import graph
 from fleetgauge.operators.activity_options import DELTAS, FORMATTED_NUMBERS, ActivityOptions
 from fleetgauge.operators.blocked_resources import lock_wait_details
 from fleetgauge.operators.blockers import blocking_links
-from fleetgauge.operators.deltas import delta_columns, earlier_readings
+from fleetgauge.operators.deltas import request_deltas
 from fleetgauge.operators.jobs import agent_job_sessions
 from fleetgauge.operators.locks import lock_documents
 from fleetgauge.operators.plan_cache import batch_plan, statement_stat, usual_milliseconds
@@ -49,9 +49,7 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     rows = _combined(_session_side(shown), _request_side(telemetry, options, wanted), options.requests_only)
 
     if wanted & set(DELTAS.values()):
-        counters = [name for name, delta in DELTAS.items() if delta in wanted and name != "cpu_time"]
-        earlier = earlier_readings(rows, sample_intervals(telemetry.sessions), counters)
-        rows = _with_request_value(rows, earlier, "earlier").withColumns(delta_columns(counters))
+        rows = _with_deltas(rows, telemetry.sessions)
     if "blocked_session_count" in wanted:
         rows = _with_followers(rows, telemetry.requests)
     if "locks" in wanted:
@@ -118,6 +116,12 @@ def _with_request_value(rows: DataFrame, values: DataFrame, name: str, idle_id:
     return rows.join(per_session, SESSION, "left").withColumn(name, F.try_element_at(name, request))
 
 
+def _with_deltas(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    deltas = request_deltas(rows, sample_intervals(sessions), [name for name in DELTAS if name != "cpu_time"])
+    packed = deltas.select(*REQUEST, F.struct(*DELTAS.values()).alias("deltas"))
+    return _with_request_value(rows, packed, "deltas").select("*", "deltas.*")
+
+
 def _with_followers(rows: DataFrame, requests: DataFrame) -> DataFrame:
     counts = graph.follower_counts(blocking_links(requests), SAMPLE).withColumnRenamed("node", "session_id")
     return rows.join(counts, SESSION, "left").withColumn("blocked_session_count", or_zero("followers"))
@@ -141,21 +145,20 @@ def _presented(rows: DataFrame, options: ActivityOptions, selected: list[str]) -
     """Number each sample's rows, and format them. A sample holds no more rows than its server has connections."""
     sort = options.sort_columns() if "position" in selected else {}
     order = [F.desc(name) if descending else F.asc(name) for name, descending in sort.items()]
-    ranking = Window.partitionBy(SAMPLE).orderBy(*order, "session_id", "request_id")
-    sample = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sample = Window.partitionBy(SAMPLE)
     columns = {
-        "position": F.row_number().over(ranking),
-        "session_number": F.dense_rank().over(Window.partitionBy(SAMPLE).orderBy("session_id")),
+        "position": F.row_number().over(sample.orderBy(*order, "session_id", "request_id")),
+        "session_number": F.dense_rank().over(sample.orderBy("session_id")),
     }
-
-    def formatted(name: str) -> Column:
-        text = F.format_number(name, FORMATTED_NUMBERS[name])
-        return F.lpad(text, F.max(F.length(text)).over(sample), F.lit(" ")) if options.output == "padded" else text
-
-    if options.output != "raw":
-        columns |= {name: formatted(name) for name in selected if name in FORMATTED_NUMBERS}
-        columns["duration"] = times.duration_text("elapsed_ms", times.day_digits(F.max("elapsed_ms").over(sample)))
-    return rows.withColumns(columns)
+    numbered = rows.withColumns(columns)
+    if options.output == "raw":
+        return numbered
+
+    numbers = {name: F.format_number(name, FORMATTED_NUMBERS[name]) for name in selected if name in FORMATTED_NUMBERS}
+    duration = times.duration_text("elapsed_ms", times.day_digits(F.max("elapsed_ms").over(sample)))
+    formatted = numbered.withColumns({**numbers, "duration": duration})
+    padded = {name: F.lpad(name, F.max(F.length(name)).over(sample), F.lit(" ")) for name in numbers}
+    return formatted.withColumns(padded) if options.output == "padded" else formatted
 
 
 def _with_texts(rows: DataFrame, batches: DataFrame, options: ActivityOptions) -> DataFrame:

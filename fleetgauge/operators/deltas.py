@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.tasks import TASK_COUNTERS, request_tempdb, task_sum
-from fleetgauge.keys import REQUEST, SAMPLE, SERVER
-from fleetgauge.operators.samples import sample_intervals
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.keys import REQUEST
+from fleetgauge.operators.samples import sample_intervals, with_earlier_values
 
 # Figures that may really fall. For any other counter a fall means that it was reset.
 GAUGES = ("tempdb_current",)
@@ -25,15 +24,8 @@ REQUEST_COUNTERS = (
 )
 
 
-def earlier_readings(readings: DataFrame, intervals: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """Each row's counters as the struct ``earlier``, filed under its server's next sample."""
-    earlier = F.struct("start_time", "cpu_time", "thread_cpu_ms", *counters).alias("earlier")
-    moved = readings.withColumnRenamed("sampled_at", "previous_at").join(intervals, [*SERVER, "previous_at"])
-    return moved.select(*REQUEST, earlier)
-
-
-def delta_columns(counters: Sequence[str]) -> dict[str, Column]:
-    """``cpu_delta`` and a ``<counter>_delta`` for each counter, against ``earlier`` if it has the same start time.
+def request_deltas(rows: DataFrame, intervals: DataFrame, counters: Sequence[str]) -> DataFrame:
+    """For each request, ``cpu_delta`` and a ``<counter>_delta`` since the previous sample, if it ran then already.
 
     A request's own CPU time lags while it runs in parallel, so its threads' time is used where that is more.
     """
@@ -45,20 +37,16 @@ def delta_columns(counters: Sequence[str]) -> dict[str, Column]:
         return F.when(delta >= 0, delta)
 
     threads, own = gain("thread_cpu_ms"), gain("cpu_time")
-    cpu = unless_reset(F.when((threads > 0) & (threads > own), threads).otherwise(own))
-    others = {f"{name}_delta": gain(name) if name in GAUGES else unless_reset(gain(name)) for name in counters}
-    return {"cpu_delta": cpu, **others}
+    compared = ["start_time", "cpu_time", "thread_cpu_ms", *counters]
+    return with_earlier_values(rows, intervals, ["session_id", "request_id"], compared).select(
+        *REQUEST,
+        "previous_at",
+        unless_reset(F.when((threads > 0) & (threads > own), threads).otherwise(own)).alias("cpu_delta"),
+        *[(gain(name) if name in GAUGES else unless_reset(gain(name))).alias(f"{name}_delta") for name in counters],
+    )
 
 
 def session_deltas(requests: DataFrame) -> DataFrame:
     """Every request with what it consumed since its server's previous sample."""
     sums = {name: or_zero(task_sum(name)) for name in TASK_COUNTERS} | request_tempdb()
-    measured = ["start_time", "cpu_time", "thread_cpu_ms", *REQUEST_COUNTERS]
-    once = requests.withColumns(sums).select(*REQUEST, *measured).repartition(*SAMPLE).distinct()
-    intervals, deltas = checkpointed(sample_intervals(requests)), delta_columns(REQUEST_COUNTERS)
-    return (
-        once.join(intervals, SAMPLE)
-        .join(earlier_readings(once, intervals, REQUEST_COUNTERS), REQUEST, "left")
-        .withColumns(deltas)
-        .select(*REQUEST, "previous_at", *deltas)
-    )
+    return request_deltas(requests.withColumns(sums), sample_intervals(requests), REQUEST_COUNTERS)

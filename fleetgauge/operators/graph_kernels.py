@@ -90,6 +90,11 @@ def path_counts(links: Links) -> Iterator[tuple]:
     for component in _components(targets):
         bit = {node: 1 << position for position, node in enumerate(component)}
         walks = {(node, bit[node]): entering[node] + 1 for node in component}
+        if sum(target in bit for node in component for target in targets[node]) == len(component):
+            # In a plain ring every walk passes every node exactly once, so there is no need to go around it.
+            passing, everything = sum(walks.values()), (1 << len(component)) - 1
+            ending.update({node: passing - count for (node, _), count in walks.items()})
+            walks = {(node, everything): passing for node in component}
         while walks:
             longer = defaultdict(int)
             for (node, visited), count in walks.items():

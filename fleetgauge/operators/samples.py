@@ -1,6 +1,8 @@
 """Steps that most work on sampled rows starts with."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import SAMPLE, SERVER, SESSION
@@ -24,6 +26,24 @@ def sample_intervals(rows: DataFrame) -> DataFrame:
     return with_earlier_max_in_time(samples, SERVER, ["sampled_at"], F.col("sampled_at"), "previous_at")
 
 
+def with_earlier_values(rows: DataFrame, intervals: DataFrame, ids: list[str], values: Sequence[str]) -> DataFrame:
+    """Each row of the intervals' samples once, with its ``values`` of the previous sample in the struct ``earlier``.
+
+    Its fields are null if that sample has no row with the same ``ids``. A row is sent to both intervals that it
+    bounds and grouped there, so the table is read once and never joined to itself.
+    """
+    ends = intervals.withColumn("read_at", F.explode(F.array("previous_at", "sampled_at")))
+    readings = rows.withColumnRenamed("sampled_at", "read_at").join(ends, [*SERVER, "read_at"])
+
+    def read_at(time: str) -> list[Column]:
+        return [F.expr(f"max(if(read_at = {time}, {name}, NULL)) AS {name}") for name in values]
+
+    paired = readings.groupBy(*SAMPLE, *ids, "previous_at").agg(
+        *read_at("sampled_at"), F.struct(*read_at("previous_at")).alias("earlier"), F.max("read_at").alias("last_read")
+    )
+    return paired.where("last_read = sampled_at").drop("last_read")
+
+
 def latest_samples(rows: DataFrame) -> DataFrame:
     """One row per server, with the time of its latest sample."""
     return rows.groupBy(SERVER).agg(F.max("sampled_at").alias("sampled_at"))

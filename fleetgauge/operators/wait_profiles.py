@@ -1,6 +1,8 @@
 """Grouping servers by what they wait on."""
 
 from collections.abc import Collection
+from functools import partial
+from itertools import batched
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,11 +14,12 @@ from fleetgauge.functions.numbers import or_zero
 from fleetgauge.keys import SERVER
 from fleetgauge.operators.skew import numbered
 from fleetgauge.operators.waits import IDLE_WAITS, latest_waits, without_idle
+from fleetgauge.parallel import together
 from fleetgauge.sources.workspace import checkpointed
 
 RESULT_SCHEMA = "server_name string, top_wait_type string, top_share double, cluster_id int, distance double"
 SERVERS_PER_TASK = 50_000
-ATTEMPTS = 12
+STARTS_AT_ONCE, MOST_STARTS = 3, 15
 ACCEPTED_SCATTER = 0.5
 
 
@@ -58,12 +61,14 @@ def _profiles(busy: DataFrame, types: int) -> DataFrame:
 
 
 def _fit(profiles: DataFrame, groups: int, servers: int) -> KMeansModel:
-    """Start k-means afresh until its clusters leave at most half of the scatter, and keep the best attempt."""
+    """The best of several starts of k-means. More follow while the clusters leave over half of the scatter."""
     variances = profiles.agg(Summarizer.variance(F.col("features"))).first()[0]
     accepted_cost = ACCEPTED_SCATTER * variances.toArray().sum() * (servers - 1)
     models = []
-    for seed in range(ATTEMPTS):
-        models.append(KMeans(k=groups, seed=seed, predictionCol="cluster_id").fit(profiles))
-        if models[-1].summary.trainingCost <= accepted_cost:
+    for seeds in batched(range(MOST_STARTS), STARTS_AT_ONCE):
+        starts = [partial(KMeans(k=groups, seed=seed, predictionCol="cluster_id").fit, profiles) for seed in seeds]
+        models += together(profiles.sparkSession, *starts)
+        best = min(models, key=lambda model: model.summary.trainingCost)
+        if best.summary.trainingCost <= accepted_cost:
             break
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return best

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero, ratio, scaled
-from fleetgauge.keys import SAMPLE, SERVER, WAIT
-from fleetgauge.operators.samples import in_latest_samples, sample_intervals
+from fleetgauge.keys import SAMPLE, WAIT
+from fleetgauge.operators.samples import in_latest_samples, sample_intervals, with_earlier_values
 
 # Wait types of background tasks with nothing to do. They say nothing about load.
 IDLE_WAITS = (
@@ -44,15 +44,12 @@ def wait_deltas(waits: DataFrame, intervals: DataFrame | None = None) -> DataFra
     earlier sample lacks counts whole and is marked ``is_new``.
     """
     intervals = (sample_intervals(waits) if intervals is None else intervals).where("previous_at IS NOT NULL")
-    ends = intervals.withColumn("read_at", F.explode(F.array("previous_at", "sampled_at")))
-    readings = waits.withColumnRenamed("sampled_at", "read_at").join(ends, [*SERVER, "read_at"])
-
-    is_later = F.col("read_at") == F.col("sampled_at")
-    gains = [
-        (F.max(F.when(is_later, F.col(name))) - or_zero(F.max(F.when(~is_later, F.col(name))))).alias(name)
-        for name in COUNTERS
-    ]
-    deltas = readings.groupBy(*WAIT, "previous_at").agg(F.bool_and(is_later).alias("is_new"), *gains)
+    deltas = with_earlier_values(waits, intervals, ["wait_type"], COUNTERS).select(
+        *WAIT,
+        "previous_at",
+        F.isnull("earlier.wait_time_ms").alias("is_new"),
+        *[(F.col(name) - or_zero(f"earlier.{name}")).alias(name) for name in COUNTERS],
+    )
     return deltas.where("wait_time_ms > 0 AND (is_new OR waiting_tasks_count > 0)")
 
 

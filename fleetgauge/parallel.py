@@ -7,12 +7,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run the actions at once, so that one fills the cores that another leaves idle.
+def together[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions at once, so that one fills the cores that another leaves idle, and return their results.
 
     All have ended when this returns, also if it raises the error of one that failed.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

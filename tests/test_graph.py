@@ -4,14 +4,19 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from fleetgauge.operators import graph, graph_kernels
 from tests.support import bag
 
-nodes = st.integers(1, 7)
-link_lists = st.lists(st.tuples(nodes, nodes, st.none() | st.integers(0, 2)), max_size=12)
+
+def random_graphs(count, nodes, most_links):
+    """Lists of (source, target, origin), with parallel links and links from a node to itself."""
+    draw = random.Random(7)
+
+    def link():
+        return draw.randint(1, nodes), draw.randint(1, nodes), draw.choice([None, 0, 1])
+
+    return [[link() for _ in range(number % most_links + 1)] for number in range(count)]
 
 
 def all_paths(links):
@@ -57,29 +62,26 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-@given(link_lists)
-@settings(max_examples=300, deadline=None, database=None)
-def test_kernel(name, links):
-    assert bag(getattr(graph_kernels, name)(links)) == bag(EXPECTED[name](links))
+def test_kernel(name):
+    for links in [[], *random_graphs(2_000, nodes=7, most_links=12)]:
+        assert bag(getattr(graph_kernels, name)(links)) == bag(EXPECTED[name](links)), links
 
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_large_graphs_go_through_joins_and_agree(spark, name):
-    draw = random.Random(7)
-    graphs = {
-        number: [(draw.randint(1, 5), draw.randint(1, 5), draw.choice([None, 0, 1])) for _ in range(number % 10 + 1)]
-        for number in range(30)
-    }
+    graphs = dict(enumerate(random_graphs(30, nodes=5, most_links=10)))
     rows = [(number, *link) for number, links in graphs.items() for link in links]
     links = spark.createDataFrame(rows, "number int, source bigint, target bigint, origin bigint")
     expected = [(number, *row) for number, each in graphs.items() for row in EXPECTED[name](each)]
     assert bag(getattr(graph, name)(links, ["number"], task_limit=3).collect()) == bag(expected)
 
 
-def test_chain_as_long_as_a_task_may_get():
+def test_chain_and_ring_as_long_as_a_task_may_get():
     chain = [(node, node + 1) for node in range(graph.TASK_LIMIT)]
     assert max(graph_kernels.path_counts(chain)) == (graph.TASK_LIMIT,) * 3
-    assert set(graph_kernels.cycles([*chain, (graph.TASK_LIMIT, 0)])) >= {(7, 0, graph.TASK_LIMIT + 1)}
+    ring = [*chain, (graph.TASK_LIMIT, 0)]
+    assert (7, 0, graph.TASK_LIMIT + 1) in graph_kernels.cycles(ring)
+    assert (7, graph.TASK_LIMIT, graph.TASK_LIMIT) in graph_kernels.path_counts(ring)
 
 
 def test_stacked_diamonds_are_counted_without_listing_their_paths():
