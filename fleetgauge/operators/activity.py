@@ -1,6 +1,6 @@
 """The session activity report: one row per request or idle session, with as much detail as its options ask for."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import tasks, times
@@ -17,7 +17,7 @@ from fleetgauge.operators.deltas import request_deltas
 from fleetgauge.operators.jobs import agent_job_sessions
 from fleetgauge.operators.locks import lock_documents
 from fleetgauge.operators.plan_cache import batch_plan, statement_stat, usual_milliseconds
-from fleetgauge.operators.samples import once_by_session, sample_intervals
+from fleetgauge.operators.samples import WithinSamples, once_by_session, sample_intervals
 from fleetgauge.operators.session_filter import with_blockers
 from fleetgauge.operators.tasks import request_top_wait
 from fleetgauge.sources.telemetry import Telemetry
@@ -58,7 +58,7 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
         rows = _with_request_value(rows, documents, "locks", idle_id=0)
     if "additional_info" in wanted:
         rows = _with_additional_info(rows, telemetry, options)
-    rows = _presented(rows, options, selected)
+    rows = _presented(rows, options, WithinSamples(telemetry.sessions))
     # Texts and plans join last, so that they are never shuffled once per row.
     if wanted & {"sql_text", "query_plan", "avg_elapsed_ms", "avg_duration"}:
         rows = _with_texts(rows, telemetry.batches, options)
@@ -141,24 +141,23 @@ def _with_additional_info(rows: DataFrame, telemetry: Telemetry, options: Activi
     )
 
 
-def _presented(rows: DataFrame, options: ActivityOptions, selected: list[str]) -> DataFrame:
-    """Number each sample's rows, and format them. A sample holds no more rows than its server has connections."""
-    sort = options.sort_columns() if "position" in selected else {}
-    order = [F.desc(name) if descending else F.asc(name) for name, descending in sort.items()]
-    sample = Window.partitionBy(SAMPLE)
-    columns = {
-        "position": F.row_number().over(sample.orderBy(*order, "session_id", "request_id")),
-        "session_number": F.dense_rank().over(sample.orderBy("session_id")),
-    }
-    numbered = rows.withColumns(columns)
+def _presented(rows: DataFrame, options: ActivityOptions, samples: WithinSamples) -> DataFrame:
+    """Number each sample's rows by their raw values, and then format them."""
+    selected = options.selected_columns()
+    if "position" in selected:
+        order = [F.desc(name) if descending else F.asc(name) for name, descending in options.sort_columns().items()]
+        rows = samples.with_position(rows, [*order, "session_id", "request_id"])
+    if "session_number" in selected:
+        rows = samples.with_session_number(rows)
     if options.output == "raw":
-        return numbered
+        return rows
 
     numbers = {name: F.format_number(name, FORMATTED_NUMBERS[name]) for name in selected if name in FORMATTED_NUMBERS}
-    duration = times.duration_text("elapsed_ms", times.day_digits(F.max("elapsed_ms").over(sample)))
-    formatted = numbered.withColumns({**numbers, "duration": duration})
-    padded = {name: F.lpad(name, F.max(F.length(name)).over(sample), F.lit(" ")) for name in numbers}
-    return formatted.withColumns(padded) if options.output == "padded" else formatted
+    to_pad = list(numbers) if options.output == "padded" else []
+    widths = {"day_width": times.day_digits("elapsed_ms"), **{f"{name}_width": F.length(name) for name in to_pad}}
+    texts = {name: F.lpad(name, F.col(f"{name}_width"), F.lit(" ")) for name in to_pad}
+    texts["duration"] = times.duration_text("elapsed_ms", F.col("day_width"))
+    return samples.with_maxima(rows.withColumns(numbers), widths).withColumns(texts)
 
 
 def _with_texts(rows: DataFrame, batches: DataFrame, options: ActivityOptions) -> DataFrame:

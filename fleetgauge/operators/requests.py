@@ -1,6 +1,6 @@
 """What is running right now, at every sample."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.agent import JOB_STEP_PROGRAM, job_id_of
@@ -15,7 +15,7 @@ from fleetgauge.operators.blockers import of_blockers
 from fleetgauge.operators.catalog import with_module
 from fleetgauge.operators.events import cpu_at_samples
 from fleetgauge.operators.plan_cache import statement_stat
-from fleetgauge.operators.samples import once_by_session
+from fleetgauge.operators.samples import WithinSamples, once_by_session
 from fleetgauge.operators.tasks import pending_io_by_scheduler, with_session_tasks
 
 PAGES_PER_MB = 128
@@ -35,15 +35,14 @@ def running_requests(
     wanted = F.lit(True) if session_id is None else F.col("session_id") == session_id
 
     running = sessions.where(wanted & equals_any_case("status", "running") & ~F.col("is_collector"))
-    busiest_first = Window.partitionBy(SAMPLE).orderBy(
-        F.col("wait_type").eqNullSafe("WAITFOR"), F.desc("thread_count"), F.desc("seconds"), "session_id", "request_id"
-    )
+    sleeps = F.col("wait_type").eqNullSafe("WAITFOR")
+    busiest_first = [sleeps, F.desc("thread_count"), F.desc("seconds"), "session_id", "request_id"]
     ranked = (
         with_session_tasks(requests.where(wanted).select(*REQUEST, *waits, *progress, *others, *_TEXT_PLACE))
         .join(once_by_session(running.select(*SESSION, *client)), SESSION)
         .join(pending_io_by_scheduler(requests), [*SAMPLE, "scheduler_id"], "left")
         .withColumn("seconds", boundaries("start_time", "sampled_at", SECOND))
-        .withColumn("position", F.row_number().over(busiest_first))
+        .transform(WithinSamples(requests).with_position, busiest_first)
     )
     # Texts and plans join last, so that they are never shuffled once per request.
     texts = with_module(batches, objects).select(*BATCH, "module", "batch_text", "query_stats")
@@ -90,7 +89,6 @@ def requests_by_cpu(
         F.when(is_blocked(), F.col("blocking_session_id")).alias("blocker"),
     )
     programs = sessions.where("NOT is_collector").select(*SESSION, "program_name")
-    costliest_first = Window.partitionBy(SAMPLE).orderBy(F.desc("cpu_time"), "session_id", "request_id")
     program_name = F.col("program_name")
     program = (
         F.when(program_name.startswith(JOB_STEP_PROGRAM), fill("SQL Job = {}", "job_name"))
@@ -101,7 +99,8 @@ def requests_by_cpu(
         active.join(programs, SESSION)
         .distinct()
         .join(cpu_at_samples(requests, records), SAMPLE, "left")
-        .withColumns({"position": F.row_number().over(costliest_first), "job_id": job_id_of(program_name)})
+        .transform(WithinSamples(requests).with_position, [F.desc("cpu_time"), "session_id", "request_id"])
+        .withColumn("job_id", job_id_of(program_name))
         .join(jobs.select(*JOB, "job_name"), JOB, "left")
         .join(_blocker_statements(requests, texts), [*SAMPLE, "blocker"], "left")
         .join(texts, BATCH, "left")

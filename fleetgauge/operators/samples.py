@@ -1,12 +1,16 @@
 """Steps that most work on sampled rows starts with."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import SAMPLE, SERVER, SESSION
-from fleetgauge.operators.skew import broadcast_if_few, with_earlier_max_in_time
+from fleetgauge.operators.skew import Order, broadcast_if_few, join_summary, numbered, with_earlier_max_in_time
+
+# Several times what a server with all its connections in use gives in one sample.
+WINDOW_ROWS = 200_000
 
 
 def once_by_session(rows: DataFrame, *ids: str) -> DataFrame:
@@ -58,3 +62,36 @@ def in_latest_samples(leading: DataFrame, *others: DataFrame) -> list[DataFrame]
     """The rows of each table that belong to their server's latest sample in the leading one."""
     latest = broadcast_if_few(latest_samples(leading))
     return [in_samples(rows, latest) for rows in (leading, *others)]
+
+
+class WithinSamples:
+    """Ranks and maxima within each sample, for rows that derive from the table ``source``.
+
+    The source's samples are counted first. Plain windows serve if each fits a task; otherwise samples are split.
+    """
+
+    def __init__(self, source: DataFrame) -> None:
+        self._source = source
+
+    @cached_property
+    def _all_fit(self) -> bool:
+        return self._source.groupBy(SAMPLE).count().where(F.col("count") > WINDOW_ROWS).isEmpty()
+
+    def with_position(self, rows: DataFrame, order: Order) -> DataFrame:
+        if self._all_fit:
+            return rows.withColumn("position", F.row_number().over(Window.partitionBy(SAMPLE).orderBy(*order)))
+        return numbered(rows, SAMPLE, order)
+
+    def with_session_number(self, rows: DataFrame) -> DataFrame:
+        """Number each sample's distinct session ids from 1."""
+        if self._all_fit:
+            by_id = Window.partitionBy(SAMPLE).orderBy("session_id")
+            return rows.withColumn("session_number", F.dense_rank().over(by_id))
+        return rows.join(numbered(rows.select(SESSION).distinct(), SAMPLE, ["session_id"], "session_number"), SESSION)
+
+    def with_maxima(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+        if self._all_fit:
+            sample = Window.partitionBy(SAMPLE)
+            return rows.withColumns({name: F.max(value).over(sample) for name, value in values.items()})
+        maxima = rows.groupBy(SAMPLE).agg(*[F.max(value).alias(name) for name, value in values.items()])
+        return join_summary(rows, maxima, SAMPLE, "left")

@@ -1,12 +1,12 @@
 """Open transactions: how old they are, whether anyone is working on them, and how much log they hold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE, boundaries
 from fleetgauge.functions.transactions import log_use_by_database, log_use_columns, writing_transactions
-from fleetgauge.keys import SAMPLE, SERVER, SESSION
-from fleetgauge.operators.samples import once_by_session
+from fleetgauge.keys import SERVER, SESSION
+from fleetgauge.operators.samples import WithinSamples, once_by_session
 
 TRANSACTION = ["transaction_id", "database_id", "database_name", "begin_time"]
 
@@ -25,7 +25,7 @@ def idle_transactions(sessions: DataFrame, requests: DataFrame, *session_columns
 def open_transactions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Each sample's writing transactions, oldest first."""
     busy = requests.select(SESSION).distinct().withColumn("is_busy", F.lit(True))
-    oldest_first = Window.partitionBy(SAMPLE).orderBy("begin_time", "session_id", "transaction_id", "database_id")
+    oldest_first = ["begin_time", "session_id", "transaction_id", "database_id"]
     return (
         _transactions(sessions)
         .join(busy, SESSION, "left")
@@ -34,8 +34,8 @@ def open_transactions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
             *TRANSACTION,
             boundaries("begin_time", "sampled_at", MINUTE).alias("minutes"),
             F.isnull("is_busy").alias("is_idle"),
-            F.row_number().over(oldest_first).alias("position"),
         )
+        .transform(WithinSamples(sessions).with_position, oldest_first)
     )
 
 

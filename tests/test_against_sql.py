@@ -6,8 +6,9 @@ import importlib.util
 import pytest
 
 from fleetgauge.cli import Job, all_jobs
+from fleetgauge.operators import samples
 from fleetgauge.plans import waits, waits_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan, spark_settings
 
 
 def sql_beside(job: Job) -> str | None:
@@ -26,6 +27,16 @@ def test_job_matches_its_sql(spark, fleet, name):
     assert assert_matches_sql(job(spark, fleet.folder), fleet, sql_beside(job)) > 0
 
 
+@pytest.mark.parametrize("name", ["running_requests", "open_transactions", "session_activity_formatted"])
+def test_samples_too_large_for_a_window_are_split(spark, small_fleet, name, monkeypatch):
+    monkeypatch.setattr(samples, "WINDOW_ROWS", 10)
+    job = RESTATED[name]
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = job(spark, small_fleet.folder)
+    assert "_slice" in executed_plan(result)
+    assert assert_matches_sql(result, small_fleet, sql_beside(job)) > 0
+
+
 def test_comparison_notices_a_small_difference(spark, fleet):
     with pytest.raises(AssertionError):
         assert_matches_sql(
