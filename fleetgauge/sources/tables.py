@@ -69,10 +69,10 @@ class AppendTable:
         """Add rows without looking for their keys, for tables whose readers ignore repeats."""
         self._insert(store, rows.select(self.columns))
 
-    def add_new(self, store: Store, rows: DataFrame, days: Column) -> None:
-        """Add, once each, the rows whose key the table doesn't hold yet. ``days`` must cover the rows."""
-        held = self.read(store, days).select(F.struct(*self.key).alias("_key"))
-        new = rows.select(self.columns).withColumn("_key", F.struct(*self.key)).join(held, "_key", "left_anti")
+    def add_new(self, store: Store, rows: DataFrame, held: DataFrame) -> None:
+        """Add, once each, the rows with a new key. ``held`` must have every stored row that they may repeat."""
+        key = F.struct(*self.key).alias("_key")
+        new = rows.select(*self.columns, key).join(held.select(key), "_key", "left_anti")
         self._insert(store, new.distinct().drop("_key"))
 
     def purge(self, store: Store, cutoff: datetime) -> None:

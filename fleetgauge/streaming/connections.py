@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.keys import SERVER, SESSION
+from fleetgauge.keys import SAMPLE, SERVER, SESSION
 from fleetgauge.operators import connections
+from fleetgauge.operators.samples import in_samples
 from fleetgauge.operators.skew import join_summary
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable, on_days
 from fleetgauge.sources.telemetry import DataDir, Telemetry
-from fleetgauge.streaming.batches import Arrivals, Pace, days_of, run_logged, run_stream
+from fleetgauge.streaming.batches import Arrivals, Pace, days_of, keys_of, run_logged, run_stream
 
 CONNECTION_HISTORY = AppendTable(
     "connection_history",
@@ -41,7 +42,8 @@ def collect_connections(
     CONNECTION_HISTORY.create(store)
 
     def append(rows: DataFrame) -> None:
-        CONNECTION_HISTORY.add_new(store, rows, on_days(days_of(rows)))
+        same_days = CONNECTION_HISTORY.read(store, on_days(days_of(rows)))
+        CONNECTION_HISTORY.add_new(store, rows, in_samples(same_days, keys_of(rows, SAMPLE)))
 
     sessions = Telemetry(spark, data_dir).stream("session_samples", pace.batch_bytes)
     run_stream(connections.user_connections(sessions), store, "collect_connections", pace, append)
@@ -49,7 +51,7 @@ def collect_connections(
 
 
 def _recount_windows(arrivals: Arrivals) -> None:
-    touched = arrivals.new(CONNECTION_SIGHTINGS).select(WINDOW_COUNTS.key).distinct()
+    touched = keys_of(arrivals.new(CONNECTION_SIGHTINGS), WINDOW_COUNTS.key)
 
     def in_touched(rows: DataFrame) -> DataFrame:
         return join_summary(rows, touched, WINDOW_COUNTS.key, "left_semi")

@@ -59,8 +59,8 @@ def ingest_event_files(
         days = on_days(days_of(rows, "collected_at"))
         together(
             spark,
-            partial(EVENTS.add_new, store, rows.where(is_readable), days),
-            partial(QUARANTINE.add_new, store, rows.where(~is_readable), days),
+            partial(EVENTS.add_new, store, rows.where(is_readable), EVENTS.read(store, days)),
+            partial(QUARANTINE.add_new, store, rows.where(~is_readable), QUARANTINE.read(store, days)),
         )
 
     run_stream(with_event(records).drop("event"), store, "ingest_event_files", pace, load)

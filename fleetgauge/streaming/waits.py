@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.keys import SAMPLE, SERVER, WAIT
 from fleetgauge.operators.samples import in_samples, sample_intervals
+from fleetgauge.operators.skew import broadcast_if_few
 from fleetgauge.operators.waits import wait_deltas
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable, on_days
@@ -27,7 +28,8 @@ def _touched_days(arrivals: Arrivals) -> DataFrame:
 
 
 def _index_days(arrivals: Arrivals) -> None:
-    SAMPLED_DAYS.add_new(arrivals.store, _touched_days(arrivals), on_days(arrivals.days))
+    indexed = SAMPLED_DAYS.read(arrivals.store, on_days(arrivals.days))
+    SAMPLED_DAYS.add_new(arrivals.store, _touched_days(arrivals), indexed)
 
 
 def _adjoining_days(arrivals: Arrivals) -> DataFrame:
@@ -48,7 +50,7 @@ def _correct_deltas(arrivals: Arrivals) -> None:
     samples = readings.select(*SAMPLE, F.to_date("sampled_at").alias("day")).distinct().join(near, SAMPLED_DAYS.key)
     ends = sample_intervals(samples).withColumn("end", F.explode(F.array("previous_at", "sampled_at")))
     new_samples = arrivals.new(WAIT_READINGS).selectExpr(*SERVER, "sampled_at AS end").distinct()
-    affected = checkpointed(ends.join(new_samples, [*SERVER, "end"], "left_semi").drop("end").distinct())
+    affected = broadcast_if_few(ends.join(new_samples, [*SERVER, "end"], "left_semi").drop("end").distinct())
 
     stored = in_samples(WAIT_DELTAS.read(arrivals.store, days), affected)
     WAIT_DELTAS.merge(arrivals.store, wait_deltas(readings, affected), stored)

@@ -48,7 +48,9 @@ def test_adding_twice_adds_once(spark, store):
     table = AppendTable("things", SCHEMA, ["id"])
     table.create(store)
     for _ in range(2):
-        table.add_new(store, frame(spark, (1, 0, "a"), (1, 0, "a"), (None, 0, "b")), on_days([at(0).date()]))
+        table.add_new(
+            store, frame(spark, (1, 0, "a"), (1, 0, "a"), (None, 0, "b")), table.read(store, on_days([at(0).date()]))
+        )
     assert_rows(table.read(store), "value", ["a", "b"])
 
 
