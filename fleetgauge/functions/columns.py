@@ -28,10 +28,22 @@ def picked(struct: Column, *names: str) -> Column:
 
 
 def per_group(structs: ColumnOrName, keys: list[str], summarize: Callable[[Column], Column]) -> Column:
-    """Group a short list of structs by some fields, and summarize each group's list, in order of first appearance."""
-    groups = F.array_distinct(F.transform(structs, lambda struct: picked(struct, *keys)))
-    members = F.transform(groups, lambda group: F.filter(structs, lambda struct: picked(struct, *keys) == group))
-    return F.transform(members, summarize)
+    """Group a list of structs by some of their fields, and summarize each group's sorted list, in key order."""
+
+    def runs(ordered: Column) -> Column:
+        def places_unlike(step: int) -> Column:
+            places = F.transform(ordered, lambda _, place: place)
+            return F.filter(places, lambda place: ~ordered[place].key.eqNullSafe(F.get(ordered, place + step).key))
+
+        def run(first: Column, last: Column) -> Column:
+            return F.slice(ordered, first + 1, last - first + 1).getField("entry")
+
+        return F.zip_with(places_unlike(-1), places_unlike(1), run)
+
+    keyed = F.transform(structs, lambda entry: F.struct(picked(entry, *keys).alias("key"), entry.alias("entry")))
+    # Passing the sorted list through a lambda gives it a name, so that it is sorted only once.
+    groups = F.transform(F.array(F.sort_array(keyed)), runs)[0]
+    return F.transform(F.when(F.size(structs) == 1, F.array(structs)).otherwise(groups), summarize)
 
 
 def sorted_field(structs: ColumnOrName, field: str) -> Column:

@@ -42,4 +42,6 @@ def read_fleet_results(spark: SparkSession, folder: str, run_id: int, schema: st
     folders are listed. A line that doesn't fit the schema fails the read rather than turning into nulls.
     """
     reader = spark.read.schema(f"{schema}, run_id int, server_name string")
-    return reader.options(basePath=folder, mode="FAILFAST").json(f"{folder}/run_id={run_id:d}")
+    rows = reader.options(basePath=folder, mode="FAILFAST").json(f"{folder}/run_id={run_id:d}")
+    # Spark reads the folder of an empty name as null.
+    return rows.fillna({"server_name": ""})

@@ -5,6 +5,7 @@ import re
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -64,7 +65,7 @@ class Store:
 
     @property
     def location(self) -> str:
-        return self.spark.catalog.getDatabase(self.database).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
 
     def name_of(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"

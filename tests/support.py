@@ -2,7 +2,8 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -11,6 +12,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,6 +84,16 @@ def assert_matches_sql(frame: DataFrame, landing: Landing, sql: str) -> int:
     return len(rows)
 
 
+def run_cases_ahead(request: pytest.FixtureRequest, check: Callable[[str], object]) -> dict[str, Future]:
+    """Run ``check(name)`` for each selected test that uses this fixture, several at a time, and keep the outcomes.
+
+    A small job spends most of its time being planned, so jobs run side by side much faster than in turn.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def local_path(store: Store, table: str, *parts: str) -> Path:
     return Path(urlparse(store.folder_of(table)).path, *parts)
 

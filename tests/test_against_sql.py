@@ -8,7 +8,7 @@ import pytest
 from fleetgauge.cli import Job, all_jobs
 from fleetgauge.operators import samples
 from fleetgauge.plans import waits, waits_sql
-from tests.support import assert_matches_sql, executed_plan, spark_settings
+from tests.support import assert_matches_sql, executed_plan, run_cases_ahead, spark_settings
 
 
 def sql_beside(job: Job) -> str | None:
@@ -21,10 +21,17 @@ def sql_beside(job: Job) -> str | None:
 RESTATED = {name: job for name, job in all_jobs().items() if sql_beside(job)}
 
 
+@pytest.fixture(scope="module")
+def matching_rows(request, spark, fleet):
+    def compare(name):
+        return assert_matches_sql(RESTATED[name](spark, fleet.folder), fleet, sql_beside(RESTATED[name]))
+
+    return run_cases_ahead(request, compare)
+
+
 @pytest.mark.parametrize("name", RESTATED)
-def test_job_matches_its_sql(spark, fleet, name):
-    job = RESTATED[name]
-    assert assert_matches_sql(job(spark, fleet.folder), fleet, sql_beside(job)) > 0
+def test_job_matches_its_sql(matching_rows, name):
+    assert matching_rows[name].result() > 0
 
 
 @pytest.mark.parametrize("name", ["running_requests", "open_transactions", "session_activity_formatted"])

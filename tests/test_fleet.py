@@ -91,6 +91,7 @@ def test_results_of_one_run_are_united_across_layouts(spark, tmp_path):
     files = {
         "run_id=1/server_name=007": '{"id": 1, "seen": "2024-03-10T02:30:00.000001"}',
         "run_id=1/server_name=a%5Cb": '{"id": 2, "notes": ""}\n{"id": 3, "notes": " é\\r\\n"}',
+        "run_id=1/server_name=__HIVE_DEFAULT_PARTITION__": '{"id": 4}',
         # This line is damaged on purpose.
         "run_id=2/server_name=007": '{"id": "four"}',
     }
@@ -101,7 +102,12 @@ def test_results_of_one_run_are_united_across_layouts(spark, tmp_path):
     assert_rows(
         read_fleet_results(spark, str(tmp_path), 1, schema),
         "run_id server_name seen notes",
-        [(1, "007", datetime(2024, 3, 10, 2, 30, 0, 1), None), (1, "a\\b", None, ""), (1, "a\\b", None, " é\r\n")],
+        [
+            (1, "007", datetime(2024, 3, 10, 2, 30, 0, 1), None),
+            (1, "", None, None),
+            (1, "a\\b", None, ""),
+            (1, "a\\b", None, " é\r\n"),
+        ],
     )
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_fleet_results(spark, str(tmp_path), 2, schema).collect()

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from fleetgauge.operators.episodes import AlertThresholds
 from fleetgauge.plans import blocking_sql as batch_sql
 from fleetgauge.plans.retention import purge_store
+from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import MergeTable
 from fleetgauge.streaming import (
     blocking,
@@ -25,9 +26,17 @@ from fleetgauge.streaming import (
 )
 from fleetgauge.streaming.batches import Pace
 from tests.rows import at, batch, request, session, transaction, wait
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import Landing, assert_matches_sql, assert_rows, run_cases_ahead
 
 DELIVERIES = 3
+REQUESTS, SESSIONS = "request_samples", "session_samples"
+RESTARTED = {
+    "blocking history": (recorder.record_blocked_sessions, recorder_sql.RECORD_BLOCKED_SESSIONS, [REQUESTS, SESSIONS]),
+    "episodes": (blocking.blocked_session_episodes, blocking_sql.BLOCKED_SESSION_EPISODES, [REQUESTS]),
+    "connections": (connections.collect_connections, connections_sql.COLLECT_CONNECTIONS, [SESSIONS]),
+    "window counts": (connections.connection_window_counts, connections_sql.CONNECTION_WINDOW_COUNTS, [SESSIONS]),
+    "wait deltas": (waits.wait_delta_stream, waits_sql.WAIT_DELTA_STREAM, ["wait_stats"]),
+}
 
 
 def deliver_shuffled(source, landing, tables):
@@ -41,30 +50,28 @@ def deliver_shuffled(source, landing, tables):
         yield landing.land(**{name: each[delivery::DELIVERIES] for name, each in rows.items()})
 
 
-@pytest.mark.parametrize(
-    ("job", "sql", "tables"),
-    [
-        (
-            recorder.record_blocked_sessions,
-            recorder_sql.RECORD_BLOCKED_SESSIONS,
-            ["request_samples", "session_samples"],
-        ),
-        (blocking.blocked_session_episodes, blocking_sql.BLOCKED_SESSION_EPISODES, ["request_samples"]),
-        (connections.collect_connections, connections_sql.COLLECT_CONNECTIONS, ["session_samples"]),
-        (connections.connection_window_counts, connections_sql.CONNECTION_WINDOW_COUNTS, ["session_samples"]),
-        (waits.wait_delta_stream, waits_sql.WAIT_DELTA_STREAM, ["wait_stats"]),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_shuffled_deliveries_with_restarts(spark, small_fleet, landing, store, job, sql, tables):
-    landing.land(cached_batches=small_fleet.rows("cached_batches"))
-    for folder in deliver_shuffled(small_fleet, landing, tables):
-        result = job(spark, folder, store)
-    assert assert_matches_sql(result, small_fleet, sql) > 0
+@pytest.fixture(scope="module")
+def rows_after_restarts(request, spark, small_fleet, tmp_path_factory):
+    folders = tmp_path_factory.mktemp("deliveries")
+
+    def deliver_and_compare(name):
+        job, sql, tables = RESTARTED[name]
+        landing, store = Landing.empty(folders / name), Store.scratch(spark)
+        landing.land(cached_batches=small_fleet.rows("cached_batches"))
+        for folder in deliver_shuffled(small_fleet, landing, tables):
+            result = job(spark, folder, store)
+        return assert_matches_sql(result, small_fleet, sql)
+
+    return run_cases_ahead(request, deliver_and_compare)
+
+
+@pytest.mark.parametrize("name", RESTARTED)
+def test_shuffled_deliveries_with_restarts(rows_after_restarts, name):
+    assert rows_after_restarts[name].result() > 0
 
 
 def test_monitor_over_shuffled_micro_batches(spark, small_fleet, landing, store):
-    *_, folder = deliver_shuffled(small_fleet, landing, ["request_samples", "session_samples", "lock_samples"])
+    *_, folder = deliver_shuffled(small_fleet, landing, [REQUESTS, SESSIONS, "lock_samples"])
     monitor.blocking_monitor(spark, folder, store, Pace(batch_bytes=1))
     tables = [
         (monitor.BLOCKER_LOG, batch_sql.BLOCKER_LOG),

@@ -7,7 +7,7 @@ import pytest
 
 from fleetgauge.plans import retention
 from fleetgauge.sources import workspace
-from fleetgauge.sources.store import table_identifier
+from fleetgauge.sources.store import Store, table_identifier
 from fleetgauge.sources.tables import AppendTable, MergeTable, on_days
 from fleetgauge.streaming.connections import collect_connections
 from fleetgauge.streaming.recorder import BLOCKING_HISTORY, backfill_blocking_history
@@ -86,6 +86,13 @@ def test_purging_a_whole_store(spark, landing, store):
     assert_rows(counts, "table_name rows_deleted rows_kept", [("connection_history", 1, 1)])
 
 
+def test_a_store_keeps_its_files_where_it_is_told_to(spark, tmp_path):
+    store = Store.open(spark, "placed", str(tmp_path / "it's here"))
+    store.replace("things", frame(spark, (1, 0, "a")))
+    assert local_path(store, "things").is_relative_to(tmp_path / "it's here")
+    assert list(tmp_path.iterdir()) == [tmp_path / "it's here"]
+
+
 @pytest.mark.parametrize(
     ("name", "identifier"),
     [("t", "`t`"), ("[my db].t", "`my db`.`t`"), ("c.`a``b`.[x]].y]", "`c`.`a``b`.`x].y`")],
