@@ -10,6 +10,7 @@ from fleetgauge.functions.text import equals_any_case, fill
 from fleetgauge.functions.times import whole_milliseconds, whole_seconds
 from fleetgauge.keys import BATCH, JOB, REQUEST, SAMPLE, SERVER, SESSION
 from fleetgauge.operators import graph
+from fleetgauge.operators.samples import once_by_session
 from fleetgauge.operators.skew import numbered
 
 # The width of the blocker log's command column, by which commands are told apart.
@@ -124,7 +125,7 @@ def blocker_log(sessions: DataFrame, requests: DataFrame) -> DataFrame:
         whole_seconds("last_request_start_time", "sampled_at").alias("runtime_seconds"),
         F.col("input_buffer").alias("command"),
     )
-    return described.join(blockers(requests), SESSION).distinct()
+    return once_by_session(described.join(blockers(requests), SESSION))
 
 
 def blocked_log(sessions: DataFrame, requests: DataFrame) -> DataFrame:
@@ -146,11 +147,10 @@ def blocked_log(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     return blocked.join(clients, SESSION, "left").distinct()
 
 
-def blocker_command_counts(sessions: DataFrame, requests: DataFrame) -> DataFrame:
-    """How often each client command was caught blocking. Blockers whose command is unknown show a count of 0."""
-    commands = sessions.select(*SESSION, F.left("input_buffer", F.lit(COMMAND_WIDTH)).alias("command"))
-    caught = of_blockers(commands, requests).distinct()
-    counts = caught.groupBy(*SERVER, "command").agg(F.count("command").alias("episodes"))
+def command_counts(caught: DataFrame) -> DataFrame:
+    """How often each command of a blocker log was caught. Blockers whose command is unknown show a count of 0."""
+    command = F.left("command", F.lit(COMMAND_WIDTH)).alias("command")
+    counts = caught.select(*SERVER, command).groupBy(*SERVER, "command").agg(F.count("command").alias("episodes"))
     return numbered(counts, SERVER, [F.desc("episodes"), "command"])
 
 

@@ -48,7 +48,7 @@ def wait_profile_clusters(waits: DataFrame, groups: int = 5, idle_types: Collect
 
 def _profiles(busy: DataFrame, types: int) -> DataFrame:
     """One row per server, with one share for each wait type of the fleet."""
-    places = numbered(busy.select("wait_type").distinct(), [], ["wait_type"], "place")
+    places = numbered(busy.selectExpr("wait_type", "0 AS fleet").distinct(), ["fleet"], ["wait_type"], "place")
     gathered = busy.join(places, "wait_type").groupBy(SERVER)
     gathered = gathered.agg(
         F.map_from_entries(F.collect_list(F.struct("place", "wait_time_ms"))).alias("waited"),

@@ -9,6 +9,7 @@ from fleetgauge.operators import blockers, blocking_history
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import from_day
 from fleetgauge.sources.telemetry import DataDir, Telemetry
+from fleetgauge.streaming.monitor import BLOCKER_LOG
 from fleetgauge.streaming.recorder import BLOCKING_HISTORY, backfill_blocking_history
 
 
@@ -63,10 +64,11 @@ def blocking_by_agent_job(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return blockers.blocking_by_agent_job(tables.requests, tables.sessions, tables.jobs)
 
 
-def blocker_command_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """How often each client command was caught blocking others."""
-    tables = Telemetry(spark, data_dir)
-    return blockers.blocker_command_counts(tables.sessions, tables.requests)
+def blocker_command_counts(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
+    """How often each client command was caught blocking others, in the samples or in the log of a store's monitor."""
+    if store is None:
+        return blockers.command_counts(blocker_log(spark, data_dir))
+    return blockers.command_counts(Telemetry(spark, data_dir).excerpt.of(BLOCKER_LOG.read(store)))
 
 
 def blocker_lock_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -152,11 +152,14 @@ def test_resources_are_named_through_ids_partitions_and_pages(spark, landing):
     assert_rows(blocking.blocked_resources(spark, folder), "resource_name waiting_tasks samples", expected)
 
 
-def test_percentiles_are_values_of_nearly_the_right_rank(spark, fleet):
+def test_percentiles_are_values_of_nearly_the_right_rank(spark, fleet, landing):
+    many = [request(number, 1, wait_type="LCK_M_X", wait_time=number * 7919 % 20_011) for number in range(2, 20_000)]
+    odd = [request(2, 1, 60, wait_time=2**62), request(3, 3, 60, wait_time=-1), request(4, -2, 60, wait_time=-1)]
+    folder = landing.land(request_samples=fleet.rows("request_samples") + many + many[:5_000] + odd)
     sql = f"""WITH {REQUESTS} SELECT server_name, wait_type, list(wait_time ORDER BY wait_time) FROM requests
         WHERE blocked GROUP BY GROUPING SETS ((server_name, wait_type), (wait_type))"""
-    groups = {(server, kind): values for server, kind, values in fleet.query(sql).fetchall()}
-    rows = blocking.block_wait_percentiles(spark, fleet.folder).collect()
+    groups = {(server, kind): values for server, kind, values in landing.query(sql).fetchall()}
+    rows = blocking.block_wait_percentiles(spark, folder).collect()
     assert bag(row[:2] for row in rows) == bag(groups)
     for row in rows:
         values = groups[row[:2]]

@@ -86,6 +86,29 @@ def test_deadlocks_against_python(spark, fleet):
     assert counts and bag(events.deadlock_hotspots(spark, fleet.folder).collect()) == bag(numbered)
 
 
+def test_deadlocks_of_odd_shapes(spark, landing):
+    def report(*values):
+        data = "".join(f"<data><value>{value}</value></data>" for value in values)
+        return event("xml_deadlock_report", f"<event {STAMP}>{data}</event>")
+
+    def waited_for(kind, name, waiter):
+        return f'<{kind} objectname="{name}"><waiter-list><waiter id="{waiter}"/></waiter-list></{kind}>'
+
+    locks = [("keylock", "a&amp;b", "p1"), ("ridlock", "a&amp;b", "p2"), ("newlock", "c", "p2"), ("keylock", "", "p1")]
+    tangled = f"""<deadlock><victim-list><victimProcess id="p1"/></victim-list>
+        <process-list><process id="p1">x &lt; "é"&#13;<![CDATA[</deadlock>]]></process><process id="p2"/></process-list>
+        <resource-list>{"".join(waited_for(*lock) for lock in locks)}<exchangeEvent/></resource-list></deadlock>"""
+    victimless = f"<deadlock><resource-list>{waited_for('keylock', 'c', 'p1')}</resource-list></deadlock>"
+    records = [report(f"{tangled} stray text <deadlock/>", victimless), report("<other><deadlock/></other>")]
+    folder = landing.land(event_records=[*records, *records, report(tangled[:-3])])
+
+    graphs = events.deadlock_graphs(spark, folder)
+    assert_rows(graphs, "deadlock_no process_count victim_count", [(1, 2, 1), (2, 0, 0), (3, 0, 0), (None,) * 3])
+    assert ElementTree.canonicalize(graphs.where("deadlock_no = 1").first().graph) == ElementTree.canonicalize(tangled)
+    hotspots = events.deadlock_hotspots(spark, folder)
+    assert_rows(hotspots, "object_name deadlocks victim_deadlocks position", [("c", 2, 0, 1), ("a&b", 1, 1, 2)])
+
+
 def test_only_well_formed_events_with_a_time_are_read(spark, landing):
     def document(name, attributes=STAMP, root="event"):
         group = f'<data name="availability_group_name"><value>{name}</value></data>'

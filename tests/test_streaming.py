@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge.operators.episodes import AlertThresholds
 from fleetgauge.plans import blocking_sql as batch_sql
+from fleetgauge.plans.blocking import blocker_command_counts
 from fleetgauge.plans.retention import purge_store
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import MergeTable
@@ -84,6 +85,8 @@ def test_monitor_over_shuffled_micro_batches(spark, small_fleet, landing, store)
     for table, sql in tables:
         assert assert_matches_sql(table.read(store), small_fleet, sql) > 0
     assert monitor.BLOCKED_LOG.stored(store).select("revision").distinct().count() == DELIVERIES
+    logged_commands = blocker_command_counts(spark, folder, store)
+    assert assert_matches_sql(logged_commands, small_fleet, batch_sql.BLOCKER_COMMAND_COUNTS) > 0
 
 
 def random_timelines(rows_at, gaps):

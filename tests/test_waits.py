@@ -1,3 +1,4 @@
+from collections import Counter
 from decimal import Decimal
 
 import numpy as np
@@ -61,6 +62,18 @@ def test_clusters_halve_the_scatter_and_repeat(spark, fleet):
     pd.testing.assert_series_equal(again.cluster_id, found.cluster_id)
 
 
+def test_clusters_find_planted_groups(spark, landing):
+    def server(kind, number):
+        waited = {kind: 1_000 * number, "shared": number**2, "WAITFOR": 10**9, "never": 0}
+        stale = wait("stale", -30, 1, 10**9, server_name=f"{kind}{number}")
+        return [stale, *[wait(name, 0, 1, ms, server_name=f"{kind}{number}") for name, ms in waited.items()]]
+
+    rows = [row for kind in "abcde" for number in range(1, 7) for row in server(kind, number)]
+    found = waits.wait_profile_clusters(spark, landing.land(wait_stats=rows + rows[::3])).collect()
+    assert sorted(Counter((row.top_wait_type, row.cluster_id) for row in found).values()) == [6] * 5
+    assert max(row.distance for row in found) < 0.01
+
+
 def test_clusters_of_few_or_no_servers(spark, landing):
     assert waits.wait_profile_clusters(spark, landing.land(wait_stats=[wait("WAITFOR", 0, 1, 5)])).isEmpty()
     folder = landing.land(wait_stats=[wait("a", 0, 1, ms, server_name=f"s{ms}") for ms in (5, 50)])
