@@ -110,12 +110,9 @@ def replica_login_mismatches(principals: DataFrame, polls: DataFrame) -> DataFra
     )
     logins = p.logins(principals).withColumn("lower_name", F.lower("principal_name"))
     needed = logins.withColumnRenamed("server_name", "primary_server").join(pairs, "primary_server")
-    offered = logins.selectExpr("server_name AS secondary_server", "lower_name", "sid AS other_sid", "true AS is_there")
-    login = ["secondary_server", "primary_server", "principal_id", "principal_name"]
-    return (
-        needed.join(offered, ["secondary_server", "lower_name"], "left")
-        .groupBy(login)
-        .agg(F.count("is_there").alias("namesakes"), F.expr("count_if(is_there AND sid <=> other_sid) AS matches"))
-        .where("matches = 0")
-        .select(*login, F.when(F.col("namesakes") == 0, "missing").otherwise("sid differs").alias("problem"))
+    offered, name = logins.withColumnRenamed("server_name", "secondary_server"), ["secondary_server", "lower_name"]
+    unmatched = join_summary(needed, offered.select(*name, "sid").distinct(), [*name, "sid"], "left_anti")
+    problem = F.when(F.isnull("count"), "missing").otherwise("sid differs")
+    return join_summary(unmatched, offered.groupBy(name).count(), name, "left").select(
+        "secondary_server", "primary_server", "principal_id", "principal_name", problem.alias("problem")
     )

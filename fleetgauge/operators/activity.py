@@ -1,6 +1,6 @@
 """The session activity report: one row per request or idle session, with as much detail as its options ask for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import tasks, times
@@ -42,12 +42,7 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     selected = options.selected_columns()
     wanted = {*selected, *(options.sort_columns() if "position" in selected else ())}
 
-    if options.add_blockers:
-        shown = with_blockers(telemetry.sessions, telemetry.requests, options.sessions)
-    else:
-        shown = telemetry.sessions.where(options.sessions.condition())
-    rows = _combined(_session_side(shown), _request_side(telemetry, options, wanted), options.requests_only)
-
+    rows = _combined(_session_side(telemetry, options), _request_side(telemetry, options, wanted), options)
     if wanted & set(DELTAS.values()):
         rows = _with_deltas(rows, telemetry.sessions)
     if "blocked_session_count" in wanted:
@@ -65,15 +60,20 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     return rows.select(*REQUEST, *selected)
 
 
-def _session_side(sessions: DataFrame) -> DataFrame:
-    """Everything that the report can say about a session. The optimizer drops what isn't selected."""
+def _session_side(telemetry: Telemetry, options: ActivityOptions) -> DataFrame:
+    """The shown sessions, with everything that the report can say about them. The optimizer drops what isn't read."""
+    if options.add_blockers:
+        shown = with_blockers(telemetry.sessions, telemetry.requests, options.sessions)
+    else:
+        shown = telemetry.sessions.where(options.sessions.condition())
+    if options.transactions:
+        shown = shown.withColumn("log_use", log_use_by_database()).withColumns(log_use_columns("log_use"))
     last_end = F.col("last_request_end_time")
     idle_since = F.when(last_end != times.moment(times.NEVER), last_end).otherwise(F.col("login_time"))
-    derived = {"start_time": idle_since, "log_use": log_use_by_database(), **tasks.session_tempdb()}
-    return once_by_session(sessions.withColumns(derived).withColumns(log_use_columns("log_use")))
+    return once_by_session(shown.withColumns({"start_time": idle_since, **tasks.session_tempdb()}))
 
 
-def _requests_once(requests: DataFrame) -> DataFrame:
+def _request_side(telemetry: Telemetry, options: ActivityOptions, wanted: set[str]) -> DataFrame:
     derived = {
         **{name: tasks.task_sum(name) for name in tasks.TASK_COUNTERS},
         **tasks.request_tempdb(),
@@ -81,20 +81,16 @@ def _requests_once(requests: DataFrame) -> DataFrame:
         "waits": tasks.task_waits(),
         "blocking_session_id": F.when(is_blocked(), F.col("blocking_session_id")),
     }
-    return once_by_session(requests.withColumns(derived).drop("database_id"), "request_id")
-
-
-def _request_side(telemetry: Telemetry, options: ActivityOptions, wanted: set[str]) -> DataFrame:
-    requests = _requests_once(telemetry.requests)
+    requests = once_by_session(telemetry.requests.withColumns(derived).drop("database_id"), "request_id")
     if "wait_info" not in wanted:
         return requests
     if options.tasks == "all":
         return requests.withColumn("wait_info", tasks.wait_summary("waits"))
     labels = request_top_wait(telemetry.requests, telemetry.polls).select(*REQUEST, "wait_info")
-    return requests.join(labels, REQUEST, "left")
+    return _with_request_value(requests, labels, "wait_info")
 
 
-def _combined(sessions: DataFrame, requests: DataFrame, requests_only: bool) -> DataFrame:
+def _combined(sessions: DataFrame, requests: DataFrame, options: ActivityOptions) -> DataFrame:
     shared = {name: F.expr(f"if(request_id IS NULL, session_{name}, {name})") for name in _SHARED}
     derived = {
         **{name: F.rtrim(name) for name in ("login_name", "host_name", "program_name")},
@@ -105,7 +101,7 @@ def _combined(sessions: DataFrame, requests: DataFrame, requests_only: bool) ->
         "sql_command": F.expr("if(request_id IS NULL OR start_time = last_request_start_time, input_buffer, NULL)"),
     }
     sessions = sessions.withColumnsRenamed({name: f"session_{name}" for name in _SHARED})
-    joined = sessions.join(requests, SESSION, "inner" if requests_only else "left")
+    joined = sessions.join(requests, SESSION, "inner" if options.requests_only else "left")
     return joined.withColumns(shared).withColumns(derived)
 
 
@@ -160,20 +156,19 @@ def _presented(rows: DataFrame, options: ActivityOptions, samples: WithinSamples
     return samples.with_maxima(rows.withColumns(numbers), widths).withColumns(texts)
 
 
-def _with_texts(rows: DataFrame, batches: DataFrame, options: ActivityOptions) -> DataFrame:
+def _sql_text(kind: str) -> Column:
     whole = F.col("batch_text")
-    texts = {
-        "statement": F.when(F.isnull("request_id"), whole).otherwise(statement()),
-        "guarded": guarded_statement(),
-        "batch": whole,
-    }
-    columns = {
-        "sql_text": texts[options.text],
-        "query_plan": batch_plan() if options.plans == "batch" else statement_stat("statement_plan"),
-        "avg_elapsed_ms": usual_milliseconds(),
-    }
-    return (
-        rows.join(batches.select(*BATCH, "batch_text", "plans", "query_stats"), BATCH, "left")
-        .withColumns(columns)
-        .withColumn("avg_duration", times.duration_text("avg_elapsed_ms", times.day_digits("avg_elapsed_ms")))
-    )
+    if kind == "batch":
+        return whole
+    return guarded_statement() if kind == "guarded" else F.when(F.isnull("request_id"), whole).otherwise(statement())
+
+
+def _with_texts(rows: DataFrame, batches: DataFrame, options: ActivityOptions) -> DataFrame:
+    rows = rows.join(batches.select(*BATCH, "batch_text", "plans", "query_stats"), BATCH, "left")
+    if options.plans != "none":
+        plan = batch_plan() if options.plans == "batch" else statement_stat("statement_plan")
+        rows = rows.withColumn("query_plan", plan)
+    if options.average_time:
+        in_words = times.duration_text("avg_elapsed_ms", times.day_digits("avg_elapsed_ms"))
+        rows = rows.withColumn("avg_elapsed_ms", usual_milliseconds()).withColumn("avg_duration", in_words)
+    return rows.withColumn("sql_text", _sql_text(options.text))

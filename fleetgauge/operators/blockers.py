@@ -62,8 +62,8 @@ def blocking_cycles(requests: DataFrame) -> DataFrame:
 def blocking_by_agent_job(requests: DataFrame, sessions: DataFrame, jobs: DataFrame) -> DataFrame:
     """How many sessions each scheduled job has held up, directly or down a chain."""
     job_sessions = sessions.where(F.col("program_name").startswith(JOB_STEP_PROGRAM))
-    job_sessions = job_sessions.select(*SAMPLE, F.col("session_id").alias("origin"), "program_name")
-    downwards = blocking_links(requests).selectExpr(*SAMPLE, "target AS source", "source AS target")
+    job_sessions = job_sessions.select(*SAMPLE, F.col("session_id").alias("origin"), "program_name").distinct()
+    downwards = blocking_links(requests).selectExpr(*SAMPLE, "target AS source", "source AS target").distinct()
     starts = job_sessions.selectExpr(*SAMPLE, "origin AS source", "origin")
     reached = graph.reach(downwards.join(starts, [*SAMPLE, "source"], "left"), SAMPLE).where("node != origin")
     per_sample = (
@@ -90,7 +90,7 @@ def root_blockers(sessions: DataFrame, requests: DataFrame, batches: DataFrame)
     times = ("login_time", "last_request_start_time", "last_request_end_time")
     head_sessions = sessions.select(*SESSION, *times, "login_name", "host_name").join(heads, SESSION, "left_semi")
     work = requests.select(*REQUEST, "status", "start_time", "wait_type", "sql_handle", "start_offset", "end_offset")
-    rows = head_sessions.join(work, SESSION, "left").distinct()
+    rows = once_by_session(once_by_session(head_sessions).join(work, SESSION, "left"), "request_id")
     rows = rows.join(batches.select(*BATCH, "batch_text"), BATCH, "left")
     note = (
         F.when(F.isnull("request_id"), ROOT_NOTES["idle"])
@@ -144,7 +144,7 @@ def blocked_log(sessions: DataFrame, requests: DataFrame) -> DataFrame:
         F.col("last_request_start_time").alias("last_batch"),
         F.col("input_buffer").alias("command"),
     )
-    return blocked.join(clients, SESSION, "left").distinct()
+    return once_by_session(blocked, "request_id").join(clients, SESSION, "left").distinct()
 
 
 def command_counts(caught: DataFrame) -> DataFrame:

@@ -96,8 +96,8 @@ def requests_by_cpu(
         .otherwise(program_name)
     )
     return (
-        active.join(programs, SESSION)
-        .distinct()
+        once_by_session(active, "request_id")
+        .join(once_by_session(programs), SESSION)
         .join(cpu_at_samples(requests, records), SAMPLE, "left")
         .transform(WithinSamples(requests).with_position, [F.desc("cpu_time"), "session_id", "request_id"])
         .withColumn("job_id", job_id_of(program_name))

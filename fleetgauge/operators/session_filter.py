@@ -86,7 +86,8 @@ def with_blockers(sessions: DataFrame, requests: DataFrame, chosen: SessionFilte
     passes = chosen.condition()
     # The inner join drops the links of sessions without a row, so that no chain is followed through them.
     waiters = sessions.select(*SAMPLE, F.col("session_id").alias("source"), F.when(passes, 0).alias("origin"))
-    reached = graph.reach(blocking_links(requests).join(waiters, [*SAMPLE, "source"]), SAMPLE)
+    links = blocking_links(requests).drop("request_id").distinct()
+    reached = graph.reach(links.join(waiters, [*SAMPLE, "source"]).distinct(), SAMPLE)
     added = broadcast_if_few(reached.selectExpr(*SAMPLE, "node AS session_id", "distance"))
     marked = sessions.join(added, SESSION, "left")
     return marked.withColumn("distance", F.when(passes, 0).otherwise(F.col("distance"))).where("distance IS NOT NULL")

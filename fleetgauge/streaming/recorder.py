@@ -57,6 +57,7 @@ def record_blocked_sessions(
     """Append blocked requests, their blockers and idle open transactions to the blocking history, and return it.
 
     A sample's requests and sessions need not arrive together: its rows are corrected as the rest comes in.
+    The plan cache is looked up, not streamed, so a batch must land no later than the samples that use it.
     """
     store, telemetry = store or Store.scratch(spark), Telemetry(spark, data_dir)
     BLOCKING_HISTORY.create(store)

@@ -2,13 +2,15 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
 from fleetgauge.cli import Job, all_jobs
 from fleetgauge.operators import samples
 from fleetgauge.plans import waits, waits_sql
-from tests.support import assert_matches_sql, executed_plan, run_cases_ahead, spark_settings
+from tests import rows
+from tests.support import Landing, assert_matches_sql, executed_plan, run_cases_ahead, spark_settings
 
 
 def sql_beside(job: Job) -> str | None:
@@ -21,12 +23,13 @@ def sql_beside(job: Job) -> str | None:
 RESTATED = {name: job for name, job in all_jobs().items() if sql_beside(job)}
 
 
+def compare(spark, landing, name):
+    return assert_matches_sql(RESTATED[name](spark, landing.folder), landing, sql_beside(RESTATED[name]))
+
+
 @pytest.fixture(scope="module")
 def matching_rows(request, spark, fleet):
-    def compare(name):
-        return assert_matches_sql(RESTATED[name](spark, fleet.folder), fleet, sql_beside(RESTATED[name]))
-
-    return run_cases_ahead(request, compare)
+    return run_cases_ahead(request, partial(compare, spark, fleet))
 
 
 @pytest.mark.parametrize("name", RESTATED)
@@ -34,6 +37,34 @@ def test_job_matches_its_sql(matching_rows, name):
     assert matching_rows[name].result() > 0
 
 
+@pytest.fixture(scope="module")
+def rows_among_copies(request, spark, tmp_path_factory):
+    program = f"SQLAgent - TSQL JobStep (Job 0x{'A' * 32} : Step 1)"
+    landing = Landing.empty(tmp_path_factory.mktemp("copies"))
+    landing.land(
+        session_samples=[rows.session(1, program_name=program), rows.session(2)] * 30_000,
+        request_samples=[rows.request(1), rows.request(2, 1, tasks=[rows.task(1)])] * 30_000,
+        cached_batches=[rows.batch()],
+        agent_jobs=[rows.job("nightly", job_id="AAAAAAAA-AAAA-AAAA-AAAA-AAAAAAAAAAAA")],
+    )
+    return run_cases_ahead(request, partial(compare, spark, landing))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "blocked_log",
+        "blocking_by_agent_job",
+        "blocking_chains",
+        "requests_by_cpu",
+        "root_blockers",
+        "session_activity_preset",
+    ],
+)
+def test_copies_on_both_sides_of_a_join_do_not_multiply(rows_among_copies, name):
+    assert rows_among_copies[name].result() > 0
+
+
 @pytest.mark.parametrize("name", ["running_requests", "open_transactions", "session_activity_formatted"])
 def test_samples_too_large_for_a_window_are_split(spark, small_fleet, name, monkeypatch):
     monkeypatch.setattr(samples, "WINDOW_ROWS", 10)
