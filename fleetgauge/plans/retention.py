@@ -47,9 +47,9 @@ def purge_blocking_history(store: Store, now: datetime, retention_days: int = RE
 
 def purge_store(store: Store, now: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Remove the expired rows from every history, state table and log in the store, and count them likewise."""
-    present = [table for table in STORED_TABLES if store.spark.catalog.tableExists(store.name_of(table.name))]
+    present = [table for table in STORED_TABLES if store.has(table.name)]
     if not present:
-        raise ValueError(f"No streaming job has written to {store.database}")
+        raise ValueError(f"No streaming job has a table in {store.database}")
     if blocking.BLOCKED_STATE in present:
         # Every batch reads this table whole, so its superseded rows go at once rather than when they expire.
         blocking.BLOCKED_STATE.compact(store)

@@ -70,6 +70,9 @@ class Store:
     def name_of(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name_of(table))
+
     def read(self, table: str) -> DataFrame:
         """A table as it is now, also if another session has written to it."""
         self.spark.catalog.refreshTable(self.name_of(table))

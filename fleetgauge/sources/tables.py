@@ -1,8 +1,8 @@
 """History and state tables on plain Parquet, partitioned by day.
 
 Writes only add files, and each may be repeated, so a job that stops anywhere can simply be run again. A table has
-one writer at a time. Only retention takes rows out of storage, by having the catalog drop partitions. The tables are
-managed ones, so the catalog made their folders and they hold nothing that the jobs did not write.
+one writer at a time. Only retention takes rows out of storage, by having the catalog drop partitions. It is limited to
+managed tables, whose folders the catalog made and which hold nothing that the jobs did not write.
 """
 
 import time
@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,12 +52,22 @@ class AppendTable:
         return self.schema
 
     def create(self, store: Store) -> None:
-        store.spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {store.name_of(self.name)} ({self._stored_schema}, period string)
-            USING parquet PARTITIONED BY (period)""")
+        """Create the table if it is missing. If only the catalog has forgotten it, attach it to its files again."""
+        if store.has(self.name):
+            return
+        definition = f"CREATE TABLE {store.name_of(self.name)} ({self._stored_schema}, period string)"
+        definition += " USING parquet PARTITIONED BY (period)"
+        try:
+            store.spark.sql(definition)
+        except PySparkException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            store.spark.sql(f"{definition} LOCATION '{self.name}'")
+            store.spark.catalog.recoverPartitions(store.name_of(self.name))
 
     def stored(self, store: Store) -> DataFrame:
         """The rows as they lie in storage. An empty table says so, and drops out of a plan with every join to it."""
+        self.create(store)
         rows = store.read(self.name)
         return rows if self._partitions(store) else rows.limit(0)
 
@@ -81,6 +92,7 @@ class AppendTable:
         Whole partitions are dropped. The later rows of the cutoff's own day are first copied to a partition of
         their own, so a purge that stops halfway has lost nothing and the next one finishes it.
         """
+        self._check_owned(store)
         stored = store.read(self.name)
         expired = F.col(self.time_column) <= moment(cutoff)
         holding = stored.where(from_day(date.min, cutoff.date()) & expired).select("period").distinct()
@@ -93,6 +105,10 @@ class AppendTable:
         self._insert(store, staying.drop("period").subtract(copied.drop("period")), suffix)
         self._drop(store, periods)
 
+    def _check_owned(self, store: Store) -> None:
+        if store.spark.catalog.getTable(store.name_of(self.name)).tableType != "MANAGED":
+            raise RuntimeError(f"The catalog did not make the files of {self.name}, so it will not remove any.")
+
     def _insert(self, store: Store, rows: DataFrame, suffix: str = "") -> None:
         period = F.concat(F.col(self.time_column).cast("date").cast("string"), F.lit(suffix))
         rows.withColumn("period", period).hint("rebalance", "period").write.insertInto(store.name_of(self.name))
@@ -131,6 +147,7 @@ class MergeTable(AppendTable):
 
     def compact(self, store: Store) -> None:
         """Drop superseded changes. A deletion stays until the rows it hides are gone, in case this stops halfway."""
+        self._check_owned(store)
         periods = self._partitions(store)
         if not periods:
             return

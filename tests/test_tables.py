@@ -86,6 +86,15 @@ def test_purging_a_whole_store(spark, landing, store):
     assert_rows(counts, "table_name rows_deleted rows_kept", [("connection_history", 1, 1)])
 
 
+def test_a_job_resumes_after_the_catalog_has_forgotten_its_tables(spark, landing, store):
+    collect_connections(spark, landing.land(session_samples=[session(1, -DAY), session(2)]), store)
+    reopened = Store.open(spark, "reopened", store.location)
+    history = collect_connections(spark, landing.land(session_samples=[session(2), session(3)]), reopened)
+    assert_rows(history, "session_id", [1, 2, 3])
+    with pytest.raises(RuntimeError, match="will not remove"):
+        retention.purge_store(reopened, at(100 * DAY))
+
+
 def test_a_store_keeps_its_files_where_it_is_told_to(spark, tmp_path):
     store = Store.open(spark, "placed", str(tmp_path / "it's here"))
     store.replace("things", frame(spark, (1, 0, "a")))
