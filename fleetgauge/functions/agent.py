@@ -22,6 +22,15 @@ WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "S
 RELATIVE_WEEKS = {1: "First", 2: "Second", 4: "Third", 8: "Fourth", 16: "Last"}
 RELATIVE_DAYS = dict(enumerate((*WEEKDAYS, "Day", "Weekday", "Weekend Day"), start=1))
 REPEAT_UNITS = {2: "Seconds(s)", 4: "Minute(s)", 8: "Hour(s)"}
+DAYS_IN_WORDS = {
+    1: "O",
+    4: "Every {} day(s)",
+    8: "Every {} weeks(s) on {}",
+    16: "Day {} of every {} month(s)",
+    32: "The {} {} of every {} month(s)",
+}
+ONCE_A_DAY = "Occurs once at {}"
+REPEATEDLY = "Occurs every {} {} between {} and {}"
 
 JOB_STEP_PROGRAM = "SQLAgent - TSQL"
 _JOB_STEP = rf"\A{JOB_STEP_PROGRAM} JobStep \(Job 0x([0-9A-Fa-f]{{32}}) : Step ([0-9]+)\)"
@@ -82,19 +91,14 @@ def occurs_detail(schedule: Column) -> Column:
     set_days = [F.when(F.bit_get(interval, F.lit(bit)) == 1, day) for bit, day in enumerate(WEEKDAYS)]
     weekdays = F.concat_ws(", ", *set_days)
     week, day = decode(schedule.freq_relative_interval, RELATIVE_WEEKS), decode(interval, RELATIVE_DAYS)
-    return (
-        F.when(kind == 1, "O")
-        .when(kind == 4, fill("Every {} day(s)", interval))
-        .when(kind == 8, fill("Every {} weeks(s) on {}", every, weekdays))
-        .when(kind == 16, fill("Day {} of every {} month(s)", interval, every))
-        .when(kind == 32, fill("The {} {} of every {} month(s)", week, day, every))
-        .otherwise("")
-    )
+    blanks = {1: [], 4: [interval], 8: [every, weekdays], 16: [interval, every], 32: [week, day, every]}
+    texts = [F.when(kind == code, fill(words, *blanks[code])) for code, words in DAYS_IN_WORDS.items()]
+    return F.when(kind.isin(*DAYS_IN_WORDS), F.coalesce(*texts)).otherwise("")
 
 
 def frequency(schedule: Column) -> Column:
     """How often a schedule fires on such a day, in words."""
     start, end = packed_time_text(schedule.active_start_time), packed_time_text(schedule.active_end_time)
     unit = decode(schedule.freq_subday_type, REPEAT_UNITS)
-    repeating = fill("Occurs every {} {} between {} and {}", schedule.freq_subday_interval, unit, start, end)
-    return F.when(schedule.freq_subday_type == 1, fill("Occurs once at {}", start)).otherwise(or_empty(repeating))
+    repeating = fill(REPEATEDLY, schedule.freq_subday_interval, unit, start, end)
+    return F.when(schedule.freq_subday_type == 1, fill(ONCE_A_DAY, start)).otherwise(or_empty(repeating))

@@ -11,6 +11,7 @@ from fleetgauge.keys import BACKUP, SERVER
 from fleetgauge.operators.skew import join_summary, numbered, with_earlier_max
 from fleetgauge.sources.workspace import checkpointed
 
+# The codes of the backup types, and their names in reports.
 FULL, DIFFERENTIAL, LOG = "D", "I", "L"
 TYPE_NAMES = {FULL: "Full", DIFFERENTIAL: "Differential", LOG: "Transaction Log"}
 

@@ -113,22 +113,33 @@ def _inner_links(links: DataFrame) -> DataFrame:
     return join_summary(links, left_again, ["graph", "target"], "left_semi")
 
 
-def _cycles_by_joins(links: DataFrame) -> DataFrame:
-    reached = _reach_by_joins(checkpointed(_inner_links(links).withColumn("origin", F.col("source"))))
+def _from_every_source(links: DataFrame) -> DataFrame:
+    return _reach_by_joins(links.withColumn("origin", F.col("source")))
+
+
+def _cycle_groups(reached: DataFrame) -> DataFrame:
     backwards = reached.selectExpr("graph", "node AS origin", "origin AS node")
     mutual = reached.join(backwards, ["graph", "origin", "node"], "left_semi")
     groups = mutual.groupBy("graph", "node").agg(F.min("origin").alias("cycle_id"), F.count("*").alias("cycle_size"))
     return groups.where("cycle_size > 1")
 
 
+def _followers(reached: DataFrame) -> DataFrame:
+    return reached.where("origin != node").groupBy("graph", "node").agg(F.count("*").alias("followers"))
+
+
+def _cycles_by_joins(links: DataFrame) -> DataFrame:
+    return _cycle_groups(_from_every_source(checkpointed(_inner_links(links))))
+
+
 def _followers_by_joins(links: DataFrame) -> DataFrame:
-    reached = _reach_by_joins(links.withColumn("origin", F.col("source"))).where("origin != node")
-    return reached.groupBy("graph", "node").agg(F.count("*").alias("followers"))
+    return _followers(_from_every_source(links))
 
 
 def _paths_by_joins(links: DataFrame) -> DataFrame:
     """Walks are merged whenever they agree on the nodes visited inside their current cycle group."""
-    members = checkpointed(_cycles_by_joins(links))
+    reached = _from_every_source(links)
+    members = checkpointed(_cycle_groups(reached))
     steps = checkpointed(
         links.join(members.selectExpr("graph", "node AS source", "cycle_id AS from_cycle"), ["graph", "source"], "left")
         .join(members.selectExpr("graph", "node AS target", "cycle_id AS to_cycle"), ["graph", "target"], "left")
@@ -144,4 +155,4 @@ def _paths_by_joins(links: DataFrame) -> DataFrame:
         walks = checkpointed(merged)
         levels.append(walks)
     paths = reduce(DataFrame.unionByName, levels).groupBy("graph", "node").agg(total)
-    return _followers_by_joins(links).join(paths, ["graph", "node"])
+    return _followers(reached).join(paths, ["graph", "node"])

@@ -10,6 +10,7 @@ PUBLIC_ROLE_ID = 0
 # Principals up to this id come with every database.
 LAST_BUILT_IN_ID = 4
 
+# The servers' codes for types of principal, and for what a permission is on.
 ACCOUNT_TYPES = ("S", "U", "G")
 PASSWORD_ACCOUNT, DOMAIN_GROUP, ROLE, APPLICATION_ROLE, CERTIFICATE_USER = "S", "G", "R", "A", "C"
 DATABASE_CLASS, OBJECT_CLASS, SCHEMA_CLASS = 0, 1, 3

@@ -17,6 +17,7 @@ DEFAULT_SCHEMA = "dbo"
 # Internal tables, system tables and extended procedures: permissions on them come with the server.
 ENGINE_OBJECT_TYPES = ("IT", "S", "X")
 
+# The sections of a database's security script, in their order.
 SECTIONS = {
     1: "certificates",
     2: "users",

@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import resources, tasks
-from fleetgauge.functions.columns import sorted_field
+from fleetgauge.functions.columns import decode, sorted_field
 from fleetgauge.functions.numbers import list_sum
 from fleetgauge.functions.text import blank_to_null, captured, fill
 from fleetgauge.keys import DATABASE, REQUEST, SAMPLE, SERVER, SESSION
 from fleetgauge.operators.polls import databases
 from fleetgauge.operators.samples import once_by_session
 
+# The allocation pages that tempdb contention is about, and the report's words for them and for any other page.
+ALLOCATION_PAGES = {"PFS": "Is PFS Page", "GAM": "Is GAM Page", "SGAM": "Is SGAM Page"}
+OTHER_PAGE = "Is Not PFS, GAM, or SGAM page"
+
 
 def with_session_tasks(requests: DataFrame) -> DataFrame:
     """Each request once, its ``tasks`` replaced by a summary of the tasks of all its session's requests.
@@ -102,12 +106,11 @@ def tempdb_contention(requests: DataFrame) -> DataFrame:
     names = ("task_id", "wait_type", "wait_ms", "blocking_session_id", "resource")
     waiting = requests.select(*REQUEST, F.inline(tasks.task_fields(*names)))
     waiting = waiting.where(tasks.is_page_latch("wait_type") & F.col("resource").startswith(f"{resources.TEMPDB_ID}:"))
-    kind = resources.page_type("page_no")
-    verdict = F.when(kind.isin("PFS", "GAM", "SGAM"), fill("Is {} Page", kind))
+    verdict = F.coalesce(decode(resources.page_type("page_no"), ALLOCATION_PAGES), F.lit(OTHER_PAGE))
     return (
         waiting.distinct()
         .withColumn("page_no", captured("resource", r":([0-9]{1,18})\z").cast("bigint"))
-        .withColumn("resource_type", verdict.otherwise("Is Not PFS, GAM, or SGAM page"))
+        .withColumn("resource_type", verdict)
     )
 
 
