@@ -29,4 +29,5 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities. Spark can otherwise fail to analyze a join back to their source.
+    return frame.toDF(*frame.columns).checkpoint()

@@ -27,7 +27,7 @@ from fleetgauge.streaming import (
 )
 from fleetgauge.streaming.batches import Pace
 from tests.rows import at, batch, request, session, transaction, wait
-from tests.support import Landing, assert_matches_sql, assert_rows, run_cases_ahead
+from tests.support import Landing, assert_matches_sql, assert_rows, run_cases_ahead, spark_settings
 
 DELIVERIES = 3
 REQUESTS, SESSIONS = "request_samples", "session_samples"
@@ -173,6 +173,12 @@ def test_late_sample_splits_a_long_interval(spark, landing, store):
     )
 
 
+def test_wait_deltas_without_adaptive_execution(spark, landing):
+    folder = landing.land(wait_stats=[wait("a", 0, 1, 10), wait("a", 30, 2, 25)])
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(waits.wait_delta_stream(spark, folder), "wait_time_ms", [15])
+
+
 def test_late_quiet_sample_withdraws_an_alert(spark, landing, store):
     def alerts():
         return blocking.blocking_alerts(spark, landing.folder, store, thresholds=AlertThresholds(3, 2, 3))
