@@ -38,8 +38,8 @@ def hash_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
 
 
 def rows_of(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """The lists of a column of numbers, as arrays."""
-    return list(lists.to_numpy(zero_copy_only=False))
+    """The reverse of ``hash_lists``."""
+    return [row.view(np.uint64) for row in lists.to_numpy(zero_copy_only=False)]
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
