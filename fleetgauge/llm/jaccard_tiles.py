@@ -73,7 +73,7 @@ def describe_sets(similarity: Similarity, chunk: Chunk, counts: pa.Table) -> pa.
 
 def _bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """A row of 64-bit words per set, in which each shingle sets the bit that its hash names."""
-    width = 64 * (BITS_PER_SHINGLE * sizes.max() // 64 + 1)
+    width = 64 * (BITS_PER_SHINGLE * int(sizes.max()) // 64 + 1)
     bits = np.zeros((len(sets), width), bool)
     bits[np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets) % width] = True
     return np.packbits(bits, axis=1).view(np.uint64)
