@@ -31,3 +31,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     # Renaming gives the columns new identities. Spark can otherwise fail to analyze a join back to their source.
     return frame.toDF(*frame.columns).checkpoint()
+
+
+def carried_over(frame: DataFrame) -> DataFrame:
+    """``checkpointed`` for what one pass of a loop hands to the next.
+
+    A checkpoint keeps Spark's guess at its size, which for a join is the product of both sides. In a loop that number
+    doubles its digits with every pass, until planning takes longer than the work. Here it is forgotten.
+    """
+    spark, stored = frame.sparkSession, checkpointed(frame)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
