@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.skew import join_summary
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.sources.workspace import carried_over
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For two columns of linked ids: every ``node`` that is not the smallest of its ``component``, with that one."""
     ordered = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
-    links = checkpointed(ordered.where("high != low").distinct())
-    while not (nodes := checkpointed(_neighbourhoods(links))).where("NOT settled").isEmpty():
+    links = carried_over(ordered.where("high != low").distinct())
+    while not (nodes := carried_over(_neighbourhoods(links))).where("NOT settled").isEmpty():
         lowered = join_summary(links, nodes.selectExpr("node AS low", "lowest"), ["low"])
-        large_star = checkpointed(lowered.selectExpr("high", "lowest AS low"))
+        large_star = carried_over(lowered.selectExpr("high", "lowest AS low"))
         lowest = large_star.groupBy("high").agg(F.min("low").alias("lowest"))
         small_star = join_summary(large_star, lowest, ["high"])
-        links = checkpointed(small_star.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct())
+        links = carried_over(small_star.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct())
     return links.toDF("node", "component")

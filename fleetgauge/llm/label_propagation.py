@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.expressions import literal_rows
-from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.sources.workspace import carried_over
 
 LOTS_PER_SHARD = 256
 # Requests are ranked by gain per weight in so many classes, each 16 times as urgent as the one before.
@@ -109,13 +109,13 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, balance: Balance = Bala
     ``nodes`` has a distinct ``node`` and a positive whole ``weight``. ``links`` has ``node``, ``neighbour`` and a whole
     ``strength``; their direction does not matter, repeats add up, and loops and links to no node count for nothing.
     """
-    nodes = checkpointed(nodes.select("node", "weight"))
+    nodes = carried_over(nodes.select("node", "weight"))
     both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    links = checkpointed(links.where("node != neighbour").selectExpr(both_ways, "strength"))
+    links = carried_over(links.where("node != neighbour").selectExpr(both_ways, "strength"))
     start, loads = _first_placement(nodes, balance.shards)
     placed = start
     for number in range(balance.passes):
-        asking = checkpointed(_requests(placed, links, balance.shards, number))
+        asking = carried_over(_requests(placed, links, balance.shards, number))
         lots = asking.where("request IS NOT NULL").groupBy("request").sum("weight").collect()
         requests, loads = grant(lots, loads, balance.slack)
         granted = literal_rows(nodes.sparkSession, requests, "source int, target int, urgency long, lot long")
