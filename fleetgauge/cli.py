@@ -11,6 +11,7 @@ import argparse
 import dataclasses
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
@@ -142,6 +143,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
 
+    # Stores tell through their logger where they write.
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("fleetgauge").setLevel(logging.INFO)
     spark = build_session(f"fleetgauge {given.job}")
     if given.store:
         values["store"] = Store.open(spark, given.store, given.store_location)

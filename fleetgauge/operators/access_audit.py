@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.columns import entries
 from fleetgauge.functions.text import fill
 from fleetgauge.keys import DATABASE, PRINCIPAL, SERVER
-from fleetgauge.operators import graph
 from fleetgauge.operators import principals as p
 from fleetgauge.operators.catalog import qualified_name
+from fleetgauge.operators.graph import Graphs
 from fleetgauge.operators.polls import newest_polls
-from fleetgauge.operators.skew import join_summary, numbered
+from fleetgauge.operators.skew import join_fanning_out, join_summary, numbered
 
 
 def object_permission_listing(principals: DataFrame, objects: DataFrame) -> DataFrame:
@@ -32,17 +32,18 @@ def _reached_roles(members: DataFrame, principals: DataFrame) -> DataFrame:
     """
 
     def direct(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("origin", F.explode("member_of"))
+        return rows.withColumn("origin", F.explode("member_of")).drop("member_of")
 
     links = principals.selectExpr(
         *DATABASE, "principal_id AS source", "explode(member_of) AS target", "principal_id AS origin"
     )
     everyone = principals.select(*DATABASE, "member_of").unionByName(members.select(*DATABASE, "member_of"))
     with_members = direct(everyone).select(*DATABASE, "origin").distinct()
-    above = graph.reach(links.join(with_members, [*DATABASE, "origin"], "left_semi"), DATABASE)
-    nested = direct(members).join(above, [*DATABASE, "origin"])
-    nested = nested.selectExpr(*members.columns, "node AS role_id", "distance + 1 AS distance")
-    return direct(members).selectExpr(*members.columns, "origin AS role_id", "1 AS distance").unionByName(nested)
+    above = Graphs.of(links.join(with_members, [*DATABASE, "origin"], "left_semi"), DATABASE).reach()
+    nested = join_fanning_out(direct(members), above, [*DATABASE, "origin"], ["principal_id"])
+    member = members.drop("member_of").columns
+    nested = nested.selectExpr(*member, "node AS role_id", "distance + 1 AS distance")
+    return direct(members).selectExpr(*member, "origin AS role_id", "1 AS distance").unionByName(nested)
 
 
 def effective_role_members(principals: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def effective_permissions(principals: DataFrame) -> DataFrame:
     held = p.permissions(scoped).groupBy(*DATABASE, F.col("principal_id").alias("source_id"), *right)
     held = held.agg(F.bool_or(F.col("state") == "D").alias("is_denied"))
     return (
-        sources.join(held, [*DATABASE, "source_id"])
+        join_fanning_out(sources, held, [*DATABASE, "source_id"], ["principal_id"])
         .groupBy(*PRINCIPAL, *right)
         .agg(
             F.when(F.bool_or("is_denied"), "DENY").otherwise("GRANT").alias("outcome"),

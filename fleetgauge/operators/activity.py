@@ -1,5 +1,8 @@
 """The session activity report: one row per request or idle session, with as much detail as its options ask for."""
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +12,15 @@ from fleetgauge.functions.sessions import decoded_settings, is_blocked
 from fleetgauge.functions.statements import guarded_statement, statement
 from fleetgauge.functions.transactions import log_use_by_database, log_use_columns
 from fleetgauge.keys import BATCH, REQUEST, SAMPLE, SESSION
-from fleetgauge.operators import graph
 from fleetgauge.operators.activity_options import DELTAS, FORMATTED_NUMBERS, ActivityOptions
 from fleetgauge.operators.blocked_resources import lock_wait_details
-from fleetgauge.operators.blockers import blocking_links
 from fleetgauge.operators.deltas import request_deltas
+from fleetgauge.operators.graph import Graphs
 from fleetgauge.operators.jobs import agent_job_sessions
 from fleetgauge.operators.locks import lock_documents
 from fleetgauge.operators.plan_cache import batch_plan, statement_stat, usual_milliseconds
 from fleetgauge.operators.samples import WithinSamples, once_by_session, sample_intervals
-from fleetgauge.operators.session_filter import with_blockers
+from fleetgauge.operators.session_filter import blocking_graphs, with_blockers
 from fleetgauge.operators.tasks import request_top_wait
 from fleetgauge.sources.telemetry import Telemetry
 
@@ -42,28 +44,27 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     selected = options.selected_columns()
     wanted = {*selected, *(options.sort_columns() if "position" in selected else ())}
 
-    rows = _combined(_session_side(telemetry, options), _request_side(telemetry, options, wanted), options)
+    graphs = cache(partial(blocking_graphs, telemetry.sessions, telemetry.requests, options.sessions))
+    rows = _combined(_session_side(telemetry, options, graphs), _request_side(telemetry, options, wanted), options)
     if wanted & set(DELTAS.values()):
         rows = _with_deltas(rows, telemetry.sessions)
     if "blocked_session_count" in wanted:
-        rows = _with_followers(rows, telemetry.requests)
-    if "locks" in wanted:
-        documents = lock_documents(telemetry.locks, telemetry.objects, telemetry.principals)
-        # The locks of an idle session are listed under request 0.
-        rows = _with_request_value(rows, documents, "locks", idle_id=0)
+        rows = _with_followers(rows, graphs())
     if "additional_info" in wanted:
         rows = _with_additional_info(rows, telemetry, options)
-    rows = _presented(rows, options, WithinSamples(telemetry.sessions))
+    rows = _presented(rows, options, WithinSamples(telemetry.sessions, telemetry.requests))
+    if wanted & {"locks", "locks_part"}:
+        rows = _with_locks(rows, telemetry)
     # Texts and plans join last, so that they are never shuffled once per row.
     if wanted & {"sql_text", "query_plan", "avg_elapsed_ms", "avg_duration"}:
         rows = _with_texts(rows, telemetry.batches, options)
     return rows.select(*REQUEST, *selected)
 
 
-def _session_side(telemetry: Telemetry, options: ActivityOptions) -> DataFrame:
+def _session_side(telemetry: Telemetry, options: ActivityOptions, graphs: Callable[[], Graphs]) -> DataFrame:
     """The shown sessions, with everything that the report can say about them. The optimizer drops what isn't read."""
     if options.add_blockers:
-        shown = with_blockers(telemetry.sessions, telemetry.requests, options.sessions)
+        shown = with_blockers(telemetry.sessions, graphs(), options.sessions)
     else:
         shown = telemetry.sessions.where(options.sessions.condition())
     if options.transactions:
@@ -118,8 +119,15 @@ def _with_deltas(rows: DataFrame, sessions: DataFrame) -> DataFrame:
     return _with_request_value(rows, packed, "deltas").select("*", "deltas.*")
 
 
-def _with_followers(rows: DataFrame, requests: DataFrame) -> DataFrame:
-    counts = graph.follower_counts(blocking_links(requests), SAMPLE).withColumnRenamed("node", "session_id")
+def _with_locks(rows: DataFrame, telemetry: Telemetry) -> DataFrame:
+    """A row for each part of a request's lock document. The locks of an idle session are listed under request 0."""
+    documents = lock_documents(telemetry.locks, telemetry.objects, telemetry.principals)
+    parts = documents.withColumnsRenamed({"request_id": "holder", "part": "locks_part"})
+    return rows.withColumn("holder", or_zero("request_id")).join(parts, [*SESSION, "holder"], "left")
+
+
+def _with_followers(rows: DataFrame, graphs: Graphs) -> DataFrame:
+    counts = graphs.follower_counts().withColumnRenamed("node", "session_id")
     return rows.join(counts, SESSION, "left").withColumn("blocked_session_count", or_zero("followers"))
 
 
@@ -129,10 +137,13 @@ def _with_additional_info(rows: DataFrame, telemetry: Telemetry, options: Activi
     jobs = agent_job_sessions(telemetry.sessions, telemetry.jobs).where("job_id IS NOT NULL")
     jobs = jobs.select(*SESSION, F.struct("job_id", "job_name", "step_id", "step_name").alias("agent_job"))
     command = F.col("command").alias("command_type")
-    info = F.struct(*decoded_settings(), command, "sql_handle", "plan_handle", "agent_job", "block_info")
+    further = once_by_session(telemetry.options)
+    settings = *decoded_settings(), *further.drop(*SESSION).columns
+    info = F.struct(*settings, command, "sql_handle", "plan_handle", "agent_job", "block_info")
     return (
         _with_request_value(rows, waits.groupBy(REQUEST).agg(first_wait), "block_info")
         .join(jobs, SESSION, "left")
+        .join(further, SESSION, "left")
         .withColumn("additional_info", info)
     )
 

@@ -44,6 +44,7 @@ SORTABLE = (
 ADDITIONAL_INFO_TYPE = f"""struct<
     language string, {", ".join(f"{switch} string" for switch in SWITCHES)},
     isolation_level string, lock_timeout int, deadlock_priority int,
+    text_size int, date_format string, date_first int, row_count bigint,
     command_type string, sql_handle string, plan_handle string,
     agent_job struct<job_id string, job_name string, step_id int, step_name string>,
     block_info struct<
@@ -71,7 +72,8 @@ class ActivityOptions:
     tasks: 'none', the 'top_wait' of each request, or 'all' its tasks summed up.
     outer_command: what the client sent, if it belongs to this request.
     transactions: when the session's transactions began and how much log they wrote.
-    locks: the locks of each request, nested by database and object.
+    locks: the locks of each request, nested by database and object. A request with very many has its row
+        repeated for each ``locks_part``.
     average_time: how long the statement usually takes.
     additional_info: session settings, the agent job and, with all tasks, the lock waited for.
     block_leaders: how many sessions wait behind each session, at any depth.
@@ -125,6 +127,7 @@ class ActivityOptions:
             (True, "string", ["status", "wait_type"]),
             (self.tasks != "none" or self.block_leaders, "string", ["wait_info"]),
             (self.locks, LOCK_DOCUMENT_TYPE, ["locks"]),
+            (self.locks, "int", ["locks_part"]),
             (self.transactions, "timestamp_ntz", ["tran_start_time"]),
             (self.transactions, "string", ["tran_log_writes"]),
             (True, "int", ["open_tran_count"]),

@@ -8,16 +8,22 @@ from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.sessions import is_blocked
 from fleetgauge.functions.tasks import is_lock_wait, task_fields
 from fleetgauge.functions.text import fill
-from fleetgauge.keys import DATABASE, REQUEST, SERVER
+from fleetgauge.keys import DATABASE, OBJECT, REQUEST, SERVER
 from fleetgauge.operators.catalog import with_owner, with_page_owner
+from fleetgauge.operators.skew import look_up
 from fleetgauge.sources.workspace import checkpointed
 
 
 def with_resource_name(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """Replace the rows' ``resource`` by its ``database_id`` and a ``resource_name`` for people to read."""
+    """Replace the rows' ``resource`` by its ``database_id`` and a ``resource_name`` for people to read.
+
+    An object id, a partition and a page are tried in that order, until one leads to an object.
+    """
     parsed = checkpointed(rows.withColumns(resources.resource_ids("resource")).drop("resource"))
-    by_page = F.coalesce("object_id", F.when(F.isnull("hobt_id"), F.col("page_owner_id")))
-    located = with_owner(with_page_owner(parsed, objects).withColumn("object_id", by_page), objects, "hobt_id")
+    known = objects.select(*OBJECT, F.col("object_id").alias("known_id"))
+    checked = look_up(with_page_owner(parsed, objects), known, OBJECT, parsed.columns)
+    checked = checked.withColumn("object_id", F.col("known_id"))
+    located = with_owner(checked, objects, "hobt_id", otherwise="page_owner_id")
     name = F.coalesce(
         fill("{}.{}", "owner.schema_name", "owner.object_name"),
         fill("[{}]", "metadata_resource"),

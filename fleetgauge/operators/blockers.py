@@ -9,7 +9,7 @@ from fleetgauge.functions.statements import statement
 from fleetgauge.functions.text import equals_any_case, fill
 from fleetgauge.functions.times import whole_milliseconds, whole_seconds
 from fleetgauge.keys import BATCH, JOB, REQUEST, SAMPLE, SERVER, SESSION
-from fleetgauge.operators import graph
+from fleetgauge.operators.graph import Graphs
 from fleetgauge.operators.samples import once_by_session
 from fleetgauge.operators.skew import numbered
 
@@ -35,6 +35,11 @@ def blocking_links(requests: DataFrame) -> DataFrame:
     return blocked.selectExpr(*SAMPLE, "request_id", "session_id AS source", "blocking_session_id AS target")
 
 
+def waits_for(requests: DataFrame) -> DataFrame:
+    """One link per pair of sessions of which the first waits for the second."""
+    return blocking_links(requests).drop("request_id").distinct()
+
+
 def blockers(requests: DataFrame) -> DataFrame:
     """Each session that blocks, with the number of sessions that wait for it directly."""
     links = blocking_links(requests).select(*SAMPLE, F.col("target").alias("session_id"), "source")
@@ -49,14 +54,14 @@ def of_blockers(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def blocked_session_counts(requests: DataFrame) -> DataFrame:
     """How many chains and sessions end at each blocker, at any depth."""
-    counts = graph.path_counts(blocking_links(requests).distinct(), SAMPLE)
+    counts = Graphs.of(blocking_links(requests).distinct(), SAMPLE).path_counts()
     counts = counts.selectExpr(*SAMPLE, "node AS session_id", "paths AS path_count", "followers AS session_count")
     return counts.join(blockers(requests), SESSION)
 
 
 def blocking_cycles(requests: DataFrame) -> DataFrame:
     """The sessions that wait for each other in a circle."""
-    return graph.cycles(blocking_links(requests), SAMPLE).withColumnRenamed("node", "session_id")
+    return Graphs.of(waits_for(requests), SAMPLE).cycles().withColumnRenamed("node", "session_id")
 
 
 def blocking_by_agent_job(requests: DataFrame, sessions: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def blocking_by_agent_job(requests: DataFrame, sessions: DataFrame, jobs: DataFr
     job_sessions = job_sessions.select(*SAMPLE, F.col("session_id").alias("origin"), "program_name").distinct()
     downwards = blocking_links(requests).selectExpr(*SAMPLE, "target AS source", "source AS target").distinct()
     starts = job_sessions.selectExpr(*SAMPLE, "origin AS source", "origin")
-    reached = graph.reach(downwards.join(starts, [*SAMPLE, "source"], "left"), SAMPLE).where("node != origin")
+    reached = Graphs.of(downwards.join(starts, [*SAMPLE, "source"], "left"), SAMPLE).reach().where("node != origin")
     per_sample = (
         reached.join(job_sessions, [*SAMPLE, "origin"])
         .groupBy(*SAMPLE, job_id_of("program_name").alias("job_id"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.sessions import is_blocked
@@ -10,11 +10,11 @@ from fleetgauge.functions.statements import statement
 from fleetgauge.functions.text import or_empty
 from fleetgauge.functions.times import moment
 from fleetgauge.keys import BATCH, REQUEST, SAMPLE, SERVER, SESSION
-from fleetgauge.operators import graph
 from fleetgauge.operators.blocked_resources import with_resource_name
 from fleetgauge.operators.catalog import with_module
+from fleetgauge.operators.graph import Graphs
 from fleetgauge.operators.samples import once_by_session
-from fleetgauge.operators.skew import numbered
+from fleetgauge.operators.skew import look_up, numbered
 from fleetgauge.operators.tasks import with_session_tasks
 from fleetgauge.operators.transactions import idle_transactions
 from fleetgauge.sources.workspace import checkpointed
@@ -26,6 +26,19 @@ CLIENT = ["login_name", "host_name", "program_name"]
 COUNTERS = ["cpu_time", "physical_reads", "writes"]
 REQUEST_DETAILS = ["database_name", "blocking_session_id", "wait_type", "wait_time", "start_time", *COUNTERS]
 
+_TEXT_PLACE = ["sql_handle", "start_offset", "end_offset"]
+
+
+def _involved(requests: DataFrame, naming: DataFrame) -> DataFrame:
+    """The requests that wait, or whose session one of ``naming`` waits for."""
+    named = naming.where("blocking_session_id > 0").selectExpr(*SAMPLE, "blocking_session_id AS session_id")
+    marked = requests.join(named.distinct().withColumn("is_named", F.lit(True)), SESSION, "left")
+    return marked.where("blocking_session_id > 0 OR is_named").drop("is_named")
+
+
+def _cut_statement() -> Column:
+    return F.left(statement(), F.lit(STATEMENT_WIDTH))
+
 
 def blocking_history(requests: DataFrame, sessions: DataFrame, batches: DataFrame) -> DataFrame:
     """The requests that wait or are waited for, and the open transactions of idle sessions, which may be.
@@ -33,14 +46,8 @@ def blocking_history(requests: DataFrame, sessions: DataFrame, batches: DataFram
     On a request's row ``database_id`` and ``object_id`` name its module. On an idle session's row ``database_id``
     and ``transaction_id`` name the transaction.
     """
-    columns = [*REQUEST, *REQUEST_DETAILS, "sql_handle", "start_offset", "end_offset", "tasks"]
-    named = requests.where("blocking_session_id > 0").selectExpr(*SAMPLE, "blocking_session_id AS session_id")
-    involved = (
-        with_session_tasks(requests.select(columns))
-        .join(named.distinct().withColumn("is_named", F.lit(True)), SESSION, "left")
-        .where("blocking_session_id > 0 OR is_named")
-        .join(sessions.select(*SESSION, *CLIENT), SESSION)
-    )
+    with_tasks = with_session_tasks(requests.select(*REQUEST, *REQUEST_DETAILS, *_TEXT_PLACE, "tasks"))
+    involved = _involved(with_tasks, requests).join(sessions.select(*SESSION, *CLIENT), SESSION)
     texts = batches.select(*BATCH, "database_id", "object_id", "batch_text")
     with_text = once_by_session(involved, "request_id").join(texts, BATCH)
     active = with_text.select(
@@ -52,7 +59,7 @@ def blocking_history(requests: DataFrame, sessions: DataFrame, batches: DataFram
         "thread_count",
         "wait_resources",
         "first_resource",
-        F.left(statement(), F.lit(STATEMENT_WIDTH)).alias("statement"),
+        _cut_statement().alias("statement"),
         F.lit(True).alias("has_request"),
     )
     idle = idle_transactions(sessions, requests, *CLIENT, *COUNTERS).withColumnRenamed("begin_time", "start_time")
@@ -60,35 +67,46 @@ def blocking_history(requests: DataFrame, sessions: DataFrame, batches: DataFram
     return active.unionByName(idle, allowMissingColumns=True)
 
 
-def _chains(history: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each blocked session's history row with its ``module``, its ``depth``, and its ``root``'s row."""
+def missing_batches(requests: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per sample, the handles for want of whose batch the history leaves requests out."""
+    unmatched = requests.select(*SESSION, "blocking_session_id", "sql_handle").where("sql_handle IS NOT NULL")
+    return _involved(unmatched, requests).select(*SAMPLE, "sql_handle").distinct().join(batches, BATCH, "left_anti")
+
+
+def _traced(rows: DataFrame, *details: str) -> DataFrame:
+    """The first row of each blocked session with its ``depth``, and the ``details`` of its ``root``'s first row."""
     first = F.row_number().over(Window.partitionBy(SESSION).orderBy("request_id", F.asc_nulls_last("database_name")))
-    per_session = with_module(history.withColumn("place", first).where("place = 1"), objects)
-    details = ["database_name", "module", "statement"]
-    waiting = ["blocking_session_id", "wait_time", "first_resource"]
-    per_session = checkpointed(per_session.select(*SESSION, *details, *waiting))
+    per_session = checkpointed(rows.withColumn("place", first).where("place = 1").drop("place"))
 
     blocked = per_session.where(is_blocked())
     roots = per_session.where(~F.coalesce(is_blocked(), F.lit(False)))
     links = blocked.selectExpr(*SAMPLE, "blocking_session_id AS source", "session_id AS target")
     starts = roots.selectExpr(*SAMPLE, "session_id AS source", "session_id AS origin")
-    reached = graph.reach(links.join(starts, [*SAMPLE, "source"], "left"), SAMPLE)
+    reached = Graphs.of(links.join(starts, [*SAMPLE, "source"], "left"), SAMPLE).reach()
 
     reached = reached.selectExpr(*SAMPLE, "node AS session_id", "origin AS root_session_id", "distance AS depth")
     root_rows = roots.select(*SAMPLE, F.col("session_id").alias("root_session_id"), F.struct(*details).alias("root"))
     return reached.join(root_rows, [*SAMPLE, "root_session_id"]).join(blocked, SESSION)
 
 
-def blocking_chains(history: DataFrame, objects: DataFrame) -> DataFrame:
-    """Every blocked session whose chain has a root, with that root's statement. Cycles have no root."""
-    return _chains(history, objects).selectExpr(
-        *SESSION,
-        "blocking_session_id",
-        "root_session_id",
-        "depth",
-        "root.database_name AS root_database",
-        "root.module AS root_module",
-        "root.statement AS root_statement",
+def blocking_chains(requests: DataFrame, sessions: DataFrame, batches: DataFrame, objects: DataFrame) -> DataFrame:
+    """Every blocked session of the history whose chain has a root, with that root's statement. Cycles have no root.
+
+    Chains are traced on ids, handles and offsets, and the texts join last.
+    """
+    narrow = requests.select(*REQUEST, "database_name", "blocking_session_id", "wait_time", *_TEXT_PLACE)
+    taken = _involved(narrow, requests).join(sessions, SESSION, "left_semi").join(batches, BATCH, "left_semi")
+    idle = idle_transactions(sessions, requests).select(*SESSION, "database_name")
+    chains = _traced(taken.unionByName(idle, allowMissingColumns=True), "database_name", *_TEXT_PLACE)
+
+    texts = with_module(batches, objects).select(*BATCH, "batch_text", "module")
+    shown = [*SESSION, "blocking_session_id", "root_session_id", "depth"]
+    at_root = chains.join(texts, BATCH).select(*shown, _cut_statement().alias("statement"), "wait_time", "root.*")
+    return look_up(at_root, texts, BATCH, SESSION).select(
+        *shown,
+        F.col("database_name").alias("root_database"),
+        F.col("module").alias("root_module"),
+        _cut_statement().alias("root_statement"),
         "statement",
         "wait_time",
     )
@@ -106,8 +124,10 @@ def blocking_report(
         "blocked_module": or_empty("module"),
         "blocked_statement": F.col("statement"),
     }
+    details = ["database_name", "module", "statement"]
+    named = with_module(period, objects, SESSION)
     totals = (
-        _chains(period, objects)
+        _traced(named.select(*REQUEST, *details, "blocking_session_id", "wait_time", "first_resource"), *details)
         .where("first_resource IS NOT NULL")
         .groupBy(*SERVER, *[column.alias(name) for name, column in pair.items()])
         .agg(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import only_fields
 from fleetgauge.functions.text import fill
-from fleetgauge.keys import DATABASE, OBJECT
-from fleetgauge.operators.skew import join_summary
+from fleetgauge.keys import BATCH, DATABASE, OBJECT
+from fleetgauge.operators.skew import look_up
 
 USER_TABLE = "U"
 
@@ -28,15 +28,16 @@ def schemas(objects: DataFrame) -> DataFrame:
     return objects.groupBy(*DATABASE, "schema_id").agg(F.min("schema_name").alias("schema_name"))
 
 
-def with_module(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add ``module``, the 'schema.object' with the rows' ``database_id`` and ``object_id``."""
-    return rows.join(objects.select(*OBJECT, qualified_name().alias("module")), OBJECT, "left")
+def with_module(rows: DataFrame, objects: DataFrame, key: list[str] = BATCH) -> DataFrame:
+    """Add ``module``, the 'schema.object' with the rows' ``database_id`` and ``object_id``. ``key`` tells rows apart."""
+    return look_up(rows, objects.select(*OBJECT, qualified_name().alias("module")), OBJECT, key)
 
 
-def with_owner(rows: DataFrame, objects: DataFrame, *partition_ids: str) -> DataFrame:
+def with_owner(rows: DataFrame, objects: DataFrame, *partition_ids: str, otherwise: str | None = None) -> DataFrame:
     """Add ``owner``: the object with the rows' ``object_id``, or else the lowest that has their partition.
 
-    ``partition_ids`` are the columns that may name a partition: ``hobt_id``, ``allocation_unit_id`` or both.
+    ``partition_ids`` are the columns that may name a partition: ``hobt_id``, ``allocation_unit_id`` or both. The column
+    ``otherwise`` names an object for the rows that have neither.
     ``owner`` has the object's names and its ``index_names`` by id. ``partition_index_id`` is that partition's index.
     """
     keys = [*DATABASE, "_id_kind", "_id"]
@@ -48,16 +49,13 @@ def with_owner(rows: DataFrame, objects: DataFrame, *partition_ids: str) -> Data
     )
     kind = F.coalesce(*[F.when(F.isnotnull(name), place) for place, name in enumerate(partition_ids)])
     asking = rows.withColumns({"_id_kind": kind, "_id": F.coalesce(*partition_ids)})
-    led = join_summary(asking, partitions, keys, "left")
+    led = look_up(asking, partitions, keys, rows.columns)
+    led = led.withColumn("_owner_id", F.coalesce("object_id", "_owner_id", otherwise or F.lit(None)))
 
     index_names = F.map_from_arrays("index_list.index_id", "index_list.name").alias("index_names")
     names = objects.select(*DATABASE, F.col("object_id").alias("_owner_id"), "schema_name", "object_name", index_names)
-    fields = ["schema_name", "object_name", "index_names"]
-    return (
-        led.withColumn("_owner_id", F.coalesce("object_id", "_owner_id"))
-        .join(names, [*DATABASE, "_owner_id"], "left")
-        .select(*rows.columns, "partition_index_id", F.struct(*fields).alias("owner"))
-    )
+    owner = F.struct("schema_name", "object_name", "index_names").alias("owner")
+    return look_up(led, names, [*DATABASE, "_owner_id"], rows.columns).select(*rows.columns, "partition_index_id", owner)
 
 
 def with_page_owner(rows: DataFrame, objects: DataFrame) -> DataFrame:
@@ -85,4 +83,4 @@ def with_page_owner(rows: DataFrame, objects: DataFrame) -> DataFrame:
         .groupBy(page)
         .agg(F.min("object_id").alias("page_owner_id"))
     )
-    return join_summary(rows, owners, page, "left")
+    return look_up(rows, owners, page, rows.columns)

@@ -1,158 +1,128 @@
 """Traversing many separate directed graphs, at any depth.
 
-The input has one row per link: the ``scope`` columns that name its graph, and the bigint nodes ``source`` and
-``target``. Blocking makes one graph per sample and role nesting one per database, so nearly all graphs are tiny.
-Their sizes are counted first. A graph of at most ``task_limit`` links is traversed inside a task, which costs one
-shuffle whatever its depth. A larger one never meets in a task: it is traversed by joins, one per level.
+Blocking makes one graph per sample and role nesting one per database, so nearly all graphs are tiny. Those are
+traversed inside tasks, which costs one shuffle whatever their depth. A graph that would give a task too much work, by
+its links, its walks or its tangled cycles, never meets in one. Its trees and chains are contracted in a logarithmic
+number of joins, and what is left is measured again. Every route gives the same rows.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
-from itertools import count
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetgauge.operators import graph_kernels
-from fleetgauge.operators.skew import join_summary
+from fleetgauge.operators import graph_joins, graph_kernels
+from fleetgauge.operators.graph_contraction import Contraction
 from fleetgauge.sources.workspace import checkpointed
 
 # Above a server's limit of 32,767 connections, and a few megabytes in a task.
 TASK_LIMIT = 40_000
+# How many times a task may walk that many links. With more origins than that, the walks are spread.
+WALKS_PER_TASK = 100
+
+_WEIGHTED = ["source", "target", "weight"]
 
 # The kernels travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_kernels)
 
 
-def reach(links: DataFrame, scope: list[str], task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Every ``node`` reached by the walks of each ``origin``, and the fewest links it took (``distance``).
-
-    A walk starts along each link whose ``origin`` is not null, and keeps that label. Links may share a label.
-    """
-    links = links.select(*scope, "source", "target", F.col("origin").cast("bigint"))
-    answer = "origin bigint, node bigint, distance int"
-    return _traverse(links, scope, task_limit, graph_kernels.reach, _reach_by_joins, answer)
-
-
-def cycles(links: DataFrame, scope: list[str], task_limit: int = TASK_LIMIT) -> DataFrame:
-    """Each ``node`` in a group of two or more that all reach each other, with the group's lowest node and size."""
-    links = links.select(*scope, "source", "target")
-    answer = "node bigint, cycle_id bigint, cycle_size bigint"
-    return _traverse(links, scope, task_limit, graph_kernels.cycles, _cycles_by_joins, answer)
-
-
-def follower_counts(links: DataFrame, scope: list[str], task_limit: int = TASK_LIMIT) -> DataFrame:
-    """For each ``node`` that others reach, how many do (``followers``)."""
-    links = links.select(*scope, "source", "target")
-    answer = "node bigint, followers bigint"
-    return _traverse(links, scope, task_limit, graph_kernels.follower_counts, _followers_by_joins, answer)
-
-
-def path_counts(links: DataFrame, scope: list[str], task_limit: int = TASK_LIMIT) -> DataFrame:
-    """``follower_counts``, and the number of ``paths`` that end at the node and visit no node twice.
-
-    Parallel links make separate paths. A count beyond bigint is null.
-    """
-    links = links.select(*scope, "source", "target")
-    answer = "node bigint, followers bigint, paths bigint"
-    return _traverse(links, scope, task_limit, graph_kernels.path_counts, _paths_by_joins, answer)
-
-
-def _traverse(
-    links: DataFrame,
-    scope: list[str],
-    task_limit: int,
-    kernel: Callable,
-    by_joins: Callable[[DataFrame], DataFrame],
-    answer: str,
-) -> DataFrame:
-    fields = links.drop(*scope).columns
-    links = checkpointed(links)
-
-    def packed(rows: DataFrame) -> DataFrame:
-        return rows.select(F.struct(*scope).alias("graph"), *fields)
-
-    def in_tasks(rows: DataFrame) -> DataFrame:
-        graphs = rows.groupBy(scope).agg(F.collect_list(F.struct(*fields)).alias("links"))
-        graphs = graphs.select(F.struct(*scope).alias("graph"), "links")
-        answer_type = StructType.fromDDL(answer)
-        solve = partial(graph_kernels.solve_batches, kernel, to_arrow_schema(answer_type))
-        return graphs.mapInArrow(solve, StructType([graphs.schema["graph"], *answer_type]))
-
-    large = links.groupBy(scope).count().where(F.col("count") > task_limit)
-    if large.isEmpty():
-        solved = in_tasks(links)
-    else:
-        large_links = checkpointed(packed(join_summary(links, large, scope, "left_semi")))
-        solved = in_tasks(join_summary(links, large, scope, "left_anti")).unionByName(by_joins(large_links))
+def _in_tasks(links: DataFrame, kernel: Callable, fields: list[str], answer: str) -> DataFrame:
+    graphs = links.groupBy("graph").agg(F.collect_list(F.struct(*fields)).alias("links"))
+    answer_type = StructType.fromDDL(answer)
+    solve = partial(graph_kernels.solve_batches, kernel, to_arrow_schema(answer_type))
+    return graphs.mapInArrow(solve, StructType([graphs.schema["graph"], *answer_type]))
+
+
+@dataclass(frozen=True)
+class Graphs:
+    """Stored and measured links, for any number of traversals. Results begin with the columns that name the graph."""
+
+    small: DataFrame
+    large: DataFrame | None
+    task_limit: int
+
+    @classmethod
+    def of(cls, links: DataFrame, scope: list[str], task_limit: int = TASK_LIMIT) -> "Graphs":
+        """From a row per link: the ``scope`` columns that name its graph, and the bigint ``source`` and ``target``."""
+        origin = F.col("origin") if "origin" in links.columns else F.lit(None)
+        added = {"graph": F.struct(*scope), "origin": origin.cast("bigint"), "weight": F.lit(1).cast("bigint")}
+        return cls._measured(links.withColumns(added).drop(*scope), task_limit)
+
+    @classmethod
+    def _measured(cls, links: DataFrame, task_limit: int) -> "Graphs":
+        links = checkpointed(links)
+        most_origins = F.least(F.count("origin"), F.max("origin").cast("double") - F.min("origin") + 1)
+        work = F.count("*") * F.greatest(most_origins / WALKS_PER_TASK, F.lit(1))
+        large = links.groupBy("graph").agg(work.alias("work")).where(F.col("work") > task_limit)
+        if large.isEmpty():
+            return cls(links, None, task_limit)
+        large = checkpointed(large)
+        return cls(links.join(large, "graph", "anti"), checkpointed(links.join(large, "graph", "semi")), task_limit)
+
+    def where(self, condition: Column | str) -> "Graphs":
+        """The same graphs with only some of their links, chosen by further columns that they were given."""
+        large = None if self.large is None else self.large.where(condition)
+        return replace(self, small=self.small.where(condition), large=large)
+
+    def reach(self) -> DataFrame:
+        """Every ``node`` reached by the walks of each ``origin``, and the fewest links it took (``distance``).
+
+        A walk starts along each link whose ``origin`` is not null, and keeps that label. Links may share a label.
+        """
+        answer = "origin bigint, node bigint, distance int"
+        solved = _in_tasks(self.small, graph_kernels.reach, ["source", "target", "origin"], answer)
+        return _unpacked(solved if self.large is None else solved.unionByName(graph_joins.reach(self.large)))
+
+    def cycles(self) -> DataFrame:
+        """Each ``node`` in a group of two or more that all reach each other, with the group's lowest node and size."""
+        return _unpacked(self._contracted(Graphs._cycles, Contraction.cycles))
+
+    def follower_counts(self) -> DataFrame:
+        """For each ``node`` that others reach, how many do (``followers``)."""
+        return _unpacked(self._contracted(Graphs._follower_counts, Contraction.counts))
+
+    def path_counts(self) -> DataFrame:
+        """``follower_counts``, and the number of ``paths`` that end at the node and visit no node twice.
+
+        Parallel links make separate paths. A count beyond bigint is an error that names its graph.
+        """
+        message = F.concat(F.lit("A count of paths exceeds bigint in "), F.to_json("graph"))
+        counts = self._contracted(Graphs._path_counts, Contraction.counts)
+        return _unpacked(counts.withColumn("paths", F.coalesce("paths", F.raise_error(message))))
+
+    def _contracted(self, solve: Callable[["Graphs"], DataFrame], expand: Callable) -> DataFrame:
+        solved = solve(replace(self, large=None))
+        if self.large is None:
+            return solved
+        contraction = Contraction(self.large)
+        core = Graphs._measured(contraction.links.withColumn("origin", F.lit(0)), self.task_limit)
+        return solved.unionByName(expand(contraction, checkpointed(solve(core))))
+
+    def _solved(self, kernel: Callable, by_joins: Callable[[DataFrame], DataFrame], answer: str) -> DataFrame:
+        solved = _in_tasks(self.small, kernel, _WEIGHTED, f"node bigint, {answer}")
+        return solved if self.large is None else solved.unionByName(by_joins(self.large))
+
+    def _cycles(self) -> DataFrame:
+        return self._solved(graph_kernels.cycles, graph_joins.cycles, "cycle_id bigint, cycle_size bigint")
+
+    def _follower_counts(self) -> DataFrame:
+        return self._solved(graph_kernels.follower_counts, graph_joins.follower_counts, "followers bigint")
+
+    def _path_counts(self) -> DataFrame:
+        """Only walking a cycle shows how tangled it is. A task that gives up names the graph in a row without a node."""
+        kernel = partial(graph_kernels.path_counts, most_walks=10 * self.task_limit)
+        counts = checkpointed(self._solved(kernel, graph_joins.path_counts, "followers bigint, paths bigint"))
+        tangled = counts.where("node IS NULL")
+        if tangled.isEmpty():
+            return counts
+        spread = graph_joins.path_counts(checkpointed(self.small.join(tangled, "graph", "semi")))
+        return counts.where("node IS NOT NULL").unionByName(spread)
+
+
+def _unpacked(solved: DataFrame) -> DataFrame:
     return solved.select("graph.*", *solved.drop("graph").columns)
-
-
-def _reach_by_joins(links: DataFrame) -> DataFrame:
-    walk = ["graph", "origin", "node"]
-    steps = links.selectExpr("graph", "source AS node", "target")
-    first_steps = links.where("origin IS NOT NULL").selectExpr("graph", "origin", "target AS node", "1 AS distance")
-    seen = frontier = checkpointed(first_steps.distinct())
-    for distance in count(2):
-        onward = frontier.join(steps, ["graph", "node"]).selectExpr("graph", "origin", "target AS node").distinct()
-        unseen = onward.join(seen, walk, "left_anti").withColumn("distance", F.lit(distance))
-        seen = checkpointed(seen.unionByName(unseen))
-        frontier = seen.where(F.col("distance") == distance)
-        if frontier.isEmpty():
-            return seen
-
-
-def _inner_links(links: DataFrame) -> DataFrame:
-    """Links that have a link before and a link after them. Only these can lie on a cycle."""
-    entered = links.selectExpr("graph", "target AS source").distinct()
-    left_again = links.selectExpr("graph", "source AS target").distinct()
-    links = join_summary(links, entered, ["graph", "source"], "left_semi")
-    return join_summary(links, left_again, ["graph", "target"], "left_semi")
-
-
-def _from_every_source(links: DataFrame) -> DataFrame:
-    return _reach_by_joins(links.withColumn("origin", F.col("source")))
-
-
-def _cycle_groups(reached: DataFrame) -> DataFrame:
-    backwards = reached.selectExpr("graph", "node AS origin", "origin AS node")
-    mutual = reached.join(backwards, ["graph", "origin", "node"], "left_semi")
-    groups = mutual.groupBy("graph", "node").agg(F.min("origin").alias("cycle_id"), F.count("*").alias("cycle_size"))
-    return groups.where("cycle_size > 1")
-
-
-def _followers(reached: DataFrame) -> DataFrame:
-    return reached.where("origin != node").groupBy("graph", "node").agg(F.count("*").alias("followers"))
-
-
-def _cycles_by_joins(links: DataFrame) -> DataFrame:
-    return _cycle_groups(_from_every_source(checkpointed(_inner_links(links))))
-
-
-def _followers_by_joins(links: DataFrame) -> DataFrame:
-    return _followers(_from_every_source(links))
-
-
-def _paths_by_joins(links: DataFrame) -> DataFrame:
-    """Walks are merged whenever they agree on the nodes visited inside their current cycle group."""
-    reached = _from_every_source(links)
-    members = checkpointed(_cycle_groups(reached))
-    steps = checkpointed(
-        links.join(members.selectExpr("graph", "node AS source", "cycle_id AS from_cycle"), ["graph", "source"], "left")
-        .join(members.selectExpr("graph", "node AS target", "cycle_id AS to_cycle"), ["graph", "target"], "left")
-        .selectExpr("graph", "source AS node", "target", "from_cycle = to_cycle AS stays")
-    )
-    visited = F.expr("if(stays, sort_array(array_append(visited, target)), array(target))")
-    walks = steps.select("graph", "node").distinct().selectExpr("*", "array(node) AS visited", "1L AS paths")
-    total = F.expr("if(bool_or(paths IS NULL), NULL, try_sum(paths)) AS paths")
-    levels = []
-    while not walks.isEmpty():
-        longer = walks.join(steps, ["graph", "node"]).where("NOT array_contains(visited, target)")
-        merged = longer.groupBy("graph", F.col("target").alias("node"), visited.alias("visited")).agg(total)
-        walks = checkpointed(merged)
-        levels.append(walks)
-    paths = reduce(DataFrame.unionByName, levels).groupBy("graph", "node").agg(total)
-    return _followers(reached).join(paths, ["graph", "node"])

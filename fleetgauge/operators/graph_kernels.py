@@ -1,5 +1,6 @@
 """Traversals of one small graph, run inside a task. See ``graph`` for what each of them returns."""
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -68,28 +69,42 @@ def cycles(links: Links) -> Iterator[tuple]:
             yield from ((node, cycle_id, len(component)) for node in component)
 
 
+def _weights(links: Links) -> Counter:
+    """As how many nodes each source counts."""
+    return Counter({source: weight for source, _, weight in links})
+
+
 def follower_counts(links: Links) -> Iterator[tuple]:
-    """Followers are handed from component to component as the bits of an integer."""
-    targets = _targets_by_source(links)
+    """Followers are handed from component to component as the bits of an integer.
+
+    Their weights are summed one binary digit at a time, through a mask of the nodes whose weight has that digit.
+    """
+    targets, weights = _targets_by_source(links), _weights(links)
     arriving, bits_used = defaultdict(int), 0
+    masks = [0] * max(weights.values(), default=0).bit_length()
     for component in _components(targets):
         followers = ((1 << len(component)) - 1) << bits_used
+        for digit in range(len(masks)):
+            masks[digit] |= sum((weights[node] >> digit & 1) << at for at, node in enumerate(component)) << bits_used
         bits_used += len(component)
         for node in component:
             followers |= arriving.pop(node, 0)
         for target in {target for node in component for target in targets[node]}.difference(component):
             arriving[target] |= followers
-        if others := followers.bit_count() - 1:
-            yield from ((node, others) for node in component)
+        total = sum((followers & mask).bit_count() << digit for digit, mask in enumerate(masks))
+        yield from ((node, total - weights[node]) for node in component if total > weights[node])
 
 
-def path_counts(links: Links) -> Iterator[tuple]:
-    """A path cannot return to a component it has left, so visited nodes are tracked inside components only."""
-    targets = _targets_by_source(links)
+def path_counts(links: Links, most_walks: float = math.inf) -> Iterator[tuple]:
+    """A path cannot return to a component it has left, so visited nodes are tracked inside components only.
+
+    A count beyond bigint is None. If cycles take more than ``most_walks`` walks, the only answer is a row of None.
+    """
+    targets, weights = _targets_by_source(links), _weights(links)
     entering, ending = Counter(), Counter()
     for component in _components(targets):
         bit = {node: 1 << position for position, node in enumerate(component)}
-        walks = {(node, bit[node]): entering[node] + 1 for node in component}
+        walks = {(node, bit[node]): entering[node] + weights[node] for node in component}
         if sum(target in bit for node in component for target in targets[node]) == len(component):
             # In a plain ring every walk passes every node exactly once, so there is no need to go around it.
             passing, everything = sum(walks.values()), (1 << len(component)) - 1
@@ -106,7 +121,11 @@ def path_counts(links: Links) -> Iterator[tuple]:
                     else:
                         longer[target, visited | bit[target]] += count
                     ending[target] += count
-            walks = longer
+                # A walk in a large component carries a long set of visited nodes, and counts as several.
+                if (spent := len(longer) * (1 + len(component) // 1_000)) > most_walks:
+                    yield None, None, None
+                    return
+            walks, most_walks = longer, most_walks - spent
     for node, followers in follower_counts(links):
         yield node, followers, ending[node] if ending[node] <= LARGEST_BIGINT else None
 

@@ -1,5 +1,7 @@
 """What is running right now, at every sample."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from fleetgauge.functions.statements import statement
 from fleetgauge.functions.tasks import request_tempdb, task_count
 from fleetgauge.functions.text import equals_any_case, fill
 from fleetgauge.functions.times import SECOND, boundaries
-from fleetgauge.keys import BATCH, JOB, REQUEST, SAMPLE, SESSION
+from fleetgauge.keys import BATCH, JOB, REQUEST, SAMPLE, SERVER, SESSION
 from fleetgauge.operators.blockers import of_blockers
 from fleetgauge.operators.catalog import with_module
 from fleetgauge.operators.events import cpu_at_samples
 from fleetgauge.operators.plan_cache import statement_stat
 from fleetgauge.operators.samples import WithinSamples, once_by_session
+from fleetgauge.operators.skew import broadcast_if_few, look_up
 from fleetgauge.operators.tasks import pending_io_by_scheduler, with_session_tasks
+from fleetgauge.parallel import together
 
 PAGES_PER_MB = 128
 ACTIVE_STATUSES = ("running", "runnable", "suspended")
@@ -66,21 +70,41 @@ def running_requests(
     )
 
 
-def _blocker_statements(requests: DataFrame, batches: DataFrame) -> DataFrame:
-    """The statement of each blocker's first request."""
+def _blocker_places(requests: DataFrame) -> DataFrame:
+    """Where the statement of each blocker's first request lies."""
     places = of_blockers(requests.select(*REQUEST, *_TEXT_PLACE), requests).groupBy(SESSION)
-    places = places.agg(F.min_by(F.struct(*_TEXT_PLACE), "request_id").alias("place")).select(*SESSION, "place.*")
-    return places.join(batches, BATCH).select(
-        *SAMPLE, F.col("session_id").alias("blocker"), statement().alias("blocking_statement")
+    places = places.agg(F.min_by(F.struct(*_TEXT_PLACE), "request_id").alias("blocker_place"))
+    return places.withColumnRenamed("session_id", "blocker")
+
+
+def _with_program(sessions: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Jobs are looked up once per server and distinct program name of the agent, however often these were sampled."""
+    program_name = F.col("program_name")
+    is_job = program_name.startswith(JOB_STEP_PROGRAM)
+    steps = sessions.where(is_job).select(*SERVER, program_name.alias("step")).distinct()
+    named = steps.withColumn("job_id", job_id_of("step")).join(jobs.select(*JOB, "job_name"), JOB).drop("job_id")
+    program = (
+        F.when(is_job, fill("SQL Job = {}", "job_name"))
+        .when(program_name.startswith("SQL Server Prof"), "SQL Server Profiler")
+        .otherwise(program_name)
     )
+    asking = sessions.withColumn("step", F.when(is_job, program_name))
+    return look_up(asking, broadcast_if_few(named), [*SERVER, "step"], SESSION).withColumn("program", program)
 
 
 def requests_by_cpu(
-    requests: DataFrame, sessions: DataFrame, batches: DataFrame, records: DataFrame, jobs: DataFrame
+    requests: DataFrame,
+    sessions: DataFrame,
+    batches: DataFrame,
+    records: DataFrame,
+    jobs: DataFrame,
+    objects: DataFrame | None = None,
 ) -> DataFrame:
-    """Each sample's active requests by CPU time, with the server's load, their job and their blocker's statement."""
+    """Each sample's active requests by CPU time, with the server's load, their job and their blocker's statement.
+
+    Given the catalog's ``objects``, it also tells who ran them, in which module, and the blocker's module.
+    """
     counters = ["database_name", "wait_type", "cpu_time", "physical_reads", "writes"]
-    texts = batches.select(*BATCH, "batch_text")
     active = requests.where(F.lower("status").isin(*ACTIVE_STATUSES) & (task_count() > 0)).select(
         *REQUEST,
         *counters,
@@ -88,31 +112,33 @@ def requests_by_cpu(
         request_tempdb()["tempdb_allocations"].alias("tempdb_pages"),
         F.when(is_blocked(), F.col("blocking_session_id")).alias("blocker"),
     )
-    programs = sessions.where("NOT is_collector").select(*SESSION, "program_name")
-    program_name = F.col("program_name")
-    program = (
-        F.when(program_name.startswith(JOB_STEP_PROGRAM), fill("SQL Job = {}", "job_name"))
-        .when(program_name.startswith("SQL Server Prof"), "SQL Server Profiler")
-        .otherwise(program_name)
+    clients, load = together(
+        requests.sparkSession,
+        partial(_with_program, sessions.where("NOT is_collector"), jobs),
+        partial(cpu_at_samples, requests, records),
     )
-    return (
+    ranked = (
         once_by_session(active, "request_id")
-        .join(once_by_session(programs), SESSION)
-        .join(cpu_at_samples(requests, records), SAMPLE, "left")
+        .join(once_by_session(clients.select(*SESSION, "program", "login_name", "host_name")), SESSION)
+        .transform(look_up, _blocker_places(requests), [*SAMPLE, "blocker"], REQUEST)
+        .join(load, SAMPLE, "left")
         .transform(WithinSamples(requests).with_position, [F.desc("cpu_time"), "session_id", "request_id"])
-        .withColumn("job_id", job_id_of(program_name))
-        .join(jobs.select(*JOB, "job_name"), JOB, "left")
-        .join(_blocker_statements(requests, texts), [*SAMPLE, "blocker"], "left")
-        .join(texts, BATCH, "left")
-        .select(
-            *REQUEST,
-            "position",
-            *counters,
-            "tempdb_pages",
-            statement().alias("statement"),
-            program.alias("program"),
-            "blocking_statement",
-            "server_cpu",
-            "sql_cpu",
-        )
+    )
+    # Texts join last. The blocker's comes first, because few rows have one to carry through the other join.
+    named = batches.withColumn("module", F.lit(None)) if objects is None else with_module(batches, objects)
+    texts = named.select(*BATCH, "batch_text", "module")
+    at_blocker = ranked.select(*ranked.drop(*_TEXT_PLACE).columns, F.struct(*_TEXT_PLACE).alias("own"), "blocker_place.*")
+    of_blocker = {"blocking_statement": statement(), "blocking_module": F.col("module")}
+    blocked = look_up(at_blocker, texts, BATCH, REQUEST).withColumns(of_blocker).drop(*_TEXT_PLACE, "batch_text", "module")
+    return look_up(blocked.select("*", "own.*"), texts, BATCH, REQUEST).select(
+        *REQUEST,
+        "position",
+        *counters,
+        "tempdb_pages",
+        statement().alias("statement"),
+        "program",
+        "blocking_statement",
+        "server_cpu",
+        "sql_cpu",
+        *([] if objects is None else ["login_name", "host_name", "module", "blocking_module"]),
     )

@@ -1,13 +1,14 @@
 """Steps that most work on sampled rows starts with."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import SAMPLE, SERVER, SESSION
 from fleetgauge.operators.skew import Order, broadcast_if_few, join_summary, numbered, with_earlier_max_in_time
+from fleetgauge.sources.workspace import checkpointed
 
 # Several times what a server with all its connections in use gives in one sample.
 WINDOW_ROWS = 200_000
@@ -65,33 +66,45 @@ def in_latest_samples(leading: DataFrame, *others: DataFrame) -> list[DataFrame]
 
 
 class WithinSamples:
-    """Ranks and maxima within each sample, for rows that derive from the table ``source``.
+    """Ranks and maxima within each sample, for rows of which a sample has no more than in the ``sources`` together.
 
-    The source's samples are counted first. Plain windows serve if each fits a task; otherwise samples are split.
+    The sources' samples are counted first, from their keys alone. Plain windows serve those that fit a task, and only
+    the others are split.
     """
 
-    def __init__(self, source: DataFrame) -> None:
-        self._source = source
+    def __init__(self, *sources: DataFrame) -> None:
+        self._keys = reduce(DataFrame.union, [source.select(SAMPLE) for source in sources])
 
     @cached_property
-    def _all_fit(self) -> bool:
-        return self._source.groupBy(SAMPLE).count().where(F.col("count") > WINDOW_ROWS).isEmpty()
+    def _large(self) -> DataFrame | None:
+        large = self._keys.groupBy(SAMPLE).count().where(F.col("count") > WINDOW_ROWS)
+        return None if large.isEmpty() else broadcast_if_few(large)
+
+    def _with(self, rows: DataFrame, windowed: dict[str, Column], split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self._large is None:
+            return rows.withColumns(windowed)
+        rows = checkpointed(rows)
+        fitting = rows.join(self._large, SAMPLE, "left_anti").select(rows.columns)
+        return fitting.withColumns(windowed).unionByName(split(in_samples(rows, self._large)))
 
     def with_position(self, rows: DataFrame, order: Order) -> DataFrame:
-        if self._all_fit:
-            return rows.withColumn("position", F.row_number().over(Window.partitionBy(SAMPLE).orderBy(*order)))
-        return numbered(rows, SAMPLE, order)
+        position = F.row_number().over(Window.partitionBy(SAMPLE).orderBy(*order))
+        return self._with(rows, {"position": position}, lambda large: numbered(large, SAMPLE, order))
 
     def with_session_number(self, rows: DataFrame) -> DataFrame:
         """Number each sample's distinct session ids from 1."""
-        if self._all_fit:
-            by_id = Window.partitionBy(SAMPLE).orderBy("session_id")
-            return rows.withColumn("session_number", F.dense_rank().over(by_id))
-        return rows.join(numbered(rows.select(SESSION).distinct(), SAMPLE, ["session_id"], "session_number"), SESSION)
+
+        def split(large: DataFrame) -> DataFrame:
+            numbers = numbered(large.select(SESSION).distinct(), SAMPLE, ["session_id"], "session_number")
+            return large.join(numbers, SESSION)
+
+        by_id = Window.partitionBy(SAMPLE).orderBy("session_id")
+        return self._with(rows, {"session_number": F.dense_rank().over(by_id)}, split)
 
     def with_maxima(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
-        if self._all_fit:
-            sample = Window.partitionBy(SAMPLE)
-            return rows.withColumns({name: F.max(value).over(sample) for name, value in values.items()})
-        maxima = rows.groupBy(SAMPLE).agg(*[F.max(value).alias(name) for name, value in values.items()])
-        return join_summary(rows, maxima, SAMPLE, "left")
+        def split(large: DataFrame) -> DataFrame:
+            maxima = large.groupBy(SAMPLE).agg(*[F.max(value).alias(name) for name, value in values.items()])
+            return join_summary(large, maxima, SAMPLE, "left")
+
+        sample = Window.partitionBy(SAMPLE)
+        return self._with(rows, {name: F.max(value).over(sample) for name, value in values.items()}, split)

@@ -1,5 +1,6 @@
 """Scripts that make logins, users, roles and permissions again on another server. None holds a password."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from fleetgauge.functions.text import bracketed, fill, or_empty, quoted, text_if
 from fleetgauge.keys import DATABASE, PRINCIPAL, SERVER
 from fleetgauge.operators import principals as p
 from fleetgauge.operators.catalog import schemas
+from fleetgauge.operators.graph import Graphs
 from fleetgauge.operators.skew import join_summary
 
 DEFAULT_SCHEMA = "dbo"
@@ -31,6 +33,13 @@ SECTIONS = {
     10: "role memberships",
 }
 
+# How the names of certificates and application roles are written. Scripts that are meant to be run bracket them.
+Spelling = Callable[[str], Column]
+
+
+def _own(principals: DataFrame) -> DataFrame:
+    return p.of_databases(principals).where(p.is_user_made() & ~F.col("is_fixed_role"))
+
 
 def _on_or_off(flag: str) -> Column:
     return F.when(F.col(flag), "ON").otherwise("OFF")
@@ -44,10 +53,14 @@ def _grant(may_pass_on: Column, target: Column) -> Column:
 
 
 def login_scripts(principals: DataFrame) -> DataFrame:
-    """For each login, the script that creates it with the same sid, and the one that drops a namesake with another."""
+    """For each login, the script that creates it with the same sid, and the one that drops a namesake with another.
+
+    A password hash stands as the script variable ``hash_<principal id>``, for whoever runs the script to set.
+    """
     name, has_password = bracketed("principal_name"), p.is_type(p.PASSWORD_ACCOUNT)
     checks = _on_or_off("is_expiration_checked"), _on_or_off("is_policy_checked")
-    kind = F.when(has_password, fill("WITH SID = {}, CHECK_EXPIRATION = {}, CHECK_POLICY = {},", "sid", *checks))
+    with_password = "WITH PASSWORD = $(hash_{}) HASHED, SID = {}, CHECK_EXPIRATION = {}, CHECK_POLICY = {},"
+    kind = F.when(has_password, fill(with_password, F.col("principal_id").cast("string"), "sid", *checks))
     create = fill(
         "CREATE LOGIN {} {} DEFAULT_DATABASE={}, DEFAULT_LANGUAGE={};",
         name,
@@ -89,7 +102,7 @@ def server_access_scripts(principals: DataFrame) -> DataFrame:
     return roles.unionByName(grants)
 
 
-def user_scripts(principals: DataFrame) -> DataFrame:
+def user_scripts(principals: DataFrame, written: Spelling = F.col) -> DataFrame:
     """The statement that creates each database user, for its certificate or for the login with its sid."""
     by_certificate = p.is_type(p.CERTIFICATE_USER)
     users = p.of_databases(principals).where(
@@ -103,7 +116,7 @@ def user_scripts(principals: DataFrame) -> DataFrame:
         F.coalesce(fill("FOR LOGIN {}", bracketed("login_name")), F.lit("WITHOUT LOGIN")),
         or_empty(fill(" WITH DEFAULT_SCHEMA = {}", bracketed(schema))),
     )
-    source = F.when(by_certificate, fill("FOR CERTIFICATE {}", "certificate.name")).otherwise(for_login)
+    source = F.when(by_certificate, fill("FOR CERTIFICATE {}", written("certificate.name"))).otherwise(for_login)
     return join_summary(users, login_names, [*SERVER, "sid"], "left").select(
         *PRINCIPAL,
         "principal_name",
@@ -113,29 +126,30 @@ def user_scripts(principals: DataFrame) -> DataFrame:
     )
 
 
-def role_and_certificate_scripts(principals: DataFrame) -> DataFrame:
+def role_and_certificate_scripts(principals: DataFrame, written: Spelling = F.col) -> DataFrame:
     """The statements that create each database's own roles, application roles and certificates."""
 
     def scripted(kind: str, rows: DataFrame, script: Column) -> DataFrame:
         return rows.select(*PRINCIPAL, F.lit(kind).alias("kind"), script.alias("script"))
 
-    own = p.of_databases(principals).where(p.is_user_made() & ~F.col("is_fixed_role"))
+    own = _own(principals)
     roles = scripted(
         "role",
         p.with_name_of(own.where(p.is_type(p.ROLE)), principals, "owning_principal_id", "owner_name"),
         fill("CREATE ROLE {} AUTHORIZATION {}", bracketed("principal_name"), bracketed("owner_name")),
     )
+    schema = bracketed("default_schema")
     application_roles = scripted(
         "application role",
         own.where(p.is_type(p.APPLICATION_ROLE)),
-        fill("CREATE APPLICATION ROLE {} WITH DEFAULT_SCHEMA = {}", "principal_name", bracketed("default_schema")),
+        fill("CREATE APPLICATION ROLE {} WITH DEFAULT_SCHEMA = {}", written("principal_name"), schema),
     )
-    subject = quoted("certificate.issuer_name")
+    name, subject = written("certificate.name"), quoted("certificate.issuer_name")
     expiry = F.substring_index(F.col("certificate.expiry_date").cast("string"), ".", 1)
     certificates = scripted(
         "certificate",
         p.of_databases(principals).where("certificate IS NOT NULL"),
-        fill("CREATE CERTIFICATE {} WITH SUBJECT = {}, EXPIRY_DATE = '{}'", "certificate.name", subject, expiry),
+        fill("CREATE CERTIFICATE {} WITH SUBJECT = {}, EXPIRY_DATE = '{}'", name, subject, expiry),
     )
     return roles.unionByName(application_roles).unionByName(certificates)
 
@@ -171,18 +185,33 @@ def membership_scripts(principals: DataFrame) -> DataFrame:
     )
 
 
+def _role_steps(principals: DataFrame) -> DataFrame:
+    """For each role, a ``step`` after that of the role that owns it. Roles that own each other in a ring come last."""
+    roles = _own(principals).where(p.is_type(p.ROLE)).select(*PRINCIPAL, "owning_principal_id").dropna()
+    links = roles.selectExpr(*DATABASE, "owning_principal_id AS source", "principal_id AS target")
+    owners = roles.selectExpr(*DATABASE, "principal_id AS source", "true AS is_scripted")
+    rooted = links.join(owners, [*DATABASE, "source"], "left").withColumn("origin", F.when(F.isnull("is_scripted"), 0))
+    depths = Graphs.of(rooted, DATABASE).reach().selectExpr(*DATABASE, "node AS principal_id", "distance")
+    return roles.join(depths, PRINCIPAL, "left").select(*PRINCIPAL, F.coalesce("distance", F.lit(2**31 - 1)).alias("step"))
+
+
 def export_statements(principals: DataFrame, objects: DataFrame) -> DataFrame:
-    """All statements that rebuild each database's security, each with the ``section_no`` it has in ``SECTIONS``."""
+    """All statements that rebuild each database's security, each with the ``section_no`` it has in ``SECTIONS``.
+
+    Within a section they must run in the order of their ``step``, which counts from 1. Every name is bracketed.
+    """
     # An application role without a known schema has no script of its own, so the export gives it the default.
-    completed = principals.fillna({"default_schema": DEFAULT_SCHEMA})
+    made = role_and_certificate_scripts(principals.fillna({"default_schema": DEFAULT_SCHEMA}), bracketed)
+    made = made.join(_role_steps(principals), PRINCIPAL, "left")
     class_sections = {p.SCHEMA_CLASS: 4, p.DATABASE_CLASS: 8, p.OBJECT_CLASS: 9}
+    first = F.lit(1)
     sections = [
-        (user_scripts(principals), F.when(p.is_type(p.CERTIFICATE_USER), 3).otherwise(2)),
-        (role_and_certificate_scripts(completed), decode("kind", {"certificate": 1, "role": 5, "application role": 6})),
-        (grant_scripts(principals, objects), decode("class_id", class_sections)),
-        (membership_scripts(principals), F.when(F.col("is_nested"), 7).otherwise(10)),
+        (user_scripts(principals, bracketed), F.when(p.is_type(p.CERTIFICATE_USER), 3).otherwise(2), first),
+        (made, decode("kind", {"certificate": 1, "role": 5, "application role": 6}), F.coalesce("step", first)),
+        (grant_scripts(principals, objects), decode("class_id", class_sections), first),
+        (membership_scripts(principals), F.when(F.col("is_nested"), 7).otherwise(10), first),
     ]
-    parts = [rows.select(*DATABASE, number.alias("section_no"), "script") for rows, number in sections]
+    parts = [rows.select(*DATABASE, no.alias("section_no"), "script", step.alias("step")) for rows, no, step in sections]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -200,8 +229,8 @@ def export_manifest(principals: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def export_lines(statements: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The statements (``step`` 1) under a comment (step 0) that names their section, or says that it is empty."""
+    """The statements under a comment (step 0) that names their section, or says that it is empty."""
     emptiness = text_if(F.col("statements") == 0, ": none")
     heading = fill("-- {}. {}{}", "section_no", decode("section_no", SECTIONS), emptiness)
     headings = manifest.select(*DATABASE, "section_no", heading.alias("script"), F.lit(0).alias("step"))
-    return headings.unionByName(statements.withColumn("step", F.lit(1)))
+    return headings.unionByName(statements)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import equals_any_case, fits_pattern
 from fleetgauge.keys import SAMPLE, SESSION
-from fleetgauge.operators import graph
-from fleetgauge.operators.blockers import blocking_links
+from fleetgauge.operators.blockers import waits_for
+from fleetgauge.operators.graph import Graphs
 from fleetgauge.operators.skew import broadcast_if_few
 
 FILTER_COLUMNS = {
@@ -78,22 +78,26 @@ def _matches(value: str, kind: str) -> Column | None:
     return fits_pattern(FILTER_COLUMNS[kind], value) if value else None
 
 
-def with_blockers(sessions: DataFrame, requests: DataFrame, chosen: SessionFilter) -> DataFrame:
+def blocking_graphs(sessions: DataFrame, requests: DataFrame, chosen: SessionFilter) -> Graphs:
+    """Who waits for whom in each sample. Walks start at the sessions that pass the filter."""
+    origin = F.when(chosen.condition(), 0).alias("origin")
+    waiters = sessions.select(*SAMPLE, F.col("session_id").alias("source"), origin, F.lit(True).alias("has_row"))
+    return Graphs.of(waits_for(requests).join(waiters, [*SAMPLE, "source"], "left").distinct(), SAMPLE)
+
+
+def with_blockers(sessions: DataFrame, graphs: Graphs, chosen: SessionFilter) -> DataFrame:
     """The session rows that pass the filter, and those that block them at any depth; repeats included.
 
-    ``distance`` is 0 for the former, and for the latter the fewest links from one of the former.
+    ``distance`` is 0 for the former, and for the latter the fewest links from one of the former. No chain is followed
+    through a session without a row.
     """
-    passes = chosen.condition()
-    # The inner join drops the links of sessions without a row, so that no chain is followed through them.
-    waiters = sessions.select(*SAMPLE, F.col("session_id").alias("source"), F.when(passes, 0).alias("origin"))
-    links = blocking_links(requests).drop("request_id").distinct()
-    reached = graph.reach(links.join(waiters, [*SAMPLE, "source"]).distinct(), SAMPLE)
+    reached = graphs.where("has_row").reach()
     added = broadcast_if_few(reached.selectExpr(*SAMPLE, "node AS session_id", "distance"))
-    marked = sessions.join(added, SESSION, "left")
-    return marked.withColumn("distance", F.when(passes, 0).otherwise(F.col("distance"))).where("distance IS NOT NULL")
+    distance = F.when(chosen.condition(), 0).otherwise(F.col("distance"))
+    return sessions.join(added, SESSION, "left").withColumn("distance", distance).where("distance IS NOT NULL")
 
 
 def filtered_sessions_with_blockers(sessions: DataFrame, requests: DataFrame, chosen: SessionFilter) -> DataFrame:
     """``with_blockers`` as a list of sessions and their logins."""
-    shown = with_blockers(sessions, requests, chosen)
+    shown = with_blockers(sessions, blocking_graphs(sessions, requests, chosen), chosen)
     return shown.select(*SESSION, "distance", F.rtrim("login_name").alias("login_name")).distinct()

@@ -5,6 +5,8 @@ each slice is windowed by itself, and what precedes it arrives through a summary
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ Order = Sequence[ColumnOrName]
 
 # So many rows of keys and times take some tens of megabytes.
 BROADCAST_ROWS = 500_000
+FAN_ROWS = 500
 
 
 def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -40,6 +43,33 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: list[str], how: str
     return joined.drop("_key")
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left join for rows of which many have a null key. The first key must be a text.
+
+    Such rows match nothing, yet a plain join sends them all to one task. Here they go by a hash of ``spread_by``.
+    """
+    is_complete = reduce(and_, map(F.isnotnull, keys))
+    route = F.when(is_complete, F.col(keys[0])).otherwise(F.xxhash64(*spread_by).cast("string"))
+    routed = rows.withColumn("_route", route)
+    joined = routed.join(table.withColumnRenamed(keys[0], "_route"), ["_route", *keys[1:]], "left")
+    return joined.drop("_route")
+
+
+def join_fanning_out(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join in which a key has many rows on both sides, so that little input gives much output.
+
+    Adaptive execution goes by the input's bytes, and would neither split such a key nor leave its task alone. So each
+    key's rows are salted into shares of about ``FAN_ROWS``, and every share gets a copy of the key's table rows.
+    """
+    rows = checkpointed(rows)
+    shares = rows.groupBy(keys).agg(F.ceil(F.count("*") / FAN_ROWS).alias("_shares"))
+    salted = join_summary(rows, shares, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_shares"))
+    copied = join_summary(table, shares, keys).withColumn("_salt", F.expr("explode(sequence(0, _shares - 1))"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.drop("_shares").repartition(tasks, *keys, "_salt") for side in (salted, copied))
+    return left.join(right, [*keys, "_salt"]).drop("_salt")
+
+
 def _range_sliced(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
     """Cut the rows into slices of equal size. Range bounds are sampled, so the cut is stored to keep it fixed."""
     return checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))

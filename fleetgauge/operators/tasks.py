@@ -10,6 +10,7 @@ from fleetgauge.functions.text import blank_to_null, captured, fill
 from fleetgauge.keys import DATABASE, REQUEST, SAMPLE, SERVER, SESSION
 from fleetgauge.operators.polls import databases
 from fleetgauge.operators.samples import once_by_session
+from fleetgauge.operators.skew import look_up
 
 # The allocation pages that tempdb contention is about, and the report's words for them and for any other page.
 ALLOCATION_PAGES = {"PFS": "Is PFS Page", "GAM": "Is GAM Page", "SGAM": "Is SGAM Page"}
@@ -61,7 +62,7 @@ def pending_io_by_scheduler(requests: DataFrame) -> DataFrame:
 def _with_wait_detail(waiting: DataFrame, polls: DataFrame) -> DataFrame:
     page_database, _, _ = resources.page_address("resource")
     names = databases(polls).select(*DATABASE, "database_name")
-    named = waiting.withColumn("database_id", page_database).join(names, DATABASE, "left")
+    named = look_up(waiting.withColumn("database_id", page_database), names, DATABASE, waiting.columns)
     return named.withColumn("detail", tasks.wait_detail("wait_type", "resource", "database_name"))
 
 

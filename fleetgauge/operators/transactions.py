@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import MINUTE, boundaries
 from fleetgauge.functions.transactions import log_use_by_database, log_use_columns, writing_transactions
-from fleetgauge.keys import SERVER, SESSION
+from fleetgauge.keys import SAMPLE, SERVER, SESSION
 from fleetgauge.operators.samples import WithinSamples, once_by_session
 
 TRANSACTION = ["transaction_id", "database_id", "database_name", "begin_time"]
@@ -26,6 +26,7 @@ def open_transactions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     """Each sample's writing transactions, oldest first."""
     busy = requests.select(SESSION).distinct().withColumn("is_busy", F.lit(True))
     oldest_first = ["begin_time", "session_id", "transaction_id", "database_id"]
+    samples = WithinSamples(sessions.select(*SAMPLE, F.explode("open_trans.database_id")))
     return (
         _transactions(sessions)
         .join(busy, SESSION, "left")
@@ -35,7 +36,7 @@ def open_transactions(sessions: DataFrame, requests: DataFrame) -> DataFrame:
             boundaries("begin_time", "sampled_at", MINUTE).alias("minutes"),
             F.isnull("is_busy").alias("is_idle"),
         )
-        .transform(WithinSamples(sessions).with_position, oldest_first)
+        .transform(samples.with_position, oldest_first)
     )
 
 

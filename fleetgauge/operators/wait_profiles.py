@@ -1,48 +1,60 @@
-"""Grouping servers by what they wait on."""
+"""Grouping servers by what they wait on.
 
+Spark's own k-means draws its first centres by partition, so its groups change with the layout of the data. Here the
+draws come from hashes of the server names, and all starts share each pass over the profiles.
+"""
+
+import json
+import warnings
 from collections.abc import Collection
-from functools import partial
-from itertools import batched
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.keys import SERVER
 from fleetgauge.operators.skew import numbered
 from fleetgauge.operators.waits import IDLE_WAITS, latest_waits, without_idle
-from fleetgauge.parallel import together
 from fleetgauge.sources.workspace import checkpointed
 
 RESULT_SCHEMA = "server_name string, top_wait_type string, top_share double, cluster_id int, distance double"
-SERVERS_PER_TASK = 50_000
-STARTS_AT_ONCE, MOST_STARTS = 3, 15
+STARTS = 16
+MOST_PASSES = 30
 ACCEPTED_SCATTER = 0.5
+# Sums are rounded to so many places, so that the order in which tasks end cannot tip a tie.
+PLACES = 9
+
+# For each start, its centres.
+Centres = list[list[list[float]]]
 
 
 def wait_profile_clusters(waits: DataFrame, groups: int = 5, idle_types: Collection[str] = IDLE_WAITS) -> DataFrame:
     """Cluster the servers by the shares that the wait types have in their wait time.
 
-    ``distance`` is the Euclidean distance from a server's shares to the mean shares of its cluster.
+    ``distance`` is the Euclidean distance from a server's shares to the mean shares of its cluster. A warning tells
+    if even the best start leaves more than half of the fleet's scatter within the clusters.
     """
     busy = checkpointed(without_idle(latest_waits(waits), idle_types).where("wait_time_ms > 0"))
-    servers, types = busy.agg(F.count_distinct("server_name"), F.count_distinct("wait_type")).first()
-    if not servers:
+    types = busy.select("wait_type").distinct().count()
+    if not types:
         return waits.sparkSession.createDataFrame([], RESULT_SCHEMA)
 
-    # K-means draws its first centres by partition and position, so both are fixed to make reruns agree.
-    profiles = _profiles(busy, types).repartition(servers // SERVERS_PER_TASK + 1, *SERVER).sortWithinPartitions(SERVER)
-    profiles = checkpointed(profiles.withColumn("features", array_to_vector("shares")))
-    assigned = _fit(profiles, groups, servers).transform(profiles)
-
-    centres = assigned.groupBy("cluster_id").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("shares", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(centres), "cluster_id").select(
-        *SERVER, "top_wait_type", F.array_max("shares").alias("top_share"), "cluster_id", distance.alias("distance")
+    profiles = checkpointed(_profiles(busy, types))
+    seeds = _first_centres(profiles, groups)
+    # A last start with a single centre measures the scatter of the whole fleet.
+    means = [*seeds, seeds[0][:1]]
+    for _ in range(MOST_PASSES):
+        centres, means = means, _means(profiles, means)
+        if centres == means:
+            break
+    own_mean = _literal(means)[F.col("start")][F.col("cluster_id")]
+    assigned = _assigned(profiles, centres).withColumn("square", _square(own_mean))
+    scatter = dict(assigned.groupBy("start").agg(F.round(F.sum("square"), PLACES)).collect())
+    best = min(range(STARTS), key=scatter.get)
+    if scatter[best] > ACCEPTED_SCATTER * scatter[STARTS]:
+        warnings.warn(f"{groups} clusters leave {scatter[best] / scatter[STARTS]:.0%} of the scatter.", stacklevel=2)
+    return assigned.where(F.col("start") == best).selectExpr(
+        *SERVER, "top_wait_type", "array_max(shares) AS top_share", "cluster_id", "sqrt(square) AS distance"
     )
 
 
@@ -60,15 +72,39 @@ def _profiles(busy: DataFrame, types: int) -> DataFrame:
     return gathered.select(*SERVER, "top_wait_type", shares.alias("shares"))
 
 
-def _fit(profiles: DataFrame, groups: int, servers: int) -> KMeansModel:
-    """The best of several starts of k-means. More follow while the clusters leave over half of the scatter."""
-    variances = profiles.agg(Summarizer.variance(F.col("features"))).first()[0]
-    accepted_cost = ACCEPTED_SCATTER * variances.toArray().sum() * (servers - 1)
-    models = []
-    for seeds in batched(range(MOST_STARTS), STARTS_AT_ONCE):
-        starts = [partial(KMeans(k=groups, seed=seed, predictionCol="cluster_id").fit, profiles) for seed in seeds]
-        models += together(profiles.sparkSession, *starts)
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        if best.summary.trainingCost <= accepted_cost:
-            break
-    return best
+def _literal(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<array<double>>>")
+
+
+def _square(centre: Column) -> Column:
+    squares = F.zip_with("shares", centre, lambda share, mean: (share - mean) ** 2)
+    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+
+def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
+    """Each profile once per ``start``, with its nearest centre there and the ``square`` of the distance to it."""
+    options = F.transform("centres", lambda one, at: F.struct(_square(one).alias("square"), at.alias("cluster_id")))
+    by_start = profiles.select("*", F.posexplode(_literal(centres)).alias("start", "centres"))
+    return by_start.select(*profiles.columns, "start", F.inline(F.array(F.array_min(options))))
+
+
+def _first_centres(profiles: DataFrame, groups: int) -> Centres:
+    """K-means++: a race that each server runs at a speed of its squared distance from the centres drawn so far."""
+    centres = [[] for _ in range(STARTS)]
+    for draw in range(groups):
+        uniform = (F.shiftrightunsigned(F.xxhash64(*SERVER, "start", F.lit(draw)), 12) + 0.5) / 2**52
+        finish = F.struct(-F.log(uniform) / F.coalesce("square", F.lit(1.0)), *SERVER)
+        runners = _assigned(profiles, centres).where("square IS NULL OR square > 0")
+        for start, shares in runners.groupBy("start").agg(F.min_by("shares", finish)).collect():
+            centres[start].append(shares)
+    return centres
+
+
+def _means(profiles: DataFrame, centres: Centres) -> Centres:
+    """The mean of the profiles nearest to each centre. A centre without any stays where it is."""
+    parts = _assigned(profiles, centres).select("start", "cluster_id", F.posexplode("shares").alias("place", "share"))
+    averaged = parts.groupBy("start", "cluster_id", "place").agg(F.round(F.avg("share"), PLACES + 3))
+    means = [[list(centre) for centre in start] for start in centres]
+    for start, cluster, place, mean in averaged.collect():
+        means[start][cluster][place] = mean
+    return means

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import blocked_resources as resources
 from fleetgauge.operators import blockers, blocking_history
+from fleetgauge.sources.regions import from_day
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.tables import from_day
 from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.streaming.monitor import BLOCKER_LOG
-from fleetgauge.streaming.recorder import BLOCKING_HISTORY, backfill_blocking_history
+from fleetgauge.streaming.recorder import BLOCKING_HISTORY, history_in_new_store
 
 
 def blocking_report(
@@ -24,11 +24,9 @@ def blocking_report(
 
     ``store`` is the one that the collector writes to. Without one, the landed samples are first recorded in a new one.
     """
-    if store is None:
-        store = Store.scratch(spark)
-        backfill_blocking_history(spark, data_dir, store)
-    days = from_day(since.date() if since else date.min, until.date() if until else date.max)
     tables = Telemetry(spark, data_dir)
+    store = store or history_in_new_store(tables)
+    days = from_day(since.date() if since else date.min, until.date() if until else date.max)
     history = tables.excerpt.of(BLOCKING_HISTORY.read(store, days))
     report = blocking_history.blocking_report(history, tables.objects, since, until)
     store.replace_csv("blocking_report", report)
@@ -38,8 +36,7 @@ def blocking_report(
 def blocking_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every blocked session traced to the root of its chain, with the root's statement."""
     tables = Telemetry(spark, data_dir)
-    history = blocking_history.blocking_history(tables.requests, tables.sessions, tables.batches)
-    return blocking_history.blocking_chains(history, tables.objects)
+    return blocking_history.blocking_chains(tables.requests, tables.sessions, tables.batches, tables.objects)
 
 
 def root_blockers(spark: SparkSession, data_dir: DataDir) -> DataFrame:

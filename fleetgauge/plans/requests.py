@@ -12,10 +12,14 @@ def running_requests(spark: SparkSession, data_dir: DataDir, session_id: int | N
     return requests.running_requests(tables.requests, tables.sessions, tables.batches, tables.objects, session_id)
 
 
-def requests_by_cpu(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Active requests ranked by CPU, with the server's load at the time, their job and their blocker's statement."""
+def requests_by_cpu(spark: SparkSession, data_dir: DataDir, clients: bool = False) -> DataFrame:
+    """Active requests ranked by CPU, with the server's load at the time, their job and their blocker's statement.
+
+    ``clients`` adds each request's login, host and module, and its blocker's module.
+    """
     tables = Telemetry(spark, data_dir)
-    return requests.requests_by_cpu(tables.requests, tables.sessions, tables.batches, tables.events, tables.jobs)
+    inputs = tables.requests, tables.sessions, tables.batches, tables.events, tables.jobs
+    return requests.requests_by_cpu(*inputs, tables.objects if clients else None)
 
 
 def session_deltas(spark: SparkSession, data_dir: DataDir) -> DataFrame:

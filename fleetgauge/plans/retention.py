@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.keys import SERVER
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.tables import AppendTable
+from fleetgauge.sources.tables import AppendTable, MergeTable
 from fleetgauge.sources.workspace import checkpointed
 from fleetgauge.streaming import blocking, connections, events, monitor, recorder, waits
 
 RETENTION_DAYS = 30
+# A day is compacted once late rows have become rare. Any that still come are counted all the same.
+SETTLING_DAYS = 2
 
 STORED_TABLES = [table for jobs in (recorder, blocking, monitor, connections, waits, events) for table in jobs.TABLES]
 
@@ -47,13 +49,27 @@ def purge_blocking_history(store: Store, now: datetime, retention_days: int = RE
 
 def purge_store(store: Store, now: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """Remove the expired rows from every history, state table and log in the store, and count them likewise."""
-    present = [table for table in STORED_TABLES if store.has(table.name)]
+    present = [table for table in STORED_TABLES if table.exists(store)]
     if not present:
         raise ValueError(f"No streaming job has a table in {store.database}")
-    if blocking.BLOCKED_STATE in present:
-        # Every batch reads this table whole, so its superseded rows go at once rather than when they expire.
-        blocking.BLOCKED_STATE.compact(store)
     counts = [
-        _purged(store, table, now, retention_days).withColumn("table_name", F.lit(table.name)) for table in present
+        checkpointed(_purged(store, table, now, retention_days).withColumn("table_name", F.lit(table.name)))
+        for table in present
     ]
+    for table in present:
+        if table in (blocking.BLOCKED_STATE, blocking.LATEST_SAMPLES):
+            # Every batch reads these tables whole, so their superseded rows go at once.
+            table.compact(store)
+        elif isinstance(table, MergeTable):
+            table.compact(store, before=now.date() - timedelta(days=SETTLING_DAYS))
     return reduce(DataFrame.unionByName, counts)
+
+
+def obsolete_folders(store: Store) -> DataFrame:
+    """The folders that no table reads any more: purged days, and output that a rerun has replaced.
+
+    No job deletes what an earlier application wrote. This list is for the store's owner, or a lifecycle rule, to do so.
+    """
+    expired = [(folder, "expired") for table in STORED_TABLES for folder in table.expired_folders(store)]
+    replaced = [(folder, "replaced") for folder in store.replaced_folders()]
+    return store.spark.createDataFrame(expired + replaced, "folder string, reason string")

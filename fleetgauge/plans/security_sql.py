@@ -29,7 +29,8 @@ LOGIN_MIGRATION_SCRIPT = f"""
 WITH {_LOGINS}
 SELECT server_name, principal_id, principal_name, principal_type,
        'CREATE LOGIN ' || {_NAME} || if(principal_type = 'S',
-           ' WITH SID = ' || sid || ', CHECK_EXPIRATION = ' || if(is_expiration_checked, 'ON', 'OFF')
+           ' WITH PASSWORD = $(hash_' || principal_id || ') HASHED, SID = ' || sid
+           || ', CHECK_EXPIRATION = ' || if(is_expiration_checked, 'ON', 'OFF')
            || ', CHECK_POLICY = ' || if(is_policy_checked, 'ON', 'OFF') || ',', ' FROM WINDOWS WITH')
            || ' DEFAULT_DATABASE=' || {bracketed("default_database")}
            || ', DEFAULT_LANGUAGE=' || {bracketed("default_language")} || ';' AS create_script,

@@ -104,4 +104,16 @@ SCHEMAS = {
         permission_list array<struct<
             class_id int, major_id bigint, code string, permission_name string, state string, state_desc string,
             grantor_id bigint>>""",
+    "session_options": """
+        server_name string, sampled_at timestamp_ntz, session_id bigint,
+        text_size int, date_format string, date_first int, row_count bigint""",
+    "mail_profiles": """
+        server_name string, profile_id bigint, profile_name string, description string,
+        account_list array<struct<account_id bigint, sequence_number int>>""",
+    "mail_accounts": """
+        server_name string, account_id bigint, account_name string, email_address string, display_name string,
+        replyto_address string, description string,
+        mail_server struct<
+            mailserver_name string, mailserver_type string, port int, username string,
+            use_default_credentials boolean, enable_ssl boolean>""",
 }

@@ -1,16 +1,20 @@
 """Where jobs keep their output: one database of the Spark catalog, with a table for each output."""
 
 import json
+import logging
 import re
 import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from fleetgauge.sources.folders import leave_marker, names_in
 from fleetgauge.sources.workspace import new_folder
 
+LOG = logging.getLogger(__name__)
+
 # RFC 4180 with every value quoted, so that line breaks, quotes and outer blanks read back unchanged.
 CSV_OPTIONS = {
     "header": "true",
@@ -61,9 +65,11 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
         """A new, empty store in the cluster's shared folder."""
-        return cls.open(spark, f"fleetgauge_{uuid.uuid4().hex}", new_folder(spark, "store"))
+        store = cls.open(spark, f"fleetgauge_{uuid.uuid4().hex}", new_folder(spark, "store"))
+        LOG.info("Made a new store in %s", store.location)
+        return store
 
-    @property
+    @cached_property
     def location(self) -> str:
         return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
 
@@ -79,14 +85,28 @@ class Store:
         return self.spark.table(self.name_of(table))
 
     def folder_of(self, table: str) -> str:
-        """Where a table's files lie now."""
+        """Where a table's files lie now. For one that reruns replace, any later application finds the same folder."""
+        versions = self._versions(table)
+        if versions:
+            return versions[-1]
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)} AS JSON").first()[0]
         return json.loads(details)["location"]
 
+    def replaced_folders(self) -> list[str]:
+        """The output of earlier runs that later ones have replaced."""
+        tables = names_in(self.spark, f"{self.location}/_versions")
+        return [folder for table in tables for folder in self._versions(table)[:-1]]
+
+    def _versions(self, table: str) -> list[str]:
+        names = names_in(self.spark, f"{self.location}/_versions/{table}")
+        return [f"{self.location}/{table}/{name}" for name in names]
+
     def _repoint(self, table: str, writer: DataFrameWriter) -> None:
-        """Write to a new folder, and point the table at it. The files of earlier runs are left alone."""
-        folder = f"{self.location}/{table}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        writer.saveAsTable(self.name_of(table), mode="overwrite", path=folder)
+        """Write to a new folder, and once it is whole mark it as the table's. Earlier runs' files are left alone."""
+        version = f"{len(self._versions(table)) + 1:08}-{uuid.uuid4().hex[:8]}"
+        writer.saveAsTable(self.name_of(table), mode="overwrite", path=f"{self.location}/{table}/{version}")
+        leave_marker(self.spark, f"{self.location}/_versions/{table}/{version}")
+        LOG.info("Wrote %s to %s/%s/%s", table, self.location, table, version)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         self._repoint(table, rows.write.format("parquet"))

@@ -1,12 +1,11 @@
-"""History and state tables on plain Parquet, partitioned by day.
+"""History and state tables on plain Parquet, partitioned by day and sorted by minute and server.
 
 Writes only add files, and each may be repeated, so a job that stops anywhere can simply be run again. A table has
-one writer at a time. Only retention takes rows out of storage, by having the catalog drop partitions. It is limited to
-managed tables, whose folders the catalog made and which hold nothing that the jobs did not write.
+one writer at a time. Files are removed only from a table that the running application made itself. In any other,
+retention marks the expired rows as gone, and ``expired_folders`` tells the store's owner what can be deleted.
 """
 
-import time
-from collections.abc import Iterable
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -16,22 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.functions.times import moment
+from fleetgauge.sources.folders import leave_marker, names_in
+from fleetgauge.sources.regions import from_day, minute_of, on_days
 from fleetgauge.sources.store import Store
 
+# A filtered scan reads whole pages. Small ones keep it close to the rows that it asks for.
+PAGE_ROWS = 1_000
 
-def _day() -> Column:
-    """The day of a partition. Partitions are named by their day, plus a suffix once they have been rewritten."""
-    return F.substring("period", 1, 10)
-
-
-def on_days(days: Iterable[date]) -> Column:
-    """A partition filter for these days."""
-    return _day().isin([day.isoformat() for day in days])
-
-
-def from_day(first: date, last: date = date.max) -> Column:
-    """A partition filter for a range of days, both ends included."""
-    return _day().between(first.isoformat(), last.isoformat())
+_MAKER = "fleetgauge.application"
+_CUTOFF_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
 @dataclass(frozen=True)
@@ -51,30 +43,39 @@ class AppendTable:
     def _stored_schema(self) -> str:
         return self.schema
 
+    def exists(self, store: Store) -> bool:
+        """Whether the store has this table, also if only its files are left of an earlier application."""
+        return store.has(self.name) or self.name in names_in(store.spark, store.location)
+
     def create(self, store: Store) -> None:
         """Create the table if it is missing. If only the catalog has forgotten it, attach it to its files again."""
         if store.has(self.name):
             return
-        definition = f"CREATE TABLE {store.name_of(self.name)} ({self._stored_schema}, period string)"
-        definition += " USING parquet PARTITIONED BY (period)"
+        definition = f"""CREATE TABLE {store.name_of(self.name)} ({self._stored_schema}, minute bigint, period string)
+            USING parquet OPTIONS ('parquet.page.row.count.limit' = {PAGE_ROWS}) PARTITIONED BY (period)"""
         try:
-            store.spark.sql(definition)
+            store.spark.sql(f"{definition} TBLPROPERTIES ('{_MAKER}' = '{store.spark.sparkContext.applicationId}')")
         except PySparkException as error:
             if error.getCondition() != "LOCATION_ALREADY_EXISTS":
                 raise
             store.spark.sql(f"{definition} LOCATION '{self.name}'")
             store.spark.catalog.recoverPartitions(store.name_of(self.name))
 
-    def stored(self, store: Store) -> DataFrame:
-        """The rows as they lie in storage. An empty table says so, and drops out of a plan with every join to it."""
+    def is_empty(self, store: Store) -> bool:
+        """Whether nothing was ever written, which the catalog knows without a scan."""
         self.create(store)
-        rows = store.read(self.name)
-        return rows if self._partitions(store) else rows.limit(0)
+        return not self._partitions(store)
 
-    def read(self, store: Store, days: Column | None = None) -> DataFrame:
-        """The table's rows, in all partitions or in those that ``on_days`` or ``from_day`` selects."""
+    def stored(self, store: Store) -> DataFrame:
+        """The unexpired rows as they lie in storage. An empty table drops out of a plan, with every join to it."""
+        is_empty, cutoff = self.is_empty(store), self._cutoff(store)
+        rows = store.read(self.name).where(~self._expired(cutoff)) if cutoff else store.read(self.name)
+        return rows.limit(0) if is_empty else rows
+
+    def read(self, store: Store, within: Column | None = None) -> DataFrame:
+        """The table's rows: all, or those that a filter from ``regions`` selects."""
         stored = self.stored(store)
-        return (stored if days is None else stored.where(days)).drop("period")
+        return (stored if within is None else stored.where(within)).drop("minute", "period")
 
     def append(self, store: Store, rows: DataFrame) -> None:
         """Add rows without looking for their keys, for tables whose readers ignore repeats."""
@@ -87,14 +88,16 @@ class AppendTable:
         self._insert(store, new.distinct().drop("_key"))
 
     def purge(self, store: Store, cutoff: datetime) -> None:
-        """Remove the rows timed at or before ``cutoff``.
+        """Take the rows timed at or before ``cutoff`` out of the table, for this and every later application.
 
-        Whole partitions are dropped. The later rows of the cutoff's own day are first copied to a partition of
-        their own, so a purge that stops halfway has lost nothing and the next one finishes it.
+        That is one marker file. If this application made the table, whole partitions are then dropped. The later rows
+        of the cutoff's own day are first copied to a new one, so a purge that stops halfway has lost nothing.
         """
-        self._check_owned(store)
-        stored = store.read(self.name)
-        expired = F.col(self.time_column) <= moment(cutoff)
+        self.create(store)
+        leave_marker(store.spark, f"{self._cutoffs_folder(store)}/{cutoff.strftime(_CUTOFF_FORMAT)}")
+        if not self._is_made_here(store):
+            return
+        stored, expired = store.read(self.name).drop("minute"), self._expired(cutoff)
         holding = stored.where(from_day(date.min, cutoff.date()) & expired).select("period").distinct()
         periods = sorted(row.period for row in holding.collect())
         if not periods:
@@ -105,13 +108,30 @@ class AppendTable:
         self._insert(store, staying.drop("period").subtract(copied.drop("period")), suffix)
         self._drop(store, periods)
 
-    def _check_owned(self, store: Store) -> None:
-        if store.spark.catalog.getTable(store.name_of(self.name)).tableType != "MANAGED":
-            raise RuntimeError(f"The catalog did not make the files of {self.name}, so it will not remove any.")
+    def expired_folders(self, store: Store) -> list[str]:
+        """The partitions of days that have been purged whole, and whose files are still there."""
+        cutoff, folder = self._cutoff(store), f"{store.location}/{self.name}"
+        names = names_in(store.spark, folder) if cutoff else []
+        return [f"{folder}/{name}" for name in names if "period=" < name < f"period={cutoff.date()}"]
+
+    def _cutoffs_folder(self, store: Store) -> str:
+        return f"{store.location}/_purged/{self.name}"
+
+    def _cutoff(self, store: Store) -> datetime | None:
+        markers = names_in(store.spark, self._cutoffs_folder(store))
+        return datetime.strptime(markers[-1], _CUTOFF_FORMAT) if markers else None
+
+    def _expired(self, cutoff: datetime) -> Column:
+        return F.col(self.time_column) <= moment(cutoff)
+
+    def _is_made_here(self, store: Store) -> bool:
+        properties = dict(store.spark.sql(f"SHOW TBLPROPERTIES {store.name_of(self.name)}").collect())
+        return properties.get(_MAKER) == store.spark.sparkContext.applicationId
 
     def _insert(self, store: Store, rows: DataFrame, suffix: str = "") -> None:
         period = F.concat(F.col(self.time_column).cast("date").cast("string"), F.lit(suffix))
-        rows.withColumn("period", period).hint("rebalance", "period").write.insertInto(store.name_of(self.name))
+        placed = rows.withColumns({"minute": minute_of(self.time_column), "period": period}).hint("rebalance", "period")
+        placed.sortWithinPartitions("period", "minute", self.key[0]).write.insertInto(store.name_of(self.name))
 
     def _partitions(self, store: Store) -> list[str]:
         listed = store.spark.sql(f"SHOW PARTITIONS {store.name_of(self.name)}").collect()
@@ -122,6 +142,13 @@ class AppendTable:
         store.spark.sql(f"ALTER TABLE {store.name_of(self.name)} DROP IF EXISTS {partitions}")
 
 
+class DistinctLog(AppendTable):
+    """A log of rows so narrow that a batch brings many equal ones. It writes one of each."""
+
+    def append(self, store: Store, rows: DataFrame) -> None:
+        super().append(store, rows.select(self.columns).distinct())
+
+
 class MergeTable(AppendTable):
     """A table whose rows can be updated and deleted. It stores each change, and a key's latest change counts."""
 
@@ -129,31 +156,51 @@ class MergeTable(AppendTable):
     def _stored_schema(self) -> str:
         return f"{self.schema}, revision bigint, is_deleted boolean"
 
-    def read(self, store: Store, days: Column | None = None) -> DataFrame:
-        return self._latest(super().read(store, days)).where("NOT is_deleted").select(self.columns)
-
-    def merge(self, store: Store, fresh: DataFrame, replacing: DataFrame) -> None:
+    def read(self, store: Store, within: Column | None = None) -> DataFrame:
+        return self._latest(super().read(store, within)).where("NOT is_deleted").select(self.columns)
+
+    def merge(
+        self,
+        store: Store,
+        fresh: DataFrame,
+        replacing: DataFrame,
+        within: Column | None = None,
+        lasting: str | None = None,
+    ) -> None:
         """Put ``fresh`` in the place of the stored rows ``replacing``, writing only what differs.
 
-        Keys in ``fresh`` alone are inserted, keys in both are updated, and keys in ``replacing`` alone are deleted.
+        Keys in ``fresh`` alone are inserted, keys in both are updated, and keys in ``replacing`` alone are deleted,
+        unless their column ``lasting`` is true.
+        The changes get the next revision after those stored ``within`` the filter, which all their rows must pass.
         """
 
         def keyed(rows: DataFrame, side: str) -> DataFrame:
             return rows.select(F.struct(*self.key).alias("key"), F.struct(*self.columns).alias(side))
 
+        highest = None if self.is_empty(store) else super().read(store, within).agg(F.max("revision")).first()[0]
+        revision = F.lit((highest or 0) + 1).cast("bigint")
         changes = keyed(fresh, "new").join(keyed(replacing, "old"), "key", "full").where("NOT new <=> old")
+        if lasting:
+            changes = changes.where(f"new IS NOT NULL OR NOT old.{lasting}")
         changes = changes.selectExpr("coalesce(new, old) AS row", "new IS NULL AS is_deleted")
-        self._insert(store, changes.select("row.*", F.lit(time.time_ns()).alias("revision"), "is_deleted"))
+        self._insert(store, changes.select("row.*", revision.alias("revision"), "is_deleted"))
 
-    def compact(self, store: Store) -> None:
-        """Drop superseded changes. A deletion stays until the rows it hides are gone, in case this stops halfway."""
-        self._check_owned(store)
-        periods = self._partitions(store)
-        if not periods:
+    def compact(self, store: Store, before: date = date.max) -> None:
+        """Rewrite the days before a date that have new changes, without the superseded ones and in few files.
+
+        A deletion stays until the rows it hides are gone, in case this stops halfway. A table that another application
+        made is left as it is.
+        """
+        self.create(store)
+        periods = [period for period in self._partitions(store) if period < before.isoformat()]
+        changed = {period[:10] for period in periods if before == date.max or "_compacted_" not in period}
+        periods = [period for period in periods if period[:10] in changed]
+        if not (periods and self._is_made_here(store)):
             return
-        counted = super().read(store).withColumn("changes", F.count("*").over(Window.partitionBy(self.key)))
+        changes = super().read(store, F.col("period").isin(periods))
+        counted = changes.withColumn("changes", F.count("*").over(Window.partitionBy(self.key)))
         needed = self._latest(counted).where("NOT is_deleted OR changes > 1").drop("changes")
-        self._insert(store, needed, f"_compacted_{time.time_ns()}")
+        self._insert(store, needed, f"_compacted_{uuid.uuid4().hex[:12]}")
         self._drop(store, periods)
 
     def _latest(self, changes: DataFrame) -> DataFrame:

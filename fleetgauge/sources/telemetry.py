@@ -63,6 +63,9 @@ class Telemetry:
     deploys = _landed("deploy_requests")
     objects = _landed("catalog_objects")
     principals = _landed("security_principals")
+    options = _landed("session_options")
+    mail_profiles = _landed("mail_profiles")
+    mail_accounts = _landed("mail_accounts")
 
     def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self.spark = spark

@@ -6,10 +6,11 @@ from fleetgauge.keys import SAMPLE, SERVER, SESSION
 from fleetgauge.operators import connections
 from fleetgauge.operators.samples import in_samples
 from fleetgauge.operators.skew import join_summary
+from fleetgauge.sources.regions import Region
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.tables import AppendTable, MergeTable, on_days
+from fleetgauge.sources.tables import AppendTable, MergeTable
 from fleetgauge.sources.telemetry import DataDir, Telemetry
-from fleetgauge.streaming.batches import Arrivals, Pace, days_of, keys_of, run_logged, run_stream
+from fleetgauge.streaming.batches import Arrivals, Pace, keys_of, run_logged, run_stream
 
 CONNECTION_HISTORY = AppendTable(
     "connection_history",
@@ -42,8 +43,8 @@ def collect_connections(
     CONNECTION_HISTORY.create(store)
 
     def append(rows: DataFrame) -> None:
-        same_days = CONNECTION_HISTORY.read(store, on_days(days_of(rows)))
-        CONNECTION_HISTORY.add_new(store, rows, in_samples(same_days, keys_of(rows, SAMPLE)))
+        nearby = CONNECTION_HISTORY.read(store, Region.of(rows).condition())
+        CONNECTION_HISTORY.add_new(store, rows, in_samples(nearby, keys_of(rows, SAMPLE)))
 
     sessions = Telemetry(spark, data_dir).stream("session_samples", pace.batch_bytes)
     run_stream(connections.user_connections(sessions), store, "collect_connections", pace, append)
@@ -56,8 +57,9 @@ def _recount_windows(arrivals: Arrivals) -> None:
     def in_touched(rows: DataFrame) -> DataFrame:
         return join_summary(rows, touched, WINDOW_COUNTS.key, "left_semi")
 
-    counts = connections.connection_window_counts(arrivals.completed(CONNECTION_SIGHTINGS, in_touched))
-    WINDOW_COUNTS.merge(arrivals.store, counts, in_touched(WINDOW_COUNTS.read(arrivals.store, on_days(arrivals.days))))
+    within = arrivals.region.condition(connections.COUNT_WINDOW)
+    counts = connections.connection_window_counts(in_touched(arrivals.known(CONNECTION_SIGHTINGS, within)))
+    WINDOW_COUNTS.merge(arrivals.store, counts, in_touched(WINDOW_COUNTS.read(arrivals.store, within)), within)
 
 
 def connection_window_counts(

@@ -10,9 +10,10 @@ from fleetgauge.keys import SERVER
 from fleetgauge.operators.events import FILE_FAMILIES, is_from_files, with_event
 from fleetgauge.parallel import together
 from fleetgauge.sources.json_files import event_file_stream
+from fleetgauge.sources.regions import Region
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.tables import AppendTable, on_days
-from fleetgauge.streaming.batches import Pace, days_of, run_stream
+from fleetgauge.sources.tables import AppendTable
+from fleetgauge.streaming.batches import Pace, run_stream
 
 _RECORD = """event_id bigint, server_name string, collected_at timestamp_ntz, utc_offset_hours int,
     family string, file_name string, object_name string, event_data string"""
@@ -56,11 +57,12 @@ def ingest_event_files(
     is_readable = F.expr("event_utc IS NOT NULL AND damaged_line IS NULL")
 
     def load(rows: DataFrame) -> None:
-        days = on_days(days_of(rows, "collected_at"))
+        # A damaged line may have no server.
+        within = Region.of(rows, "collected_at").condition(any_server=True)
         together(
             spark,
-            partial(EVENTS.add_new, store, rows.where(is_readable), EVENTS.read(store, days)),
-            partial(QUARANTINE.add_new, store, rows.where(~is_readable), QUARANTINE.read(store, days)),
+            partial(EVENTS.add_new, store, rows.where(is_readable), EVENTS.read(store, within)),
+            partial(QUARANTINE.add_new, store, rows.where(~is_readable), QUARANTINE.read(store, within)),
         )
 
     run_stream(with_event(records).drop("event"), store, "ingest_event_files", pace, load)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.functions.tasks import task_fields
 from fleetgauge.functions.transactions import writing_transactions
-from fleetgauge.keys import REQUEST, SAMPLE, SESSION
-from fleetgauge.operators.blocking_history import blocking_history
-from fleetgauge.operators.samples import in_samples
+from fleetgauge.keys import BATCH, REQUEST, SAMPLE, SESSION
+from fleetgauge.operators.blocking_history import blocking_history, missing_batches
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable
 from fleetgauge.sources.telemetry import DataDir, Telemetry
-from fleetgauge.streaming.batches import Arrivals, Pace, run_logged
+from fleetgauge.sources.workspace import checkpointed
+from fleetgauge.streaming.batches import Arrivals, Pace, run_stream, tagged, take_in
 
 RECORDED_REQUESTS = AppendTable(
     "record_blocked_sessions_requests",
@@ -40,15 +40,47 @@ BLOCKING_HISTORY = MergeTable(
     database_id bigint, transaction_id bigint, first_resource string""",
     [*REQUEST, "transaction_id", "database_id"],
 )
-TABLES = (RECORDED_REQUESTS, RECORDED_SESSIONS, BLOCKING_HISTORY)
+MISSING_BATCHES = MergeTable(
+    "record_blocked_sessions_missing_batches",
+    "server_name string, sampled_at timestamp_ntz, sql_handle string",
+    [*SAMPLE, "sql_handle"],
+)
+_LOGS = (RECORDED_REQUESTS, RECORDED_SESSIONS)
+TABLES = (*_LOGS, MISSING_BATCHES, BLOCKING_HISTORY)
 
 # Stored to tell rows apart and to resolve names in reports, but of no use to a reader.
 _BOOKKEEPING = ("database_id", "transaction_id", "first_resource")
 
 
-def _record(telemetry: Telemetry, arrivals: Arrivals) -> None:
-    requests, sessions = arrivals.whole_samples(RECORDED_REQUESTS), arrivals.whole_samples(RECORDED_SESSIONS)
-    arrivals.replace_samples(BLOCKING_HISTORY, blocking_history(requests, sessions, telemetry.batches))
+def _for_logs(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    requests = requests.withColumn("tasks", task_fields("task_id", "resource"))
+    return tagged(list(zip(_LOGS, [requests, sessions.withColumn("open_trans", writing_transactions())])))
+
+
+def _record(batches: DataFrame, arrivals: Arrivals) -> None:
+    """Only an idle session's row can be withdrawn. A request's stays, also once its batch has left the plan cache."""
+    fresh = blocking_history(*map(arrivals.whole_samples, _LOGS), batches)
+    arrivals.replace_samples(BLOCKING_HISTORY, fresh, lasting="has_request")
+
+
+def _note_missing(batches: DataFrame, arrivals: Arrivals) -> None:
+    arrivals.replace_samples(MISSING_BATCHES, missing_batches(arrivals.whole_samples(RECORDED_REQUESTS), batches))
+
+
+def _catch_up(store: Store, batches: DataFrame) -> None:
+    """Record again the samples for which a batch has landed since. They stay noted until that is done."""
+    if MISSING_BATCHES.is_empty(store):
+        return
+    found = checkpointed(MISSING_BATCHES.read(store).join(batches, BATCH, "left_semi"))
+    if not found.isEmpty():
+        rows = tagged([(MISSING_BATCHES, found), *[(log, log.read(store).limit(0)) for log in _LOGS]])
+        arrivals = Arrivals.of(store, rows, _LOGS)
+        _record(batches, arrivals)
+        _note_missing(batches, arrivals)
+
+
+def _take_in(store: Store, batches: DataFrame, rows: DataFrame) -> None:
+    take_in(_LOGS, [partial(_record, batches), partial(_note_missing, batches)], store, rows)
 
 
 def record_blocked_sessions(
@@ -56,28 +88,42 @@ def record_blocked_sessions(
 ) -> DataFrame:
     """Append blocked requests, their blockers and idle open transactions to the blocking history, and return it.
 
-    A sample's requests and sessions need not arrive together: its rows are corrected as the rest comes in.
-    The plan cache is looked up, not streamed, so a batch must land no later than the samples that use it.
+    A sample's requests, sessions and cached batches need not arrive together: its rows are corrected as the rest comes
+    in. Missing batches are looked for at the start, and with any micro-batch before which the plan cache got new files.
     """
     store, telemetry = store or Store.scratch(spark), Telemetry(spark, data_dir)
-    BLOCKING_HISTORY.create(store)
-    requests = telemetry.stream("request_samples", pace.batch_bytes)
-    sessions = telemetry.stream("session_samples", pace.batch_bytes)
-    feeds = [
-        (RECORDED_REQUESTS, requests.withColumn("tasks", task_fields("task_id", "resource"))),
-        (RECORDED_SESSIONS, sessions.withColumn("open_trans", writing_transactions())),
-    ]
-    run_logged(feeds, [partial(_record, telemetry)], store, "record_blocked_sessions", pace)
+    searched: set[str] = set()
+
+    def current_batches() -> DataFrame:
+        batches = telemetry.batches
+        if not searched.issuperset(files := batches.inputFiles()):
+            _catch_up(store, batches)
+            searched.update(files)
+        return batches
+
+    for table in TABLES:
+        table.create(store)
+    current_batches()
+    samples = _for_logs(*[telemetry.stream(name, pace.batch_bytes) for name in ("request_samples", "session_samples")])
+    run_stream(samples, store, "record_blocked_sessions", pace, lambda rows: _take_in(store, current_batches(), rows))
     return BLOCKING_HISTORY.read(store).drop(*_BOOKKEEPING)
 
 
 def backfill_blocking_history(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
-    """Record a folder of whole samples in one pass, in the place of what the history has for them; return the history.
+    """Take a folder of samples into the collector's store in one pass, as if they had been streamed; return the history.
 
-    Nothing is logged for later corrections, which makes this the cheaper way to take in an archive.
+    Archives and live folders may overlap, and may each hold a part of a sample.
     """
     store, tables = store or Store.scratch(spark), Telemetry(spark, data_dir)
-    BLOCKING_HISTORY.create(store)
-    recorded = in_samples(BLOCKING_HISTORY.read(store), tables.sessions.select(SAMPLE).distinct())
-    BLOCKING_HISTORY.merge(store, blocking_history(tables.requests, tables.sessions, tables.batches), recorded)
+    for table in TABLES:
+        table.create(store)
+    _take_in(store, tables.batches, _for_logs(tables.requests, tables.sessions))
     return BLOCKING_HISTORY.read(store).drop(*_BOOKKEEPING)
+
+
+def history_in_new_store(tables: Telemetry) -> Store:
+    """A scratch store with the history of these samples, for reports. It has no logs, so no collector may use it."""
+    store = Store.scratch(tables.spark)
+    history = blocking_history(tables.requests, tables.sessions, tables.batches)
+    BLOCKING_HISTORY.merge(store, history, BLOCKING_HISTORY.read(store))
+    return store

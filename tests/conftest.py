@@ -19,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # The tests run many tiny jobs, for which the optimizing compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # Tests that count the rows read need the stages of several streams at once to be remembered.
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "20000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A half-hour zone with daylight saving shows any result that wrongly depends on the session's zone.

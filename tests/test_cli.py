@@ -4,7 +4,7 @@ import pytest
 
 from fleetgauge import cli
 from fleetgauge.plans import activity
-from tests.rows import at, session, wait
+from tests.rows import at, login, session, wait
 from tests.support import assert_rows
 
 JOBS = cli.all_jobs()
@@ -61,3 +61,10 @@ def test_running_jobs(spark, landing, store, capsys, monkeypatch):
     assert "svc_app" in capsys.readouterr().out
     cli.main(["purge_store", "--store", store.database, "now=2025-01-01"])
     assert store.read("connection_history").isEmpty()
+
+
+def test_an_export_without_a_store_tells_where_it_went(spark, landing, caplog, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    cli.main(["login_migration_script", "--data", landing.land(security_principals=[login(10, "ann", "U")])])
+    [folder] = [message.split()[-1] for message in caplog.messages if message.startswith("Wrote login_scripts")]
+    assert "CREATE LOGIN [ann]" in spark.read.text(folder).first().value

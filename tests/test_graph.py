@@ -1,12 +1,15 @@
-"""Both ways of traversing a graph, against listing all its paths."""
+"""Every way of traversing a graph, against listing all its paths."""
 
 import random
 from collections import Counter, defaultdict
+from itertools import islice, pairwise, permutations
 
 import pytest
+from pyspark.errors import PySparkException
 
-from fleetgauge.operators import graph, graph_kernels
-from tests.support import bag
+from fleetgauge.operators import graph_kernels
+from fleetgauge.operators.graph import TASK_LIMIT, Graphs
+from tests.support import bag, run_cases_ahead
 
 
 def random_graphs(count, nodes, most_links):
@@ -61,32 +64,78 @@ EXPECTED = {
 }
 
 
+def unweighted(links):
+    return [(source, target, 1) for source, target, *_ in links]
+
+
 @pytest.mark.parametrize("name", EXPECTED)
 def test_kernel(name):
     for links in [[], *random_graphs(2_000, nodes=7, most_links=12)]:
-        assert bag(getattr(graph_kernels, name)(links)) == bag(EXPECTED[name](links)), links
+        given = links if name == "reach" else unweighted(links)
+        assert bag(getattr(graph_kernels, name)(given)) == bag(EXPECTED[name](links)), links
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_large_graphs_go_through_joins_and_agree(spark, name):
-    graphs = dict(enumerate(random_graphs(30, nodes=5, most_links=10)))
-    rows = [(number, *link) for number, links in graphs.items() for link in links]
+def overgrown(links, draw):
+    """The same graph with chains in the place of some links, and trees hanging on it."""
+    fresh, grown = iter(draw.sample(range(-99, 0), 99)), []
+    for source, target, origin in links:
+        way = [source, *islice(fresh, draw.choice([0, 0, 1, 2, 4])), target]
+        grown += [(*step, origin) for step in pairwise(way)]
+    for _ in range(draw.randrange(5)):
+        grown.append((next(fresh), draw.choice(grown)[0], None))
+    return grown
+
+
+def graphs_of(spark, graphs, task_limit):
+    rows = [(number, *link) for number, links in enumerate(graphs) for link in links]
     links = spark.createDataFrame(rows, "number int, source bigint, target bigint, origin bigint")
-    expected = [(number, *row) for number, each in graphs.items() for row in EXPECTED[name](each)]
-    assert bag(getattr(graph, name)(links, ["number"], task_limit=3).collect()) == bag(expected)
+    return Graphs.of(links, ["number"], task_limit)
+
+
+@pytest.fixture(scope="module")
+def by_every_route(request, spark):
+    draw = random.Random(3)
+    grown = [overgrown(links, draw) for links in random_graphs(200, nodes=3, most_links=4)]
+    graphs = [*random_graphs(30, nodes=5, most_links=10), *grown]
+    measured = graphs_of(spark, graphs, task_limit=3)
+
+    def check(name):
+        expected = [(number, *row) for number, each in enumerate(graphs) for row in EXPECTED[name](each)]
+        assert bag(getattr(measured, name)().collect()) == bag(expected)
+
+    return run_cases_ahead(request, check)
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_large_graphs_are_contracted_or_joined_and_agree(by_every_route, name):
+    by_every_route[name].result()
 
 
 def test_chain_and_ring_as_long_as_a_task_may_get():
-    chain = [(node, node + 1) for node in range(graph.TASK_LIMIT)]
-    assert max(graph_kernels.path_counts(chain)) == (graph.TASK_LIMIT,) * 3
-    ring = [*chain, (graph.TASK_LIMIT, 0)]
-    assert (7, 0, graph.TASK_LIMIT + 1) in graph_kernels.cycles(ring)
-    assert (7, graph.TASK_LIMIT, graph.TASK_LIMIT) in graph_kernels.path_counts(ring)
+    chain = [(node, node + 1, 1) for node in range(TASK_LIMIT)]
+    assert max(graph_kernels.path_counts(chain)) == (TASK_LIMIT,) * 3
+    ring = [*chain, (TASK_LIMIT, 0, 1)]
+    assert (7, 0, TASK_LIMIT + 1) in graph_kernels.cycles(ring)
+    assert (7, TASK_LIMIT, TASK_LIMIT) in graph_kernels.path_counts(ring)
+
+
+def test_a_task_hands_a_tangled_cycle_back(spark):
+    tangle = unweighted(permutations(range(7), 2))
+    assert list(graph_kernels.path_counts(tangle, most_walks=420)) == [(None, None, None)]
+    counts = graphs_of(spark, [tangle], task_limit=42).path_counts()
+    assert bag(counts.collect()) == bag((0, *row) for row in expected_path_counts(tangle))
+
+
+def test_walks_from_many_origins_are_not_left_to_one_task(spark):
+    chain = [(node, node + 1, node) for node in range(3_000)]
+    assert graphs_of(spark, [chain], TASK_LIMIT).small.isEmpty()
+    assert graphs_of(spark, [unweighted(chain)], TASK_LIMIT).large is None
 
 
-def test_stacked_diamonds_are_counted_without_listing_their_paths():
+def test_stacked_diamonds_are_counted_until_their_paths_overflow(spark):
     links = [link for top in range(0, 210, 3) for side in (top + 1, top + 2) for link in ((top, side), (side, top + 3))]
-    paths = {node: count for node, _, count in graph_kernels.path_counts(links)}
+    paths = {node: count for node, _, count in graph_kernels.path_counts(unweighted(links))}
     assert paths[3] == 4
     assert paths[150] == 2**52 - 4
-    assert paths[210] is None
+    with pytest.raises(PySparkException, match='exceeds bigint in {"number":1}'):
+        graphs_of(spark, [[], unweighted(links)], TASK_LIMIT).path_counts().collect()

@@ -106,3 +106,8 @@ def test_top_queries_are_cut_before_the_shuffle_and_without_their_plans(plan_of)
 
 def test_xml_is_parsed_once_per_source(plan_of):
     assert plan_of(events.server_health_hourly).count("from_xml(") == 2
+
+
+def test_requests_are_not_shuffled_by_job_and_rights_are_salted(plan_of):
+    assert not re.search("Exchange .*job_id", plan_of(requests.requests_by_cpu))
+    assert re.search("Exchange .*source_id.*_salt", plan_of(security.effective_permissions))

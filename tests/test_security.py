@@ -17,7 +17,7 @@ def test_login_script_drops_first_and_guards_creations(spark, landing, store):
         "IF EXISTS (SELECT 1 FROM sys.server_principals WHERE name = N'o''b]' AND sid <> 0x01) DROP LOGIN [o'b]]];",
         f"IF SUSER_ID(N'CORP\\ann') IS NULL CREATE LOGIN [CORP\\ann] FROM WINDOWS WITH {defaults}",
         "IF SUSER_ID(N'o''b]') IS NULL CREATE LOGIN [o'b]]] "
-        f"WITH SID = 0x01, CHECK_EXPIRATION = OFF, CHECK_POLICY = ON, {defaults}",
+        f"WITH PASSWORD = $(hash_10) HASHED, SID = 0x01, CHECK_EXPIRATION = OFF, CHECK_POLICY = ON, {defaults}",
     ]
 
 
@@ -55,7 +55,7 @@ def test_database_export_is_in_order_and_a_rerun_replaces_it(spark, landing, sto
             principal(5, "ann", "U", sid="0x01", member_of=[6, 99], permission_list=rights),
             principal(6, "readers", "R", owning_principal_id=1),
             principal(7, "signer", "C", certificate=certificate),
-            principal(8, "app", "A"),
+            principal(8, "x]; DROP TABLE t --", "A"),
             principal(9, "team", "G"),
         ],
         catalog_objects=[catalog_object(7, "Entry"), catalog_object(8, "queue_internal", "IT")],
@@ -66,18 +66,18 @@ def test_database_export_is_in_order_and_a_rerun_replaces_it(spark, landing, sto
     assert script_text(store, "security_scripts", "server_name=alpha", "database_id=5").splitlines() == [
         "USE [ledger]",
         "-- 1. certificates",
-        "CREATE CERTIFICATE cert WITH SUBJECT = 'it''s', EXPIRY_DATE = '2030-01-02 03:04:05'",
+        "CREATE CERTIFICATE [cert] WITH SUBJECT = 'it''s', EXPIRY_DATE = '2030-01-02 03:04:05'",
         "-- 2. users",
         "CREATE USER [ann] FOR LOGIN [CORP\\ann] WITH DEFAULT_SCHEMA = [dbo]",
         "CREATE USER [team] WITHOUT LOGIN",
         "-- 3. certificate users",
-        "CREATE USER [signer] FOR CERTIFICATE cert",
+        "CREATE USER [signer] FOR CERTIFICATE [cert]",
         "-- 4. schema permissions",
         "GRANT SELECT ON SCHEMA::[dbo] TO [ann] WITH GRANT OPTION AS [dbo]",
         "-- 5. roles",
         "CREATE ROLE [readers] AUTHORIZATION [dbo]",
         "-- 6. application roles",
-        "CREATE APPLICATION ROLE app WITH DEFAULT_SCHEMA = [dbo]",
+        "CREATE APPLICATION ROLE [x]]; DROP TABLE t --] WITH DEFAULT_SCHEMA = [dbo]",
         "-- 7. nested roles: none",
         "-- 8. database permissions",
         "GRANT CONNECT TO [ann]",
@@ -88,6 +88,14 @@ def test_database_export_is_in_order_and_a_rerun_replaces_it(spark, landing, sto
     ]
 
 
+def test_roles_are_written_after_the_roles_that_own_them(spark, landing, store):
+    owners = {5: ("a", 6), 6: ("m", 7), 7: ("z", 1), 8: ("b", 8)}
+    roles = [principal(number, name, "R", owning_principal_id=owner) for number, (name, owner) in owners.items()]
+    security.database_security_export(spark, landing.land(security_principals=[principal(1, "dbo"), *roles]), store)
+    lines = script_text(store, "security_scripts", "server_name=alpha", "database_id=5").splitlines()
+    assert [line.split()[2] for line in lines if line.startswith("CREATE ROLE")] == ["[z]", "[m]", "[a]", "[b]"]
+
+
 def test_nested_roles_with_cycles_and_missing_ids(spark, landing):
     rows = [
         principal(0, "public", "R", member_of=[8]),

@@ -77,3 +77,22 @@ def test_only_few_rows_are_broadcast(spark, rows):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in executed_plan(rows.join(skew.broadcast_if_few(servers, limit=8), "server_name"))
         assert "Broadcast" not in executed_plan(rows.join(skew.broadcast_if_few(servers, limit=7), "server_name"))
+
+
+def test_rows_without_a_key_are_spread_over_the_tasks(spark, rows):
+    asking = rows.withColumn("value", F.when(F.col("id") % 100 == 1, F.col("value")))
+    table = rows.groupBy("server_name", "value").count()
+    with spark_settings(spark, {**UNMERGED, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = skew.look_up(asking, table, ["server_name", "value"], ["id"])
+        placed = found.select("id", "server_name", "count", F.spark_partition_id()).collect()
+    plain = asking.join(table, ["server_name", "value"], "left").select("id", "server_name", "count")
+    assert bag(row[:-1] for row in placed) == bag(plain.collect())
+    assert max(bag(row[-1] for row in placed).values()) < len(placed) / 5
+
+
+def test_a_key_with_many_rows_on_both_sides_is_spread_though_it_is_small(spark):
+    users = spark.range(5_000).selectExpr("id", "if(id = 0, 'own', 'public') AS role")
+    rights = spark.range(20).selectExpr("id AS right", "if(id = 0, 'unused', 'public') AS role")
+    joined = skew.join_fanning_out(users, rights, ["role"], ["id"]).select("id", "right", F.spark_partition_id()).collect()
+    assert bag(row[:2] for row in joined) == bag((user, right) for user in range(1, 5_000) for right in range(1, 20))
+    assert len({row[-1] for row in joined}) > 3

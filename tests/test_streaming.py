@@ -151,11 +151,33 @@ def test_a_paced_job_runs_until_it_is_stopped(spark, landing, store):
     assert_rows(job.result(), "session_id", [1, 2])
 
 
-def test_late_request_withdraws_an_idle_row(spark, landing, store):
+def test_a_repeated_row_after_a_backfill_changes_nothing(spark, landing, store, tmp_path):
+    archive = Landing.empty(tmp_path / "archive").land(
+        session_samples=[session(1), session(2), session(3, open_trans=[transaction(1)])],
+        request_samples=[request(1), request(2, 1)],
+        cached_batches=[batch()],
+    )
+    assert_rows(recorder.backfill_blocking_history(spark, archive, store), "session_id", [1, 2, 3])
+    history = recorder.record_blocked_sessions(spark, landing.land(session_samples=[session(1)]), store)
+    assert_rows(history, "session_id", [1, 2, 3])
+    assert recorder.BLOCKING_HISTORY.stored(store).count() == 3
+
+
+def test_a_batch_may_land_after_its_samples(spark, landing, store):
+    folder = landing.land(session_samples=[session(1), session(2)], request_samples=[request(1), request(2, 1)])
+    assert recorder.record_blocked_sessions(spark, folder, store).isEmpty()
+    history = recorder.record_blocked_sessions(spark, landing.land(cached_batches=[batch()]), store)
+    assert assert_matches_sql(history, landing, recorder_sql.RECORD_BLOCKED_SESSIONS) == 2
+    assert recorder.MISSING_BATCHES.read(store).isEmpty()
+
+
+def test_late_request_withdraws_an_idle_row_though_the_clock_was_set_back(spark, landing, store, monkeypatch):
     folder = landing.land(
         session_samples=[session(1, open_trans=[transaction(1)]), session(2)], cached_batches=[batch()]
     )
     assert_rows(recorder.record_blocked_sessions(spark, folder, store), "session_id has_request", [(1, False)])
+    monkeypatch.setattr("time.time_ns", lambda: 0)
+    monkeypatch.setattr("time.time", lambda: 0.0)
     landing.land(request_samples=[request(1), request(2, 1)])
     expected = [(1, True), (2, True)]
     assert_rows(recorder.record_blocked_sessions(spark, folder, store), "session_id has_request", expected)

@@ -1,14 +1,17 @@
 """Stored tables, and their retention."""
 
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from fleetgauge.plans import retention
 from fleetgauge.sources import workspace
+from fleetgauge.sources.regions import on_days
 from fleetgauge.sources.store import Store, table_identifier
-from fleetgauge.sources.tables import AppendTable, MergeTable, on_days
+from fleetgauge.sources.tables import AppendTable, MergeTable
 from fleetgauge.streaming.connections import collect_connections
 from fleetgauge.streaming.recorder import BLOCKING_HISTORY, backfill_blocking_history
 from tests.rows import at, session, transaction
@@ -91,8 +94,42 @@ def test_a_job_resumes_after_the_catalog_has_forgotten_its_tables(spark, landing
     reopened = Store.open(spark, "reopened", store.location)
     history = collect_connections(spark, landing.land(session_samples=[session(2), session(3)]), reopened)
     assert_rows(history, "session_id", [1, 2, 3])
-    with pytest.raises(RuntimeError, match="will not remove"):
-        retention.purge_store(reopened, at(100 * DAY))
+
+
+def files_under(store):
+    return set(Path(urlparse(store.location).path).rglob("part-*"))
+
+
+def test_a_reopened_store_finishes_a_purge_without_deleting_what_it_did_not_make(spark, landing, store, monkeypatch):
+    idle = [session(1, time, open_trans=[transaction(1)]) for time in (-DAY, 0, 1, DAY)]
+    backfill_blocking_history(spark, landing.land(session_samples=idle), store)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(AppendTable, "_drop", stop)
+        retention.purge_blocking_history(store, at(30 * DAY))
+    files, reopened = files_under(store), Store.open(spark, "purged_later", store.location)
+    assert_rows(retention.purge_blocking_history(reopened, at(30 * DAY)), "rows_kept oldest_kept", [(2, at(1))])
+    counts = retention.purge_store(Store.open(spark, "purged_again", store.location), at(30 * DAY + 1))
+    assert_rows(counts.where("table_name = 'blocking_history'"), "rows_deleted rows_kept", [(1, 1)])
+    assert_rows(BLOCKING_HISTORY.read(store), "sampled_at", [at(DAY)])
+    assert files_under(store) == files
+    listed = {tuple(row.folder.split("/")[-2:]) for row in retention.obsolete_folders(reopened).collect()}
+    assert listed == {(name, "period=2024-01-09") for name in ("blocking_history", "record_blocked_sessions_sessions")}
+
+
+def test_a_foreign_folder_in_the_place_of_a_table_loses_no_file(spark, store):
+    frame(spark, (1, 0, "foreign")).write.parquet(f"{store.location}/things/period=2024-01-10")
+    files = files_under(store)
+    AppendTable("things", SCHEMA, ["id"]).purge(store, at(DAY))
+    assert files_under(store) == files != set()
+
+
+def test_a_later_application_finds_the_latest_output_and_what_it_replaced(spark, store):
+    store.replace("things", frame(spark, (1, 0, "old")))
+    first = store.folder_of("things")
+    Store.open(spark, "rerun", store.location).replace("things", frame(spark, (2, 0, "new")))
+    later = Store.open(spark, "later", store.location)
+    assert_rows(spark.read.parquet(later.folder_of("things")), "value", ["new"])
+    assert_rows(retention.obsolete_folders(later), "folder reason", [(first, "replaced")])
 
 
 def test_a_store_keeps_its_files_where_it_is_told_to(spark, tmp_path):
