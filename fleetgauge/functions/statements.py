@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import printable
 
+# A bracketed name, a quoted name, a text, or what lies between them. A doubled closing mark does not close.
+_QUOTED_OR_BARE = r"""\[(?:[^\]]|\]\])*+\]?|"(?:[^"]|"{2})*+"?|'(?:[^']|'')*+'?|[^\["']+"""
+
 
 def _cut(start: str, end: str) -> Column:
     first = f"greatest(shiftright({start}, 1), 0) + 1"
@@ -43,3 +46,15 @@ def guarded_statement() -> Column:
         .otherwise(F.col("batch_text"))
     )
     return printable(text)
+
+
+def shape_of(text: str) -> Column:
+    """A statement in lower case, with a question mark for each text, number or list of them. Quoted names stay."""
+
+    def masked(part: Column) -> Column:
+        without_numbers = F.regexp_replace(part, r"(?<![\p{L}_@#0-9])[0-9]+", "?")
+        return F.when(part.startswith("'"), "?").when(part.rlike(r'\A["\[]'), part).otherwise(without_numbers)
+
+    parts = F.regexp_extract_all(text, F.lit(_QUOTED_OR_BARE), 0)
+    spaced = F.regexp_replace(F.array_join(F.transform(parts, masked), ""), r"[ \t\r\n]+", " ")
+    return F.lower(F.trim(F.regexp_replace(spaced, r"\?(?: ?, ?\?)++", "?")))

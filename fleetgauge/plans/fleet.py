@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import fleet_checks, polls
+from fleetgauge.operators import failover, fleet_checks, polls
 from fleetgauge.operators.fleet_checks import PRODUCTION_SERVERS
 from fleetgauge.operators.jobs import failed_jobs
 from fleetgauge.plans.defaults import AS_OF
@@ -79,3 +79,9 @@ def snapshots_on_secondaries(
 def io_stalls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The average I/O stall of every database file, each server's worst first."""
     return polls.io_stalls(Telemetry(spark, data_dir).polls)
+
+
+def failover_readiness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Before a planned failover: the databases, logins and jobs that each secondary lacks, and its primary's work."""
+    tables = Telemetry(spark, data_dir)
+    return failover.failover_readiness(tables.polls, tables.principals, tables.jobs, tables.sessions)

@@ -1,6 +1,6 @@
 """The results of the fleet checks, in DuckDB's SQL."""
 
-from fleetgauge.plans.shared_sql import CONTROL_ROWS, DATABASES, NEWEST_POLLS, RUNS, rounded
+from fleetgauge.plans.shared_sql import CONTROL_ROWS, DATABASES, NEWEST_POLLS, RUNS, SESSION_JOB, rounded
 
 _NOW = "TIMESTAMP '2024-01-31'"
 _FILES = "files AS (SELECT server_name, unnest(database_files, recursive := true) FROM polls)"
@@ -79,3 +79,31 @@ FROM (SELECT server_name, database_id, file_id, name AS database_name,
              {rounded("io_stalls", "1 + total_io", 10, 1)} AS avg_io_stall_ms
       FROM files LEFT JOIN dbs USING (server_name, database_id))
 """
+
+FAILOVER_READINESS = f"""
+WITH {NEWEST_POLLS}, {DATABASES}, {CONTROL_ROWS},
+replicas AS (
+    SELECT s.server_name AS secondary_server, s.g.name AS group_name, min(p.server_name) AS primary_server
+    FROM (SELECT server_name, unnest(availability_groups) AS g FROM polls) s
+    JOIN polls p ON lower(p.server_name) = lower(s.g.primary_replica) AND lower(p.server_name) != lower(s.server_name)
+    GROUP BY ALL),
+logins AS (SELECT *, lower(principal_name) AS name FROM security_principals WHERE database_id = 0),
+work AS (
+    SELECT server_name AS primary_server, sampled_at, count(DISTINCT {SESSION_JOB}) AS jobs,
+           count(DISTINCT session_id) FILTER (is_user_process AND open_tran_count > 0) AS sessions
+    FROM session_samples GROUP BY server_name, sampled_at
+    QUALIFY sampled_at = max(sampled_at) OVER (PARTITION BY server_name))
+SELECT r.*,
+       (SELECT count(*) FROM dbs d WHERE server_name = r.primary_server AND database_id > 4
+        AND source_database_id IS NULL AND lower(name) NOT IN (
+            SELECT lower(name) FROM dbs WHERE server_name = r.secondary_server)) AS missing_databases,
+       (SELECT count(*) FROM logins l WHERE server_name = r.primary_server AND principal_type = 'S' AND name != 'sa'
+        AND name NOT LIKE '##%' AND NOT EXISTS (
+            FROM logins o WHERE o.server_name = r.secondary_server AND o.name = l.name
+            AND o.sid IS NOT DISTINCT FROM l.sid)) AS missing_logins,
+       (SELECT count(DISTINCT lower(detail01)) FROM controls WHERE server_name = r.primary_server
+        AND lower(subject) = 'ag_job' AND lower(detail01) NOT IN (
+            SELECT lower(job_name) FROM agent_jobs WHERE server_name = r.secondary_server)) AS missing_jobs,
+       sampled_at AS active_at, coalesce(jobs, 0) AS running_jobs, coalesce(sessions, 0) AS open_sessions
+FROM replicas r LEFT JOIN work USING (primary_server)
+"""

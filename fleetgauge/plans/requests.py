@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import deltas, requests, tasks
+from fleetgauge.operators import deltas, requests, tasks, workload
 from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
@@ -63,3 +63,9 @@ def tempdb_usage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The tempdb pages that each request or idle session has taken and still holds."""
     tables = Telemetry(spark, data_dir)
     return tasks.tempdb_usage(tables.sessions, tables.requests)
+
+
+def workload_by_client(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Who causes each server's load, by login, host and module, and which module blocks them most."""
+    tables = Telemetry(spark, data_dir)
+    return workload.workload_by_client(tables.requests, tables.sessions, tables.batches, tables.objects)

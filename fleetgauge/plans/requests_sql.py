@@ -160,3 +160,30 @@ SELECT {REQUEST},
            AS tempdb_current
 FROM sessions LEFT JOIN requests USING ({SESSION}) LEFT JOIN sums USING ({REQUEST})
 """
+
+WORKLOAD_BY_CLIENT = f"""
+WITH {REQUESTS}, {SESSIONS}, {BATCHES},
+running AS (SELECT r.*, module FROM requests r LEFT JOIN batches USING (server_name, sql_handle)),
+firsts AS (
+    SELECT {SAMPLE}, session_id AS blocking_session_id, first(module ORDER BY request_id) AS blocker
+    FROM running GROUP BY ALL),
+runs AS (
+    SELECT server_name, max(r.cpu_time) AS cpu, max(r.logical_reads) AS reads, max(r.writes) AS written,
+           last(lower(rtrim(login_name, ' ')) ORDER BY sampled_at) AS login_name,
+           last(lower(rtrim(host_name, ' ')) ORDER BY sampled_at) AS host_name,
+           last(module ORDER BY sampled_at) AS module, count(*) FILTER (blocked) AS held_up,
+           list(blocker) FILTER (blocked AND blocker IS NOT NULL) AS blockers
+    FROM running r JOIN sessions USING ({SESSION}) LEFT JOIN firsts USING ({SAMPLE}, blocking_session_id)
+    WHERE is_user_process AND NOT is_collector GROUP BY server_name, session_id, request_id, start_time),
+clients AS (
+    SELECT server_name, login_name, host_name, module, count(*) AS executions, sum(cpu)::BIGINT AS cpu_time,
+           sum(reads)::BIGINT AS logical_reads, sum(written)::BIGINT AS writes,
+           sum(held_up)::BIGINT AS blocked_sightings, flatten(list(blockers)) AS blockers
+    FROM runs GROUP BY ALL)
+SELECT * EXCLUDE (blockers),
+       (SELECT name FROM unnest(blockers) b(name) GROUP BY name ORDER BY count(*) DESC, name LIMIT 1) AS blocker_module,
+       cpu_time / nullif(sum(cpu_time) OVER (PARTITION BY server_name), 0) AS cpu_share,
+       row_number() OVER (PARTITION BY server_name
+           ORDER BY cpu_time DESC, login_name NULLS FIRST, host_name NULLS FIRST, module NULLS FIRST)::INT AS position
+FROM clients
+"""
