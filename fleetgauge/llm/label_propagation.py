@@ -40,7 +40,8 @@ def _first_placement(nodes: DataFrame, shards: int) -> tuple[DataFrame, list[int
     lot = F.when(F.col("weight") > total / n_lots, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(n_lots)))
     lotted = nodes.withColumn("lot", lot)
     lightest, chosen = [(0, shard) for shard in range(shards)], []
-    for weight, number in sorted(lotted.groupBy("lot").sum("weight").select("sum(weight)", "lot").collect(), reverse=True):
+    lots = lotted.groupBy("lot").agg(F.sum("weight").alias("weight")).select("weight", "lot").collect()
+    for weight, number in sorted(lots, reverse=True):
         load, shard = lightest[0]
         heapq.heapreplace(lightest, (load + weight, shard))
         chosen.append((number, shard))
@@ -48,18 +49,35 @@ def _first_placement(nodes: DataFrame, shards: int) -> tuple[DataFrame, list[int
     return placed.drop("lot"), [load for load, _ in sorted(lightest, key=lambda entry: entry[1])]
 
 
-def _is_open(source: Column, target: Column, shards: int, number: int) -> Column:
-    """Between two shards, a pass allows one direction only, so that neighbours never swap places."""
-    ahead = 2 * F.pmod(target - source, F.lit(shards))
-    forwards = (ahead < shards) | ((ahead == shards) & (source < target))
-    return forwards == (number % 2 == 0)
+def _is_open(source: Column, best: Column, shards: int, number: int) -> Column:
+    """Whether a pass allows a move. Were all allowed at once, neighbours would swap places or chase each other.
+
+    In every other pass, nodes only go to a neighbour with more links, so hubs stay and gather their own. In those
+    between, any node may move, but in one direction only between two shards.
+    """
+    if number % 2 == 0:
+        return best["has_senior"]
+    ahead = 2 * F.pmod(best["target"] - source, F.lit(shards))
+    forwards = (ahead < shards) | ((ahead == shards) & (source < best["target"]))
+    return forwards == (number % 4 == 1)
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each link from both ends, with whether the neighbour is the senior: by its number of links, then by its id."""
+    ends = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
+    links = carried_over(links.where("node != neighbour").selectExpr(ends, "strength"))
+    degrees = links.groupBy("node").count()
+    own = join_summary(links, degrees.toDF("node", "own"), ["node"])
+    both = join_summary(own, degrees.toDF("neighbour", "theirs"), ["neighbour"])
+    return carried_over(both.selectExpr(*links.columns, "array(theirs, neighbour) > array(own, node) AS is_senior"))
 
 
 def _requests(placed: DataFrame, links: DataFrame, shards: int, number: int) -> DataFrame:
     """The placement with a ``request`` for each node that would gain by moving: its target, urgency and lot."""
-    neighbours = links.join(placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target")), "neighbour")
-    pulls = neighbours.groupBy("node", "target").agg(F.sum("strength").alias("pull"))
-    pulled = placed.join(pulls.groupBy("node").agg(F.collect_list(F.struct("pull", "target")).alias("pulls")), "node")
+    neighbours = links.join(placed.selectExpr("node AS neighbour", "shard AS target"), "neighbour")
+    pull = F.struct(F.sum("strength").alias("pull"), F.bool_or("is_senior").alias("has_senior"), "target")
+    pulls = neighbours.groupBy("node", "target").agg(pull.alias("pull"))
+    pulled = placed.join(pulls.groupBy("node").agg(F.collect_list("pull").alias("pulls")), "node")
     source = F.col("shard")
     at_home = F.get(F.filter("pulls", lambda one: one["target"] == source), 0)["pull"]
     best = F.array_max("pulls")
@@ -71,7 +89,7 @@ def _requests(placed: DataFrame, links: DataFrame, shards: int, number: int) ->
         F.least(F.greatest(urgency, F.lit(0)), F.lit(URGENCY_CLASSES - 1)).alias("urgency"),
         F.pmod(F.xxhash64("node", F.lit(number)), F.lit(MAX_SHARDS // shards)).alias("lot"),
     )
-    wanted = (gain > 0) & _is_open(source, best["target"], shards, number)
+    wanted = (gain > 0) & _is_open(source, best, shards, number)
     return pulled.select("node", "weight", "shard", F.when(wanted, request).alias("request"))
 
 
@@ -110,8 +128,7 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, balance: Balance = Bala
     ``strength``; their direction does not matter, repeats add up, and loops and links to no node count for nothing.
     """
     nodes = carried_over(nodes.select("node", "weight"))
-    both_ways = "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-    links = carried_over(links.where("node != neighbour").selectExpr(both_ways, "strength"))
+    links = _both_ways(links)
     start, loads = _first_placement(nodes, balance.shards)
     placed = start
     for number in range(balance.passes):
