@@ -37,7 +37,9 @@ def parcels(records: np.ndarray, targets: np.ndarray, sender: int) -> pa.Table:
     packed = len(raw) >= PACKING_RECORDS * len(starts)
     if packed:
         compress = zstandard.ZstdCompressor(level=1).compress
-        payload = pa.array([compress(raw[start:end].T.tobytes()) for start, end in zip(starts, bounds[1:])], pa.binary())
+        payload = pa.array(
+            [compress(raw[start:end].T.tobytes()) for start, end in zip(starts, bounds[1:])], pa.binary()
+        )
     else:
         offsets = (bounds * records.itemsize).astype(np.int32)
         payload = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw)])

@@ -81,8 +81,7 @@ def _hash_texts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _grams(texts: DataFrame, width: int, name: str) -> DataFrame:
     """Two columns, an id and a text, with the text turned into the hashes of its word n-grams."""
-    id_type = texts.schema[0].dataType.simpleString()
-    return texts.mapInArrow(partial(_hash_texts, width), f"id {id_type}, grams array<long>").toDF(texts.columns[0], name)
+    return texts.mapInArrow(partial(_hash_texts, width), "id long, grams array<long>").toDF(texts.columns[0], name)
 
 
 def _seeds(corpus: DataFrame, n_texts: int, wordings: DataFrame, matching: Matching) -> DataFrame:
@@ -102,7 +101,8 @@ def _seeds(corpus: DataFrame, n_texts: int, wordings: DataFrame, matching: Match
 
 def _passages(corpus: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
     """Where to align: the seeds say where the item would begin, and a passage leaves its length free on both sides."""
-    hits = corpus.select("doc_id", F.posexplode("grams").alias("position", "gram")).join(broadcast_if_few(seeds), "gram")
+    grams = corpus.select("doc_id", F.posexplode("grams").alias("position", "gram"))
+    hits = grams.join(broadcast_if_few(seeds), "gram")
     item_words = F.col("n_grams") + (matching.seed_words - 1)
     zone = F.floor((F.col("position") - F.col("place")) / item_words)
     found = hits.groupBy("doc_id", "wording", "n_grams").agg(

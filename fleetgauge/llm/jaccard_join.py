@@ -40,7 +40,9 @@ class JaccardJoin:
     many documents have that set (``copies``).
     """
 
-    def __init__(self, documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS) -> None:
+    def __init__(
+        self, documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+    ) -> None:
         self._similarity = similarity
         chunks = Chunks(one_per_id(texts_of(documents)))
         counts = chunks.count_keys(lambda chunk: joined([similarity.shingles(text) for text in chunk.texts]))
@@ -96,7 +98,9 @@ class JaccardJoin:
         similarity = self._similarity
         seats = self._blocks.select("doc_id", "copies", "block").join(self._tiles(), "block")
         seats = seats.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        filled = seats.drop("partner").join(self._sets.where("digest IS NOT NULL").select("doc_id", "shingles"), "doc_id")
+        filled = seats.drop("partner").join(
+            self._sets.where("digest IS NOT NULL").select("doc_id", "shingles"), "doc_id"
+        )
         return filled.groupBy("low", "high").applyInArrow(lambda tile: compare(similarity, tile), schema)
 
     def pairs(self) -> DataFrame:

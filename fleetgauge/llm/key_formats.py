@@ -100,8 +100,8 @@ def _pem_key(block: str) -> str | None:
 
 def _signed_token(token: str) -> str | None:
     header, claims, signature = map(_from_base64, token.split("."))
-    algorithm = str(json.loads(header).get("alg"))
-    return "jwt" if len(signature) in SIGNATURE_SIZES.get(algorithm, ()) and isinstance(json.loads(claims), dict) else None
+    sizes = SIGNATURE_SIZES.get(str(json.loads(header).get("alg")), ())
+    return "jwt" if len(signature) in sizes and isinstance(json.loads(claims), dict) else None
 
 
 def _basic_credentials(header: str) -> str | None:

@@ -41,7 +41,9 @@ def _digits(value: Column) -> Column:
 
 
 def _octets_fit(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
+    return F.forall(
+        F.split(value, r"\."), lambda part: part.rlike(r"^0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$")
+    )
 
 
 def _passes_luhn(value: Column) -> Column:

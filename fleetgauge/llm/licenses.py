@@ -116,7 +116,8 @@ def scan_licenses(
 
     texts = one_per_id(texts_of(documents))
     index = _band_keys(known, ["template", "reach"], PIECE, 1, bands, rows_per_band).drop("position").distinct()
-    collisions = _band_keys(texts, ["doc_id"], WINDOW, STRIDE, bands, rows_per_band).join(broadcast_if_few(index), "key")
+    windows = _band_keys(texts, ["doc_id"], WINDOW, STRIDE, bands, rows_per_band)
+    collisions = windows.join(broadcast_if_few(index), "key")
     zone = (F.col("position") / F.col("reach")).cast("int")
     candidates = checkpointed(collisions.select("doc_id", "template", zone.alias("zone")).distinct())
     verified = _verified(candidates, texts, known, containment)

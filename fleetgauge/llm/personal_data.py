@@ -81,7 +81,9 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def train_span_model(candidates: DataFrame) -> SpanModel:
     """Fit the reliabilities and the classifier to all candidates of a corpus."""
-    combinations = sorted(candidates.select(F.inline("candidates")).groupBy("kind", "votes", "traits").count().collect())
+    combinations = sorted(
+        candidates.select(F.inline("candidates")).groupBy("kind", "votes", "traits").count().collect()
+    )
     reliabilities, weights = {}, {}
     for kind in KINDS:
         if rows := [row for row in combinations if row.kind == kind.name]:
@@ -98,7 +100,8 @@ def _without_nested(spans: Column) -> Column:
     """Put the spans in order, and drop the added ones that lie inside another."""
 
     def outer_first(one: Column, other: Column) -> Column:
-        return F.when(one["start"] != other["start"], one["start"] - other["start"]).otherwise(other["end"] - one["end"])
+        later = one["start"] - other["start"]
+        return F.when(later != 0, later).otherwise(other["end"] - one["end"])
 
     def outermost(ordered: Column, ends: Column) -> Column:
         return F.filter(ordered, lambda span, at: span["base"] | (span["end"] > ends[at]))
@@ -113,7 +116,9 @@ def classify_spans(candidates: DataFrame, model: SpanModel, threshold: float = 0
     def scored(candidate: Column) -> Column:
         return candidate.withField("probability", model.probability(candidate)).dropFields("votes", "traits")
 
-    accepted = F.filter(F.transform("candidates", scored), lambda span: span["base"] | (span["probability"] > threshold))
+    accepted = F.filter(
+        F.transform("candidates", scored), lambda span: span["base"] | (span["probability"] > threshold)
+    )
     return candidates.select("doc_id", _without_nested(accepted).alias("spans"))
 
 

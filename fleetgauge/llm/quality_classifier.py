@@ -102,9 +102,13 @@ def pool_by_site(judged: DataFrame) -> DataFrame:
 
     # However large a path is, it tells about its host no more than ``path_strength`` documents would.
     credited = path_strength / (n + path_strength)
-    hosts = checkpointed(paths.groupBy("host").agg(F.sum(credited * n).alias("n"), F.sum(credited * total).alias("total")))
+    hosts = checkpointed(
+        paths.groupBy("host").agg(F.sum(credited * n).alias("n"), F.sum(credited * total).alias("total"))
+    )
     host_strength = _prior_strength(hosts, [], noise)
-    hosts = hosts.select("host", (n + host_strength).alias("host_n"), (total + host_strength * mean).alias("host_total"))
+    hosts = hosts.select(
+        "host", (n + host_strength).alias("host_n"), (total + host_strength * mean).alias("host_total")
+    )
 
     sited = join_summary(judged, join_summary(paths, hosts, ["host"]), ["host", "path"])
     other_paths = (F.col("host_total") - credited * total) / (F.col("host_n") - credited * n)

@@ -71,7 +71,9 @@ class _Inquiry:
         for at in range(0, len(self.phrases), SLICE_PHRASES):
             some = self.phrases[at : at + SLICE_PHRASES]
             contexts = self.parsing.contexts(parse.data, parse.triggers[some])
-            found, of = self.parsing.distinct_entries(contexts, parse.first[some], parse.last[some], parse.doc_ids[some])
+            found, of = self.parsing.distinct_entries(
+                contexts, parse.first[some], parse.last[some], parse.doc_ids[some]
+            )
             numbers.append(of + sum(map(len, entries)))
             entries.append(found)
         return joined(entries, self.parsing.entry), joined(numbers, np.int64)
@@ -80,9 +82,12 @@ class _Inquiry:
         """For each byte of the data, whether the string from there also starts in a document with a smaller id."""
         parsing, parse = self.parsing, self.parse
 
-        def inherited(verdicts: np.ndarray, entries: np.ndarray, numbers: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        def inherited(
+            verdicts: np.ndarray, entries: np.ndarray, numbers: np.ndarray, doc_ids: np.ndarray
+        ) -> np.ndarray:
             is_later = doc_ids > entries["doc_id"][numbers]
-            return verdicts[numbers] | parsing.leads(entries["first"][numbers], entries["last"][numbers]) & is_later[:, None]
+            all_leads = parsing.leads(entries["first"][numbers], entries["last"][numbers])
+            return verdicts[numbers] | (all_leads & is_later[:, None])
 
         of_entries = np.zeros((len(self.entries), parsing.reach + 1), bool)
         of_entries[answers["number"]] = np.unpackbits(answers["leads"], axis=1, count=parsing.reach + 1)

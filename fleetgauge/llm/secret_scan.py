@@ -26,13 +26,17 @@ CANDIDATE_PATTERNS = {
 
 
 def _span(match: Column, kind: Column, base: bool) -> Column:
-    return F.struct(match["start"].alias("start"), match["end"].alias("end"), kind.alias("kind"), F.lit(base).alias("base"))
+    return F.struct(
+        match["start"].alias("start"), match["end"].alias("end"), kind.alias("kind"), F.lit(base).alias("base")
+    )
 
 
 def _base_spans(kind: str, text: Column) -> Column:
     found = matches(text, BASE_PATTERNS[kind])
     if kind == "assign":
-        found = F.filter(found, lambda one: F.length(F.regexp_extract(one["value"], ASSIGNMENT, 1)) >= MIN_ASSIGNED_CHARS)
+        found = F.filter(
+            found, lambda one: F.length(F.regexp_extract(one["value"], ASSIGNMENT, 1)) >= MIN_ASSIGNED_CHARS
+        )
     return F.transform(found, lambda match: _span(match, F.lit(kind), base=True))
 
 

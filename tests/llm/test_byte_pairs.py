@@ -17,7 +17,9 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 def test_ids_match_tiktoken_and_decode_to_the_text(spark, corpus):
     encode = tokenizer(Vocabulary.load()).encode_ordinary
     ids = {doc_id: encode(text) for doc_id, text in corpus.texts.items()}
-    expected = {key: (len(ids[key]), sha256(",".join(map(str, ids[key]))), sha256(t)) for key, t in corpus.texts.items()}
+    expected = {
+        key: (len(ids[key]), sha256(",".join(map(str, ids[key]))), sha256(t)) for key, t in corpus.texts.items()
+    }
     result = queries.byte_pair_round_trip(spark, corpus.folder)
     assert by_id(result, "n_tokens", "ids_sha256", "decoded_sha256") == expected
 

@@ -14,7 +14,9 @@ from tests.llm.corpora import by_id, documents_of, prose
 def expected_groups(texts, width, percent):
     pairs = list(brute_force.similar_pairs(texts, width, percent))
     components, links = brute_force.components(list(texts), pairs), Counter(end for pair in pairs for end in pair)
-    return {key: (len(brute_force.shingle_set(text, width)), components[key], links[key]) for key, text in texts.items()}
+    return {
+        key: (len(brute_force.shingle_set(text, width)), components[key], links[key]) for key, text in texts.items()
+    }
 
 
 def test_groups_match_brute_force(spark, corpus):

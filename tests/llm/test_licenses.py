@@ -16,7 +16,9 @@ def normal(text):
 def test_notices_match_a_plain_search(spark, corpus):
     wordings = [(name, normal(wording)) for name, some in TEMPLATES.items() for wording in some]
     texts = {doc_id: normal(text) for doc_id, text in corpus.texts.items()}
-    expected = {key: ",".join(sorted({name for name, words in wordings if words in text})) for key, text in texts.items()}
+    expected = {
+        key: ",".join(sorted({name for name, words in wordings if words in text})) for key, text in texts.items()
+    }
     assert by_id(queries.license_scan(spark, corpus.folder), "licenses") == expected
     assert len(set(expected.values())) > 4
 
@@ -24,7 +26,9 @@ def test_notices_match_a_plain_search(spark, corpus):
 def test_every_template_is_retrieved_at_every_offset_and_told_from_its_kin(spark):
     wordings = [(name, wording) for name, some in TEMPLATES.items() for wording in some]
     cases = [(*wording, before, after) for wording in wordings for before in range(9) for after in (0, 1, 2, 3, 20)]
-    texts = [f"{prose(at, before)}\n{text.upper()} {prose(-at, after)}" for at, (_, text, before, after) in enumerate(cases)]
+    texts = [
+        f"{prose(at, before)}\n{text.upper()} {prose(-at, after)}" for at, (_, text, before, after) in enumerate(cases)
+    ]
     found = by_id(scan_licenses(documents_of(spark, texts)), "notices")
     for at, (name, _, before, _) in enumerate(cases):
         assert [(each.license, each.containment, each.first_word) for each in found[at]] == [(name, 1, before)]

@@ -44,7 +44,9 @@ def checked_spans(spark, corpus):
     for doc_id, text in corpus.texts.items():
         *figures, spans = result[doc_id]
         base = base_spans(text)
-        assert figures == [*(sum(span.startswith(kind) for span in base) for kind in BASE), sha256(",".join(base))], text
+        assert figures == [
+            *(sum(span.startswith(kind) for span in base) for kind in BASE), sha256(",".join(base))
+        ], text
         assert set(base) <= set(spans.split(","))
         added += set(spans.split(",")) - {"", *base}
     return added

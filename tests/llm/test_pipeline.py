@@ -9,7 +9,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     shouted = [prose(seed, 100).upper() for seed in range(300, 340)]
     item, leaky = prose(500, 30), prose(501, 40)
     # The password is made up for the test.
-    planted = [None, "too short", clean[0], f"{clean[1]} and more", f"{prose(502, 50)} {item}", f"{leaky} password=abcd1234"]
+    planted = [
+        None, "too short", clean[0], f"{clean[1]} and more", f"{prose(502, 50)} {item}", f"{leaky} password=abcd1234"
+    ]
     texts = [*clean, *shouted, *planted]
     corpus = Corpus.write(
         tmp_path,

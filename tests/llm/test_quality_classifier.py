@@ -16,7 +16,9 @@ def test_accuracy_on_held_out_labels(spark, corpus, training_rows):
     kept = by_id(scored, "kept")
     assert kept.keys() == corpus.texts.keys()
     for quality, least in ((1, 0.97), (0, 0.8)):
-        held_out = [row["doc_id"] for row in corpus.rows("labels") if row["doc_id"] % 3 == 0 and row["quality"] == quality]
+        held_out = [
+            row["doc_id"] for row in corpus.rows("labels") if row["doc_id"] % 3 == 0 and row["quality"] == quality
+        ]
         assert sum(kept[doc_id] == quality for doc_id in held_out) >= least * len(held_out)
 
 
@@ -32,7 +34,9 @@ def test_shrunken_rates_lie_closer_to_the_truth_than_raw_ones(spark):
         for path in range(8):
             rate = truth[str(host), str(path)] = draw.betavariate(20 * level, 20 * (1 - level))
             rows += [(str(host), str(path), float(draw.random() < rate)) for _ in range(draw.choice([1, 3, 30]))]
-    sites = judged(spark, rows).groupBy("host", "path").agg(F.avg("verdict"), F.avg("path_quality"), F.avg("host_quality"))
+    sites = judged(spark, rows).groupBy("host", "path").agg(
+        F.avg("verdict"), F.avg("path_quality"), F.avg("host_quality")
+    )
     estimates = sites.collect()
     raw, shrunken, by_host = (sum((row[at] - truth[row[:2]]) ** 2 for row in estimates) for at in (2, 3, 4))
     assert shrunken < raw / 3

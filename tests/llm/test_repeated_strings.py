@@ -26,7 +26,8 @@ def test_removal_matches_brute_force_with_one_shuffle_of_the_texts(spark, corpus
 
 
 @pytest.mark.parametrize(
-    ("length", "common_trigger", "chunk_bytes"), [(50, 50_000, 1 << 20), (50, 2, 1_500), (10, 5, 20_000), (23, 0, 9_000)]
+    ("length", "common_trigger", "chunk_bytes"),
+    [(50, 50_000, 1 << 20), (50, 2, 1_500), (10, 5, 20_000), (23, 0, 9_000)],
 )
 def test_spliced_and_periodic_texts(spark, length, common_trigger, chunk_bytes):
     draw = random.Random(11)
