@@ -29,7 +29,7 @@ def schemas(objects: DataFrame) -> DataFrame:
 
 
 def with_module(rows: DataFrame, objects: DataFrame, key: list[str] = BATCH) -> DataFrame:
-    """Add ``module``, the 'schema.object' with the rows' ``database_id`` and ``object_id``. ``key`` tells rows apart."""
+    """Add ``module``, the 'schema.object' of ``database_id`` and ``object_id``. ``key`` tells the rows apart."""
     return look_up(rows, objects.select(*OBJECT, qualified_name().alias("module")), OBJECT, key)
 
 
@@ -55,7 +55,8 @@ def with_owner(rows: DataFrame, objects: DataFrame, *partition_ids: str, otherwi
     index_names = F.map_from_arrays("index_list.index_id", "index_list.name").alias("index_names")
     names = objects.select(*DATABASE, F.col("object_id").alias("_owner_id"), "schema_name", "object_name", index_names)
     owner = F.struct("schema_name", "object_name", "index_names").alias("owner")
-    return look_up(led, names, [*DATABASE, "_owner_id"], rows.columns).select(*rows.columns, "partition_index_id", owner)
+    named = look_up(led, names, [*DATABASE, "_owner_id"], rows.columns)
+    return named.select(*rows.columns, "partition_index_id", owner)
 
 
 def with_page_owner(rows: DataFrame, objects: DataFrame) -> DataFrame:

@@ -20,14 +20,16 @@ _PAIR = ["secondary_server", "primary_server"]
 def _replicas(polls: DataFrame) -> DataFrame:
     """Each secondary's groups, with their primary as it spells itself."""
     newest = newest_polls(polls, "availability_groups")
-    spellings = newest.groupBy(F.lower("server_name").alias("primary")).agg(F.min("server_name").alias("primary_server"))
+    spellings = newest.groupBy(F.lower("server_name").alias("primary")).agg(
+        F.min("server_name").alias("primary_server")
+    )
     groups = newest.select(*SERVER, F.inline("availability_groups")).withColumn("primary", F.lower("primary_replica"))
     paired = groups.where(F.col("primary") != F.lower("server_name")).join(spellings, "primary")
     return paired.selectExpr("server_name AS secondary_server", "name AS group_name", "primary_server")
 
 
 def _missing(pairs: DataFrame, needed: DataFrame, offered: DataFrame, name: str) -> DataFrame:
-    """Per pair, how many of the primary's ``needed`` rows are not among the secondary's ``offered``. Nulls are equal."""
+    """Per pair, how many of the primary's ``needed`` rows the secondary has not ``offered``. Nulls are equal."""
     wanted = needed.withColumnRenamed("server_name", "primary_server").join(pairs, "primary_server")
     held = offered.withColumnRenamed("server_name", "secondary_server").distinct()
     return join_summary(wanted, held, held.columns, "left_anti").groupBy(_PAIR).agg(F.count("*").alias(name))

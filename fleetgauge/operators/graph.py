@@ -114,7 +114,7 @@ class Graphs:
         return self._solved(graph_kernels.follower_counts, graph_joins.follower_counts, "followers bigint")
 
     def _path_counts(self) -> DataFrame:
-        """Only walking a cycle shows how tangled it is. A task that gives up names the graph in a row without a node."""
+        """Only walking a cycle shows how tangled it is. A task that gives up returns a row without a node."""
         kernel = partial(graph_kernels.path_counts, most_walks=10 * self.task_limit)
         counts = checkpointed(self._solved(kernel, graph_joins.path_counts, "followers bigint, paths bigint"))
         tangled = counts.where("node IS NULL")

@@ -51,7 +51,7 @@ def _trees(links: DataFrame) -> DataFrame:
 
 
 def _look_back(nodes: DataFrame) -> DataFrame:
-    """Every node learns of the best ``head`` twice as far back: the start of its chain, or in a ring the lowest node."""
+    """Every node looks twice as far back for its ``head``: the start of its chain, or a ring's lowest node."""
     earlier = nodes.selectExpr("graph", "node AS jump", "struct(jump, span, head) AS earlier")
     joined = nodes.where("jump IS NOT NULL").join(earlier, ["graph", "jump"])
     theirs = F.col("earlier.head").withField("passed", F.col("earlier.head.passed") + F.col("span"))
@@ -73,7 +73,9 @@ def _chains(links: DataFrame) -> DataFrame:
     head = "struct(jump IS NOT NULL AS is_inner, node AS first, 0L AS passed) AS head"
     ranked = _doubling(linked.selectExpr(*NODE, "jump", "span", head), _look_back)
     ranked = ranked.select(*NODE, "head.first", "head.passed")
-    far_ends = ranked.groupBy("graph", "first").agg(F.expr("max_by(node, passed) AS last"), F.expr("max(passed) AS length"))
+    far_ends = ranked.groupBy("graph", "first").agg(
+        F.expr("max_by(node, passed) AS last"), F.expr("max(passed) AS length")
+    )
     return join_summary(ranked, far_ends, ["graph", "first"])
 
 
@@ -102,7 +104,9 @@ class Contraction:
         labels = solved.select(*NODE, F.col("cycle_id").alias("label"))
         inner = self._chains.where("node != last").join(labels.withColumnRenamed("node", "first"), ["graph", "first"])
         members = labels.unionByName(inner.select(labels.columns))
-        groups = members.groupBy("graph", "label").agg(F.min("node").alias("cycle_id"), F.count("*").alias("cycle_size"))
+        groups = members.groupBy("graph", "label").agg(
+            F.min("node").alias("cycle_id"), F.count("*").alias("cycle_size")
+        )
         return join_summary(members, groups, ["graph", "label"]).drop("label")
 
     def counts(self, solved: DataFrame) -> DataFrame:
@@ -120,6 +124,7 @@ class Contraction:
         def between(name: str) -> Column:
             return F.expr(f"at_first.{name} + (at_last.{name} - at_first.{name}) div length * passed AS {name}")
 
-        inner = self._chains.where("node != last").join(at("first"), ["graph", "first"]).join(at("last"), ["graph", "last"])
+        inner = self._chains.where("node != last")
+        inner = inner.join(at("first"), ["graph", "first"]).join(at("last"), ["graph", "last"])
         in_trees = self._trees.select(*NODE, *((F.col("size") - 1).alias(name) for name in names))
         return ends.union(inner.select(*NODE, *map(between, names))).union(in_trees).where("followers > 0")

@@ -34,13 +34,17 @@ def reach(links: DataFrame) -> DataFrame:
 
     def onward(walks: DataFrame, steps: DataFrame) -> DataFrame:
         stepped = walks.join(steps, NODE)
-        return stepped.selectExpr("graph", "origin", "target AS node", "distance + length AS distance", "true AS is_new")
+        return stepped.selectExpr(
+            "graph", "origin", "target AS node", "distance + length AS distance", "true AS is_new"
+        )
 
     def advanced() -> DataFrame:
         known = seen.withColumn("is_new", F.lit(False))
         offers = known.unionByName(onward(seen.where("is_new"), single_steps)).unionByName(onward(seen, shortcuts))
         improved = F.expr("NOT min(distance) <=> min(if(is_new, NULL, distance)) AS is_new")
-        return carried_over(offers.groupBy("graph", "origin", "node").agg(F.min("distance").alias("distance"), improved))
+        return carried_over(
+            offers.groupBy("graph", "origin", "node").agg(F.min("distance").alias("distance"), improved)
+        )
 
     while True:
         seen, shortcuts = together(links.sparkSession, advanced, lambda: carried_over(_doubled(shortcuts)))
@@ -85,7 +89,7 @@ def follower_counts(links: DataFrame) -> DataFrame:
 
 
 def path_counts(links: DataFrame) -> DataFrame:
-    """Walks are merged, and spread over the cluster, by the nodes that they visited inside their current cycle group."""
+    """Walks are merged, and spread over the cluster, by the nodes they visited in their current cycle group."""
     reached = _from_every_source(links)
     members = carried_over(_cycle_groups(reached))
     steps = carried_over(

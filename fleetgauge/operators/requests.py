@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.agent import JOB_STEP_PROGRAM, job_id_of
@@ -18,9 +18,10 @@ from fleetgauge.operators.catalog import with_module
 from fleetgauge.operators.events import cpu_at_samples
 from fleetgauge.operators.plan_cache import statement_stat
 from fleetgauge.operators.samples import WithinSamples, once_by_session
-from fleetgauge.operators.skew import broadcast_if_few, look_up
+from fleetgauge.operators.skew import look_up
 from fleetgauge.operators.tasks import pending_io_by_scheduler, with_session_tasks
 from fleetgauge.parallel import together
+from fleetgauge.sources.workspace import checkpointed
 
 PAGES_PER_MB = 128
 ACTIVE_STATUSES = ("running", "runnable", "suspended")
@@ -77,19 +78,20 @@ def _blocker_places(requests: DataFrame) -> DataFrame:
     return places.withColumnRenamed("session_id", "blocker")
 
 
-def _with_program(sessions: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Jobs are looked up once per server and distinct program name of the agent, however often these were sampled."""
+def _job_names(sessions: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Only the agent's sessions meet the jobs. The others, which are most, would all share one null key."""
+    agents = sessions.where(F.col("program_name").startswith(JOB_STEP_PROGRAM))
+    running = agents.select(*SESSION, job_id_of("program_name").alias("job_id")).distinct()
+    return checkpointed(running.join(jobs.select(*JOB, "job_name"), JOB).drop("job_id"))
+
+
+def _program() -> Column:
     program_name = F.col("program_name")
-    is_job = program_name.startswith(JOB_STEP_PROGRAM)
-    steps = sessions.where(is_job).select(*SERVER, program_name.alias("step")).distinct()
-    named = steps.withColumn("job_id", job_id_of("step")).join(jobs.select(*JOB, "job_name"), JOB).drop("job_id")
-    program = (
-        F.when(is_job, fill("SQL Job = {}", "job_name"))
+    return (
+        F.when(program_name.startswith(JOB_STEP_PROGRAM), fill("SQL Job = {}", "job_name"))
         .when(program_name.startswith("SQL Server Prof"), "SQL Server Profiler")
         .otherwise(program_name)
     )
-    asking = sessions.withColumn("step", F.when(is_job, program_name))
-    return look_up(asking, broadcast_if_few(named), [*SERVER, "step"], SESSION).withColumn("program", program)
 
 
 def requests_by_cpu(
@@ -112,14 +114,14 @@ def requests_by_cpu(
         request_tempdb()["tempdb_allocations"].alias("tempdb_pages"),
         F.when(is_blocked(), F.col("blocking_session_id")).alias("blocker"),
     )
-    clients, load = together(
-        requests.sparkSession,
-        partial(_with_program, sessions.where("NOT is_collector"), jobs),
-        partial(cpu_at_samples, requests, records),
+    clients = sessions.where("NOT is_collector").select(*SESSION, "program_name", "login_name", "host_name")
+    job_names, load = together(
+        requests.sparkSession, partial(_job_names, sessions, jobs), partial(cpu_at_samples, requests, records)
     )
     ranked = (
         once_by_session(active, "request_id")
-        .join(once_by_session(clients.select(*SESSION, "program", "login_name", "host_name")), SESSION)
+        .join(once_by_session(clients), SESSION)
+        .join(job_names, SESSION, "left")
         .transform(look_up, _blocker_places(requests), [*SAMPLE, "blocker"], REQUEST)
         .join(load, SAMPLE, "left")
         .transform(WithinSamples(requests).with_position, [F.desc("cpu_time"), "session_id", "request_id"])
@@ -127,16 +129,20 @@ def requests_by_cpu(
     # Texts join last. The blocker's comes first, because few rows have one to carry through the other join.
     named = batches.withColumn("module", F.lit(None)) if objects is None else with_module(batches, objects)
     texts = named.select(*BATCH, "batch_text", "module")
-    at_blocker = ranked.select(*ranked.drop(*_TEXT_PLACE).columns, F.struct(*_TEXT_PLACE).alias("own"), "blocker_place.*")
+    at_blocker = ranked.select(
+        *ranked.drop(*_TEXT_PLACE).columns, F.struct(*_TEXT_PLACE).alias("own"), "blocker_place.*"
+    )
     of_blocker = {"blocking_statement": statement(), "blocking_module": F.col("module")}
-    blocked = look_up(at_blocker, texts, BATCH, REQUEST).withColumns(of_blocker).drop(*_TEXT_PLACE, "batch_text", "module")
+    blocked = look_up(at_blocker, texts, BATCH, REQUEST).withColumns(of_blocker).drop(
+        *_TEXT_PLACE, "batch_text", "module"
+    )
     return look_up(blocked.select("*", "own.*"), texts, BATCH, REQUEST).select(
         *REQUEST,
         "position",
         *counters,
         "tempdb_pages",
         statement().alias("statement"),
-        "program",
+        _program().alias("program"),
         "blocking_statement",
         "server_cpu",
         "sql_cpu",

@@ -83,13 +83,16 @@ class WithinSamples:
     def _with(self, rows: DataFrame, windowed: dict[str, Column], split: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if self._large is None:
             return rows.withColumns(windowed)
-        rows = checkpointed(rows)
         fitting = rows.join(self._large, SAMPLE, "left_anti").select(rows.columns)
         return fitting.withColumns(windowed).unionByName(split(in_samples(rows, self._large)))
 
+    def _ranked(self, rows: DataFrame, rank: dict[str, Column], split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Splitting a ranking reads the rows several times, so they are stored first."""
+        return self._with(rows if self._large is None else checkpointed(rows), rank, split)
+
     def with_position(self, rows: DataFrame, order: Order) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(SAMPLE).orderBy(*order))
-        return self._with(rows, {"position": position}, lambda large: numbered(large, SAMPLE, order))
+        return self._ranked(rows, {"position": position}, lambda large: numbered(large, SAMPLE, order))
 
     def with_session_number(self, rows: DataFrame) -> DataFrame:
         """Number each sample's distinct session ids from 1."""
@@ -99,7 +102,7 @@ class WithinSamples:
             return large.join(numbers, SESSION)
 
         by_id = Window.partitionBy(SAMPLE).orderBy("session_id")
-        return self._with(rows, {"session_number": F.dense_rank().over(by_id)}, split)
+        return self._ranked(rows, {"session_number": F.dense_rank().over(by_id)}, split)
 
     def with_maxima(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
         def split(large: DataFrame) -> DataFrame:

@@ -192,7 +192,9 @@ def _role_steps(principals: DataFrame) -> DataFrame:
     owners = roles.selectExpr(*DATABASE, "principal_id AS source", "true AS is_scripted")
     rooted = links.join(owners, [*DATABASE, "source"], "left").withColumn("origin", F.when(F.isnull("is_scripted"), 0))
     depths = Graphs.of(rooted, DATABASE).reach().selectExpr(*DATABASE, "node AS principal_id", "distance")
-    return roles.join(depths, PRINCIPAL, "left").select(*PRINCIPAL, F.coalesce("distance", F.lit(2**31 - 1)).alias("step"))
+    return roles.join(depths, PRINCIPAL, "left").select(
+        *PRINCIPAL, F.coalesce("distance", F.lit(2**31 - 1)).alias("step")
+    )
 
 
 def export_statements(principals: DataFrame, objects: DataFrame) -> DataFrame:
@@ -211,7 +213,9 @@ def export_statements(principals: DataFrame, objects: DataFrame) -> DataFrame:
         (grant_scripts(principals, objects), decode("class_id", class_sections), first),
         (membership_scripts(principals), F.when(F.col("is_nested"), 7).otherwise(10), first),
     ]
-    parts = [rows.select(*DATABASE, no.alias("section_no"), "script", step.alias("step")) for rows, no, step in sections]
+    parts = [
+        rows.select(*DATABASE, no.alias("section_no"), "script", step.alias("step")) for rows, no, step in sections
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

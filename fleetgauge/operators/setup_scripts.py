@@ -29,7 +29,9 @@ ORDER = ["section", "item", "position"]
 
 _BEGIN_JOB = "BEGIN TRY BEGIN TRANSACTION;"
 _END_JOB = "COMMIT; END TRY BEGIN CATCH IF @@TRANCOUNT > 0 ROLLBACK; THROW; END CATCH;\nGO"
-_MAIL_ON = "\n".join(f"EXEC sp_configure '{each}', 1; RECONFIGURE;" for each in ("show advanced options", "Database Mail XPs"))
+_MAIL_ON = "\n".join(
+    f"EXEC sp_configure '{each}', 1; RECONFIGURE;" for each in ("show advanced options", "Database Mail XPs")
+)
 _LINE_BREAK = r"\r\n|\r|\n"
 
 
@@ -126,7 +128,7 @@ def mail_statements(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def mail_script(profiles: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each server's script: mail on, then whichever profiles, accounts and links are missing, then drops as comments."""
+    """Each server's script: mail on, then the missing profiles, accounts and links, then drops as comments."""
 
     def unless_there(tables: str, script: ColumnOrName, **names: str) -> Column:
         test = " AND ".join(f"{alias}.name = {{}}" for alias in names)

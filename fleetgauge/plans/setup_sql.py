@@ -15,7 +15,9 @@ def _texts(owner: str, names: str) -> dict[str, str]:
     return {name: f"coalesce({quoted(f'{owner}.{name}::VARCHAR')}, 'NULL')" for name in names.split()}
 
 
-_JOB = _items(enabled="0", **_unicode(description="description", category_name="category", owner_login_name="owner_name"))
+_JOB = _items(
+    enabled="0", **_unicode(description="description", category_name="category", owner_login_name="owner_name")
+)
 _STEP = _items(step_id="s.step_id", **_unicode(step_name="s.step_name", subsystem="s.subsystem", command="s.command"))
 _TIMING = """enabled freq_type freq_interval freq_subday_type freq_subday_interval freq_relative_interval
     freq_recurrence_factor active_start_time active_end_time"""
@@ -30,7 +32,8 @@ WITH statements AS (
     FROM (SELECT *, unnest(schedules) AS s FROM agent_jobs)
     UNION ALL SELECT server_name, job_id, job_name, 4, 0, 'jobserver', '@server_name = N''(local)''' FROM agent_jobs)
 SELECT server_name, job_id, row_number() OVER (PARTITION BY server_name, job_id ORDER BY part, id)::INT AS position,
-       kind, 'EXEC msdb.dbo.sp_add_' || kind || ' @job_name = N' || {quoted("job_name")} || ', ' || items || ';' AS script
+       kind, 'EXEC msdb.dbo.sp_add_' || kind || ' @job_name = N' || {quoted("job_name")}
+       || ', ' || items || ';' AS script
 FROM statements
 """
 

@@ -110,7 +110,7 @@ def record_blocked_sessions(
 
 
 def backfill_blocking_history(spark: SparkSession, data_dir: DataDir, store: Store | None = None) -> DataFrame:
-    """Take a folder of samples into the collector's store in one pass, as if they had been streamed; return the history.
+    """Take a folder of samples into the collector's store in one pass, as if streamed, and return the history.
 
     Archives and live folders may overlap, and may each hold a part of a sample.
     """

@@ -20,7 +20,9 @@ _COUNTERS = "waiting_tasks_count bigint, wait_time_ms bigint, signal_wait_time_m
 
 WAIT_READINGS = AppendTable("wait_delta_stream_log", f"{_WAIT}, {_COUNTERS}", WAIT)
 # A server's previous sample may be weeks old. This index finds its hour without reading the weeks in between.
-SAMPLED_HOURS = AppendTable("wait_delta_stream_hours", "server_name string, hour timestamp_ntz", [*SERVER, "hour"], "hour")
+SAMPLED_HOURS = AppendTable(
+    "wait_delta_stream_hours", "server_name string, hour timestamp_ntz", [*SERVER, "hour"], "hour"
+)
 WAIT_DELTAS = MergeTable("wait_deltas", f"{_WAIT}, previous_at timestamp_ntz, is_new boolean, {_COUNTERS}", WAIT)
 TABLES = (WAIT_READINGS, SAMPLED_HOURS, WAIT_DELTAS)
 

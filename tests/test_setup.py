@@ -6,8 +6,12 @@ from tests.support import assert_rows, script_text
 
 
 def test_a_job_is_made_in_a_transaction_after_its_category(spark, landing, store):
-    steps = [{"step_id": 10, "step_name": "b", "subsystem": "TSQL"}, {"step_id": 9, "step_name": "", "subsystem": "TSQL"}]
-    folder = landing.land(agent_jobs=[job("it's", steps=steps, schedules=[{"schedule_id": 4, "active_start_time": 500}])])
+    steps = [
+        {"step_id": 10, "step_name": "b", "subsystem": "TSQL"}, {"step_id": 9, "step_name": "", "subsystem": "TSQL"}
+    ]
+    folder = landing.land(
+        agent_jobs=[job("it's", steps=steps, schedules=[{"schedule_id": 4, "active_start_time": 500}])]
+    )
     calls = [
         ("job", "@enabled = 0, @category_name = N'c'"),
         ("jobstep", "@step_id = 9, @step_name = N'', @subsystem = N'TSQL'"),

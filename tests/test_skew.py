@@ -93,6 +93,8 @@ def test_rows_without_a_key_are_spread_over_the_tasks(spark, rows):
 def test_a_key_with_many_rows_on_both_sides_is_spread_though_it_is_small(spark):
     users = spark.range(5_000).selectExpr("id", "if(id = 0, 'own', 'public') AS role")
     rights = spark.range(20).selectExpr("id AS right", "if(id = 0, 'unused', 'public') AS role")
-    joined = skew.join_fanning_out(users, rights, ["role"], ["id"]).select("id", "right", F.spark_partition_id()).collect()
+    joined = skew.join_fanning_out(users, rights, ["role"], ["id"]).select(
+        "id", "right", F.spark_partition_id()
+    ).collect()
     assert bag(row[:2] for row in joined) == bag((user, right) for user in range(1, 5_000) for right in range(1, 20))
     assert len({row[-1] for row in joined}) > 3

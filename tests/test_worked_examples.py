@@ -57,7 +57,9 @@ def test_ids_that_lead_nowhere_fall_through(spark, landing):
     ids = ["objid=1 hobtid=22", "objid=999 hobtid=22", "objid=999 hobtid=999", "hobtid=999"]
     texts = [*[f"keylock {each} fileid=1 pageid=30 dbid=5" for each in ids], "keylock objid=999 dbid=5"]
     folder = landing.land(
-        request_samples=[request(2, 1, tasks=[task(n, "LCK_M_X", 2**n, resource=text) for n, text in enumerate(texts)])],
+        request_samples=[
+            request(2, 1, tasks=[task(n, "LCK_M_X", 2**n, resource=text) for n, text in enumerate(texts)])
+        ],
         catalog_objects=[
             catalog_object(1, "by_id"),
             catalog_object(2, "by_partition", partition_list=[partition(22)]),
@@ -125,7 +127,9 @@ def test_pending_io_by_scheduler(spark, landing):
     pending = [(0, [5, 5]), (0, [0]), (1, []), (2, None), (None, [9])]
     tasks = [task(n, scheduler_id=scheduler, pending_io_ms=ages) for n, (scheduler, ages) in enumerate(pending)]
     folder = landing.land(request_samples=[request(1, tasks=tasks), request(2, tasks=tasks[:1])] * 2)
-    assert_rows(requests.pending_io_by_scheduler(spark, folder), "scheduler_id pending_io_tasks pending_io_ms", [(0, 5, 20)])
+    assert_rows(
+        requests.pending_io_by_scheduler(spark, folder), "scheduler_id pending_io_tasks pending_io_ms", [(0, 5, 20)]
+    )
 
 
 def test_cpu_ranking_with_clients(spark, landing):
@@ -138,12 +142,17 @@ def test_cpu_ranking_with_clients(spark, landing):
     assert_rows(
         requests.requests_by_cpu(spark, folder, clients=True),
         "position login_name host_name module blocking_module statement blocking_statement",
-        [(1, "ann", None, None, "dbo.post", None, "SELECT 1"), (2, "svc_app", "web", "dbo.post", None, "SELECT 1", None)],
+        [
+            (1, "ann", None, None, "dbo.post", None, "SELECT 1"),
+            (2, "svc_app", "web", "dbo.post", None, "SELECT 1", None),
+        ],
     )
 
 
 def test_lock_page_types(spark, landing):
-    held = [("PAGE", "1:1  "), ("RID", "1:8088:4"), ("PAGE", "1:8089"), ("EXTENT", "2:511233"), ("PAGE", ""), ("KEY", "1:1")]
+    held = [
+        ("PAGE", "1:1  "), ("RID", "1:8088:4"), ("PAGE", "1:8089"), ("EXTENT", "2:511233"), ("PAGE", ""), ("KEY", "1:1")
+    ]
     listed = [*[rows.lock(*each, entity_id=None) for each in held], rows.lock("PAGE", "1:1", request_status="CONVERT")]
     found = locks.lock_page_types(spark, landing.land(lock_samples=listed * 2))
     assert_rows(found, "file_id page_type locks waiting", [(1, "PFS", 3, 1), (1, "*", 1, 0), (2, "SGAM", 1, 0)])
@@ -171,7 +180,9 @@ def test_event_file_patterns(spark, landing):
 
 
 def test_job_run_durations(spark, landing):
-    history = [run(20240101, 0, 0, 59), run(20240101, 0, 0, 59), run(20240102, 0, 3, 1000101), run(20240103, 0, 0, 5, 1)]
+    history = [
+        run(20240101, 0, 0, 59), run(20240101, 0, 0, 59), run(20240102, 0, 3, 1000101), run(20240103, 0, 0, 5, 1)
+    ]
     listed = [job("long", run_history=history), job("steps only", run_history=history[-1:]), job("never")]
     assert_rows(
         jobs.job_run_durations(spark, landing.land(agent_jobs=listed)),
@@ -234,10 +245,14 @@ def test_sampled_statement_texts(spark, landing):
 
 
 def test_session_activity_preset(spark, landing):
-    begun = [transaction(1, -90), transaction(2, -5), transaction(3, 0, database_id=6), transaction(4, 1, database_id=7)]
+    begun = [
+        transaction(1, -90), transaction(2, -5), transaction(3, 0, database_id=6), transaction(4, 1, database_id=7)
+    ]
     holder = session(1, status="sleeping", sql_handle="h", input_buffer="BEGIN", open_trans=begun)
     stat = rows.query_stat(statement_plan="<plan/>", execution_count=2, total_elapsed_time=3_999)
-    waiting = [request(2, 1), request(2, 1, request_id=1, start_time=at(-1), end_offset=4), request(3, 2, sql_handle=None)]
+    waiting = [
+        request(2, 1), request(2, 1, request_id=1, start_time=at(-1), end_offset=4), request(3, 2, sql_handle=None)
+    ]
     folder = landing.land(
         session_samples=[holder, session(2, input_buffer="EXEC p"), session(3), session(4, status="Sleeping")] * 2,
         request_samples=waiting * 2,
@@ -256,7 +271,9 @@ def test_session_activity_preset(spark, landing):
 
 
 def test_server_health_hourly(spark, landing):
-    report = rows.event("xml_deadlock_report", '<event timestamp="2024-01-10T22:00:00.000Z"></event>', utc_offset_hours=2)
+    report = rows.event(
+        "xml_deadlock_report", '<event timestamp="2024-01-10T22:00:00.000Z"></event>', utc_offset_hours=2
+    )
     readings = [rows.cpu_record(1, 0, 5, 0), rows.cpu_record(1, 0, 5, 90), rows.cpu_record(2, 1, 5, 79)]
     folder = landing.land(
         request_samples=[request(1, None, 179.9), request(2, 1, 179.9), request(2, 2, 180)] * 2,
