@@ -26,9 +26,7 @@ def one_per_id(documents: DataFrame) -> DataFrame:
         return identified
     rivals = identified.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("row"))
     winners = rivals.groupBy("row.doc_id").agg(F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row"))
-    return identified.limit(0).unionByName(identified.join(repeated, "doc_id", "left_anti")).unionByName(
-        winners.select("row.*")
-    )
+    return without(identified, repeated).unionByName(winners.select("row.*"))
 
 
 def only(documents: DataFrame, chosen: DataFrame) -> DataFrame:

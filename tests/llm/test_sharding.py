@@ -1,4 +1,3 @@
-import random
 import zlib
 from collections import defaultdict
 
