@@ -11,7 +11,7 @@ from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.sessions import decoded_settings, is_blocked
 from fleetgauge.functions.statements import guarded_statement, statement
 from fleetgauge.functions.transactions import log_use_by_database, log_use_columns
-from fleetgauge.keys import BATCH, REQUEST, SAMPLE, SESSION
+from fleetgauge.keys import BATCH, REQUEST, SESSION
 from fleetgauge.operators.activity_options import DELTAS, FORMATTED_NUMBERS, ActivityOptions
 from fleetgauge.operators.blocked_resources import lock_wait_details
 from fleetgauge.operators.deltas import request_deltas

@@ -47,11 +47,11 @@ class Graphs:
     task_limit: int
 
     @classmethod
-    def of(cls, links: DataFrame, scope: list[str], task_limit: int = TASK_LIMIT) -> "Graphs":
+    def of(cls, links: DataFrame, scope: list[str], task_limit: int | None = None) -> "Graphs":
         """From a row per link: the ``scope`` columns that name its graph, and the bigint ``source`` and ``target``."""
         origin = F.col("origin") if "origin" in links.columns else F.lit(None)
         added = {"graph": F.struct(*scope), "origin": origin.cast("bigint"), "weight": F.lit(1).cast("bigint")}
-        return cls._measured(links.withColumns(added).drop(*scope), task_limit)
+        return cls._measured(links.withColumns(added).drop(*scope), task_limit or TASK_LIMIT)
 
     @classmethod
     def _measured(cls, links: DataFrame, task_limit: int) -> "Graphs":

@@ -1,12 +1,18 @@
-"""The jobs on a chain, a ring and a star of 100,000 links each, which no task gets whole."""
+"""The jobs on a chain, a ring and a star that no task gets whole.
+
+By default the graphs and the task limit are scaled down. ``TEST_GRAPH_LINKS=100000`` runs them at the real limit.
+"""
+
+import os
 
 import pytest
 
+from fleetgauge.operators import graph
 from fleetgauge.plans import activity, blocking, security
 from tests.rows import batch, principal, request, session
 from tests.support import Landing, assert_rows, run_cases_ahead
 
-LINKS = 100_000
+LINKS = int(os.environ.get("TEST_GRAPH_LINKS", 60))
 IDS = range(1, LINKS + 1)
 BEHIND = [
     *[("chain", each, LINKS + 1 - each) for each in IDS],
@@ -64,7 +70,9 @@ def outcomes(request, spark, landed):
         job, columns, expected = CASES[name]
         assert_rows(job(spark, landed), columns, expected)
 
-    return run_cases_ahead(request, check)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(graph, "TASK_LIMIT", min(graph.TASK_LIMIT, LINKS // 2))
+        return run_cases_ahead(request, check)
 
 
 @pytest.mark.parametrize("name", CASES)
