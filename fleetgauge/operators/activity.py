@@ -47,7 +47,7 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     graphs = cache(partial(blocking_graphs, telemetry.sessions, telemetry.requests, options.sessions))
     rows = _combined(_session_side(telemetry, options, graphs), _request_side(telemetry, options, wanted), options)
     if wanted & set(DELTAS.values()):
-        rows = _with_deltas(rows, telemetry.sessions)
+        rows = _with_deltas(rows, sample_intervals(telemetry.sessions, options.delta_seconds))
     if "blocked_session_count" in wanted:
         rows = _with_followers(rows, graphs())
     if "additional_info" in wanted:
@@ -113,8 +113,8 @@ def _with_request_value(rows: DataFrame, values: DataFrame, name: str, idle_id:
     return rows.join(per_session, SESSION, "left").withColumn(name, F.try_element_at(name, request))
 
 
-def _with_deltas(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    deltas = request_deltas(rows, sample_intervals(sessions), [name for name in DELTAS if name != "cpu_time"])
+def _with_deltas(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    deltas = request_deltas(rows, intervals, [name for name in DELTAS if name != "cpu_time"])
     packed = deltas.select(*REQUEST, F.struct(*DELTAS.values()).alias("deltas"))
     return _with_request_value(rows, packed, "deltas").select("*", "deltas.*")
 

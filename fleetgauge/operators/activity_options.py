@@ -78,6 +78,7 @@ class ActivityOptions:
     additional_info: session settings, the agent job and, with all tasks, the lock waited for.
     block_leaders: how many sessions wait behind each session, at any depth.
     deltas: what each row consumed since the server's previous sample, if it was shown there too.
+    delta_seconds: deltas go back to the latest sample that is at least so much older.
     columns: bracketed names with ``%`` and ``_`` wildcards. The key columns always come first. A column stands
         where it first fits, and a feature none of whose columns is listed or sorted by costs nothing.
     sort: bracketed names, each perhaps followed by ASC or DESC, that give ``position`` within a sample.
@@ -97,6 +98,7 @@ class ActivityOptions:
     additional_info: bool = False
     block_leaders: bool = False
     deltas: bool = False
+    delta_seconds: int = 0
     columns: str = "[%duration][sql_text][sql_command][login_name][wait_info][%]"
     sort: str = "[start_time] ASC"
     output: str = "padded"
@@ -109,6 +111,8 @@ class ActivityOptions:
             tasks=("none", "top_wait", "all"),
             output=("raw", "padded", "unpadded"),
         )
+        if self.delta_seconds < 0:
+            raise ValueError(f"delta_seconds must be 0 or more, not {self.delta_seconds}")
         if not self._listed([*KEY_TYPES, *self.available_columns()]):
             raise ValueError(f"No available column fits {self.columns!r}")
 

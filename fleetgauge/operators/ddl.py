@@ -180,5 +180,7 @@ def index_usage_report(objects: DataFrame) -> DataFrame:
             *scripts,
         )
     )
-    ranked = numbered(indexes, DATABASE, ["uses", "object_id", "index_id"])
+    order = ["uses", "object_id", "index_id"]
+    places = numbered(indexes.select(*DATABASE, *order), DATABASE, order)
+    ranked = indexes.join(places.drop("uses"), [*OBJECT, "index_id"])
     return ranked.select(*ranked.drop(*scripts).columns, *scripts)

@@ -6,6 +6,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import seconds
 from fleetgauge.keys import SAMPLE, SERVER, SESSION
 from fleetgauge.operators.skew import Order, broadcast_if_few, join_summary, numbered, with_earlier_max_in_time
 from fleetgauge.sources.workspace import checkpointed
@@ -25,10 +26,18 @@ def once_by_session(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.withColumn("_is_repeat", previous.eqNullSafe(identity)).where("NOT _is_repeat").drop("_is_repeat")
 
 
-def sample_intervals(rows: DataFrame) -> DataFrame:
-    """One row per sample, with ``previous_at``: the same server's sample before it, however long ago."""
+def sample_intervals(rows: DataFrame, least_seconds: int = 0) -> DataFrame:
+    """One row per sample, with ``previous_at``: the same server's latest sample at least so long before it."""
     samples = rows.select(SAMPLE).distinct()
-    return with_earlier_max_in_time(samples, SERVER, ["sampled_at"], F.col("sampled_at"), "previous_at")
+    if not least_seconds:
+        return with_earlier_max_in_time(samples, SERVER, ["sampled_at"], F.col("sampled_at"), "previous_at")
+    # Each sample stands on the timeline a second time, at the moment from which it is old enough.
+    old_enough = samples.withColumns(
+        {"taken": F.col("sampled_at"), "sampled_at": F.col("sampled_at") + seconds(least_seconds)}
+    )
+    timeline = samples.unionByName(old_enough, allowMissingColumns=True).withColumn("is_sample", F.isnull("taken"))
+    carried = with_earlier_max_in_time(timeline, SERVER, ["sampled_at", "is_sample"], F.col("taken"), "previous_at")
+    return carried.where("is_sample").select(*SAMPLE, "previous_at")
 
 
 def with_earlier_values(rows: DataFrame, intervals: DataFrame, ids: list[str], values: Sequence[str]) -> DataFrame:

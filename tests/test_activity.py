@@ -184,6 +184,16 @@ def test_sorting_by_a_column_that_is_not_shown(spark, busy_server):
     assert [row.position for row in latest_rows(spark, busy_server, options)] == [2, 1]
 
 
+def test_deltas_over_a_chosen_interval(spark, landing):
+    times = (0, 60, 120, 200, 240)
+    folder = landing.land(session_samples=[session(1, time, writes=time) for time in times])
+    options = ActivityOptions(
+        add_blockers=False, deltas=True, delta_seconds=120, columns="[writes_delta]", output="raw"
+    )
+    report = activity.session_activity_all_options(spark, folder, options)
+    assert_rows(report, "sampled_at writes_delta", zip(map(at, times), (None, None, 120, 140, 120)))
+
+
 def test_features_without_columns_read_nothing(spark, busy_server):
     options = replace(activity.ALL_FEATURES, add_blockers=False, columns="[status]")
     read = {

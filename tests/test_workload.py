@@ -1,7 +1,8 @@
 from fleetgauge.functions.statements import shape_of
 from fleetgauge.plans.fleet import failover_readiness
+from fleetgauge.plans.plan_cache import statement_shapes
 from fleetgauge.plans.requests import workload_by_client
-from tests.rows import at, batch, catalog_object, job, login, poll, request, session
+from tests.rows import at, batch, catalog_object, job, login, poll, query_stat, request, session
 from tests.support import assert_rows
 
 SHAPES = {
@@ -53,3 +54,11 @@ def test_what_a_secondary_lacks(spark, landing):
     assert [tuple(row) for row in failover_readiness(spark, folder).collect()] == [
         ("beta", "g", "alpha", 1, 1, 1, at(0), 0, 1)
     ]
+
+
+def test_statements_are_summed_up_by_shape(spark, landing):
+    stats = [query_stat(execution_count=2, total_worker_time=5), query_stat(plan_handle="q", total_logical_reads=1)]
+    texts = [("alpha", "a", "go 2"), ("alpha", "b", "GO 10"), ("beta", "a", "go 2"), ("beta", "b", None)]
+    batches = [batch(text, handle, server_name=server, query_stats=stats) for server, handle, text in texts]
+    shapes = statement_shapes(spark, landing.land(cached_batches=batches))
+    assert [tuple(row) for row in shapes.collect()] == [("go ?", 6, 2, 2, 9, 15, 3, "GO 10")]
