@@ -9,7 +9,6 @@ words would save some folds, but joining it back would shuffle every word of the
 import base64
 import heapq
 import os
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,13 +27,11 @@ from fleetgauge.llm.expressions import find_all, let, literal
 SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The fold takes quadratic time in the bytes of a word. Longer words get the same merges from a heap.
-FOLDED_BYTES = 256
+_PLACE_BITS = 8
+FOLDED_BYTES = 1 << _PLACE_BITS
+MAX_RANK = (1 << 31 - _PLACE_BITS) - 1
 ROWS_PER_OUTPUT = 256
 
-# While a word is folded, each piece is one number: the rank of its merge with the next piece, then its offset.
-_OFFSETS = 1 << 32
-_NO_RANK = (1 << 31) - 1
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -45,6 +42,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
+        if max(self.ranks.values()) > MAX_RANK:
+            raise ValueError(f"Ranks above {MAX_RANK} are not supported.")
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> "Vocabulary":
@@ -52,66 +51,63 @@ class Vocabulary:
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes().splitlines()
         return cls({base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, filter(None, lines))})
 
-    def encode_word(self, word: Column) -> Column:
-        """The ids of a binary word: merge the pair of lowest rank, the leftmost first, until no pair has a rank."""
-        # Spark searches a map from end to end, so the literal is cut into many small maps by a checksum of the key.
-        maps = [{} for _ in range(len(self.ranks) // 2 | 1)]
-        for piece, rank in self.ranks.items():
-            maps[zlib.crc32(piece) % len(maps)][piece.hex().upper()] = rank
-        rank_map = literal(maps, "array<map<string,int>>")
-
-        def rank_of(start: Column, end: Column) -> Column:
-            piece = F.substring(word, start + 1, end - start)
-            return rank_map[(F.crc32(piece) % len(maps)).cast("int")][F.hex(piece)]
-
-        def piece_at(start: Column, pair_end: Column) -> Column:
-            return F.coalesce(rank_of(start, pair_end), F.lit(_NO_RANK)).cast("long") * _OFFSETS + start
-
-        def offset(piece: Column) -> Column:
-            return piece.bitwiseAND(_OFFSETS - 1).cast("int")
-
-        def absorb(pieces: Column, gone: Column) -> Column:
-            def reranked(rest: Column) -> Column:
-                def update(piece: Column, at: Column) -> Column:
-                    changed = piece_at(offset(piece), offset(F.get(rest, at + 2)))
-                    return F.when((at < gone) & (at >= gone - 2), changed).otherwise(piece)
-
-                return F.transform(rest, update)
-
-            return let(F.filter(pieces, lambda _, at: at != gone), reranked)
-
-        def merge_lowest(pieces: Column, _: Column) -> Column:
-            def merged(lowest: Column) -> Column:
-                follower = F.array_position(pieces, lowest).cast("int")
-                return F.when(lowest < _NO_RANK * _OFFSETS, let(follower, partial(absorb, pieces))).otherwise(pieces)
-
-            return let(F.array_min(pieces), merged)
+    def _pair_ranks(self, codes: list[int]) -> Column:
+        """The literal rank map, for every two tokens that make up a third. Its ranks leave room for a place.
 
-        def ids(pieces: Column) -> Column:
-            ends = F.slice(pieces, 2, F.size(pieces))
-            return F.transform(ends, lambda end, at: rank_of(offset(pieces[at]), offset(end)))
-
-        size = F.length(word)
-        single_bytes = F.transform(F.sequence(F.lit(0), size), lambda at: piece_at(at, F.when(at + 2 <= size, at + 2)))
-        folded = F.aggregate(F.sequence(F.lit(2), size), single_bytes, merge_lowest, ids)
-        return let(rank_of(F.lit(0), size), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
+        Spark searches a map from end to end, so there is a small one, by left code, for each XOR of two codes.
+        """
+        maps = [{} for _ in codes]
+        for piece, rank in self.ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    maps[codes[left] ^ codes[right]][codes[left]] = rank << _PLACE_BITS
+        return literal(maps, "array<map<string,int>>").cast("array<map<int,int>>")
+
+    def merged(self, word: Column) -> Column:
+        """The ids of an array of up to ``FOLDED_BYTES`` bytes: merge the pair of lowest rank, the leftmost first.
+
+        During the fold a token stands as its code, a shuffled id, which fills the small maps evenly.
+        """
+        n_codes = 1 << max(self.ranks.values()).bit_length()
+        codes = np.random.default_rng(0).permutation(n_codes).tolist()
+        pair_ranks = self._pair_ranks(codes)
+        byte_codes = literal([codes[self.ranks[bytes([byte])]] for byte in range(256)], "array<int>")
+        code_of, id_of = literal(codes, "array<int>"), literal(np.argsort(codes).tolist(), "array<int>")
+
+        def merge_lowest(tokens: Column, size_if_still_merging: Column) -> Column:
+            def rank_and_place(left: Column, at: Column) -> Column:
+                return F.get(pair_ranks, left.bitwiseXOR(F.get(tokens, at + 1)))[left].bitwiseOR(at)
+
+            def spliced(lowest: Column, place: Column) -> Column:
+                token = F.get(code_of, F.shiftright(lowest, _PLACE_BITS))
+                rest = F.filter(tokens, lambda _, at: at != place)
+                return F.transform(rest, lambda own, at: F.call_function("if", at == place, token, own))
+
+            def if_any(lowest: Column) -> Column:
+                return F.when(lowest.isNotNull(), let(lowest.bitwiseAND(FOLDED_BYTES - 1), partial(spliced, lowest)))
+
+            shorter = let(F.array_min(F.transform(tokens, rank_and_place)), if_any)
+            return F.coalesce(F.when(F.size(tokens) == size_if_still_merging, shorter), tokens)
+
+        single_bytes = F.transform(word, lambda byte: F.get(byte_codes, byte))
+        folded = F.aggregate(F.sequence(F.size(word), F.lit(2)), single_bytes, merge_lowest)
+        return F.transform(folded, lambda code: F.get(id_of, code))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for, or null for null. An id outside the vocabulary is an error."""
         pieces = [None] * (max(self.ranks.values()) + 1)
         for piece, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(piece).decode()
-        table = literal(pieces, "array<binary>")
-        unknown = F.raise_error("An id is not in the vocabulary.")
         # Only strings can be joined in linear time. The casts leave the bytes as they are, valid UTF-8 or not.
-        strings = F.transform(ids, lambda one: F.coalesce(F.get(table, one), unknown).cast("string"))
+        table = literal(pieces, "array<binary>").cast("array<string>")
+        unknown = F.raise_error("An id is not in the vocabulary.")
+        strings = F.transform(ids, lambda one: F.coalesce(F.get(table, one), unknown))
         return F.when(ids.isNotNull(), F.concat_ws("", strings).cast("binary"))
 
 
 def _encode_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same merges in n log n time. ``ends`` and ``starts`` link the pieces, and outdated pairs are skipped."""
-    if word in ranks:
-        return [ranks[word]]
     ends = {at: at + 1 for at in range(len(word))}
     starts = {at + 1: at for at in range(len(word))}
     pairs = []
@@ -137,23 +133,35 @@ def _list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def _byte_arrays(words: pa.BinaryArray) -> pa.ListArray:
+    _, offsets, data = words.buffers()
+    values = np.frombuffer(data or b"", np.uint8).astype(np.int32)
+    return pa.ListArray.from_arrays(np.frombuffer(offsets, np.int32, len(words) + 1), values)
+
+
 def _number_words(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each batch's distinct words as they first appear. A row spells out only the words that it introduces."""
+    """Number each batch's distinct words as they first appear. A row spells out only the words that it introduces.
+
+    Words that are a token as they stand, and those too long for the fold, come with their ``ready_ids``.
+    """
+    tokens = pa.array(list(ranks), pa.binary())
     for batch in batches:
         offsets = _list_offsets(batch["words"])
         coded = batch["words"].flatten().dictionary_encode()
         distinct = coded.dictionary.cast(pa.binary())
         highest = np.maximum.accumulate(np.concatenate([[-1], coded.indices.to_numpy()], dtype=np.int32))
         known = highest[offsets] + 1
-        long_ids = [None] * len(distinct)
-        for number in np.flatnonzero(pc.binary_length(distinct).to_numpy() > FOLDED_BYTES):
-            long_ids[number] = _encode_long_word(distinct[number].as_py(), ranks)
+        ready_ids = [None] * len(distinct)
+        is_long = pc.greater(pc.binary_length(distinct), FOLDED_BYTES)
+        for number in np.flatnonzero(pc.or_(pc.is_in(distinct, tokens), is_long)):
+            word = distinct[number].as_py()
+            ready_ids[number] = [ranks[word]] if word in ranks else _encode_long_word(word, ranks)
         columns = {
             "doc_id": batch["doc_id"],
             "numbers": pa.ListArray.from_arrays(offsets, coded.indices),
             "n_known": known[:-1],
-            "new_words": pa.ListArray.from_arrays(known, distinct),
-            "long_ids": pa.ListArray.from_arrays(known, pa.array(long_ids, pa.list_(pa.int32()))),
+            "new_words": pa.ListArray.from_arrays(known, _byte_arrays(distinct)),
+            "ready_ids": pa.ListArray.from_arrays(known, pa.array(ready_ids, pa.list_(pa.int32()))),
         }
         yield from pa.table(columns).to_batches(ROWS_PER_OUTPUT)
 
@@ -180,13 +188,15 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, pattern: str
     words of any length are encoded whole. Letters and digits are those of the JVM's version of Unicode.
     """
 
-    def encoded(word: Column, long_ids: Column) -> Column:
-        return F.coalesce(long_ids, vocabulary.encode_word(word))
+    def encoded(word: Column, ready_ids: Column) -> Column:
+        return F.coalesce(ready_ids, vocabulary.merged(word))
 
     split = texts_of(documents).select("doc_id", find_all(F.col("text"), pattern).alias("words"))
     numbered = split.mapInArrow(
         partial(_number_words, vocabulary.ranks),
-        "doc_id long, numbers array<int>, n_known int, new_words array<binary>, long_ids array<array<int>>",
+        "doc_id long, numbers array<int>, n_known int, new_words array<array<int>>, ready_ids array<array<int>>",
+    )
+    folded = numbered.select(
+        "doc_id", "numbers", "n_known", F.zip_with("new_words", "ready_ids", encoded).alias("new_ids")
     )
-    folded = numbered.select("doc_id", "numbers", "n_known", F.zip_with("new_words", "long_ids", encoded).alias("new_ids"))
     return folded.mapInArrow(_spell_out, "doc_id long, ids array<int>")
