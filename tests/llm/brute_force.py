@@ -6,7 +6,7 @@ from itertools import combinations
 
 import tiktoken
 
-from fleetgauge.llm.byte_pairs import SPLIT_PATTERN, Vocabulary
+from fleetgauge.llm.byte_pairs import Vocabulary
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -71,5 +71,5 @@ def alignment_score(item: list, passage: list) -> int:
 
 
 def tokenizer(vocabulary: Vocabulary) -> tiktoken.Encoding:
-    pattern = SPLIT_PATTERN.removeprefix("(?U)")
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
