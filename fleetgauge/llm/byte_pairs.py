@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.corpus import texts_of
 from fleetgauge.llm.expressions import find_all, let, literal
 
-# The split pattern of the rank files. The flag makes white space mean what it means in Unicode.
-SPLIT_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split pattern of the rank files, with its commonest case first. The flag makes white space that of Unicode.
+SPLIT_PATTERN = r"(?U) ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The fold takes quadratic time in the bytes of a word. Longer words get the same merges from a heap.
 _PLACE_BITS = 8
 FOLDED_BYTES = 1 << _PLACE_BITS
 MAX_RANK = (1 << 31 - _PLACE_BITS) - 1
 ROWS_PER_OUTPUT = 256
+_SLOT_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
-        if max(self.ranks.values()) > MAX_RANK:
-            raise ValueError(f"Ranks above {MAX_RANK} are not supported.")
+        if sorted(self.ranks.values()) != list(range(min(len(self.ranks), MAX_RANK + 1))):
+            raise ValueError(f"Ranks must count from 0 without gaps, up to {MAX_RANK} at most.")
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> "Vocabulary":
@@ -74,10 +75,12 @@ class Vocabulary:
         pair_ranks = self._pair_ranks(codes)
         byte_codes = literal([codes[self.ranks[bytes([byte])]] for byte in range(256)], "array<int>")
         code_of, id_of = literal(codes, "array<int>"), literal(np.argsort(codes).tolist(), "array<int>")
+        # Inside a lambda, a lookup costs less than an addition with its check for overflow.
+        next_place = literal(list(range(1, FOLDED_BYTES + 1)), "array<int>")
 
         def merge_lowest(tokens: Column, size_if_still_merging: Column) -> Column:
             def rank_and_place(left: Column, at: Column) -> Column:
-                return F.get(pair_ranks, left.bitwiseXOR(F.get(tokens, at + 1)))[left].bitwiseOR(at)
+                return F.get(pair_ranks, left.bitwiseXOR(F.get(tokens, F.get(next_place, at))))[left].bitwiseOR(at)
 
             def spliced(lowest: Column, place: Column) -> Column:
                 token = F.get(code_of, F.shiftright(lowest, _PLACE_BITS))
@@ -96,14 +99,12 @@ class Vocabulary:
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for, or null for null. An id outside the vocabulary is an error."""
-        pieces = [None] * (max(self.ranks.values()) + 1)
-        for piece, rank in self.ranks.items():
-            pieces[rank] = base64.b64encode(piece).decode()
+        pieces = [base64.b64encode(piece).decode() for piece in sorted(self.ranks, key=self.ranks.get)]
         # Only strings can be joined in linear time. The casts leave the bytes as they are, valid UTF-8 or not.
         table = literal(pieces, "array<binary>").cast("array<string>")
-        unknown = F.raise_error("An id is not in the vocabulary.")
-        strings = F.transform(ids, lambda one: F.coalesce(F.get(table, one), unknown))
-        return F.when(ids.isNotNull(), F.concat_ws("", strings).cast("binary"))
+        joined = F.concat_ws("", F.transform(ids, lambda one: F.get(table, one))).cast("binary")
+        is_unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces))
+        return F.when(is_unknown, F.raise_error("An id is not in the vocabulary.")).when(ids.isNotNull(), joined)
 
 
 def _encode_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -133,37 +134,93 @@ def _list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets - offsets[0]
 
 
-def _byte_arrays(words: pa.BinaryArray) -> pa.ListArray:
+def _buffers(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' offsets, and all their bytes."""
     _, offsets, data = words.buffers()
-    values = np.frombuffer(data or b"", np.uint8).astype(np.int32)
-    return pa.ListArray.from_arrays(np.frombuffer(offsets, np.int32, len(words) + 1), values)
+    offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
+    return offsets, np.frombuffer(data or b"", np.uint8, offsets[-1])
+
+
+def _gram_slots(data: np.ndarray, size: int) -> np.ndarray:
+    """A place in the table of ``_spanning_grams`` for each run of so many bytes."""
+    slots = np.full(max(len(data) - size + 1, 0), size, np.uint32)
+    for step in range(size):
+        slots += data[step : step + len(slots)]
+        slots *= np.uint32(0x9E3779B1)
+    slots >>= 32 - _SLOT_BITS
+    return slots
+
+
+def _spanning_grams(tokens: pa.BinaryArray) -> np.ndarray:
+    """Marks every token of two or three bytes, and every four bytes in a row of a longer one."""
+    offsets, data = _buffers(tokens)
+    marked = np.zeros(1 << _SLOT_BITS, bool)
+    for size in (2, 3):
+        marked[_gram_slots(data, size)[offsets[:-1][np.diff(offsets) == size]]] = True
+    marked[_gram_slots(data, 4)] = True
+    return marked
+
+
+def _cut_at_seams(words: pa.BinaryArray, spanning: np.ndarray) -> pa.ListArray:
+    """Cut each word wherever no token can span two of its bytes. Its parts merge independently, and recur far more."""
+    offsets, data = _buffers(words)
+    is_seam = np.ones(len(data) + 1, bool)
+    for size in (2, 3, 4):
+        unspanned = ~spanning[_gram_slots(data, size)]
+        for inside in range(1, size):
+            is_seam[inside : inside + len(unspanned)] &= unspanned
+    is_seam[offsets] = True
+    seams = np.flatnonzero(is_seam).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(seams) - 1, [None, pa.py_buffer(seams), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(np.searchsorted(seams, offsets), parts)
+
+
+def _known_before(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """For things numbered as they first appear, how many distinct ones come before each offset."""
+    highest = np.concatenate([[-1], numbers.to_numpy()], dtype=np.int32)
+    return np.maximum.accumulate(highest, out=highest)[offsets] + 1
 
 
 def _number_words(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number each batch's distinct words as they first appear. A row spells out only the words that it introduces.
+    """Number the parts of each batch's distinct words as they first appear. A row spells out only its new ones.
 
-    Words that are a token as they stand, and those too long for the fold, come with their ``ready_ids``.
+    Words that are a token as they stand, and parts too long for the fold, come with their ``ready_ids``.
     """
     tokens = pa.array(list(ranks), pa.binary())
+    spanning = _spanning_grams(tokens)
     for batch in batches:
         offsets = _list_offsets(batch["words"])
-        coded = batch["words"].flatten().dictionary_encode()
-        distinct = coded.dictionary.cast(pa.binary())
-        highest = np.maximum.accumulate(np.concatenate([[-1], coded.indices.to_numpy()], dtype=np.int32))
-        known = highest[offsets] + 1
+        words = batch["words"].flatten().view(pa.binary()).dictionary_encode()
+        cut = _cut_at_seams(words.dictionary, spanning)
+        parts, part_offsets = cut.flatten().dictionary_encode(), _list_offsets(cut)
+        # A whole word that is a token is not merged, so it is kept apart from the same bytes as a part of a word.
+        is_token = np.repeat(pc.is_in(words.dictionary, tokens).to_numpy(zero_copy_only=False), np.diff(part_offsets))
+        coded = pa.array(2 * parts.indices.to_numpy() + is_token).dictionary_encode()
+        places, is_ready = np.divmod(coded.dictionary.to_numpy(), 2)
+        distinct = parts.dictionary.take(places)
+        byte_offsets, data = _buffers(distinct)
         ready_ids = [None] * len(distinct)
-        is_long = pc.greater(pc.binary_length(distinct), FOLDED_BYTES)
-        for number in np.flatnonzero(pc.or_(pc.is_in(distinct, tokens), is_long)):
+        for number in np.flatnonzero(is_ready | (np.diff(byte_offsets) > FOLDED_BYTES)):
             word = distinct[number].as_py()
-            ready_ids[number] = [ranks[word]] if word in ranks else _encode_long_word(word, ranks)
+            ready_ids[number] = [ranks[word]] if is_ready[number] else _encode_long_word(word, ranks)
+
+        known = _known_before(coded.indices, part_offsets[_known_before(words.indices, offsets)])
         columns = {
             "doc_id": batch["doc_id"],
-            "numbers": pa.ListArray.from_arrays(offsets, coded.indices),
+            "numbers": pa.ListArray.from_arrays(offsets, words.indices),
             "n_known": known[:-1],
-            "new_words": pa.ListArray.from_arrays(known, _byte_arrays(distinct)),
+            "new_words": pa.ListArray.from_arrays(known, pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32))),
             "ready_ids": pa.ListArray.from_arrays(known, pa.array(ready_ids, pa.list_(pa.int32()))),
         }
-        yield from pa.table(columns).to_batches(ROWS_PER_OUTPUT)
+        parts_by_word = pa.ListArray.from_arrays(part_offsets, coded.indices)
+        for rows in pa.table(columns).to_batches(ROWS_PER_OUTPUT):
+            yield rows.set_column(1, "numbers", _substituted(rows["numbers"], parts_by_word))
+
+
+def _substituted(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """Each row of numbers, with the list that a number names spliced in for it."""
+    taken = lists.take(numbers.flatten())
+    return pa.ListArray.from_arrays(_list_offsets(taken)[_list_offsets(numbers)], taken.flatten())
 
 
 def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +233,7 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch[start:end]
             introduced = rows["new_ids"].flatten().cast(nothing.type)
             encoded = pa.concat_arrays([nothing if restarts[start] else encoded, introduced])
-            by_word = encoded.take(rows["numbers"].flatten())
-            ids = pa.ListArray.from_arrays(_list_offsets(by_word)[_list_offsets(rows["numbers"])], by_word.flatten())
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": _substituted(rows["numbers"], encoded)})
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
