@@ -181,41 +181,58 @@ def _known_before(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(highest, out=highest)[offsets] + 1
 
 
-def _number_words(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the parts of each batch's distinct words as they first appear. A row spells out only its new ones.
+def _release_memory() -> None:
+    """A task keeps two workers alive, and their allocators would each hold on to the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _numbered(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> tuple[pa.Table, pa.ListArray]:
+    """The batch with its words as numbers, and the numbers of each word's parts. A row spells out only its new parts.
 
     Words that are a token as they stand, and parts too long for the fold, come with their ``ready_ids``.
     """
-    tokens = pa.array(list(ranks), pa.binary())
-    spanning = _spanning_grams(tokens)
-    for batch in batches:
-        offsets = _list_offsets(batch["words"])
-        words = batch["words"].flatten().view(pa.binary()).dictionary_encode()
-        cut = _cut_at_seams(words.dictionary, spanning)
-        parts, part_offsets = cut.flatten().dictionary_encode(), _list_offsets(cut)
-        # A whole word that is a token is not merged, so it is kept apart from the same bytes as a part of a word.
-        is_token = np.repeat(pc.is_in(words.dictionary, tokens).to_numpy(zero_copy_only=False), np.diff(part_offsets))
-        coded = pa.array(2 * parts.indices.to_numpy() + is_token).dictionary_encode()
-        places, is_ready = np.divmod(coded.dictionary.to_numpy(), 2)
-        distinct = parts.dictionary.take(places)
-        byte_offsets, data = _buffers(distinct)
-        ready_ids = [None] * len(distinct)
-        for number in np.flatnonzero(is_ready | (np.diff(byte_offsets) > FOLDED_BYTES)):
-            word = distinct[number].as_py()
-            ready_ids[number] = [ranks[word]] if is_ready[number] else _encode_long_word(word, ranks)
-
-        known = _known_before(coded.indices, part_offsets[_known_before(words.indices, offsets)])
-        columns = {
-            "doc_id": batch["doc_id"],
-            "numbers": pa.ListArray.from_arrays(offsets, words.indices),
-            "n_known": known[:-1],
-            "new_words": pa.ListArray.from_arrays(known, pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32))),
-            "ready_ids": pa.ListArray.from_arrays(known, pa.array(ready_ids, pa.list_(pa.int32()))),
-        }
-        parts_by_word = pa.ListArray.from_arrays(part_offsets, coded.indices)
-        for rows in pa.table(columns).to_batches(ROWS_PER_OUTPUT):
+    tokens, offsets = pa.array(list(ranks), pa.binary()), _list_offsets(batch["words"])
+    words = batch["words"].flatten().view(pa.binary()).dictionary_encode()
+    _release_memory()
+    cut = _cut_at_seams(words.dictionary, _spanning_grams(tokens))
+    _release_memory()
+    parts, part_offsets = cut.flatten().dictionary_encode(), _list_offsets(cut)
+    # A whole word that is a token is not merged, so it is kept apart from the same bytes as a part of a word.
+    is_token = np.repeat(pc.is_in(words.dictionary, tokens).to_numpy(zero_copy_only=False), np.diff(part_offsets))
+    coded = pa.array(2 * parts.indices.to_numpy() + is_token).dictionary_encode()
+    _release_memory()
+    places, is_ready = np.divmod(coded.dictionary.to_numpy(), 2)
+    distinct = parts.dictionary.take(places)
+    byte_offsets, data = _buffers(distinct)
+    ready_ids = [None] * len(distinct)
+    for number in np.flatnonzero(is_ready | (np.diff(byte_offsets) > FOLDED_BYTES)):
+        word = distinct[number].as_py()
+        ready_ids[number] = [ranks[word]] if is_ready[number] else _encode_long_word(word, ranks)
+
+    known = _known_before(coded.indices, part_offsets[_known_before(words.indices, offsets)])
+    columns = {
+        "doc_id": batch["doc_id"],
+        "numbers": pa.ListArray.from_arrays(offsets, words.indices),
+        "n_known": known[:-1],
+        "new_words": pa.ListArray.from_arrays(known, pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32))),
+        "ready_ids": pa.ListArray.from_arrays(known, pa.array(ready_ids, pa.list_(pa.int32()))),
+    }
+    return pa.table(columns), pa.ListArray.from_arrays(part_offsets, coded.indices)
+
+
+def _number_words(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the parts of each batch's distinct words as they first appear."""
+
+    def sliced(numbered: pa.Table, parts_by_word: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        for rows in numbered.to_batches(ROWS_PER_OUTPUT):
             yield rows.set_column(1, "numbers", _substituted(rows["numbers"], parts_by_word))
 
+    for batch in batches:
+        yield from sliced(*_numbered(batch, ranks))
+        _release_memory()
+
 
 def _substituted(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
     """Each row of numbers, with the list that a number names spliced in for it."""
@@ -234,6 +251,7 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             introduced = rows["new_ids"].flatten().cast(nothing.type)
             encoded = pa.concat_arrays([nothing if restarts[start] else encoded, introduced])
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": _substituted(rows["numbers"], encoded)})
+        _release_memory()
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
