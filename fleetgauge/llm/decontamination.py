@@ -133,6 +133,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     passages = _grams(only(texts, places), 1, "words").join(places, "doc_id")
     passage = F.slice("words", F.col("offset") + 1, F.col("length")).alias("passage")
     paired = passages.select("doc_id", "wording", "offset", passage).join(_grams(wordings, 1, "item"), "wording")
+    # Alignments are spread evenly wherever the leaks lie, and no task needs a second Python worker for them.
+    paired = paired.hint("rebalance")
     aligned = paired.withColumn("best", F.arrow_udf(_align_all, "score long, start long, end long")("item", "passage"))
     copy = F.struct(
         "best.score",
