@@ -45,3 +45,9 @@ def rows_of(lists: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(ordered)])
+
+
+def release_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

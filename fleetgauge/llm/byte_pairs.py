@@ -1,9 +1,9 @@
 """Byte-level BPE with a given table of ranks, equal to tiktoken's encoding without special tokens.
 
-Spark splits the texts, folds the merges over the distinct words with higher-order functions, and decodes. Two Arrow
-steps around the fold only keep the books: one numbers the distinct words of a batch of documents, and the other puts
-their ids back in the order of the texts. All of it runs in the task that reads the texts. A corpus-wide table of
-words would save some folds, but joining it back would shuffle every word of the corpus twice.
+Spark splits the texts, folds the merges over the distinct words with higher-order functions, puts their ids back in the
+order of the texts, and decodes. One Arrow step before the fold only keeps the books: it numbers the distinct words of
+a bounded block of documents. All of it runs in the task that reads the texts. A corpus-wide table of words would save
+some folds, but joining it back would shuffle every word of the corpus twice.
 """
 
 import base64
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.arrays import release_memory
 from fleetgauge.llm.corpus import texts_of
 from fleetgauge.llm.expressions import find_all, let, literal
 
@@ -30,7 +31,8 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _PLACE_BITS = 8
 FOLDED_BYTES = 1 << _PLACE_BITS
 MAX_RANK = (1 << 31 - _PLACE_BITS) - 1
-ROWS_PER_OUTPUT = 256
+# Arrow batches share one table of words until they add up to so many bytes.
+BLOCK_BYTES = 48 << 20
 _SLOT_BITS = 23
 
 
@@ -175,33 +177,37 @@ def _cut_at_seams(words: pa.BinaryArray, spanning: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(seams, offsets), parts)
 
 
-def _known_before(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    """For things numbered as they first appear, how many distinct ones come before each offset."""
-    highest = np.concatenate([[-1], numbers.to_numpy()], dtype=np.int32)
-    return np.maximum.accumulate(highest, out=highest)[offsets] + 1
-
-
-def _release_memory() -> None:
-    """A task keeps two workers alive, and their allocators would each hold on to the most that they ever needed."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
-def _numbered(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> tuple[pa.Table, pa.ListArray]:
-    """The batch with its words as numbers, and the numbers of each word's parts. A row spells out only its new parts.
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join batches into blocks. Each batch is cut down to its distinct words and their numbers as it arrives."""
+    gathered, size = [], 0
+    for batch in batches:
+        distinct = batch["words"].flatten().view(pa.binary()).dictionary_encode()
+        words = pa.ListArray.from_arrays(_list_offsets(batch["words"]), distinct)
+        # The ids are copied, because a column keeps the memory of its whole batch alive.
+        gathered.append(pa.record_batch({"doc_id": pa.concat_arrays([batch["doc_id"]]), "words": words}))
+        size += batch.nbytes
+        if size >= block_bytes:
+            block, gathered, size = pa.concat_batches(gathered), [], 0
+            yield block
+    if gathered:
+        block, gathered = pa.concat_batches(gathered), []
+        yield block
+
+
+def _numbered(block: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.RecordBatch:
+    """The block as one row: its documents as numbers of words, its distinct words as numbers of parts, and the parts.
 
     Words that are a token as they stand, and parts too long for the fold, come with their ``ready_ids``.
     """
-    tokens, offsets = pa.array(list(ranks), pa.binary()), _list_offsets(batch["words"])
-    words = batch["words"].flatten().view(pa.binary()).dictionary_encode()
-    _release_memory()
+    tokens = pa.array(list(ranks), pa.binary())
+    words = block["words"].flatten()
     cut = _cut_at_seams(words.dictionary, _spanning_grams(tokens))
-    _release_memory()
+    release_memory()
     parts, part_offsets = cut.flatten().dictionary_encode(), _list_offsets(cut)
     # A whole word that is a token is not merged, so it is kept apart from the same bytes as a part of a word.
     is_token = np.repeat(pc.is_in(words.dictionary, tokens).to_numpy(zero_copy_only=False), np.diff(part_offsets))
     coded = pa.array(2 * parts.indices.to_numpy() + is_token).dictionary_encode()
-    _release_memory()
+    release_memory()
     places, is_ready = np.divmod(coded.dictionary.to_numpy(), 2)
     distinct = parts.dictionary.take(places)
     byte_offsets, data = _buffers(distinct)
@@ -210,66 +216,50 @@ def _numbered(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> tuple[pa.Table,
         word = distinct[number].as_py()
         ready_ids[number] = [ranks[word]] if is_ready[number] else _encode_long_word(word, ranks)
 
-    known = _known_before(coded.indices, part_offsets[_known_before(words.indices, offsets)])
-    columns = {
-        "doc_id": batch["doc_id"],
-        "numbers": pa.ListArray.from_arrays(offsets, words.indices),
-        "n_known": known[:-1],
-        "new_words": pa.ListArray.from_arrays(known, pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32))),
-        "ready_ids": pa.ListArray.from_arrays(known, pa.array(ready_ids, pa.list_(pa.int32()))),
+    lists = {
+        "doc_ids": block["doc_id"],
+        "texts": pa.ListArray.from_arrays(_list_offsets(block["words"]), words.indices),
+        "words": pa.ListArray.from_arrays(part_offsets, coded.indices),
+        "parts": pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32)),
+        "ready_ids": pa.array(ready_ids, pa.list_(pa.int32())),
     }
-    return pa.table(columns), pa.ListArray.from_arrays(part_offsets, coded.indices)
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})
 
 
-def _number_words(ranks: dict[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the parts of each batch's distinct words as they first appear."""
+def _number_words(
+    ranks: dict[bytes, int], block_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches, block_bytes):
+        release_memory()
+        yield _numbered(block, ranks)
+    release_memory()
 
-    def sliced(numbered: pa.Table, parts_by_word: pa.ListArray) -> Iterator[pa.RecordBatch]:
-        _release_memory()
-        for rows in numbered.to_batches(ROWS_PER_OUTPUT):
-            yield rows.set_column(1, "numbers", _substituted(rows["numbers"], parts_by_word))
 
-    for batch in batches:
-        yield from sliced(*_numbered(batch, ranks))
-        _release_memory()
-
-
-def _substituted(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+def _substituted(rows: Column, lists: Column) -> Column:
     """Each row of numbers, with the list that a number names spliced in for it."""
-    taken = lists.take(numbers.flatten())
-    return pa.ListArray.from_arrays(_list_offsets(taken)[_list_offsets(numbers)], taken.flatten())
 
+    def spliced(table: Column) -> Column:
+        return F.transform(rows, lambda row: F.flatten(F.transform(row, lambda number: F.get(table, number))))
 
-def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace word numbers by the words' ids. The numbering starts anew at a row that knows no earlier word."""
-    encoded = nothing = pa.array([], pa.list_(pa.int32()))
-    for batch in batches:
-        restarts = batch["n_known"].to_numpy() == 0
-        cuts = np.flatnonzero(restarts | (np.arange(len(batch)) % ROWS_PER_OUTPUT == 0))
-        for start, end in zip(cuts, [*cuts[1:], len(batch)]):
-            rows = batch[start:end]
-            introduced = rows["new_ids"].flatten().cast(nothing.type)
-            encoded = pa.concat_arrays([nothing if restarts[start] else encoded, introduced])
-            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": _substituted(rows["numbers"], encoded)})
-        _release_memory()
+    return let(lists, spliced)
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Each row's ``doc_id`` and token ``ids``; ``vocabulary.decode`` turns them back into the text's UTF-8 bytes.
 
     Every row gets a result, also a repeated one or one without an id. A null or empty text has no ids, and texts and
     words of any length are encoded whole. Letters and digits are those of the JVM's version of Unicode.
+    ``block_bytes`` trades memory for fewer folds, and never changes an id.
     """
 
-    def encoded(word: Column, ready_ids: Column) -> Column:
-        return F.coalesce(ready_ids, vocabulary.merged(word))
+    def encoded(part: Column, ready_ids: Column) -> Column:
+        return F.coalesce(ready_ids, vocabulary.merged(part))
 
     split = texts_of(documents).select("doc_id", find_all(F.col("text"), pattern).alias("words"))
-    numbered = split.mapInArrow(
-        partial(_number_words, vocabulary.ranks),
-        "doc_id long, numbers array<int>, n_known int, new_words array<array<int>>, ready_ids array<array<int>>",
-    )
-    folded = numbered.select(
-        "doc_id", "numbers", "n_known", F.zip_with("new_words", "ready_ids", encoded).alias("new_ids")
-    )
-    return folded.mapInArrow(_spell_out, "doc_id long, ids array<int>")
+    nested = ", ".join(f"{name} array<array<int>>" for name in ("texts", "words", "parts", "ready_ids"))
+    blocks = split.mapInArrow(partial(_number_words, vocabulary.ranks, block_bytes), f"doc_ids array<long>, {nested}")
+    word_ids = _substituted(F.col("words"), F.zip_with("parts", "ready_ids", encoded))
+    rows = F.arrays_zip("doc_ids", _substituted(F.col("texts"), word_ids))
+    return blocks.select(F.inline(rows).alias("doc_id", "ids"))

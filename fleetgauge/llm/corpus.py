@@ -5,6 +5,17 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.skew import broadcast_if_few
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Have the session pass rows to Python in small batches from now on, unless it names a size of its own.
+
+    An executor holds several copies of each task's batch outside its heap. Results do not depend on the size.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, size)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

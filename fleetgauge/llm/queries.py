@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_pairs import Vocabulary, encode_documents
-from fleetgauge.llm.corpus import read_table
+from fleetgauge.llm.corpus import prefer_small_arrow_batches, read_table
 from fleetgauge.llm.decontamination import find_leaks
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.jaccard_tiles import Similarity
@@ -72,6 +72,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    prefer_small_arrow_batches(spark)
     vocabulary = Vocabulary.load(rank_file)
     return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",

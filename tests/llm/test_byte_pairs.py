@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import queries
 from fleetgauge.llm.byte_pairs import FOLDED_BYTES, Vocabulary, encode_documents
+from fleetgauge.llm.corpus import ARROW_BATCH_SETTING, prefer_small_arrow_batches
 from tests.llm.brute_force import tokenizer
 from tests.llm.corpora import by_id, documents_of, sha256
 from tests.support import spark_settings
@@ -33,6 +34,17 @@ def test_odd_characters_across_small_batches(spark):
     assert ids == dict(enumerate(map(tokenizer(vocabulary).encode_ordinary, texts)))
 
 
+def test_blocks_of_any_size_give_the_same_ids_with_one_python_step(spark):
+    vocabulary = Vocabulary({piece: rank for rank, piece in enumerate([*SINGLE_BYTES, b"ab", b" ab", b"abab"])})
+    texts = ["", "abab ab " * 40, "", "ba", "ab abba", "b" * 50, ""]
+    expected = dict(enumerate(map(tokenizer(vocabulary).encode_ordinary, texts)))
+    for block_bytes in (1, 100, 10_000):
+        encoded = encode_documents(documents_of(spark, texts).coalesce(1), vocabulary, block_bytes=block_bytes)
+        with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+            assert by_id(encoded, "ids") == expected
+    assert encoded._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+
+
 def test_fold_and_heap_follow_ranks_in_any_order(spark):
     draw = random.Random(7)
     pieces = [bytes(letters) for size in (2, 3, 4, 5) for letters in product(b"ab", repeat=size)]
@@ -57,3 +69,11 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
 def test_every_byte_needs_a_rank():
     with pytest.raises(ValueError, match="256 bytes"):
         Vocabulary({b"a": 0})
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark):
+    session = spark.newSession()
+    session.conf.unset(ARROW_BATCH_SETTING)
+    prefer_small_arrow_batches(session, "2m")
+    prefer_small_arrow_batches(session)
+    assert session.conf.get(ARROW_BATCH_SETTING) == "2m"
