@@ -9,7 +9,7 @@ some folds, but joining it back would shuffle every word of the corpus twice.
 import base64
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -67,16 +67,27 @@ class Vocabulary:
                     maps[codes[left] ^ codes[right]][codes[left]] = rank << _PLACE_BITS
         return literal(maps, "array<map<string,int>>").cast("array<map<int,int>>")
 
-    def merged(self, word: Column) -> Column:
-        """The ids of an array of up to ``FOLDED_BYTES`` bytes: merge the pair of lowest rank, the leftmost first.
+    def with_fold(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+        """Hand ``body`` the function that turns an array of up to ``FOLDED_BYTES`` bytes into its ids.
 
-        During the fold a token stands as its code, a shuffled id, which fills the small maps evenly.
+        During the fold a token stands as its code, a shuffled id, which fills the small maps evenly. The tables are
+        bound outermost, because Spark copies a literal's text at every level of nesting when it describes a plan.
         """
-        n_codes = 1 << max(self.ranks.values()).bit_length()
-        codes = np.random.default_rng(0).permutation(n_codes).tolist()
-        pair_ranks = self._pair_ranks(codes)
+        codes = np.random.default_rng(0).permutation(1 << max(self.ranks.values()).bit_length()).tolist()
         byte_codes = literal([codes[self.ranks[bytes([byte])]] for byte in range(256)], "array<int>")
-        code_of, id_of = literal(codes, "array<int>"), literal(np.argsort(codes).tolist(), "array<int>")
+        ids = np.argsort(codes).tolist()
+        tables = self._pair_ranks(codes), literal(codes, "array<int>"), literal(ids, "array<int>")
+
+        def bind(*bound: Column) -> Column:
+            if len(bound) == len(tables):
+                return body(partial(self._merged, byte_codes, *bound))
+            return let(tables[len(bound)], partial(bind, *bound))
+
+        return bind()
+
+    @staticmethod
+    def _merged(byte_codes: Column, pair_ranks: Column, code_of: Column, id_of: Column, word: Column) -> Column:
+        """Merge the pair of lowest rank, the leftmost first, until no pair has a rank."""
         # Inside a lambda, a lookup costs less than an addition with its check for overflow.
         next_place = literal(list(range(1, FOLDED_BYTES + 1)), "array<int>")
 
@@ -254,12 +265,11 @@ def encode_documents(
     ``block_bytes`` trades memory for fewer folds, and never changes an id.
     """
 
-    def encoded(part: Column, ready_ids: Column) -> Column:
-        return F.coalesce(ready_ids, vocabulary.merged(part))
+    def encoded(fold: Callable[[Column], Column]) -> Column:
+        part_ids = F.zip_with("parts", "ready_ids", lambda part, ready_ids: F.coalesce(ready_ids, fold(part)))
+        return F.arrays_zip("doc_ids", _substituted(F.col("texts"), _substituted(F.col("words"), part_ids)))
 
     split = texts_of(documents).select("doc_id", find_all(F.col("text"), pattern).alias("words"))
     nested = ", ".join(f"{name} array<array<int>>" for name in ("texts", "words", "parts", "ready_ids"))
     blocks = split.mapInArrow(partial(_number_words, vocabulary.ranks, block_bytes), f"doc_ids array<long>, {nested}")
-    word_ids = _substituted(F.col("words"), F.zip_with("parts", "ready_ids", encoded))
-    rows = F.arrays_zip("doc_ids", _substituted(F.col("texts"), word_ids))
-    return blocks.select(F.inline(rows).alias("doc_id", "ids"))
+    return blocks.select(F.inline(vocabulary.with_fold(encoded)).alias("doc_id", "ids"))
