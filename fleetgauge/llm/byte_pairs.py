@@ -1,9 +1,9 @@
 """Byte-level BPE with a given table of ranks, equal to tiktoken's encoding without special tokens.
 
-Spark splits the texts, folds the merges over the distinct words with higher-order functions, puts their ids back in the
-order of the texts, and decodes. One Arrow step before the fold only keeps the books: it numbers the distinct words of
-a bounded block of documents. All of it runs in the task that reads the texts. A corpus-wide table of words would save
-some folds, but joining it back would shuffle every word of the corpus twice.
+Spark splits the texts, folds the merges over the distinct words with higher-order functions, and decodes. Two Arrow
+steps around the fold only keep the books: one numbers the distinct words of a batch of documents, and the other puts
+their ids back in the order of the texts. All of it runs in the task that reads the texts. A corpus-wide table of
+words would save some folds, but joining it back would shuffle every word of the corpus twice.
 """
 
 import base64
@@ -33,6 +33,7 @@ FOLDED_BYTES = 1 << _PLACE_BITS
 MAX_RANK = (1 << 31 - _PLACE_BITS) - 1
 # Arrow batches share one table of words until they add up to so many bytes.
 BLOCK_BYTES = 48 << 20
+ROWS_PER_OUTPUT = 256
 _SLOT_BITS = 23
 
 
@@ -205,13 +206,20 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield block
 
 
-def _numbered(block: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.RecordBatch:
-    """The block as one row: its documents as numbers of words, its distinct words as numbers of parts, and the parts.
+def _known_before(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """For things numbered as they first appear, how many distinct ones come before each offset."""
+    highest = np.concatenate([[-1], numbers.to_numpy()], dtype=np.int32)
+    return np.maximum.accumulate(highest, out=highest)[offsets] + 1
+
+
+def _numbered(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> tuple[pa.Table, pa.ListArray]:
+    """The batch with its words as numbers, and the numbers of each word's parts. A row spells out only its new parts.
 
     Words that are a token as they stand, and parts too long for the fold, come with their ``ready_ids``.
     """
-    tokens = pa.array(list(ranks), pa.binary())
-    words = block["words"].flatten()
+    tokens, offsets = pa.array(list(ranks), pa.binary()), _list_offsets(batch["words"])
+    words = batch["words"].flatten()
+    release_memory()
     cut = _cut_at_seams(words.dictionary, _spanning_grams(tokens))
     release_memory()
     parts, part_offsets = cut.flatten().dictionary_encode(), _list_offsets(cut)
@@ -227,32 +235,50 @@ def _numbered(block: pa.RecordBatch, ranks: dict[bytes, int]) -> pa.RecordBatch:
         word = distinct[number].as_py()
         ready_ids[number] = [ranks[word]] if is_ready[number] else _encode_long_word(word, ranks)
 
-    lists = {
-        "doc_ids": block["doc_id"],
-        "texts": pa.ListArray.from_arrays(_list_offsets(block["words"]), words.indices),
-        "words": pa.ListArray.from_arrays(part_offsets, coded.indices),
-        "parts": pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32)),
-        "ready_ids": pa.array(ready_ids, pa.list_(pa.int32())),
+    known = _known_before(coded.indices, part_offsets[_known_before(words.indices, offsets)])
+    columns = {
+        "doc_id": batch["doc_id"],
+        "numbers": pa.ListArray.from_arrays(offsets, words.indices),
+        "n_known": known[:-1],
+        "new_words": pa.ListArray.from_arrays(known, pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32))),
+        "ready_ids": pa.ListArray.from_arrays(known, pa.array(ready_ids, pa.list_(pa.int32()))),
     }
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})
+    return pa.table(columns), pa.ListArray.from_arrays(part_offsets, coded.indices)
 
 
 def _number_words(
     ranks: dict[bytes, int], block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Number the parts of each block's distinct words as they first appear."""
+
+    def sliced(numbered: pa.Table, parts_by_word: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        for rows in numbered.to_batches(ROWS_PER_OUTPUT):
+            yield rows.set_column(1, "numbers", _substituted(rows["numbers"], parts_by_word))
+
     for block in _blocks(batches, block_bytes):
+        yield from sliced(*_numbered(block, ranks))
         release_memory()
-        yield _numbered(block, ranks)
-    release_memory()
 
 
-def _substituted(rows: Column, lists: Column) -> Column:
+def _substituted(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
     """Each row of numbers, with the list that a number names spliced in for it."""
+    taken = lists.take(numbers.flatten())
+    return pa.ListArray.from_arrays(_list_offsets(taken)[_list_offsets(numbers)], taken.flatten())
 
-    def spliced(table: Column) -> Column:
-        return F.transform(rows, lambda row: F.flatten(F.transform(row, lambda number: F.get(table, number))))
 
-    return let(lists, spliced)
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace word numbers by the words' ids. The numbering starts anew at a row that knows no earlier word."""
+    encoded = nothing = pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        restarts = batch["n_known"].to_numpy() == 0
+        cuts = np.flatnonzero(restarts | (np.arange(len(batch)) % ROWS_PER_OUTPUT == 0))
+        for start, end in zip(cuts, [*cuts[1:], len(batch)]):
+            rows = batch[start:end]
+            introduced = rows["new_ids"].flatten().cast(nothing.type)
+            encoded = pa.concat_arrays([nothing if restarts[start] else encoded, introduced])
+            yield pa.record_batch({"doc_id": rows["doc_id"], "ids": _substituted(rows["numbers"], encoded)})
+        release_memory()
 
 
 def encode_documents(
@@ -266,10 +292,12 @@ def encode_documents(
     """
 
     def encoded(fold: Callable[[Column], Column]) -> Column:
-        part_ids = F.zip_with("parts", "ready_ids", lambda part, ready_ids: F.coalesce(ready_ids, fold(part)))
-        return F.arrays_zip("doc_ids", _substituted(F.col("texts"), _substituted(F.col("words"), part_ids)))
+        return F.zip_with("new_words", "ready_ids", lambda word, ready_ids: F.coalesce(ready_ids, fold(word)))
 
     split = texts_of(documents).select("doc_id", find_all(F.col("text"), pattern).alias("words"))
-    nested = ", ".join(f"{name} array<array<int>>" for name in ("texts", "words", "parts", "ready_ids"))
-    blocks = split.mapInArrow(partial(_number_words, vocabulary.ranks, block_bytes), f"doc_ids array<long>, {nested}")
-    return blocks.select(F.inline(vocabulary.with_fold(encoded)).alias("doc_id", "ids"))
+    numbered = split.mapInArrow(
+        partial(_number_words, vocabulary.ranks, block_bytes),
+        "doc_id long, numbers array<int>, n_known int, new_words array<array<int>>, ready_ids array<array<int>>",
+    )
+    folded = numbered.select("doc_id", "numbers", "n_known", vocabulary.with_fold(encoded).alias("new_ids"))
+    return folded.mapInArrow(_spell_out, "doc_id long, ids array<int>")

@@ -34,7 +34,7 @@ def test_odd_characters_across_small_batches(spark):
     assert ids == dict(enumerate(map(tokenizer(vocabulary).encode_ordinary, texts)))
 
 
-def test_blocks_of_any_size_give_the_same_ids_with_one_python_step(spark):
+def test_blocks_of_any_size_give_the_same_ids(spark):
     vocabulary = Vocabulary({piece: rank for rank, piece in enumerate([*SINGLE_BYTES, b"ab", b" ab", b"abab"])})
     texts = ["", "abab ab " * 40, "", "ba", "ab abba", "b" * 50, ""]
     expected = dict(enumerate(map(tokenizer(vocabulary).encode_ordinary, texts)))
@@ -42,7 +42,6 @@ def test_blocks_of_any_size_give_the_same_ids_with_one_python_step(spark):
         encoded = encode_documents(documents_of(spark, texts).coalesce(1), vocabulary, block_bytes=block_bytes)
         with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
             assert by_id(encoded, "ids") == expected
-    assert encoded._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
 
 
 def test_fold_and_heap_follow_ranks_in_any_order(spark):
