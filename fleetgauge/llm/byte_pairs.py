@@ -1,9 +1,9 @@
 """Byte-level BPE with a given table of ranks, equal to tiktoken's encoding without special tokens.
 
-Spark splits the texts, folds the merges over the distinct words with higher-order functions, and decodes. Two Arrow
-steps around the fold only keep the books: one numbers the distinct words of a batch of documents, and the other puts
-their ids back in the order of the texts. All of it runs in the task that reads the texts. A corpus-wide table of
-words would save some folds, but joining it back would shuffle every word of the corpus twice.
+Spark folds the merges over the distinct words with higher-order functions, and decodes. Two Arrow steps around the
+fold keep the books: one finds and numbers the distinct words of a block of documents, and the other puts their ids
+back in the order of the texts. All of it runs in the task that reads the texts. A corpus-wide table of words would
+save some folds, but joining it back would shuffle every word of the corpus twice.
 """
 
 import base64
@@ -17,24 +17,28 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import release_memory
 from fleetgauge.llm.corpus import texts_of
-from fleetgauge.llm.expressions import find_all, let, literal
+from fleetgauge.llm.expressions import let, literal
 
-# The split pattern of the rank files, with its commonest case first. The flag makes white space that of Unicode.
-SPLIT_PATTERN = r"(?U) ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split pattern of the rank files, with its commonest case first.
+SPLIT_PATTERN = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The fold takes quadratic time in the bytes of a word. Longer words get the same merges from a heap.
 _PLACE_BITS = 8
 FOLDED_BYTES = 1 << _PLACE_BITS
 MAX_RANK = (1 << 31 - _PLACE_BITS) - 1
-# Arrow batches share one table of words until they add up to so many bytes.
-BLOCK_BYTES = 48 << 20
+# Texts share one table of words until they add up to so many bytes.
+BLOCK_BYTES = 32 << 20
 ROWS_PER_OUTPUT = 256
+_SPLITS_AT_ONCE = 512
 _SLOT_BITS = 23
+# The bytes that begin a white-space character in UTF-8.
+_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 @dataclass(frozen=True)
@@ -175,6 +179,14 @@ def _spanning_grams(tokens: pa.BinaryArray) -> np.ndarray:
     return marked
 
 
+def _cut(offsets: np.ndarray, data: np.ndarray, is_cut: np.ndarray) -> pa.ListArray:
+    """The parts of each byte string, which is cut before every marked byte."""
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), parts)
+
+
 def _cut_at_seams(words: pa.BinaryArray, spanning: np.ndarray) -> pa.ListArray:
     """Cut each word wherever no token can span two of its bytes. Its parts merge independently, and recur far more."""
     offsets, data = _buffers(words)
@@ -183,20 +195,42 @@ def _cut_at_seams(words: pa.BinaryArray, spanning: np.ndarray) -> pa.ListArray:
         unspanned = ~spanning[_gram_slots(data, size)]
         for inside in range(1, size):
             is_seam[inside : inside + len(unspanned)] &= unspanned
-    is_seam[offsets] = True
-    seams = np.flatnonzero(is_seam).astype(np.int32)
-    parts = pa.Array.from_buffers(pa.binary(), len(seams) - 1, [None, pa.py_buffer(seams), pa.py_buffer(data)])
-    return pa.ListArray.from_arrays(np.searchsorted(seams, offsets), parts)
+    return _cut(offsets, data, is_seam)
+
+
+def _cut_at_blanks(texts: pa.BinaryArray) -> pa.ListArray:
+    """Cut each text before the blanks that no white space follows. A match of the split pattern always begins there."""
+    offsets, data = _buffers(texts)
+    blanks = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[blanks] = ~_MAY_BEGIN_SPACE[data[blanks + 1]]
+    # What follows the last byte of a text belongs to another.
+    is_cut[offsets - 1] = False
+    return _cut(offsets, data, is_cut)
+
+
+def _split(stretches: pa.BinaryArray) -> pa.ListArray:
+    """The matches of the split pattern in each stretch of text. Most stretches are a single run of letters."""
+    find_words, texts = regex.compile(SPLIT_PATTERN).findall, stretches.view(pa.string())
+    is_word = pc.match_substring_regex(texts, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    mixed = np.flatnonzero(~is_word)
+    found = [pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)]
+    for start in range(0, len(mixed), _SPLITS_AT_ONCE):
+        some = stretches.take(mixed[start : start + _SPLITS_AT_ONCE]).to_numpy(zero_copy_only=False)
+        found.append(pa.array([find_words(one.decode(errors="replace")) for one in some], found[0].type))
+    order = np.arange(len(texts))
+    order[mixed] = len(texts) + np.arange(len(mixed))
+    return pa.concat_arrays(found).take(order).view(pa.list_(pa.binary()))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join batches into blocks. Each batch is cut down to its distinct words and their numbers as it arrives."""
+    """Join batches into blocks. Each batch is cut down to its distinct stretches and their numbers as it arrives."""
     gathered, size = [], 0
     for batch in batches:
-        distinct = batch["words"].flatten().view(pa.binary()).dictionary_encode()
-        words = pa.ListArray.from_arrays(_list_offsets(batch["words"]), distinct)
+        distinct, offsets = _distinct(_cut_at_blanks(batch["text"].cast(pa.binary())))
+        stretches = pa.ListArray.from_arrays(offsets, distinct)
         # The ids are copied, because a column keeps the memory of its whole batch alive.
-        gathered.append(pa.record_batch({"doc_id": pa.concat_arrays([batch["doc_id"]]), "words": words}))
+        gathered.append(pa.record_batch({"doc_id": pa.concat_arrays([batch["doc_id"]]), "stretches": stretches}))
         size += batch.nbytes
         if size >= block_bytes:
             block, gathered, size = pa.concat_batches(gathered), [], 0
@@ -206,6 +240,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield block
 
 
+def _distinct(lists: pa.ListArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The items of all lists, numbered as they first appear, and where each list begins."""
+    return lists.flatten().dictionary_encode(), _list_offsets(lists)
+
+
 def _known_before(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
     """For things numbered as they first appear, how many distinct ones come before each offset."""
     highest = np.concatenate([[-1], numbers.to_numpy()], dtype=np.int32)
@@ -213,16 +252,18 @@ def _known_before(numbers: pa.Array, offsets: np.ndarray) -> np.ndarray:
 
 
 def _numbered(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> tuple[pa.Table, pa.ListArray]:
-    """The batch with its words as numbers, and the numbers of each word's parts. A row spells out only its new parts.
+    """The batch with its stretches as numbers, and the numbers of their parts. A row spells out only its new parts.
 
     Words that are a token as they stand, and parts too long for the fold, come with their ``ready_ids``.
     """
-    tokens, offsets = pa.array(list(ranks), pa.binary()), _list_offsets(batch["words"])
-    words = batch["words"].flatten()
+    tokens, offsets = pa.array(list(ranks), pa.binary()), _list_offsets(batch["stretches"])
+    stretches = batch["stretches"].flatten()
+    release_memory()
+    words, word_offsets = _distinct(_split(stretches.dictionary))
     release_memory()
     cut = _cut_at_seams(words.dictionary, _spanning_grams(tokens))
     release_memory()
-    parts, part_offsets = cut.flatten().dictionary_encode(), _list_offsets(cut)
+    parts, part_offsets = _distinct(cut)
     # A whole word that is a token is not merged, so it is kept apart from the same bytes as a part of a word.
     is_token = np.repeat(pc.is_in(words.dictionary, tokens).to_numpy(zero_copy_only=False), np.diff(part_offsets))
     coded = pa.array(2 * parts.indices.to_numpy() + is_token).dictionary_encode()
@@ -235,15 +276,17 @@ def _numbered(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> tuple[pa.Table,
         word = distinct[number].as_py()
         ready_ids[number] = [ranks[word]] if is_ready[number] else _encode_long_word(word, ranks)
 
-    known = _known_before(coded.indices, part_offsets[_known_before(words.indices, offsets)])
+    known_words = _known_before(words.indices, word_offsets[_known_before(stretches.indices, offsets)])
+    known = _known_before(coded.indices, part_offsets[known_words])
     columns = {
         "doc_id": batch["doc_id"],
-        "numbers": pa.ListArray.from_arrays(offsets, words.indices),
+        "numbers": pa.ListArray.from_arrays(offsets, stretches.indices),
         "n_known": known[:-1],
         "new_words": pa.ListArray.from_arrays(known, pa.ListArray.from_arrays(byte_offsets, data.astype(np.int32))),
         "ready_ids": pa.ListArray.from_arrays(known, pa.array(ready_ids, pa.list_(pa.int32()))),
     }
-    return pa.table(columns), pa.ListArray.from_arrays(part_offsets, coded.indices)
+    parts_by_word = pa.ListArray.from_arrays(part_offsets, coded.indices)
+    return pa.table(columns), _substituted(pa.ListArray.from_arrays(word_offsets, words.indices), parts_by_word)
 
 
 def _number_words(
@@ -251,10 +294,10 @@ def _number_words(
 ) -> Iterator[pa.RecordBatch]:
     """Number the parts of each block's distinct words as they first appear."""
 
-    def sliced(numbered: pa.Table, parts_by_word: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    def sliced(numbered: pa.Table, parts_by_stretch: pa.ListArray) -> Iterator[pa.RecordBatch]:
         release_memory()
         for rows in numbered.to_batches(ROWS_PER_OUTPUT):
-            yield rows.set_column(1, "numbers", _substituted(rows["numbers"], parts_by_word))
+            yield rows.set_column(1, "numbers", _substituted(rows["numbers"], parts_by_stretch))
 
     for block in _blocks(batches, block_bytes):
         yield from sliced(*_numbered(block, ranks))
@@ -281,21 +324,18 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
-def encode_documents(
-    documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row's ``doc_id`` and token ``ids``; ``vocabulary.decode`` turns them back into the text's UTF-8 bytes.
 
     Every row gets a result, also a repeated one or one without an id. A null or empty text has no ids, and texts and
-    words of any length are encoded whole. Letters and digits are those of the JVM's version of Unicode.
+    words of any length are encoded whole. Letters and digits are those that the ``regex`` package knows.
     ``block_bytes`` trades memory for fewer folds, and never changes an id.
     """
 
     def encoded(fold: Callable[[Column], Column]) -> Column:
         return F.zip_with("new_words", "ready_ids", lambda word, ready_ids: F.coalesce(ready_ids, fold(word)))
 
-    split = texts_of(documents).select("doc_id", find_all(F.col("text"), pattern).alias("words"))
-    numbered = split.mapInArrow(
+    numbered = texts_of(documents).mapInArrow(
         partial(_number_words, vocabulary.ranks, block_bytes),
         "doc_id long, numbers array<int>, n_known int, new_words array<array<int>>, ready_ids array<array<int>>",
     )

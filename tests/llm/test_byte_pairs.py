@@ -34,6 +34,16 @@ def test_odd_characters_across_small_batches(spark):
     assert ids == dict(enumerate(map(tokenizer(vocabulary).encode_ordinary, texts)))
 
 
+def test_blanks_beside_every_white_space_and_recent_letters(spark):
+    vocabulary = Vocabulary.load()
+    spaces = [chr(point) for point in range(0x3001) if chr(point).isspace()]
+    letter_and_digit_of_unicode_14 = ["\u0870", "\U00016ac0"]
+    shapes = "a {0}b", "a{0} b", "a  {0}  b", "a {0}", "{0}  ", "{0}'s"
+    texts = [shape.format(each) for each in spaces + letter_and_digit_of_unicode_14 for shape in shapes]
+    ids = by_id(encode_documents(documents_of(spark, texts).coalesce(1), vocabulary), "ids")
+    assert ids == dict(enumerate(map(tokenizer(vocabulary).encode_ordinary, texts)))
+
+
 def test_blocks_of_any_size_give_the_same_ids(spark):
     vocabulary = Vocabulary({piece: rank for rank, piece in enumerate([*SINGLE_BYTES, b"ab", b" ab", b"abab"])})
     texts = ["", "abab ab " * 40, "", "ba", "ab abba", "b" * 50, ""]
