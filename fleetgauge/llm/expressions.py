@@ -12,7 +12,8 @@ CONTEXT_CHARS = 40
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``. Inside a lambda, Spark would evaluate it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing passes its start value on, without building an array or copying the result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def literal(value: object, data_type: str) -> Column:
