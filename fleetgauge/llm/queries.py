@@ -77,7 +77,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, rank_file: str | No
     return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
 
