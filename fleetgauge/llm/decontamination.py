@@ -1,7 +1,7 @@
-"""Finding test items in training text: rare n-grams point to passages, and Smith-Waterman alignment scores them.
+"""Finding test items in training text: shared n-grams point to passages, and Smith-Waterman alignment scores them.
 
-The corpus is read twice as n-gram hashes, which meet the benchmark's in joins: once to count them, and once to find
-the seeds. Only the texts that hold seeds are read a third time, and only their passages are aligned.
+The corpus is read once as n-gram hashes, which meet the benchmark's in a join to find the seeds. Only the texts that
+hold seeds are read a second time, and only their passages are aligned.
 """
 
 import re
@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import gram_hashes, hash_lists, rows_of, word_hashes
 from fleetgauge.llm.corpus import one_per_id, only, texts_of
-from fleetgauge.operators.skew import broadcast_if_few, join_summary
+from fleetgauge.operators.skew import broadcast_if_few
 from fleetgauge.sources.workspace import checkpointed
 
 WORD = re.compile(r"[^\W_]+")
@@ -28,16 +28,14 @@ ROWS_PER_OUTPUT = 512
 class Matching:
     """What counts as a seed, and as a copy.
 
-    An n-gram of ``seed_words`` words is a seed unless it is common: found in more than ``common_share`` of the
-    documents and items, and among the most frequent quarter of its item's n-grams. The second condition leaves seeds
-    to an item that has leaked everywhere. A passage is aligned if its document has two seeds of the item.
+    Every n-gram of ``seed_words`` words of an item is a seed, however common: a leak that many documents share makes
+    its own n-grams the common ones. A passage is aligned if its document has two seeds of the item.
 
     A copy scores ``similarity`` of what the item would score against itself, or as much as ``enough_words`` equal
     words. It never scores less than ``least_words`` equal words, unless it is a shorter item word for word.
     """
 
     seed_words: int = 3
-    common_share: float = 1e-4
     similarity: float = 0.5
     enough_words: int = 13
     least_words: int = 8
@@ -84,19 +82,10 @@ def _grams(texts: DataFrame, width: int, name: str) -> DataFrame:
     return texts.mapInArrow(partial(_hash_texts, width), "id long, grams array<long>").toDF(texts.columns[0], name)
 
 
-def _seeds(corpus: DataFrame, n_texts: int, wordings: DataFrame, matching: Matching) -> DataFrame:
+def _seeds(wordings: DataFrame, matching: Matching) -> DataFrame:
     """The seeds of each wording, with their ``place`` in it and its number of n-grams."""
     hashed = _grams(wordings, matching.seed_words, "grams")
-    grams = checkpointed(
-        hashed.select("wording", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "gram"))
-    )
-    in_corpus = corpus.select(F.explode(F.array_distinct("grams")).alias("gram"))
-    occurrences = in_corpus.join(broadcast_if_few(grams.select("gram").distinct()), "gram", "left_semi")
-    counts = occurrences.union(grams.select("gram")).groupBy("gram").count()
-    rank = F.row_number().over(Window.partitionBy("wording").orderBy(F.desc("count"), "gram", "place"))
-    frequent = F.col("count") > max(matching.common_share * n_texts, 2)
-    judged = join_summary(grams, counts, ["gram"]).withColumn("common", frequent & (4 * rank <= F.col("n_grams")))
-    return judged.where("NOT common").select("gram", "wording", "place", "n_grams")
+    return hashed.select("wording", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "gram"))
 
 
 def _passages(corpus: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
@@ -127,12 +116,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", F.xxhash64("text").alias("wording"), "text")
     wordings = checkpointed(items.select("wording", "text").distinct())
     corpus = _grams(texts, matching.seed_words, "grams")
-    seeds = _seeds(corpus, texts.count() + wordings.count(), wordings, matching)
-    places = checkpointed(_passages(corpus, seeds, matching))
+    places = checkpointed(_passages(corpus, _seeds(wordings, matching), matching))
 
     passages = _grams(only(texts, places), 1, "words").join(places, "doc_id")
     passage = F.slice("words", F.col("offset") + 1, F.col("length")).alias("passage")
     paired = passages.select("doc_id", "wording", "offset", passage).join(_grams(wordings, 1, "item"), "wording")
+    # Stock phrases seed many passages. One that lacks too many of the item's words cannot reach the needed score.
+    highest_score = MATCH * (F.size("item") - F.size(F.array_except("item", "passage")))
+    paired = paired.where(highest_score >= matching.needed_score(F.size("item")))
     # Alignments are spread evenly wherever the leaks lie, and no task needs a second Python worker for them.
     paired = paired.hint("rebalance")
     aligned = paired.withColumn("best", F.arrow_udf(_align_all, "score long, start long, end long")("item", "passage"))

@@ -55,6 +55,25 @@ def test_an_item_that_leaked_everywhere_is_still_found(spark):
     assert find_leaks(documents_of(spark, texts), benchmark_of(spark, (1, prose(0, 15)))).count() == len(texts)
 
 
+def leaks_of_shared_copy(spark, item, copy, holders):
+    texts = [f"{prose(10 + at, 30)} {' '.join(copy)} {prose(1000 + at, 30)}" for at in range(holders)]
+    return find_leaks(documents_of(spark, texts), benchmark_of(spark, (7, " ".join(item))))
+
+
+def test_an_excerpt_that_hundreds_of_texts_share_is_found_in_each(spark):
+    item = prose(1, 60).split()
+    leaks = leaks_of_shared_copy(spark, item, item[20:33], 300)
+    assert_rows(leaks, "doc_id score first_word end_word", [(at, 26, 30, 43) for at in range(300)])
+
+
+def test_an_edited_copy_that_hundreds_of_texts_share_is_found_in_each(spark):
+    item = prose(1, 40).split()
+    # Made up for the test: a copy with every fourth word corrupted.
+    edited = ["other" if at % 4 == 3 else word for at, word in enumerate(item)]
+    leaks = leaks_of_shared_copy(spark, item, edited, 300)
+    assert_rows(leaks, "doc_id score first_word end_word", [(at, 51, 30, 69) for at in range(300)])
+
+
 def test_odd_items(spark):
     short, long = "red green blue", prose(2, 20)
     items = benchmark_of(spark, (1, None), (2, ""), (3, "red green"), (4, short), (5, long), (5, long), (None, long))
