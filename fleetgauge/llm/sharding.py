@@ -8,17 +8,16 @@ from fleetgauge.llm.label_propagation import Balance, propagate_labels
 from fleetgauge.operators.skew import join_summary, numbered
 from fleetgauge.sources.workspace import checkpointed
 
-SKETCH_LINES = 3
 MIN_LINE_BYTES = 60
 # A line that two texts share links them this strongly. One that many share has this strength in all.
 LINE_STRENGTH = 10_000
 PIECES_PER_SHARD = 64
 
 
-def _line_sketch(text: Column) -> Column:
-    """The smallest hashes among all long lines. Texts that share many lines are likely to share one of these."""
+def _line_hashes(text: Column) -> Column:
+    """The distinct hashes of all long lines, any of which may link the text to others."""
     lines = F.filter(F.split(text, "\n"), lambda line: F.octet_length(line) >= MIN_LINE_BYTES)
-    return F.slice(F.sort_array(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))), 1, SKETCH_LINES)
+    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
 
 
 def _with_nodes(described: DataFrame, shards: int) -> DataFrame:
@@ -33,7 +32,7 @@ def _with_nodes(described: DataFrame, shards: int) -> DataFrame:
 
 def _shared_line_links(documents: DataFrame) -> DataFrame:
     """Link the nodes that have a line in common to the smallest of them, rather than each to each."""
-    holders = documents.select("node", F.explode("sketch").alias("line")).distinct()
+    holders = documents.select("node", F.explode("lines").alias("line")).distinct()
     lines = holders.groupBy("line").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
     links = join_summary(holders, lines.where("holders > 1"), ["line"])
     return links.select("node", "neighbour", F.ceil(LINE_STRENGTH / (F.col("holders") - 1)).alias("strength"))
@@ -61,7 +60,7 @@ def assign_shards(documents: DataFrame, links: DataFrame | None = None, balance:
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("text_hash"),
-        _line_sketch(text).alias("sketch"),
+        _line_hashes(text).alias("lines"),
     )
     grouped = checkpointed(_with_nodes(checkpointed(described), balance.shards))
     nodes = grouped.groupBy("node").agg(F.sum("size").alias("weight"))

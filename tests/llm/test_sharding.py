@@ -46,6 +46,18 @@ def test_propagation_cuts_fewer_links_within_the_slack(spark, given_links):
     assert cut_share(4) < 0.15
 
 
+def test_texts_of_many_lines_are_kept_together_by_the_one_they_share(spark):
+    def text(at):
+        own = [f"Line {line} of text {at}".ljust(70, ".") for line in range(30)]
+        return "\n".join([*own, prose(at // 4, 20)])
+
+    placed = assign_shards(documents_of(spark, map(text, range(4000))), balance=Balance(4, slack=0.02))
+    shard, sizes = by_id(placed, "shard"), loads(placed)
+    pairs = [(at, at // 4 * 4) for at in range(4000) if at % 4]
+    assert sizes == pytest.approx([sum(sizes) / 4] * 4, rel=0.02)
+    assert sum(shard[one] != shard[other] for one, other in pairs) / len(pairs) < 0.15
+
+
 def test_a_third_of_all_rows_as_copies_is_spread_alike_in_any_order(spark):
     documents = documents_of(spark, [prose(at if at % 3 else 0, 20) for at in range(6000)])
     placed = assign_shards(documents)
