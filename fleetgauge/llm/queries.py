@@ -1,4 +1,4 @@
-"""Each operator applied to the whole ``documents`` table of a folder, as a flat report with a row per document.
+"""Each operator applied to a whole table of a folder, as a flat report with a row per document or vector.
 
 Long outputs appear as SHA-256 digests, so that two runs, or two implementations, can be compared cheaply.
 """
@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_pairs import Vocabulary, encode_documents
+from fleetgauge.llm.centroid_clustering import KMeans, cluster_vectors
 from fleetgauge.llm.corpus import prefer_small_arrow_batches, read_table
 from fleetgauge.llm.decontamination import find_leaks
+from fleetgauge.llm.fill_in_middle import Infilling, fill_in_middle, frame_documents, with_digests
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.jaccard_tiles import Similarity
 from fleetgauge.llm.labelers import KINDS
@@ -126,3 +128,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's quality. The table has no URLs, so its source stands as the host and its language as the path."""
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     return score_quality(documents, labels, host="source", path="lang")
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector of the ``embeddings`` table in one of 40 clusters, with how tight that cluster and all of them are."""
+    means = KMeans(clusters=40, dimensions=64, rounds=5, scale=256, seed=2)
+    clustering = cluster_vectors(read_table(spark, data_dir, "embeddings"), means)
+    clusters = clustering.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        clustering.clusters.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = clustering.assignments.join(F.broadcast(clusters), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each text is cut for fill-in-the-middle training, with digests of the example and of its way back."""
+    infilling = Infilling(seed=1, percent=90, spm_percent=20)
+    examples = fill_in_middle(frame_documents(read_table(spark, data_dir, "documents"), infilling), infilling)
+    return with_digests(examples, infilling).withColumnRenamed("n_chars", "n")

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -84,3 +85,10 @@ class Corpus:
     @property
     def texts(self) -> dict[int, str]:
         return {row["doc_id"]: row["text"] or "" for row in self.rows("documents")}
+
+    def query(self, sql: str) -> duckdb.DuckDBPyRelation:
+        connection = duckdb.connect()
+        for name in ("documents", "embeddings"):
+            if (self.path / f"{name}.parquet").exists():
+                connection.register(name, pq.read_table(self.path / f"{name}.parquet"))
+        return connection.sql(sql)

@@ -26,6 +26,7 @@ IDS = {
     queries.balanced_shards: EVERY_ID,
     queries.repeated_strings: EVERY_ID,
     queries.quality_scores: EVERY_ROW,
+    queries.infilling_examples: EVERY_ROW,
     corpus_pipeline.drop_low_quality: [1, 2, 5],
     corpus_pipeline.drop_near_duplicates: [1, 2, 3, 4],
     corpus_pipeline.drop_contaminated: [1, 3, 4, 5],
@@ -83,7 +84,7 @@ def test_the_greatest_text_of_an_id_stays(spark):
     assert_rows(unique, "note doc_id text", [("y", 1, "b"), ("q", 2, None)])
 
 
-@pytest.mark.parametrize("query", [queries.byte_pair_round_trip, queries.secret_scan])
+@pytest.mark.parametrize("query", [queries.byte_pair_round_trip, queries.secret_scan, queries.infilling_examples])
 def test_work_on_single_texts_needs_no_shuffle(spark, tmp_path, query):
     corpus = Corpus.write(tmp_path, documents=[{"doc_id": 1, "text": "word"}])
     # Only the steps of the plan count. The word "Exchange" is also a token of the vocabulary that it holds.
