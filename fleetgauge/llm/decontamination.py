@@ -1,7 +1,11 @@
-"""Finding test items in training text: shared n-grams point to passages, and Smith-Waterman alignment scores them.
+"""Finding test items in training text: rare n-grams point to passages, and Smith-Waterman alignment scores them.
 
 The corpus is read once as n-gram hashes, which meet the benchmark's in a join to find the seeds. Only the texts that
-hold seeds are read a second time, and only their passages are aligned.
+hold seeds are read again, and only their passages are aligned.
+
+A seed is rare if few *items* hold it, which a leak cannot change however often it is repeated. A rare seed names its
+items outright. A common one, as in a stock phrase, names an item only together with one of that item's rarer words
+nearby. That loses no copy: one that needs k of an item's W words must hold one of any W - k + 1 of them.
 """
 
 import re
@@ -11,12 +15,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import gram_hashes, hash_lists, rows_of, word_hashes
+from fleetgauge.llm.arrays import hash_lists, rows_of, scrambled, word_hashes
 from fleetgauge.llm.corpus import one_per_id, only, texts_of
-from fleetgauge.operators.skew import broadcast_if_few
+from fleetgauge.operators.skew import broadcast_if_few, join_summary
 from fleetgauge.sources.workspace import checkpointed
 
 WORD = re.compile(r"[^\W_]+")
@@ -28,14 +32,16 @@ ROWS_PER_OUTPUT = 512
 class Matching:
     """What counts as a seed, and as a copy.
 
-    Every n-gram of ``seed_words`` words of an item is a seed, however common: a leak that many documents share makes
-    its own n-grams the common ones. A passage is aligned if its document has two seeds of the item.
+    Each of the ``shapes`` makes a seed at every word of an item, from the words that it marks with 1. Shapes with
+    holes find copies in which no three words in a row are left. A seed is rare if at most ``rare_items`` items hold
+    it. A passage is aligned if it has seeds from two places of the item, or the only seed of a very short one.
 
     A copy scores ``similarity`` of what the item would score against itself, or as much as ``enough_words`` equal
     words. It never scores less than ``least_words`` equal words, unless it is a shorter item word for word.
     """
 
-    seed_words: int = 3
+    shapes: tuple[str, ...] = ("111", "1101", "10101")
+    rare_items: int = 8
     similarity: float = 0.5
     enough_words: int = 13
     least_words: int = 8
@@ -68,38 +74,91 @@ def _align_all(items: pa.Array, passages: pa.Array) -> pa.Array:
     return pa.array(list(map(align, rows_of(items), rows_of(passages))), fields)
 
 
-def _hash_texts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shaped(words: pa.ListArray, shapes: tuple[str, ...]) -> pa.ListArray:
+    """For each word in turn, a hash for each shape that starts there. Beyond the end of a text, words count as 0."""
+    hashes, offsets = words.values.to_numpy().view(np.uint64), words.offsets.to_numpy()
+    remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(hashes))
+    grams = np.empty((len(hashes), len(shapes)), np.uint64)
+    for number, shape in enumerate(shapes):
+        gram = hashes + np.uint64(number)
+        for step in (step for step, mark in enumerate(shape) if step and mark == "1"):
+            gram = scrambled(gram) + np.roll(hashes, -step) * (remaining > step)
+        grams[:, number] = gram
+    return pa.ListArray.from_arrays(offsets * len(shapes), grams.ravel().view(np.int64))
+
+
+def _hash_texts(shapes: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), ROWS_PER_OUTPUT):
             ids, texts = batch[at : at + ROWS_PER_OUTPUT].columns
             words = (" ".join(WORD.findall(text.casefold())).encode().split() for text in texts.to_pylist())
-            grams = hash_lists([gram_hashes(word_hashes(some), width) for some in words])
-            yield pa.record_batch({"id": ids, "grams": grams})
+            yield pa.record_batch({"id": ids, "grams": _shaped(hash_lists(list(map(word_hashes, words))), shapes)})
 
 
-def _grams(texts: DataFrame, width: int, name: str) -> DataFrame:
-    """Two columns, an id and a text, with the text turned into the hashes of its word n-grams."""
-    return texts.mapInArrow(partial(_hash_texts, width), "id long, grams array<long>").toDF(texts.columns[0], name)
+def _grams(texts: DataFrame, name: str, shapes: tuple[str, ...] = ("1",)) -> DataFrame:
+    """Two columns, an id and a text, with the text turned into the hashes of its n-grams, or else of its words."""
+    return texts.mapInArrow(partial(_hash_texts, shapes), "id long, grams array<long>").toDF(texts.columns[0], name)
 
 
 def _seeds(wordings: DataFrame, matching: Matching) -> DataFrame:
-    """The seeds of each wording, with their ``place`` in it and its number of n-grams."""
-    hashed = _grams(wordings, matching.seed_words, "grams")
-    return hashed.select("wording", F.size("grams").alias("n_grams"), F.posexplode("grams").alias("place", "gram"))
-
-
-def _passages(corpus: DataFrame, seeds: DataFrame, matching: Matching) -> DataFrame:
-    """Where to align: the seeds say where the item would begin, and a passage leaves its length free on both sides."""
-    grams = corpus.select("doc_id", F.posexplode("grams").alias("position", "gram"))
-    hits = grams.join(broadcast_if_few(seeds), "gram")
-    item_words = F.col("n_grams") + (matching.seed_words - 1)
-    zone = F.floor((F.col("position") - F.col("place")) / item_words)
-    found = hits.groupBy("doc_id", "wording", "n_grams").agg(
-        (F.min("place") < F.max("place")).alias("twice"), F.collect_set(zone).alias("zones")
+    """The seeds of each wording, with their ``place`` in it, its ``item_words``, and whether the seed ``is_rare``."""
+    count = len(matching.shapes)
+    grams = _grams(wordings, "grams", matching.shapes).selectExpr(
+        "wording", f"int(size(grams) div {count}) AS item_words", "posexplode(grams) AS (at, gram)"
+    )
+    span = F.get(F.lit(list(map(len, matching.shapes))), F.col("at") % count)
+    placed = grams.withColumn("place", F.expr(f"at div {count}"))
+    seeds = checkpointed(placed.where(F.col("place") + span <= F.col("item_words")).drop("at"))
+    rarity = seeds.groupBy("gram").agg((F.count_distinct("wording") <= matching.rare_items).alias("is_rare"))
+    return checkpointed(join_summary(seeds, rarity, ["gram"]))
+
+
+def _telling_words(wordings: DataFrame, matching: Matching) -> DataFrame:
+    """The rarest words of each wording, so many that every copy holds one."""
+    words = _grams(wordings, "words").selectExpr("wording", "size(words) AS item_words", "explode(words) AS word")
+    holders = words.groupBy("word").agg(F.count_distinct("wording").alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("wording").orderBy("holders", "word"))
+    dispensable = F.col("item_words") - F.ceil(matching.needed_score(F.col("item_words")) / MATCH)
+    ranked = join_summary(words, holders, ["word"]).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= dispensable + 1).select("wording", "word").distinct()
+
+
+def _common_hits(texts: DataFrame, spots: DataFrame, seeds: DataFrame, telling: DataFrame) -> DataFrame:
+    """The hits of common seeds that have a telling word of the item within the longest reach of a copy."""
+    spotted = spots.groupBy("doc_id").agg(F.collect_list(F.struct("position", "gram", "item_words")).alias("spots"))
+    held = _grams(only(texts, spots), "words").join(spotted, "doc_id").select("doc_id", "words", F.inline("spots"))
+    reach = (1 - MATCH // GAP) * F.col("item_words")
+    nearby = F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, 2 * reach + 1)
+    asked = held.select("doc_id", "position", "gram", F.explode(F.array_distinct(nearby)).alias("word"))
+    return asked.join(broadcast_if_few(seeds.join(telling, "wording")), ["gram", "word"]).select(spots.columns)
+
+
+def candidate_passages(texts: DataFrame, wordings: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Where to align: the seeds say where the item would begin, and a passage leaves its length free on both sides.
+
+    ``texts`` has a distinct ``doc_id`` and ``wordings`` a distinct ``wording``, each followed by a ``text``.
+    """
+    seeds = _seeds(wordings, matching)
+    common = seeds.where("NOT is_rare")
+    longest = common.groupBy("gram").agg(F.max("item_words").alias("item_words"))
+    index = seeds.where("is_rare").drop("is_rare").unionByName(longest, allowMissingColumns=True)
+    grams = _grams(texts, "grams", matching.shapes).selectExpr("doc_id", "posexplode(grams) AS (position, gram)")
+    grams = grams.withColumn("position", F.expr(f"int(position div {len(matching.shapes)})"))
+    hits = checkpointed(grams.join(broadcast_if_few(index), "gram"))
+    if not (spots := hits.where("wording IS NULL")).isEmpty():
+        named = _common_hits(texts, spots, common, _telling_words(wordings, matching))
+        hits = hits.where("wording IS NOT NULL").unionByName(named)
+
+    item_words = F.col("item_words")
+    zoned = hits.withColumn("zone", F.floor((F.col("position") - F.col("place")) / item_words))
+    adjoining = zoned.withColumn("pair", F.expr("explode(array(zone - 1, zone))"))
+    found = adjoining.groupBy("doc_id", "wording", "item_words", "pair").agg(
+        (F.min("place") < F.max("place")).alias("twice"), F.collect_set("zone").alias("zones")
     )
-    zones = found.where("twice OR n_grams = 1").withColumn("zone", F.explode("zones"))
+    enough = F.col("twice") | (item_words == min(map(len, matching.shapes)))
+    zones = found.where(enough).withColumn("zone", F.explode("zones"))
     offset = F.greatest((F.col("zone") - 1) * item_words, F.lit(0)).cast("int")
-    return zones.select("doc_id", "wording", offset.alias("offset"), (4 * item_words).alias("length"))
+    return zones.select("doc_id", "wording", offset.alias("offset"), (4 * item_words).alias("length")).distinct()
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -115,12 +174,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     texts = one_per_id(texts_of(documents))
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", F.xxhash64("text").alias("wording"), "text")
     wordings = checkpointed(items.select("wording", "text").distinct())
-    corpus = _grams(texts, matching.seed_words, "grams")
-    places = checkpointed(_passages(corpus, _seeds(wordings, matching), matching))
+    places = checkpointed(candidate_passages(texts, wordings, matching))
 
-    passages = _grams(only(texts, places), 1, "words").join(places, "doc_id")
+    passages = _grams(only(texts, places), "words").join(places, "doc_id")
     passage = F.slice("words", F.col("offset") + 1, F.col("length")).alias("passage")
-    paired = passages.select("doc_id", "wording", "offset", passage).join(_grams(wordings, 1, "item"), "wording")
+    paired = passages.select("doc_id", "wording", "offset", passage).join(_grams(wordings, "item"), "wording")
     # Stock phrases seed many passages. One that lacks too many of the item's words cannot reach the needed score.
     highest_score = MATCH * (F.size("item") - F.size(F.array_except("item", "passage")))
     paired = paired.where(highest_score >= matching.needed_score(F.size("item")))

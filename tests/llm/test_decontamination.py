@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -5,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.decontamination import align, find_leaks
+from fleetgauge.llm.decontamination import align, candidate_passages, find_leaks
 from tests.llm.brute_force import alignment_score
 from tests.llm.corpora import by_id, documents_of, prose
 from tests.support import assert_rows
@@ -79,3 +80,42 @@ def test_odd_items(spark):
     items = benchmark_of(spark, (1, None), (2, ""), (3, "red green"), (4, short), (5, long), (5, long), (None, long))
     leaks = find_leaks(documents_of(spark, [f"{short} and {short}", long, "red green grey", None]), items)
     assert_rows(leaks, "doc_id item_id similarity first_word", [(0, 4, 1, 0), (1, 5, 1, 0), (1, None, 1, 0)])
+
+
+def test_copies_without_three_words_in_a_row_are_found(spark):
+    item = prose(1, 60).split()
+    # Made up for the test: copies with every third, and with every second, word corrupted.
+    texts = [" ".join("other" if at % step == step - 1 else word for at, word in enumerate(item)) for step in (3, 2)]
+    leaks = find_leaks(documents_of(spark, texts), benchmark_of(spark, (7, " ".join(item))))
+    assert_rows(leaks, "doc_id score", [(0, 61), (1, 31)])
+
+
+def test_a_stock_phrase_pairs_no_text_with_an_item(spark):
+    items = [f"Which of the following {prose(at, 30)}" for at in range(1_000)]
+    texts = [f"So which of the following {' '.join(f'w{at}x{n}' for n in range(30))}" for at in range(1_000)]
+    documents = documents_of(spark, [*texts, items[5]]).select("doc_id", "text")
+    passages = candidate_passages(documents, benchmark_of(spark, *enumerate(items)).toDF("wording", "text"))
+    assert_rows(passages, "doc_id wording", [(1_000, 5)])
+
+
+def test_a_copy_whose_seeds_are_all_common_is_found_for_every_item(spark):
+    shared = prose(1, 13)
+    items = [(at, f"{prose(100 + at, 20)} {shared}") for at in range(30)]
+    leaks = find_leaks(documents_of(spark, [f"{prose(2, 50)} {shared}"]), benchmark_of(spark, *items))
+    assert_rows(leaks, "item_id score", [(at, 26) for at in range(30)])
+
+
+def test_recall_against_aligning_all_pairs(spark):
+    draw, items, texts = random.Random(4), [prose(at, 14 + 5 * at).replace(".", "").split() for at in range(10)], []
+    for at in range(500):
+        # Made up for the test: copies with up to half of their words replaced, dropped or followed by another.
+        chances = [100 - at % 50, *[at % 50 / 3] * 3]
+        edits = (draw.choices([[word], ["x"], [], [word, "y"]], chances)[0] for word in items[at // 50])
+        texts.append(["z"] * (at % 70) + [word for edit in edits for word in edit])
+    pairs = [(at, key) for at in range(len(texts)) for key in range(len(items))]
+    scores = {(at, key): align(np.array(items[key]), np.array(texts[at]))[0] for at, key in pairs}
+    expected = {(*pair, score) for pair, score in scores.items() if score >= max(16, min(26, len(items[pair[1]])))}
+    leaks = find_leaks(documents_of(spark, map(" ".join, texts)), benchmark_of(spark, *enumerate(map(" ".join, items))))
+    found = set(map(tuple, leaks.select("doc_id", "item_id", "score").collect()))
+    assert found <= expected
+    assert len(found) >= 0.99 * len(expected) > 400
