@@ -3,6 +3,7 @@
 import base64
 import json
 import re
+from collections.abc import Callable
 
 # DER tags.
 INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -26,6 +27,10 @@ SIGNATURE_SIZES = {
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), (128, 256, 384, 512, 1024)),
 }
 
+PEM_BLOCK = r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]{1,40}-----"
+# What may stand between two lines of base64: a line break, perhaps escaped, with quotes, pluses and comment marks.
+LINE_JOINT = r"""["',; \t]*+(?:\+ *+)?(?:(?:\r?\n|(?:\\r)?\\n)(?:["',;#*> \t-]|(?://|\+)(?=[\s"']))*+){1,2}+"""
+
 
 def _from_base64(text: str) -> bytes:
     bare = text.rstrip("=")
@@ -84,13 +89,22 @@ def _openssh_key(data: bytes) -> str | None:
     return "openssh_key" if whole else None
 
 
+def _parsed(parse: Callable[[str], str | None], text: str) -> str | None:
+    try:
+        return parse(text)
+    except (ValueError, RecursionError):
+        return None
+
+
 def _binary_key(data: bytes) -> str | None:
+    """Decoded bytes may be a PEM file in turn, as in the secrets of container manifests."""
+    if data.startswith(b"-----BEGIN "):
+        return next(filter(None, map(_pem_key, re.findall(PEM_BLOCK, data.decode()))), None)
     return _openssh_key(data) if data.startswith(OPENSSH_MAGIC) else _der_key(data)
 
 
-def _pem_key(block: str) -> str | None:
-    """Line breaks may be written as escapes, as in JSON. An encrypted body is whole cipher blocks after a header."""
-    body = re.sub(r"\\[nr]", "\n", block.split("-----")[2])
+def _pem_body(body: str) -> str | None:
+    """An encrypted body is whole cipher blocks after a header."""
     header = re.search(r"DEK-Info: [A-Z0-9-]+,[0-9A-Fa-f]{16,32}\s", body)
     data = _from_base64("".join(body[header.end() if header else 0 :].split()))
     if header:
@@ -98,6 +112,16 @@ def _pem_key(block: str) -> str | None:
     return _binary_key(data)
 
 
+def _pem_key(block: str) -> str | None:
+    """Line breaks may be written as escapes. Comments and source code add joints, or a margin as on the last line."""
+    written = block.split("-----")[2]
+    body = re.sub(r"\\[nr]", "\n", written)
+    *lines, margin = (line.lstrip() for line in body.split("\n"))
+    bare = (re.split("[\"']", line.removeprefix(margin.rstrip()))[0] for line in lines)
+    readings = body, re.sub(LINE_JOINT, "\n", written), "\n".join(bare)
+    return next(filter(None, (_parsed(_pem_body, reading) for reading in readings)), None)
+
+
 def _signed_token(token: str) -> str | None:
     header, claims, signature = map(_from_base64, token.split("."))
     sizes = SIGNATURE_SIZES.get(str(json.loads(header).get("alg")), ())
@@ -115,13 +139,27 @@ _PARSERS = {
     "token": _signed_token,
     "basic": _basic_credentials,
     "base64": lambda text: _binary_key(_from_base64(text)),
+    "wrapped": lambda text: _binary_key(_from_base64(re.sub(LINE_JOINT, "", text))),
     "hex": lambda text: _binary_key(bytes.fromhex(text)),
 }
 
 
 def confirmed_kind(encoding: str, candidate: str) -> str | None:
     """What kind of secret a candidate is, or None if it does not decode to one. Public keys are not secrets."""
-    try:
-        return _PARSERS[encoding](candidate)
-    except (ValueError, RecursionError):
-        return None
+    return _parsed(_PARSERS[encoding], candidate)
+
+
+def confirmed_spans(candidates: list[dict]) -> list[dict]:
+    """The ``start``, ``end`` and ``kind`` of the secrets among a text's candidates, but for those inside another."""
+    spans = []
+    for candidate in sorted(candidates, key=lambda each: (each["start"], -each["end"])):
+        start, encoding, readings = candidate["start"], candidate["encoding"], [candidate["value"]]
+        if encoding == "wrapped":
+            # What looks like a short last line may be the first word after the key.
+            *_, last_joint = re.finditer(LINE_JOINT, readings[0], re.ASCII)
+            readings.append(readings[0][: last_joint.start()])
+        for text in readings:
+            is_inside = spans and start + len(text) <= spans[-1]["end"]
+            if not is_inside and (kind := confirmed_kind(encoding, text)):
+                spans.append({"start": start, "end": start + len(text), "kind": kind})
+    return spans

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import texts_of
 from fleetgauge.llm.expressions import matches, redacted
-from fleetgauge.llm.key_formats import confirmed_kind
+from fleetgauge.llm.key_formats import LINE_JOINT, PEM_BLOCK, confirmed_spans
 
 ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_CHARS = 8
 BASE_PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}"}
 
-# What an encoded secret can look like. DER keys open with a sequence tag, which is "M" in base64 and "30" in hex.
+# How DER, OpenSSH and PEM keys begin in base64.
+_KEY_START = r"(?=[MbL])(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{43,}+"
+_FULL_LINES, _LAST_LINE = f"(?:{LINE_JOINT}[A-Za-z0-9+/]{{60,}}+)*+", f"(?:{LINE_JOINT}[A-Za-z0-9+/=]++|={{1,2}})?+"
+# What an encoded secret can look like. In hex, DER keys open with the sequence tag "30".
 CANDIDATE_PATTERNS = {
-    "pem": r"-----BEGIN [A-Z0-9 ]{1,40}-----(?:[^-]++|-(?!-))*+-----END [A-Z0-9 ]{1,40}-----",
+    "pem": PEM_BLOCK,
     "token": r"eyJ(?<![\w-]eyJ)[\w-]++\.[\w-]++\.[\w-]++",
     "basic": r"Basic [A-Za-z0-9+/]{8,}+={0,2}",
-    "base64": r"(?=[Mb])(?<![A-Za-z0-9+/])(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{43,}+={0,2}",
+    "base64": _KEY_START + "={0,2}",
+    "wrapped": f"{_KEY_START}(?={LINE_JOINT}[A-Za-z0-9+/=]){_FULL_LINES}{_LAST_LINE}",
     "hex": r"30(?<![0-9A-Fa-f]30)[0-9A-Fa-f]{62,}+",
 }
 
@@ -46,8 +50,8 @@ def _candidates(encoding: str, text: Column) -> Column:
 
 
 def _confirm(candidates: pa.Array) -> pa.Array:
-    kinds = [[confirmed_kind(one["encoding"], one["value"]) for one in row] for row in candidates.to_pylist()]
-    return pa.array(kinds, pa.list_(pa.string()))
+    span = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()})
+    return pa.array(map(confirmed_spans, candidates.to_pylist()), pa.list_(span))
 
 
 def _with_spans(documents: DataFrame) -> DataFrame:
@@ -58,10 +62,12 @@ def _with_spans(documents: DataFrame) -> DataFrame:
         F.concat(*(_base_spans(kind, text) for kind in BASE_PATTERNS)).alias("base"),
         F.concat(*(_candidates(encoding, text) for encoding in CANDIDATE_PATTERNS)).alias("candidates"),
     )
-    parsed = searched.withColumn("kinds", F.arrow_udf(_confirm, "array<string>")("candidates"))
-    judged = F.zip_with("candidates", "kinds", lambda match, kind: _span(match, kind, base=False))
-    confirmed = F.filter(judged, lambda span: span["kind"].isNotNull())
-    return parsed.select("row", F.sort_array(F.concat("base", confirmed)).alias("spans"))
+    confirm = F.arrow_udf(_confirm, "array<struct<start int, end int, kind string>>")
+    parsed = searched.withColumn("keys", confirm("candidates"))
+    confirmed = F.transform("keys", lambda key: _span(key, key["kind"], base=False))
+    # Spark cannot run a Python function on an expression with lambdas. Used twice, the candidates stay a column.
+    spans = F.when(F.size("candidates") > 0, F.concat("base", confirmed)).otherwise(F.col("base"))
+    return parsed.select("row", F.sort_array(spans).alias("spans"))
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:

@@ -98,6 +98,21 @@ def test_only_candidates_that_parse_are_reported(spark):
     assert by_id(find_secrets(documents_of(spark, texts)), "spans") == dict(enumerate(expected))
 
 
+def test_keys_are_redacted_in_common_wrappings(spark):
+    def wrappings(key):
+        armoured, bare = pem(key), base64.encodebytes(key).decode().strip()
+        joints = "\n# ", "\r\n// ", "\n-- ", '\\n" +\n    "', '\\n"\n  + "', "',\n'"
+        yield from (text.replace("\n", joint) for text in (armoured, bare) for joint in joints)
+        yield from (encode(armoured.encode()).decode().strip() for encode in (base64.b64encode, base64.encodebytes))
+        yield bare
+
+    unpadded = integers(0, FACTORS[0] * FACTORS[1], 65537, 7, *FACTORS, 1, 2, 3 << 8 * (-len(RSA) % 57))
+    keys = [f"key:\n{text}\nthen more" for key in (RSA, unpadded) for text in wrappings(key)]
+    lookalikes = [f"key:\n{text}\nthen more" for text in wrappings(RSA[:-1])]
+    cleaned = by_id(redact_secrets(documents_of(spark, keys + lookalikes)), "text")
+    assert cleaned == dict(enumerate(["key:\n[REDACTED]\nthen more"] * len(keys) + lookalikes))
+
+
 @pytest.mark.parametrize("key", [RSA, PKCS8, OPENSSH], ids=["rsa", "pkcs8", "openssh"])
 @given(place=st.integers(0, 47), damage=st.binary(max_size=4))
 def test_damaged_keys_never_raise(key, place, damage):
