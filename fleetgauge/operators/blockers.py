@@ -53,7 +53,7 @@ def of_blockers(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def blocked_session_counts(requests: DataFrame) -> DataFrame:
-    """How many chains and sessions end at each blocker, at any depth."""
+    """How many chains and sessions end at each blocker, at any depth. Beyond 38 digits, ``path_count`` is null."""
     counts = Graphs.of(blocking_links(requests).distinct(), SAMPLE).path_counts()
     counts = counts.selectExpr(*SAMPLE, "node AS session_id", "paths AS path_count", "followers AS session_count")
     return counts.join(blockers(requests), SESSION)

@@ -3,21 +3,21 @@
 Blocking makes one graph per sample and role nesting one per database, so nearly all graphs are tiny. Those are
 traversed inside tasks, which costs one shuffle whatever their depth. A graph that would give a task too much work, by
 its links, its walks or its tangled cycles, never meets in one. Its trees and chains are contracted in a logarithmic
-number of joins, and what is left is measured again. Every route gives the same rows.
+number of joins, and what is left is measured again. A core that is still too large is cut into pieces of a task's
+size: ``graph_regions`` walks it, ``graph_components`` finds its cycles, and ``graph_counts`` counts in it. Every route
+gives the same rows.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from fleetgauge.operators import graph_joins, graph_kernels
+from fleetgauge.operators import graph_components, graph_counts, graph_joins, graph_kernels, graph_regions
 from fleetgauge.operators.graph_contraction import Contraction
+from fleetgauge.operators.graph_tasks import PATHS_TYPE, in_tasks
 from fleetgauge.sources.workspace import checkpointed
 
 # Above a server's limit of 32,767 connections, and a few megabytes in a task.
@@ -27,16 +27,6 @@ WALKS_PER_TASK = 100
 
 _WEIGHTED = ["source", "target", "weight"]
 
-# The kernels travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(graph_kernels)
-
-
-def _in_tasks(links: DataFrame, kernel: Callable, fields: list[str], answer: str) -> DataFrame:
-    graphs = links.groupBy("graph").agg(F.collect_list(F.struct(*fields)).alias("links"))
-    answer_type = StructType.fromDDL(answer)
-    solve = partial(graph_kernels.solve_batches, kernel, to_arrow_schema(answer_type))
-    return graphs.mapInArrow(solve, StructType([graphs.schema["graph"], *answer_type]))
-
 
 @dataclass(frozen=True)
 class Graphs:
@@ -75,8 +65,16 @@ class Graphs:
         A walk starts along each link whose ``origin`` is not null, and keeps that label. Links may share a label.
         """
         answer = "origin bigint, node bigint, distance int"
-        solved = _in_tasks(self.small, graph_kernels.reach, ["source", "target", "origin"], answer)
-        return _unpacked(solved if self.large is None else solved.unionByName(graph_joins.reach(self.large)))
+        solved = in_tasks(self.small, graph_kernels.reach, ["source", "target", "origin"], answer)
+        if self.large is None:
+            return _unpacked(solved)
+        origins = self.large.groupBy("graph").agg(F.count_distinct("origin").alias("origins"))
+        busy = checkpointed(origins.where(F.col("origins") > WALKS_PER_TASK))
+        routes = {"semi": graph_joins.reach, "anti": partial(graph_regions.reach, task_limit=self.task_limit)}
+        for how, walk in routes.items():
+            if not (links := self.large.join(busy, "graph", how)).isEmpty():
+                solved = solved.unionByName(walk(links))
+        return _unpacked(solved)
 
     def cycles(self) -> DataFrame:
         """Each ``node`` in a group of two or more that all reach each other, with the group's lowest node and size."""
@@ -89,11 +87,10 @@ class Graphs:
     def path_counts(self) -> DataFrame:
         """``follower_counts``, and the number of ``paths`` that end at the node and visit no node twice.
 
-        Parallel links make separate paths. A count beyond bigint is an error that names its graph.
+        Parallel links make separate paths. A count is exact up to 38 digits, and null beyond.
         """
-        message = F.concat(F.lit("A count of paths exceeds bigint in "), F.to_json("graph"))
         counts = self._contracted(Graphs._path_counts, Contraction.counts)
-        return _unpacked(counts.withColumn("paths", F.coalesce("paths", F.raise_error(message))))
+        return _unpacked(counts if self.large is None else self._completed(counts, self.large))
 
     def _contracted(self, solve: Callable[["Graphs"], DataFrame], expand: Callable) -> DataFrame:
         solved = solve(replace(self, large=None))
@@ -103,25 +100,31 @@ class Graphs:
         core = Graphs._measured(contraction.links.withColumn("origin", F.lit(0)), self.task_limit)
         return solved.unionByName(expand(contraction, checkpointed(solve(core))))
 
-    def _solved(self, kernel: Callable, by_joins: Callable[[DataFrame], DataFrame], answer: str) -> DataFrame:
-        solved = _in_tasks(self.small, kernel, _WEIGHTED, f"node bigint, {answer}")
-        return solved if self.large is None else solved.unionByName(by_joins(self.large))
+    def _solved(self, kernel: Callable, in_pieces: Callable[[DataFrame, int], DataFrame], answer: str) -> DataFrame:
+        solved = in_tasks(self.small, kernel, _WEIGHTED, f"node bigint, {answer}")
+        return solved if self.large is None else solved.unionByName(in_pieces(self.large, self.task_limit))
 
     def _cycles(self) -> DataFrame:
-        return self._solved(graph_kernels.cycles, graph_joins.cycles, "cycle_id bigint, cycle_size bigint")
+        return self._solved(graph_kernels.cycles, graph_components.cycles, "cycle_id bigint, cycle_size bigint")
 
     def _follower_counts(self) -> DataFrame:
-        return self._solved(graph_kernels.follower_counts, graph_joins.follower_counts, "followers bigint")
+        return self._solved(graph_kernels.follower_counts, graph_counts.follower_counts, "followers bigint")
 
     def _path_counts(self) -> DataFrame:
-        """Only walking a cycle shows how tangled it is. A task that gives up returns a row without a node."""
-        kernel = partial(graph_kernels.path_counts, most_walks=10 * self.task_limit)
-        counts = checkpointed(self._solved(kernel, graph_joins.path_counts, "followers bigint, paths bigint"))
-        tangled = counts.where("node IS NULL")
-        if tangled.isEmpty():
+        """Only walking a cycle shows how tangled it is, so a task may give up."""
+        kernel = partial(graph_kernels.path_counts, most_walks=graph_kernels.WALKS_PER_LINK * self.task_limit)
+        counts = self._solved(kernel, graph_counts.path_counts, f"followers bigint, paths {PATHS_TYPE}")
+        return self._completed(counts, self.small)
+
+    def _completed(self, counts: DataFrame, links: DataFrame) -> DataFrame:
+        """A row without a node marks a graph that a quicker way could not count. Those are counted in pieces."""
+        counts = checkpointed(counts)
+        given_up = counts.where("node IS NULL").select("graph")
+        if given_up.isEmpty():
             return counts
-        spread = graph_joins.path_counts(checkpointed(self.small.join(tangled, "graph", "semi")))
-        return counts.where("node IS NOT NULL").unionByName(spread)
+        given_up = given_up.distinct()
+        recounted = graph_counts.path_counts(checkpointed(links.join(given_up, "graph", "semi")), self.task_limit)
+        return counts.join(given_up, "graph", "anti").unionByName(recounted)
 
 
 def _unpacked(solved: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.graph_joins import NODE
+from fleetgauge.operators.graph_tasks import NODE, PATHS_TYPE
 from fleetgauge.operators.skew import join_summary
 from fleetgauge.sources.workspace import carried_over
 
@@ -110,7 +110,10 @@ class Contraction:
         return join_summary(members, groups, ["graph", "label"]).drop("label")
 
     def counts(self, solved: DataFrame) -> DataFrame:
-        """The solved counts leave out what a node's own weight stands for. A count that overflows becomes null."""
+        """The solved counts leave out what a node's own weight stands for. A count that overflows becomes null.
+
+        Where that happens at just one end of a chain, the counts inside it are unknown, and their rows have no node.
+        """
         names = solved.drop(*NODE).columns
         weighed = self._weights.join(self._chains, NODE, "left").where("node = coalesce(last, node)")
         own = F.coalesce("length", "weight") - 1
@@ -122,9 +125,13 @@ class Contraction:
             return ends.select("graph", F.col("node").alias(end), F.struct(*names).alias(f"at_{end}"))
 
         def between(name: str) -> Column:
-            return F.expr(f"at_first.{name} + (at_last.{name} - at_first.{name}) div length * passed AS {name}")
+            first, last = (F.col(f"{end}.{name}").cast(PATHS_TYPE) for end in ("at_first", "at_last"))
+            slope = F.try_divide(last - first, "length").cast(PATHS_TYPE)
+            return (first + slope * F.col("passed")).cast(ends.schema[name].dataType)
 
+        is_known = F.isnotnull(between(names[-1])) | F.isnull(F.expr(f"nvl(at_first.{names[-1]}, at_last.{names[-1]})"))
         inner = self._chains.where("node != last")
         inner = inner.join(at("first"), ["graph", "first"]).join(at("last"), ["graph", "last"])
+        inner = inner.withColumns({"node": F.when(is_known, F.col("node")), **{name: between(name) for name in names}})
         in_trees = self._trees.select(*NODE, *((F.col("size") - 1).alias(name) for name in names))
-        return ends.union(inner.select(*NODE, *map(between, names))).union(in_trees).where("followers > 0")
+        return ends.union(inner.select(ends.columns)).union(in_trees).where("followers > 0")

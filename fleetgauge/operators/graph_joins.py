@@ -1,19 +1,15 @@
-"""Traversals by joins, for graphs that fit no task. See ``graph`` for what each of them returns.
-
-Links have a ``graph``, a ``source``, a ``target`` and a ``weight``: as how many nodes their source counts.
-"""
+"""Walks by joins, for graphs in which there are too many of them for any task: from many origins, or in a tangle."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.graph_tasks import NODE
 from fleetgauge.operators.skew import join_summary
 from fleetgauge.parallel import together
 from fleetgauge.sources.workspace import carried_over
 
-NODE = ["graph", "node"]
-
 
 def _doubled(steps: DataFrame) -> DataFrame:
     """Two steps as one, wherever the node between them has a single way in or out, so that steps never multiply."""
@@ -55,56 +51,32 @@ def reach(links: DataFrame) -> DataFrame:
             shortcuts, doublings = single_steps, 0
 
 
-def _inner_links(links: DataFrame) -> DataFrame:
-    """Links that have a link before and a link after them. Only these can lie on a cycle."""
-    entered = links.selectExpr("graph", "target AS source").distinct()
-    left_again = links.selectExpr("graph", "source AS target").distinct()
-    links = join_summary(links, entered, ["graph", "source"], "left_semi")
-    return join_summary(links, left_again, ["graph", "target"], "left_semi")
-
-
-def _from_every_source(links: DataFrame) -> DataFrame:
-    return reach(links.withColumn("origin", F.col("source")))
-
-
-def _cycle_groups(reached: DataFrame) -> DataFrame:
-    backwards = reached.selectExpr("graph", "node AS origin", "origin AS node")
-    mutual = reached.join(backwards, ["graph", "origin", "node"], "left_semi")
-    groups = mutual.groupBy(NODE).agg(F.min("origin").alias("cycle_id"), F.count("*").alias("cycle_size"))
-    return groups.where("cycle_size > 1")
+def total_paths() -> Column:
+    """The sum of ``paths``, in which null stands for more than their type holds."""
+    return F.expr("if(bool_or(paths IS NULL), NULL, try_sum(paths)) AS paths")
 
 
-def _followers(reached: DataFrame, links: DataFrame) -> DataFrame:
-    weights = links.selectExpr("graph", "source AS origin", "weight").distinct()
-    weighted = reached.where("origin != node").join(weights, ["graph", "origin"])
-    return weighted.groupBy(NODE).agg(F.sum("weight").alias("followers"))
+def paths_around(nodes: DataFrame) -> DataFrame:
+    """``graph_kernels.paths_onward`` for blocks that are each one cycle with more walks than a task can take.
 
-
-def cycles(links: DataFrame) -> DataFrame:
-    return _cycle_groups(_from_every_source(carried_over(_inner_links(links))))
-
-
-def follower_counts(links: DataFrame) -> DataFrame:
-    return _followers(_from_every_source(links), links)
-
-
-def path_counts(links: DataFrame) -> DataFrame:
-    """Walks are merged, and spread over the cluster, by the nodes they visited in their current cycle group."""
-    reached = _from_every_source(links)
-    members = carried_over(_cycle_groups(reached))
-    steps = carried_over(
-        links.join(members.selectExpr("graph", "node AS source", "cycle_id AS from_cycle"), ["graph", "source"], "left")
-        .join(members.selectExpr("graph", "node AS target", "cycle_id AS to_cycle"), ["graph", "target"], "left")
-        .selectExpr("graph", "source AS node", "target", "from_cycle = to_cycle AS stays")
-    )
-    visited = F.expr("if(stays, sort_array(array_append(visited, target)), array(target))")
-    walks = links.selectExpr("graph", "source AS node", "array(source) AS visited", "weight AS paths").distinct()
-    total = F.expr("if(bool_or(paths IS NULL), NULL, try_sum(paths)) AS paths")
-    levels = [walks.limit(0)]
+    Walks are merged, and spread over the cluster, by their last node and the nodes that they have visited.
+    """
+    nodes = carried_over(nodes)
+    # Where countless paths enter a cycle, they go on to all its nodes.
+    flooded = nodes.where("paths IS NULL").select("graph", "block").distinct()
+    ended = [nodes.select(*NODE, "paths"), nodes.join(flooded, flooded.columns).selectExpr(*NODE, "NULL AS paths")]
+    steps = nodes.selectExpr(*NODE, "explode(ways) AS (target, ways)")
+    starts = nodes.join(flooded, flooded.columns, "anti")
+    walks = starts.selectExpr(*NODE, "array(node) AS visited", "try_add(paths, weight) AS paths")
     while not walks.isEmpty():
         longer = walks.join(steps, NODE).where("NOT array_contains(visited, target)")
-        merged = longer.groupBy("graph", F.col("target").alias("node"), visited.alias("visited")).agg(total)
-        walks = carried_over(merged)
-        levels.append(walks)
-    paths = reduce(DataFrame.unionByName, levels).groupBy(NODE).agg(total)
-    return _followers(reached, links).join(paths, NODE)
+        longer = longer.selectExpr(
+            "graph",
+            "target AS node",
+            "sort_array(array_append(visited, target)) AS visited",
+            "try_multiply(paths, ways) AS paths",
+        )
+        walks = carried_over(longer.groupBy(*NODE, "visited").agg(total_paths()))
+        ended.append(walks.drop("visited"))
+    totals = reduce(DataFrame.unionByName, ended).groupBy(NODE).agg(total_paths())
+    return nodes.select(*NODE, "weight").join(totals, NODE)

@@ -1,16 +1,27 @@
-"""Traversals of one small graph, run inside a task. See ``graph`` for what each of them returns."""
+"""Traversals of one small graph, or of one piece of a large one, run inside a task. See ``graph`` for their results."""
 
+import heapq
 import math
+import random
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import islice
 
 import pyarrow as pa
 
-LARGEST_BIGINT = 2**63 - 1
+PATH_DIGITS = 38
 OUTPUT_BATCH_ROWS = 65_536
+# A task may take so many walks around cycles for each link that it may hold.
+WALKS_PER_LINK = 10
+# The kinds of cycle: a task can walk it, it has too many paths to write down, or neither could be shown.
+WALKABLE, COUNTLESS, TANGLED = "walkable", "countless", "tangled"
+
+_TOO_MANY = 10**PATH_DIGITS
+_FAILED_PROOFS, _MOST_RETREATS = 8, 1_000
 
 Links = list[tuple]
+# For each node, the number of links to each of its targets.
+Ways = defaultdict[int, Counter]
 
 
 def _targets_by_source(links: Links) -> dict[int, list[int]]:
@@ -20,7 +31,7 @@ def _targets_by_source(links: Links) -> dict[int, list[int]]:
     return targets
 
 
-def _components(targets: dict[int, list[int]]) -> list[list[int]]:
+def _components(targets: dict[int, Collection[int]]) -> list[list[int]]:
     """Strongly connected components, each before those it links to (Tarjan's algorithm, without recursion)."""
     found, stack, place, lowest = [], [], {}, {}
 
@@ -95,53 +106,216 @@ def follower_counts(links: Links) -> Iterator[tuple]:
         yield from ((node, total - weights[node]) for node in component if total > weights[node])
 
 
-def path_counts(links: Links, most_walks: float = math.inf) -> Iterator[tuple]:
-    """A path cannot return to a component it has left, so visited nodes are tracked inside components only.
+def _walk_around(starting: dict[int, int], ways: Ways, most_walks: float) -> tuple[dict[int, int] | None, int]:
+    """How many of the paths that start in one component end at each of its nodes, and how many walks that took.
 
-    A count beyond bigint is None. If cycles take more than ``most_walks`` walks, the only answer is a row of None.
+    A path may end where it starts, without a link. There are no counts if it takes more than ``most_walks``.
     """
-    targets, weights = _targets_by_source(links), _weights(links)
-    entering, ending = Counter(), Counter()
-    for component in _components(targets):
-        bit = {node: 1 << position for position, node in enumerate(component)}
-        walks = {(node, bit[node]): entering[node] + weights[node] for node in component}
-        if sum(target in bit for node in component for target in targets[node]) == len(component):
-            # In a plain ring every walk passes every node exactly once, so there is no need to go around it.
-            passing, everything = sum(walks.values()), (1 << len(component)) - 1
-            ending.update({node: passing - count for (node, _), count in walks.items()})
-            walks = {(node, everything): passing for node in component}
-        while walks:
-            longer = defaultdict(int)
-            for (node, visited), count in walks.items():
+    if sum(ways[node][target] for node in starting for target in ways[node] if target in starting) <= len(starting):
+        # In a plain ring every walk passes every node exactly once, so there is no need to go around it.
+        return dict.fromkeys(starting, sum(starting.values())), 0
+    # A walk in a large component carries a long set of visited nodes, and counts as several.
+    cost, spent = 1 + len(starting) // 1_000, 0
+    if len(starting) * cost > most_walks:
+        return None, spent
+    bit = {node: 1 << position for position, node in enumerate(starting)}
+    ending, walks = dict(starting), {(node, bit[node]): count for node, count in starting.items()}
+    while walks:
+        longer = defaultdict(int)
+        for (node, visited), count in walks.items():
+            for target, links in ways[node].items():
+                if target in bit and not visited & bit[target]:
+                    longer[target, visited | bit[target]] += count * links
+                    ending[target] += count * links
+            if spent + len(longer) * cost > most_walks:
+                return None, spent
+        walks, spent = longer, spent + len(longer) * cost
+    return ending, spent
+
+
+def _paths(ways: Ways, weights: Counter, entering: Counter, most_walks: float) -> dict[int, int | None] | None:
+    """A path cannot return to a component it has left, so visited nodes are tracked inside components only."""
+    paths = {}
+    for component in _components(ways):
+        starting = {node: min(entering[node], _TOO_MANY) + weights[node] for node in component}
+        ending, spent = _walk_around(starting, ways, most_walks)
+        if ending is None:
+            return None
+        most_walks -= spent
+        for node, count in ending.items():
+            paths[node] = count - weights[node] if count - weights[node] < _TOO_MANY else None
+            for target, links in ways[node].items():
+                entering[target] += count * links
+    return paths
+
+
+def path_counts(links: Links, most_walks: float = math.inf) -> Iterator[tuple]:
+    """A count with too many digits is None. If cycles take more than ``most_walks``, the answer is one row of None."""
+    ways = defaultdict(Counter, {source: Counter(targets) for source, targets in _targets_by_source(links).items()})
+    paths = _paths(ways, _weights(links), Counter(), most_walks)
+    if paths is None:
+        yield None, None, None
+    else:
+        yield from ((node, followers, paths[node]) for node, followers in follower_counts(links))
+
+
+def line_up(links: Links) -> Iterator[tuple]:
+    """Each node's position when the undirected graph is searched breadth first from one of its far ends."""
+    neighbours = _targets_by_source(sorted([*links, *(link[::-1] for link in links)]))
+
+    def outward(start: int) -> list[int]:
+        order, seen = [start], {start}
+        for node in order:
+            fresh = [other for other in neighbours[node] if other not in seen]
+            order += fresh
+            seen.update(fresh)
+        return order
+
+    positions = {}
+    for start in neighbours:
+        if start not in positions:
+            for node in outward(outward(start)[-1]):
+                positions[node] = len(positions)
+    yield from positions.items()
+
+
+def least_values(rows: Links, step: int) -> Iterator[tuple]:
+    """Dijkstra's search from each origin's seeds. A row is a link or a seed, with the regions of the node it leads to."""
+    targets, regions, seeds = defaultdict(list), {}, defaultdict(list)
+    for node, target, first, last, origin, value in rows:
+        regions[node if target is None else target] = first, last
+        if target is None:
+            heapq.heappush(seeds[origin], (value, node))
+        else:
+            targets[node].append(target)
+    for origin, queue in seeds.items():
+        done = set()
+        while queue:
+            value, node = heapq.heappop(queue)
+            if node not in done:
+                done.add(node)
+                yield origin, node, value, *regions[node]
                 for target in targets[node]:
-                    if target not in bit:
-                        entering[target] += count
-                    elif visited & bit[target]:
-                        continue
-                    else:
-                        longer[target, visited | bit[target]] += count
-                    ending[target] += count
-                # A walk in a large component carries a long set of visited nodes, and counts as several.
-                if (spent := len(longer) * (1 + len(component) // 1_000)) > most_walks:
-                    yield None, None, None
-                    return
-            walks, most_walks = longer, most_walks - spent
-    for node, followers in follower_counts(links):
-        yield node, followers, ending[node] if ending[node] <= LARGEST_BIGINT else None
+                    heapq.heappush(queue, (value + step, target))
 
 
-def solve_batches(kernel: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run a kernel on rows of (graph, links), and return rows of (graph, *answer) in batches of bounded size."""
+def component_ranks(links: Links) -> Iterator[tuple]:
+    """Each node with the rank of its component in a topological order, the same one whenever the task is run."""
+    for rank, component in enumerate(_components(_targets_by_source(sorted(links)))):
+        yield from ((node, rank) for node in component)
+
+
+def follower_bitmaps(rows: Links, width: int) -> Iterator[tuple]:
+    """Unite one stripe of the bitmaps along a block's links, which all lead to higher ids, and count its bits."""
+    gathered = defaultdict(int)
+    for node, first_bit, weight, ways, hands_on, entering in sorted(rows):
+        low, high = (min(max(bit, 0), width) for bit in (first_bit, first_bit + weight))
+        bits = gathered.pop(node, 0) | int.from_bytes(entering or b"", "little") | ((1 << high) - (1 << low))
+        if bits:
+            for target, _ in ways or ():
+                gathered[target] |= bits
+            yield node, bits.bit_count(), bits.to_bytes(-(-bits.bit_length() // 8), "little") if hands_on else None
+
 
-    def packed(batch: pa.RecordBatch, answers: list[tuple]) -> pa.RecordBatch:
-        positions, *columns = zip(*answers)
+def paths_onward(rows: Links) -> Iterator[tuple]:
+    """Each node of a block with its weight and its paths, given those that enter it. None stands for too many."""
+    ways = defaultdict(Counter, {node: Counter(dict(own or ())) for node, _, _, own in rows})
+    weights = Counter({node: weight or 0 for node, weight, _, _ in rows})
+    entering = Counter({node: _TOO_MANY if None in (weight, paths) else int(paths) for node, weight, paths, _ in rows})
+    yield from ((node, weights[node], count) for node, count in _paths(ways, weights, entering, math.inf).items())
+
+
+def _nearest_diamond(sources: Ways, end: int, taken: set[int]) -> tuple[int, set[int], int] | None:
+    """The nearest node with several paths to ``end`` that avoid the taken nodes: itself, those between, and how many."""
+    toward, queue = {}, [end]
+
+    def between(node: int) -> Iterator[int]:
+        while node != end:
+            yield node
+            node = toward[node]
+
+    for node in queue:
+        for source, links in sources[node].items():
+            if source in taken:
+                continue
+            if source not in toward and links == 1:
+                toward[source] = node
+                queue.append(source)
+            elif source not in between(node):
+                return source, {*between(node), *between(toward.get(source, end))}, links + (source in toward)
+    return None
+
+
+def _surely_countless(ways: Ways, sources: Ways, end: int) -> set[int]:
+    """Nodes at which too many paths end: those that follow a long enough string of diamonds which leads to ``end``."""
+    taken, string, retreats = {end}, [(end, set(), 1)], 0
+    while string[-1][2] < _TOO_MANY:
+        tip, inside, paths = string[-1]
+        if diamond := _nearest_diamond(sources, tip, taken):
+            tip, inside, choices = diamond
+            taken |= {tip, *inside}
+            string.append((tip, inside, paths * choices))
+        elif len(string) == 1 or (retreats := retreats + 1) > _MOST_RETREATS:
+            return set()
+        else:
+            # The tip is a dead end. It stays taken, so that the next try finds another.
+            taken -= string.pop()[1]
+    proven, frontier = set(), {end}
+    while frontier:
+        proven |= frontier
+        frontier = {target for node in frontier for target in ways[node] if not (target in taken or target in proven)}
+    return proven
+
+
+def survey_cycle(steps: Links, most_walks: int) -> Iterator[tuple]:
+    """The kind of one component, and the walks that it takes if it is walkable.
+
+    Counting paths in a cycle takes exponential time, but showing that there are too many does not. A path back from any
+    node has at first as many choices as a node has sources at least, and then one fewer with every link. And in a
+    string of diamonds that share no other node, the choices multiply.
+    """
+    ways, sources = defaultdict(Counter), defaultdict(Counter)
+    for source, target, links in sorted(steps):
+        ways[source][target] = sources[target][source] = links
+    ending, walks = _walk_around(dict.fromkeys(ways, 0), ways, most_walks)
+    if ending is not None:
+        yield WALKABLE, walks
+        return
+    doubtful = [] if math.factorial(min(map(len, sources.values()))) >= _TOO_MANY else list(ways)
+    draw, failures = random.Random(0), 0
+    while doubtful and failures < _FAILED_PROOFS:
+        end = draw.choice(doubtful)
+        proven = _surely_countless(ways, sources, end)
+        doubtful, failures = [node for node in doubtful if node not in proven], failures + (end not in proven)
+    yield TANGLED if doubtful else COUNTLESS, 0
+
+
+def _with_answers(keys: pa.RecordBatch, answers: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Batches of bounded size. Each answer begins with the position of its row of keys."""
+    while chunk := list(islice(answers, OUTPUT_BATCH_ROWS)):
+        positions, *columns = zip(*chunk)
         arrays = [pa.array(column, field.type) for column, field in zip(columns, schema)]
-        return pa.record_batch([batch["graph"].take(list(positions)), *arrays], names=["graph", *schema.names])
+        yield pa.record_batch([*keys.take(list(positions)).columns, *arrays], names=keys.schema.names + schema.names)
 
+
+def solve_batches(kernel: Callable, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Run a kernel on rows of (*keys, links), and return rows of (*keys, *answer)."""
     for batch in batches:
         lengths = batch["links"].value_lengths().to_pylist()
         links = zip(*[field.to_pylist() for field in batch["links"].flatten().flatten()])
         graphs = (list(islice(links, length)) for length in lengths)
         answers = ((position, *answer) for position, graph in enumerate(graphs) for answer in kernel(graph))
-        while chunk := list(islice(answers, OUTPUT_BATCH_ROWS)):
-            yield packed(batch, chunk)
+        yield from _with_answers(batch.drop_columns("links"), answers, schema)
+
+
+def block_solver(kernel: Callable, fields: list[str], schema: pa.Schema) -> Callable:
+    """The same for one group, whose rows have its keys beside their ``fields``."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            keys = batch.drop_columns(fields)
+            rows += zip(*(batch[name].to_pylist() for name in fields))
+        yield from _with_answers(keys, ((0, *answer) for answer in kernel(rows)), schema)
+
+    return solve

@@ -97,6 +97,15 @@ def numbered(rows: DataFrame, keys: list[str], order: Order, name: str = "positi
     return counted.select(*rows.columns, number.cast(as_type).alias(name))
 
 
+def with_earlier_sums(rows: DataFrame, keys: list[str], order: Order, **summed: str) -> DataFrame:
+    """Add the named sums of columns over the group's earlier rows, for groups of any size. Keys must not be null."""
+    sliced = _range_sliced(rows, keys, order)
+    for name, column in summed.items():
+        total = (or_zero("_earlier_slices") + or_zero("_earlier_rows")).alias(name)
+        sliced = _accumulated(sliced, keys, order, F.col(column), F.sum).select(*sliced.columns, total)
+    return sliced.drop("_slice")
+
+
 def with_earlier_max(rows: DataFrame, keys: list[str], order: Order, value: Column, name: str) -> DataFrame:
     """Add the highest ``value`` among the group's earlier rows, for groups of any size. Keys must not be null."""
     accumulated = _accumulated(_range_sliced(rows, keys, order), keys, order, value, F.max)

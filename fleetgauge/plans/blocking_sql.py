@@ -116,8 +116,8 @@ FROM heads JOIN sessions USING ({SESSION}) LEFT JOIN work r USING ({SESSION})
 
 BLOCKED_SESSION_COUNTS = f"""
 WITH RECURSIVE {REQUESTS}, {CHAINS}
-SELECT {SAMPLE}, holder AS session_id, count(*) AS path_count, count(DISTINCT waiter) AS session_count,
-       count(DISTINCT waiter) FILTER (len(visited) = 2) AS direct_count
+SELECT {SAMPLE}, holder AS session_id, count(*)::DECIMAL(38, 0) AS path_count,
+       count(DISTINCT waiter) AS session_count, count(DISTINCT waiter) FILTER (len(visited) = 2) AS direct_count
 FROM chains GROUP BY ALL
 """
 

@@ -109,19 +109,28 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-def counting_rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """Run an action, and return how many rows the tasks that it started have read from storage."""
+def _jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
         action()
     finally:
         context.removeJobTag(tag)
-    engine = context._jsc.sc()
-    engine.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
+def counting_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many Spark jobs it took. Every shuffle is one."""
+    return len(_jobs_of(spark, action))
+
+
+def counting_rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows the tasks that it started have read from storage."""
+    context = spark.sparkContext
+    jobs = map(context.statusTracker().getJobInfo, _jobs_of(spark, action))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
 @contextmanager

@@ -5,9 +5,8 @@ from collections import Counter, defaultdict
 from itertools import islice, pairwise, permutations
 
 import pytest
-from pyspark.errors import PySparkException
 
-from fleetgauge.operators import graph_kernels
+from fleetgauge.operators import graph_joins, graph_kernels
 from fleetgauge.operators.graph import TASK_LIMIT, Graphs
 from tests.support import bag, run_cases_ahead
 
@@ -132,10 +131,15 @@ def test_walks_from_many_origins_are_not_left_to_one_task(spark):
     assert graphs_of(spark, [unweighted(chain)], TASK_LIMIT).large is None
 
 
-def test_stacked_diamonds_are_counted_until_their_paths_overflow(spark):
-    links = [link for top in range(0, 210, 3) for side in (top + 1, top + 2) for link in ((top, side), (side, top + 3))]
-    paths = {node: count for node, _, count in graph_kernels.path_counts(unweighted(links))}
-    assert paths[3] == 4
-    assert paths[150] == 2**52 - 4
-    with pytest.raises(PySparkException, match='exceeds bigint in {"number":1}'):
-        graphs_of(spark, [[], unweighted(links)], TASK_LIMIT).path_counts().collect()
+def test_walks_by_joins_agree(spark):
+    graphs = random_graphs(60, nodes=5, most_links=10)
+    reached = graph_joins.reach(graphs_of(spark, graphs, TASK_LIMIT).small)
+    expected = [(number, *row) for number, links in enumerate(graphs) for row in expected_reach(links)]
+    assert bag(reached.select("graph.*", "origin", "node", "distance").collect()) == bag(expected)
+
+
+def test_stacked_diamonds_are_counted_exactly_up_to_38_digits(spark):
+    links = [link for top in range(0, 390, 3) for side in (top + 1, top + 2) for link in ((top, side), (side, top + 3))]
+    counts = graphs_of(spark, [unweighted(links)], TASK_LIMIT).path_counts().where("node % 3 = 0")
+    paths = {3 * diamonds: 2 ** (diamonds + 2) - 4 for diamonds in range(1, 131)}
+    assert bag(counts.collect()) == bag((0, at, at, count if count < 10**38 else None) for at, count in paths.items())
