@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName, as_column
+from fleetgauge.functions.patterns import compile_pattern
 
 
 def folded(text: ColumnOrName) -> Column:
@@ -19,9 +20,16 @@ def starts_any_case(text: ColumnOrName, start: str) -> Column:
     return F.lower(text).startswith(F.lower(F.lit(start)))
 
 
-def fits_pattern(text: ColumnOrName, pattern: str) -> Column:
-    """Match ``%`` and ``_`` wildcards in folded form. A backslash is an ordinary character, as in domain logins."""
-    return F.like(folded(text), folded(F.lit(pattern.replace("\\", "\\\\"))))
+def folded_regex(pattern: str, escape: str = "") -> str:
+    """The regular expression that a LIKE pattern stands for in folded form. Raises ValueError for a malformed one."""
+    if escape.isalpha() or escape.isspace():
+        raise ValueError(f"A letter or blank cannot be the escape where case and blanks are ignored: {escape!r}")
+    return compile_pattern(pattern.rstrip(" ").lower(), escape).regex
+
+
+def fits_pattern(text: ColumnOrName, pattern: str, escape: str = "") -> Column:
+    """Match a LIKE pattern in folded form. Unless it is the escape, a backslash is ordinary, as in domain logins."""
+    return folded(text).rlike(folded_regex(pattern, escape))
 
 
 def printable(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.text import equals_any_case, fits_pattern
+from fleetgauge.functions.text import equals_any_case, fits_pattern, folded_regex
 from fleetgauge.keys import SAMPLE, SESSION
 from fleetgauge.operators.blockers import waits_for
 from fleetgauge.operators.graph import Graphs
@@ -38,7 +38,8 @@ class SessionFilter:
     """Which sessions are of interest.
 
     ``include`` and ``exclude`` apply to what ``include_by`` and ``exclude_by`` name. For 'session' they are an id,
-    otherwise a pattern with ``%`` and ``_`` that ignores case and trailing blanks. '' (or session 0) turns one off.
+    otherwise a pattern with ``%``, ``_``, ``[a-z]`` and ``[^a-z]`` that ignores case and trailing blanks, and in which
+    ``escape`` makes the next character literal. '' (or session 0) turns one off.
     ``sleeping`` shows no sleeping sessions, those inside a transaction, or all.
     """
 
@@ -49,12 +50,14 @@ class SessionFilter:
     collector: bool = False
     system: bool = False
     sleeping: str = "in_transaction"
+    escape: str = ""
 
     def __post_init__(self) -> None:
         check_options(self, include_by=FILTER_COLUMNS, exclude_by=FILTER_COLUMNS, sleeping=SLEEPING_LEVELS)
         for value, kind in ((self.include, self.include_by), (self.exclude, self.exclude_by)):
             if kind == "session" and not re.fullmatch("[0-9]{0,18}", value):
                 raise ValueError(f"A session filter must be a session id, not {value!r}")
+            folded_regex(value, self.escape)
 
     def condition(self) -> Column:
         """True for the session rows that pass. A row whose filtered column is null passes neither filter."""
@@ -65,17 +68,17 @@ class SessionFilter:
             passes &= ~F.col("is_collector")
         if not self.system:
             passes &= F.col("is_user_process")
-        if (included := _matches(self.include, self.include_by)) is not None:
+        if (included := _matches(self.include, self.include_by, self.escape)) is not None:
             passes &= included
-        if (excluded := _matches(self.exclude, self.exclude_by)) is not None:
+        if (excluded := _matches(self.exclude, self.exclude_by, self.escape)) is not None:
             passes &= ~excluded
         return passes
 
 
-def _matches(value: str, kind: str) -> Column | None:
+def _matches(value: str, kind: str, escape: str) -> Column | None:
     if kind == "session":
         return F.col("session_id") == int(value) if value.strip("0") else None
-    return fits_pattern(FILTER_COLUMNS[kind], value) if value else None
+    return fits_pattern(FILTER_COLUMNS[kind], value, escape) if value else None
 
 
 def blocking_graphs(sessions: DataFrame, requests: DataFrame, chosen: SessionFilter) -> Graphs:
