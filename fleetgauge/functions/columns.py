@@ -12,6 +12,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once and hand it to ``body``. Inside a lambda, Spark would compute it at every mention."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def entries(values: ColumnOrName) -> Column:
     """A landed list, with null read as empty."""
     return F.coalesce(values, F.array())
@@ -41,8 +46,7 @@ def per_group(structs: ColumnOrName, keys: list[str], summarize: Callable[[Colum
         return F.zip_with(places_unlike(-1), places_unlike(1), run)
 
     keyed = F.transform(structs, lambda entry: F.struct(picked(entry, *keys).alias("key"), entry.alias("entry")))
-    # Passing the sorted list through a lambda gives it a name, so that it is sorted only once.
-    groups = F.transform(F.array(F.sort_array(keyed)), runs)[0]
+    groups = named(F.sort_array(keyed), runs)
     return F.transform(F.when(F.size(structs) == 1, F.array(structs)).otherwise(groups), summarize)
 
 

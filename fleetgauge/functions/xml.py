@@ -8,8 +8,11 @@ from fleetgauge.functions.text import blank_to_null, captured, fill
 
 EVENT_FIELDS = "_timestamp string, data array<struct<_name string, value array<string>, text array<string>>>"
 
-_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "ignoreSurroundingSpaces": "false"}
-_DECLARATION = r"\A\x{FEFF}?<\?xml\s[^>]*\?>"
+PARSER_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "ignoreSurroundingSpaces": "false"}
+DECLARATION = r"\A\x{FEFF}?<\?xml\s[^>]*\?>"
+# The characters that XML cannot hold, not even as references.
+FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+
 _UTC_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)Z\z"
 
 
@@ -20,7 +23,8 @@ def parse_document(xml: ColumnOrName, root: str, fields: str) -> Column:
     that must hold nothing else. Exploding the list keeps later filters from parsing the text a second time.
     """
     schema = f"{root} array<struct<{fields}>>, xs_any array<string>, _VALUE array<string>, malformed string"
-    envelope = F.from_xml(fill("<envelope>{}</envelope>", F.regexp_replace(xml, _DECLARATION, "")), schema, _OPTIONS)
+    wrapped = fill("<envelope>{}</envelope>", F.regexp_replace(xml, DECLARATION, ""))
+    envelope = F.from_xml(wrapped, schema, PARSER_OPTIONS)
 
     def holds_only_root(parsed: Column) -> Column:
         extras = parsed["xs_any"].isNotNull() | parsed["_VALUE"].isNotNull() | parsed["malformed"].isNotNull()

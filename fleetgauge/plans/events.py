@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import events, health
+from fleetgauge.operators import events, health, shredding
 from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
@@ -21,6 +21,16 @@ def deadlock_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return events.deadlock_hotspots(Telemetry(spark, data_dir).events)
 
 
+def deadlock_participants(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every deadlock as rows: who held and who waited for each resource, what they ran, and who was the victim."""
+    return shredding.deadlock_participants(Telemetry(spark, data_dir).events)
+
+
+def event_fields(spark: SparkSession, data_dir: DataDir, having: str | None = None) -> DataFrame:
+    """The fields of all events as rows, to query kinds that have no report; ``having`` picks events by an XPath."""
+    return shredding.event_fields(Telemetry(spark, data_dir).events, having)
+
+
 def event_file_patterns(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The wildcard path of each event session's rolling files, and how many files and records it covers."""
     return events.event_file_patterns(Telemetry(spark, data_dir).events)

@@ -1,6 +1,6 @@
 """The results of the event jobs that need no real XML parser, in DuckDB's SQL."""
 
-from fleetgauge.plans.shared_sql import CPU_RECORDS, EVENT_UTC, REQUESTS, RUNS
+from fleetgauge.plans.shared_sql import CPU_RECORDS, EVENT_UTC, REQUESTS, RUNS, integer, xml_attribute, xml_text
 
 DEADLOCK_REPORTS = f"""reports AS (
     SELECT DISTINCT *, {EVENT_UTC} AS event_utc FROM event_records
@@ -33,3 +33,41 @@ FULL JOIN (SELECT server_name, date_trunc('hour', event_utc + to_hours(utc_offse
 FULL JOIN (SELECT server_name, date_trunc('hour', started) AS hour_start, count(*) AS failed
            FROM runs WHERE run_status = 0 GROUP BY ALL) USING (server_name, hour_start)
 """
+
+
+def _each(xml: str, pattern: str, name: str) -> str:
+    found = f"regexp_extract_all({xml}, '(?s){pattern}')"
+    return f"unnest({found}) AS {name}, generate_subscripts({found}, 1)::INT AS {name}_no"
+
+
+EVENT_FIELDS = f"""
+WITH events AS (
+    SELECT DISTINCT *, {EVENT_UTC} AS event_utc FROM event_records WHERE file_name IS NOT NULL AND event_utc IS NOT NULL
+)
+SELECT event_id, field_no, server_name, event_utc, object_name AS event_name, {xml_attribute("field", "name")} AS name,
+       {xml_text("field", "value")} AS value, {xml_text("field", "text")} AS text
+FROM (SELECT *, {_each("event_data", "<data[ >].*?</data>", "field")} FROM events)
+"""
+
+DEADLOCK_PARTICIPANTS = f"""
+WITH {DEADLOCK_REPORTS}, deadlocks AS (
+    SELECT *, {_each("event_data", "<deadlock>.*?</deadlock>", "deadlock")} FROM reports
+), processes AS (
+    SELECT event_id, deadlock_no, {xml_attribute("process", "id")} AS process_id, arg_min(process, process_no) AS process
+    FROM (SELECT *, {_each("deadlock", "<process .*?</process>", "process")} FROM deadlocks) GROUP BY ALL
+), resources AS (
+    SELECT *, {_each("deadlock", "<[A-Za-z]+( [^>]*)?><owner-list.*?waiter-list/?></[A-Za-z]+>", "resource")}
+    FROM deadlocks
+), entries AS (
+    SELECT *, {xml_attribute("entry", "id")} AS process_id
+    FROM (SELECT *, 'owner' AS role, {_each("resource", "<owner[ /][^>]*>", "entry")} FROM resources
+          UNION ALL SELECT *, 'waiter', {_each("resource", "<waiter[ /][^>]*>", "entry")} FROM resources)
+)
+SELECT event_id, deadlock_no, resource_no, role, entry_no, server_name, event_utc,
+       regexp_extract(resource, '[A-Za-z]+') AS resource_kind, {xml_attribute("resource", "objectname")} AS object_name,
+       process_id, {integer(xml_attribute("process", "spid"))} AS session_id,
+       {integer(xml_attribute("process", "waittime"))} AS wait_ms,
+       {xml_attribute("process", "loginname")} AS login_name, {xml_text("process", "inputbuf")} AS input_buffer,
+       coalesce(contains(deadlock, '<victimProcess id="' || process_id || '"'), false) AS is_victim
+FROM entries LEFT JOIN processes USING (event_id, deadlock_no, process_id)
+"""

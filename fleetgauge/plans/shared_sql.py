@@ -113,3 +113,17 @@ def integer(text: str) -> str:
 
 def page_part(number: int) -> str:
     return f"try_cast(regexp_extract(resource, '^([0-9]+):([0-9]+):([0-9]+)$', {number}) AS BIGINT)"
+
+
+def _decoded(text: str) -> str:
+    for entity, character in {"lt": "<", "gt": ">", "quot": '"', "apos": "''", "amp": "&"}.items():
+        text = f"replace({text}, '&{entity};', '{character}')"
+    return f"nullif({text}, '')"
+
+
+def xml_attribute(xml: str, name: str) -> str:
+    return _decoded(f"""regexp_extract({xml}, '^<[^>]* {name}="([^"]*)"', 1)""")
+
+
+def xml_text(xml: str, tag: str) -> str:
+    return _decoded(f"regexp_extract({xml}, '<{tag}>([^<]*)</{tag}>', 1)")
