@@ -11,13 +11,14 @@ from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.sessions import decoded_settings, is_blocked
 from fleetgauge.functions.statements import guarded_statement, statement
 from fleetgauge.functions.transactions import log_use_by_database, log_use_columns
+from fleetgauge.functions.xml_output import struct_element
 from fleetgauge.keys import BATCH, REQUEST, SESSION
 from fleetgauge.operators.activity_options import DELTAS, FORMATTED_NUMBERS, ActivityOptions
 from fleetgauge.operators.blocked_resources import lock_wait_details
 from fleetgauge.operators.deltas import request_deltas
 from fleetgauge.operators.graph import Graphs
 from fleetgauge.operators.jobs import agent_job_sessions
-from fleetgauge.operators.locks import lock_documents
+from fleetgauge.operators.locks import lock_documents, locks_as_xml
 from fleetgauge.operators.plan_cache import batch_plan, statement_stat, usual_milliseconds
 from fleetgauge.operators.samples import WithinSamples, once_by_session, sample_intervals
 from fleetgauge.operators.session_filter import blocking_graphs, with_blockers
@@ -58,7 +59,8 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     # Texts and plans join last, so that they are never shuffled once per row.
     if wanted & {"sql_text", "query_plan", "avg_elapsed_ms", "avg_duration"}:
         rows = _with_texts(rows, telemetry.batches, options)
-    return rows.select(*REQUEST, *selected)
+    rows = rows.select(*REQUEST, *selected)
+    return _nested_as_xml(rows) if options.nested == "xml" else rows
 
 
 def _session_side(telemetry: Telemetry, options: ActivityOptions, graphs: Callable[[], Graphs]) -> DataFrame:
@@ -183,3 +185,11 @@ def _with_texts(rows: DataFrame, batches: DataFrame, options: ActivityOptions) -
         in_words = times.duration_text("avg_elapsed_ms", times.day_digits("avg_elapsed_ms"))
         rows = rows.withColumn("avg_elapsed_ms", usual_milliseconds()).withColumn("avg_duration", in_words)
     return rows.withColumn("sql_text", _sql_text(options.text))
+
+
+def _nested_as_xml(rows: DataFrame) -> DataFrame:
+    if "locks" in rows.columns:
+        rows = rows.withColumn("locks", locks_as_xml(F.col("locks")))
+    if (name := "additional_info") in rows.columns:
+        rows = rows.withColumn(name, struct_element(name, F.col(name), rows.schema[name].dataType))
+    return rows

@@ -83,6 +83,7 @@ class ActivityOptions:
         where it first fits, and a feature none of whose columns is listed or sorted by costs nothing.
     sort: bracketed names, each perhaps followed by ASC or DESC, that give ``position`` within a sample.
     output: 'raw' numbers, or numbers and durations as text, 'padded' to a common width per sample or 'unpadded'.
+    nested: ``locks`` and ``additional_info`` are each a 'struct' to query further, or 'xml' to read and hand on.
     """
 
     sessions: SessionFilter = SessionFilter()
@@ -102,6 +103,7 @@ class ActivityOptions:
     columns: str = "[%duration][sql_text][sql_command][login_name][wait_info][%]"
     sort: str = "[start_time] ASC"
     output: str = "padded"
+    nested: str = "struct"
 
     def __post_init__(self) -> None:
         check_options(
@@ -110,6 +112,7 @@ class ActivityOptions:
             plans=("none", "statement", "batch"),
             tasks=("none", "top_wait", "all"),
             output=("raw", "padded", "unpadded"),
+            nested=("struct", "xml"),
         )
         if self.delta_seconds < 0:
             raise ValueError(f"delta_seconds must be 0 or more, not {self.delta_seconds}")
@@ -170,6 +173,8 @@ class ActivityOptions:
         types = self.available_columns()
         if self.output != "raw":
             types |= dict.fromkeys(FORMATTED_NUMBERS, "string")
+        if self.nested == "xml":
+            types |= dict.fromkeys(("locks", "additional_info"), "string")
         columns = KEY_TYPES | {name: types[name] for name in self.selected_columns()}
         return ",\n".join(f"{name} {data_type}" for name, data_type in columns.items())
 
