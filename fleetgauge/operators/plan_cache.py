@@ -1,15 +1,18 @@
 """The plan cache: what cached statements cost, and which of them the sampled requests were running."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.columns import only_fields
-from fleetgauge.functions.numbers import quotient, ratio, scaled
+from fleetgauge.functions.columns import only_fields, per_group
+from fleetgauge.functions.numbers import EXACT, quotient, ratio, scaled
 from fleetgauge.functions.statements import guarded_statement, statement, text_class
 from fleetgauge.functions.text import equals_any_case
 from fleetgauge.functions.times import whole_milliseconds
 from fleetgauge.keys import BATCH, REQUEST, SERVER, STATEMENT
 from fleetgauge.operators.catalog import with_module
+from fleetgauge.operators.skew import numbered
 
 _ENTRY = ("plan_handle", "start_offset", "end_offset")
 
@@ -131,3 +134,44 @@ def cached_statement_search(batches: DataFrame, objects: DataFrame, text: str) -
         "creation_time",
         "last_execution_time",
     )
+
+
+def plan_regressions(batches: DataFrame, objects: DataFrame, factor: float = 2) -> DataFrame:
+    """The statements whose newest plan costs over ``factor`` times the CPU per run of their cheapest earlier one.
+
+    A statement's plans lie in its batch's row and are compared there, so only the regressions are shuffled.
+    """
+    if factor < 1:
+        raise ValueError(f"factor must be at least 1, not {factor}")
+
+    def costed(entry: Column) -> Column:
+        """The order of the fields sorts plans by cost, and then by handle."""
+        cost = quotient(entry.total_worker_time, entry.execution_count).alias("avg_cpu")
+        kept = [entry[name].alias(name) for name in (*_ENTRY, "creation_time", "statement_plan")]
+        return F.struct(cost, *kept, entry.execution_count.alias("executions"))
+
+    def compared(plans: Column) -> Column:
+        latest = F.array_max(plans.creation_time)
+        by_handle = F.transform(plans, lambda plan: F.struct(plan.plan_handle, plan.alias("plan")))
+        newest = F.array_min(F.filter(by_handle, lambda each: each.plan.creation_time == latest)).plan
+        earlier = F.array_min(F.filter(plans, lambda plan: plan.creation_time < latest))
+        return F.struct(newest.alias("newest"), earlier.alias("earlier"))
+
+    stats = only_fields("query_stats", *_ENTRY, "creation_time", "statement_plan", "execution_count", "total_worker_time")
+    plans = F.transform(F.filter(stats, lambda entry: entry.creation_time.isNotNull()), costed)
+    pairs = batches.select("*", F.inline(per_group(plans, ["start_offset", "end_offset"], compared)))
+    regressed = pairs.where(F.col("newest.avg_cpu") > F.col("earlier.avg_cpu").cast(EXACT) * Decimal(str(factor)))
+    details = "plan_handle", "avg_cpu", "executions", "statement_plan"
+    described = with_module(regressed, objects).select(
+        *BATCH,
+        "newest.start_offset",
+        "newest.end_offset",
+        "database_name",
+        "module",
+        "batch_text",
+        *[f"newest.{name}" for name in details],
+        *[F.col(f"earlier.{name}").alias(f"earlier_{name}") for name in details],
+        F.expr("(newest.avg_cpu - earlier.avg_cpu) * newest.executions AS excess_cpu"),
+    )
+    cut = described.withColumn("batch_text", statement()).withColumnRenamed("batch_text", "statement")
+    return numbered(cut, SERVER, [F.desc("excess_cpu"), "sql_handle", "start_offset", "end_offset"])

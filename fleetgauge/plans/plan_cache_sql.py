@@ -1,6 +1,15 @@
 """The results of the plan cache jobs, in DuckDB's SQL."""
 
-from fleetgauge.plans.shared_sql import BATCHES, QUERY_STATS, REQUEST, REQUESTS, printable, rounded, statement
+from fleetgauge.plans.shared_sql import (
+    BATCHES,
+    QUERY_STATS,
+    REQUEST,
+    REQUESTS,
+    printable,
+    rounded,
+    statement,
+    xml_attribute,
+)
 
 _ENTRY = "server_name, sql_handle, plan_handle, start_offset, end_offset"
 _PLANS = "plans AS (SELECT server_name, sql_handle, p.* FROM (SELECT *, unnest(plans) AS p FROM cached_batches))"
@@ -58,3 +67,32 @@ WITH {REQUESTS}, classed AS (
 SELECT server_name, text_class, {printable(_GUARDED)} AS sql_text, count(*) AS sightings, max(sampled_at) AS last_seen
 FROM classed GROUP BY ALL
 """
+
+_PLACE = "server_name, sql_handle, start_offset, end_offset"
+PLAN_REGRESSIONS = f"""
+WITH {BATCHES}, {QUERY_STATS}, costed AS (
+    SELECT *, total_worker_time // execution_count AS cost FROM stats WHERE creation_time IS NOT NULL
+), newest AS (
+    SELECT * FROM costed QUALIFY row_number() OVER (PARTITION BY {_PLACE} ORDER BY creation_time DESC, plan_handle) = 1
+), pairs AS (
+    SELECT {_PLACE}, n.plan_handle, n.cost AS avg_cpu, n.execution_count AS executions, n.statement_plan,
+           e.plan_handle AS earlier_plan_handle, e.cost AS earlier_avg_cpu, e.execution_count AS earlier_executions,
+           e.statement_plan AS earlier_statement_plan, (n.cost - e.cost) * n.execution_count AS excess_cpu
+    FROM newest n JOIN costed e USING ({_PLACE}) WHERE e.creation_time < n.creation_time
+    QUALIFY row_number() OVER (PARTITION BY {_PLACE} ORDER BY e.cost, e.plan_handle) = 1
+)
+SELECT {_PLACE}, database_name, module, {statement()} AS statement, pairs.* EXCLUDE ({_PLACE}),
+       row_number() OVER (PARTITION BY server_name ORDER BY excess_cpu DESC, {_PLACE})::INT AS position
+FROM pairs JOIN batches USING (server_name, sql_handle) WHERE avg_cpu > 2 * earlier_avg_cpu
+"""
+
+PLAN_OPERATORS = f"""
+WITH {QUERY_STATS}, uses AS (
+    SELECT DISTINCT {_ENTRY}, execution_count, total_worker_time,
+           {xml_attribute("step", "table")} AS table_name, {xml_attribute("step", "op")} AS operator
+    FROM (SELECT *, unnest(regexp_extract_all(statement_plan, '<RelOp [^>]*>')) AS step FROM stats)
+)
+SELECT table_name, operator, count(*) AS entries, sum(execution_count)::BIGINT AS executions,
+       sum(total_worker_time)::BIGINT AS total_cpu
+FROM uses GROUP BY ALL
+"""
