@@ -4,5 +4,6 @@ from datetime import datetime
 
 # No result depends on the clock, so that a rerun gives the same one. A scheduled run passes its own ``now``.
 AS_OF = datetime(2024, 1, 31)
+COMING_MONTH = datetime(2024, 2, 1), datetime(2024, 3, 1)
 
 APPLICATION_DATABASE = "ledger"

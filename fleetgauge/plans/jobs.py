@@ -1,8 +1,11 @@
 """Reports on the servers' scheduled jobs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import jobs, polls
+from fleetgauge.operators import forecast, jobs, polls
+from fleetgauge.plans.defaults import COMING_MONTH
 from fleetgauge.sources.telemetry import DataDir, Telemetry
 
 
@@ -16,6 +19,13 @@ def schedule_descriptions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return jobs.schedule_descriptions(Telemetry(spark, data_dir).jobs)
 
 
+def job_start_forecast(
+    spark: SparkSession, data_dir: DataDir, since: datetime = COMING_MONTH[0], until: datetime = COMING_MONTH[1]
+) -> DataFrame:
+    """Each server's coming job starts per hour, to find quiet hours for a failover or maintenance."""
+    return forecast.job_start_forecast(Telemetry(spark, data_dir).jobs, since, until)
+
+
 def job_run_durations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often each job has run and failed, and its shortest, average and longest run."""
     return jobs.job_run_durations(Telemetry(spark, data_dir).jobs)

@@ -74,3 +74,36 @@ WITH {NEWEST_POLLS}, {CONTROL_ROWS}
 SELECT server_name, detail01, detail02, count(*) AS entries, polled_at
 FROM controls WHERE lower(subject) = 'ag_job' GROUP BY ALL
 """
+
+JOB_START_FORECAST = """
+WITH active AS (
+    SELECT server_name, job_id, s.*, strptime(nullif(s.next_run_date, 0)::TEXT, '%Y%m%d')::DATE AS first,
+           greatest(s.freq_recurrence_factor, 1) AS every,
+           greatest(s.freq_subday_interval, 1)
+               * CASE s.freq_subday_type WHEN 2 THEN 1 WHEN 4 THEN 60 WHEN 8 THEN 3600 END AS step,
+           [t // 10000 * 3600 + t // 100 % 100 * 60 + t % 100 FOR t IN [s.active_start_time, s.active_end_time]] AS span
+    FROM (SELECT *, unnest(schedules) AS s FROM agent_jobs WHERE enabled = 1) WHERE s.enabled = 1
+), february AS (
+    SELECT DATE '2024-02-01' + later::INT AS day FROM range(29) AS days(later)
+), places AS (
+    SELECT day, code, row_number() OVER (PARTITION BY code ORDER BY day) AS place,
+           day = max(day) OVER (PARTITION BY code) AS is_last
+    FROM february, range(1, 11) AS codes(code)
+    WHERE code IN (dayofweek(day) + 1, 8, if(dayofweek(day) IN (0, 6), 10, 9))
+), firing AS (
+    SELECT * FROM active, february f
+    WHERE day >= first AND CASE freq_type
+        WHEN 1 THEN day = first
+        WHEN 4 THEN (day - first) % greatest(freq_interval, 1) = 0
+        WHEN 8 THEN date_diff('day', date_trunc('week', first + 1), date_trunc('week', day + 1)) % (7 * every) = 0
+            AND freq_interval & (1 << dayofweek(day)) != 0
+        WHEN 16 THEN date_diff('month', first, day) % every = 0 AND dayofmonth(day) = freq_interval
+        WHEN 32 THEN date_diff('month', first, day) % every = 0 AND EXISTS (
+            SELECT 1 FROM places p WHERE p.day = f.day AND code = freq_interval
+                AND if(freq_relative_interval = 16, is_last, freq_relative_interval = [1, 2, 4, 8][place])) END
+)
+SELECT server_name, day::TIMESTAMP + to_hours(start // 3600) AS hour_start, count(*) AS starts,
+       count(DISTINCT job_id) AS jobs
+FROM (SELECT *, unnest(if(step IS NULL, span[:1], generate_series(span[1], list_max(span), step))) AS start FROM firing)
+GROUP BY ALL
+"""

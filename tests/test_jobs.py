@@ -81,3 +81,43 @@ def test_agent_sessions_stay_when_their_job_or_step_is_unknown(spark, landing):
         "session_id step_id job_name command",
         [(1, 1, "nightly", "a?\tb"), (2, 2, "nightly", None), (3, 1, None, None), (4, None, None, None)],
     )
+
+
+def test_forecast_of_the_days_on_which_schedules_fire(spark, landing):
+    def due(freq_type, interval, first, **values):
+        return schedule(1, freq_type, interval, next_run_date=first, **values)
+
+    cases = {
+        "once": (due(1, 0, 20240229), [(2, 29)]),
+        "every 20th day": (due(4, 20, 20240125), [(2, 14), (3, 5), (3, 25)]),
+        "ends of every 5th week": (due(8, 65, 20240203, freq_recurrence_factor=5), [(2, 3), (3, 3), (3, 9)]),
+        "on the 30th": (due(16, 30, 20240101, freq_recurrence_factor=0), [(3, 30)]),
+        "last weekday": (due(32, 9, 20231115, freq_relative_interval=16), [(3, 29)]),
+        "second weekend day": (due(32, 10, 20231201, freq_relative_interval=2), [(2, 4)]),
+        "no such place": (due(32, 1, 20240201), []),
+        "when idle": (due(128, 1, 20240201), []),
+        "not scheduled": (due(4, 1, 0), []),
+        "disabled": (due(4, 1, 20240201, enabled=0), []),
+        "later": (due(4, 1, 20240401), []),
+    }
+    listed = [job("j", server_name=name, schedules=[case[0]]) for name, case in cases.items()]
+    folder = landing.land(agent_jobs=[*listed, job("off", enabled=0, schedules=[due(4, 1, 20240201)])])
+    expected = [(name, datetime(2024, *day, 7), 1) for name, (_, days) in cases.items() for day in days]
+    forecast = jobs.job_start_forecast(spark, folder, until=datetime(2024, 4, 1))
+    assert_rows(forecast, "server_name hour_start starts", expected)
+
+
+def test_forecast_of_the_starts_within_a_day(spark, landing):
+    def repeating(unit, step, start, end):
+        times = {"active_start_time": start, "active_end_time": end, "next_run_date": 20240201}
+        return schedule(1, 1, freq_subday_type=unit, freq_subday_interval=step, **times)
+
+    quarterly, ends_first = repeating(4, 15, 73_000, 90_000), repeating(8, 1, 80_000, 10_000)
+    listed = [job("a", schedules=[quarterly, ends_first]), job("b", schedules=[repeating(2, 0, 85_958, 235_959)])]
+    period = datetime(2024, 2, 1, 7, 30, 0, 1), datetime(2024, 2, 1, 10, 0, 5)
+    expected = [(7, 1, 1), (8, 7, 2), (9, 3_601, 2), (10, 5, 1)]
+    assert_rows(
+        jobs.job_start_forecast(spark, landing.land(agent_jobs=listed), *period),
+        "hour_start starts jobs",
+        [(datetime(2024, 2, 1, hour), *counts) for hour, *counts in expected],
+    )
