@@ -16,6 +16,7 @@ SECOND, MINUTE, HOUR, DAY = 1, 60, 3_600, 86_400
 
 # The time by which the servers say that something has not happened.
 NEVER = datetime(1900, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
@@ -39,6 +40,15 @@ def whole_milliseconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return ((as_column(end) - as_column(start)).cast("decimal(18,6)") * 1000).cast("bigint")
 
 
+def epoch_micros(time: ColumnOrName) -> Column:
+    """The microseconds since 1970. Watermarks need an instant, and this makes one without a time zone."""
+    return ((as_column(time) - moment(EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: ColumnOrName) -> Column:
+    return moment(EPOCH) + F.expr("INTERVAL 0.000001 SECOND") * as_column(micros)
+
+
 def unit_number(time: ColumnOrName, unit: int) -> Column:
     """Which unit, of so many seconds, the time falls in, counted from the start of the calendar."""
     return quotient(whole_seconds(moment(datetime.min), time), unit)

@@ -1,67 +1,31 @@
 """The history of waiting per interval."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from functools import partial
 
-from fleetgauge.functions.times import HOUR, seconds, unit_start
-from fleetgauge.keys import SAMPLE, SERVER, WAIT
-from fleetgauge.operators.samples import in_samples, sample_intervals
-from fleetgauge.operators.skew import broadcast_if_few
+from pyspark.sql import DataFrame, SparkSession
+
+from fleetgauge.keys import WAIT
+from fleetgauge.operators.samples import in_samples
 from fleetgauge.operators.waits import wait_deltas
-from fleetgauge.sources.regions import Region
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import AppendTable, MergeTable
 from fleetgauge.sources.telemetry import DataDir, Telemetry
-from fleetgauge.sources.workspace import checkpointed
 from fleetgauge.streaming.batches import Arrivals, Pace, run_logged
+from fleetgauge.streaming.intervals import hours_index, index_hours, touched_intervals
 
 _WAIT = "server_name string, sampled_at timestamp_ntz, wait_type string"
 _COUNTERS = "waiting_tasks_count bigint, wait_time_ms bigint, signal_wait_time_ms bigint"
 
 WAIT_READINGS = AppendTable("wait_delta_stream_log", f"{_WAIT}, {_COUNTERS}", WAIT)
-# A server's previous sample may be weeks old. This index finds its hour without reading the weeks in between.
-SAMPLED_HOURS = AppendTable(
-    "wait_delta_stream_hours", "server_name string, hour timestamp_ntz", [*SERVER, "hour"], "hour"
-)
+SAMPLED_HOURS = hours_index("wait_delta_stream")
 WAIT_DELTAS = MergeTable("wait_deltas", f"{_WAIT}, previous_at timestamp_ntz, is_new boolean, {_COUNTERS}", WAIT)
 TABLES = (WAIT_READINGS, SAMPLED_HOURS, WAIT_DELTAS)
 
 
-def _hour() -> Column:
-    """The end of a sample's hour, so that retention never drops an hour before its samples."""
-    return (unit_start("sampled_at", HOUR) + seconds(HOUR)).alias("hour")
-
-
-def _touched_hours(arrivals: Arrivals) -> DataFrame:
-    return arrivals.new(WAIT_READINGS).select(*SERVER, _hour()).distinct()
-
-
-def _index_hours(arrivals: Arrivals) -> None:
-    indexed = SAMPLED_HOURS.read(arrivals.store, arrivals.region.condition(HOUR))
-    SAMPLED_HOURS.add_new(arrivals.store, _touched_hours(arrivals), indexed)
-
-
-def _adjoining_hours(arrivals: Arrivals) -> DataFrame:
-    """The touched hours of each server, and the hours before and after them in which it has samples."""
-    indexed = SAMPLED_HOURS.read(arrivals.store).withColumn("is_touched", F.lit(False))
-    marked = indexed.unionByName(_touched_hours(arrivals).withColumn("is_touched", F.lit(True)))
-    hours = marked.groupBy(SAMPLED_HOURS.key).agg(F.bool_or("is_touched").alias("is_touched"))
-    is_near = F.bool_or("is_touched").over(Window.partitionBy(SERVER).orderBy("hour").rowsBetween(-1, 1))
-    return checkpointed(hours.withColumn("is_near", is_near).where("is_near").select(SAMPLED_HOURS.key))
-
-
 def _correct_deltas(arrivals: Arrivals) -> None:
     """Recompute the intervals that start or end at a sample with new rows."""
-    near = _adjoining_hours(arrivals)
-    middles = near.withColumn("sampled_at", F.col("hour") - seconds(HOUR // 2))
-    within = Region.of(middles).condition(HOUR // 2)
+    affected, within = touched_intervals(SAMPLED_HOURS, WAIT_READINGS, arrivals)
     readings = arrivals.known(WAIT_READINGS, within)
-
-    samples = readings.select(*SAMPLE, _hour()).distinct().join(near, SAMPLED_HOURS.key)
-    ends = sample_intervals(samples).withColumn("end", F.explode(F.array("previous_at", "sampled_at")))
-    new_samples = arrivals.new(WAIT_READINGS).selectExpr(*SERVER, "sampled_at AS end").distinct()
-    affected = broadcast_if_few(ends.join(new_samples, [*SERVER, "end"], "left_semi").drop("end").distinct())
-
     stored = in_samples(WAIT_DELTAS.read(arrivals.store, within), affected)
     WAIT_DELTAS.merge(arrivals.store, wait_deltas(readings, affected), stored, within)
 
@@ -77,5 +41,6 @@ def wait_delta_stream(
     SAMPLED_HOURS.create(store)
     WAIT_DELTAS.create(store)
     readings = Telemetry(spark, data_dir).stream("wait_stats", pace.batch_bytes)
-    run_logged([(WAIT_READINGS, readings)], [_index_hours, _correct_deltas], store, "wait_delta_stream", pace)
+    steps = [partial(index_hours, SAMPLED_HOURS), _correct_deltas]
+    run_logged([(WAIT_READINGS, readings)], steps, store, "wait_delta_stream", pace)
     return WAIT_DELTAS.read(store)

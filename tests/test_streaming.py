@@ -251,3 +251,37 @@ def test_state_survives_a_stop_after_its_write(spark, landing, store, monkeypatc
 
 def test_nothing_has_arrived_yet(spark, landing):
     assert monitor.blocking_monitor(spark, landing.folder).isEmpty()
+
+
+def test_server_episodes_end_at_a_quiet_neighbour_or_a_gap_over_90_seconds(spark, landing):
+    blocked_at = {0: [2], 90: [2, 3, 4], 150: [5], 240: [], 300: [2], 391: [2, 3], 450: [3], 541: [], 600: [7]}
+    rows = [request(each, 1 if each > 1 else 0, time) for time, ids in blocked_at.items() for each in (1, *ids)]
+    second_request = request(2, 1, 90, request_id=1)
+    assert_rows(
+        blocking.server_blocking_episodes(spark, landing.land(request_samples=[*rows, *rows, second_request])),
+        "block_start last_seen block_end blocked_seconds sessions_blocked peak_sessions",
+        [
+            (at(0), at(150), at(240), 150, 4, 3),
+            (at(300), at(300), None, 0, 1, 1),
+            (at(391), at(450), None, 59, 2, 2),
+            (at(600), at(600), None, 0, 1, 1),
+        ],
+    )
+
+
+def test_connection_windows_hold_their_start_and_not_their_end(spark, landing):
+    start, end = 180, 480
+    rows = [
+        *[session(1, time) for time in (start - 1e-6, start, end - 1e-6, end)],
+        session(2, start + 60, login_time=at(start), database_name="LEDGER"),
+        session(2, start + 120, login_time=at(start + 100)),
+        session(2, end, login_time=at(start + 100)),
+        session(3, start + 60, login_time=at(start - 1e-6)),
+        session(4, start, database_name="TempDB"),
+        session(5, start, is_user_process=False),
+    ]
+    assert_rows(
+        connections.connection_window_counts(spark, landing.land(session_samples=rows * 2)),
+        "database_name window_start sightings connections new_connections",
+        [("ledger", at(start - 300), 1, 1, 0), ("ledger", at(start), 5, 4, 2), ("ledger", at(end), 2, 2, 0)],
+    )
