@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MINUTE, unit_number
+from fleetgauge.functions.times import EPOCH, MINUTE, unit_number
 
 # Parquet tests each row group and page against every stretch, so the nearest ones are joined beyond this many.
 MOST_STRETCHES = 24
@@ -21,7 +21,7 @@ def minute_of(time_column: str) -> Column:
 
 
 def _day() -> Column:
-    """The day of a partition. Partitions are named by their day, plus a suffix once they have been rewritten."""
+    """The day of a partition. Partitions are named by their day, and perhaps a suffix; see ``partitions``."""
     return F.substring("period", 1, 10)
 
 
@@ -35,6 +35,12 @@ def from_day(first: date, last: date = date.max) -> Column:
     return _day().between(first.isoformat(), last.isoformat())
 
 
+def since_micros(micros: int) -> Column:
+    """A filter for stored tables that passes at least the rows from so many microseconds after 1970 on."""
+    start = EPOCH + timedelta(microseconds=micros)
+    return from_day(start.date()) & (F.col("minute") >= (start - datetime.min) // timedelta(minutes=1))
+
+
 class Stretch(NamedTuple):
     """A range of minutes and a range of server names, both ends included."""
 
