@@ -1,23 +1,41 @@
-"""Daily retention for the tables that the streaming jobs keep. Run it between their batches."""
+"""Daily retention and compaction for the tables that the streaming jobs keep. Run them between their batches."""
 
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
-from fleetgauge.keys import SERVER
+from fleetgauge.keys import SAMPLE, SERVER
+from fleetgauge.parallel import together
 from fleetgauge.sources.store import Store
-from fleetgauge.sources.tables import AppendTable, MergeTable
+from fleetgauge.sources.tables import AppendTable
+from fleetgauge.sources.telemetry import DataDir, Telemetry
 from fleetgauge.sources.workspace import checkpointed
-from fleetgauge.streaming import blocking, connections, events, monitor, recorder, waits
+from fleetgauge.streaming import archive, blocking, connections, events, monitor, rates, recorder, silence, waits
 
 RETENTION_DAYS = 30
 # A day is compacted once late rows have become rare. Any that still come are counted all the same.
-SETTLING_DAYS = 2
+GRACE_DAYS = 2
 
-STORED_TABLES = [table for jobs in (recorder, blocking, monitor, connections, waits, events) for table in jobs.TABLES]
+_JOBS = recorder, blocking, monitor, connections, waits, events, archive, silence, rates
+STORED_TABLES = [table for jobs in _JOBS for table in jobs.TABLES]
+# Every batch reads these tables whole, so they are compacted without grace.
+_READ_WHOLE = blocking.BLOCKED_STATE, blocking.LATEST_SAMPLES, waits.SAMPLED_HOURS, silence.SAMPLED_HOURS
+
+
+def _tables_in(store: Store) -> list[AppendTable]:
+    present = [table for table in STORED_TABLES if table.exists(store)]
+    if not present:
+        raise ValueError(f"No streaming job has a table in {store.database}")
+    return present
+
+
+def _first_open_day(now: datetime, grace_days: int) -> date:
+    if grace_days < 0:
+        raise ValueError(f"grace_days must be 0 or more, not {grace_days}")
+    return now.date() - timedelta(days=grace_days)
 
 
 def _purged(store: Store, table: AppendTable, now: datetime, retention_days: int) -> DataFrame:
@@ -48,28 +66,62 @@ def purge_blocking_history(store: Store, now: datetime, retention_days: int = RE
 
 
 def purge_store(store: Store, now: datetime, retention_days: int = RETENTION_DAYS) -> DataFrame:
-    """Remove the expired rows from every history, state table and log in the store, and count them likewise."""
-    present = [table for table in STORED_TABLES if table.exists(store)]
-    if not present:
-        raise ValueError(f"No streaming job has a table in {store.database}")
+    """Remove the expired rows from every history, state table and log in the store, and count them likewise.
+
+    What stays is then compacted, as by ``compact_store``.
+    """
     counts = [
         checkpointed(_purged(store, table, now, retention_days).withColumn("table_name", F.lit(table.name)))
-        for table in present
+        for table in _tables_in(store)
     ]
-    for table in present:
-        if table in (blocking.BLOCKED_STATE, blocking.LATEST_SAMPLES):
-            # Every batch reads these tables whole, so their superseded rows go at once.
-            table.compact(store)
-        elif isinstance(table, MergeTable):
-            table.compact(store, before=now.date() - timedelta(days=SETTLING_DAYS))
+    compact_store(store, now)
     return reduce(DataFrame.unionByName, counts)
 
 
+def _compacted(store: Store, tables: list[AppendTable], before: date) -> DataFrame:
+    actions = [partial(table.compact, store, date.max if table in _READ_WHOLE else before) for table in tables]
+    rewritten = zip(tables, together(store.spark, *actions))
+    days = [(table.name, date.fromisoformat(day)) for table, days in rewritten for day in days]
+    return store.spark.createDataFrame(days, "table_name string, day date")
+
+
+def compact_sample_history(store: Store, now: datetime, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Rewrite the many appends of each closed day of the session history into few files, and list those days.
+
+    A day is closed once ``grace_days`` whole days have followed it. It keeps each distinct row once, and is rewritten
+    again only if late rows have come for it. The old files stay where they are; ``obsolete_folders`` lists them.
+    """
+    return _compacted(store, [archive.SAMPLE_HISTORY], _first_open_day(now, grace_days))
+
+
+def compact_store(store: Store, now: datetime, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Compact the closed days of every table in the store, also of those that an earlier application wrote."""
+    return _compacted(store, _tables_in(store), _first_open_day(now, grace_days))
+
+
+def reconcile_sample_history(
+    spark: SparkSession, data_dir: DataDir, store: Store, now: datetime, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """For each server and day, the session rows that have landed beside those that the stored history holds."""
+    landed = Telemetry(spark, data_dir)
+    stored = landed.excerpt.of(archive.SAMPLE_HISTORY.read(store)).selectExpr(*SAMPLE, "sampled_at AS stored_at")
+    both = stored.unionByName(landed.sessions.select(SAMPLE), allowMissingColumns=True)
+    day = F.col("sampled_at").cast("date")
+    return both.groupBy(*SERVER, day.alias("day"), (day < _first_open_day(now, grace_days)).alias("is_closed")).agg(
+        F.count_if(F.isnull("stored_at")).alias("rows_appended"),
+        F.count("stored_at").alias("rows_stored"),
+        F.count_distinct("stored_at").alias("samples"),
+        F.min("stored_at").alias("first_at"),
+        F.max("stored_at").alias("last_at"),
+    )
+
+
 def obsolete_folders(store: Store) -> DataFrame:
-    """The folders that no table reads any more: purged days, and output that a rerun has replaced.
+    """The folders that no table reads any more: purged days, compacted appends, and output that a rerun has replaced.
 
-    No job deletes what an earlier application wrote. This list is for the store's owner, or a lifecycle rule, to do so.
+    No job deletes what an earlier application wrote. This list is for the store's owner, or a lifecycle rule, to do so
+    once the readers that started before the last compaction have ended.
     """
-    expired = [(folder, "expired") for table in STORED_TABLES for folder in table.expired_folders(store)]
+    unread = [entry for table in STORED_TABLES for entry in table.obsolete_folders(store).items()]
     replaced = [(folder, "replaced") for folder in store.replaced_folders()]
-    return store.spark.createDataFrame(expired + replaced, "folder string, reason string")
+    return store.spark.createDataFrame(unread + replaced, "folder string, reason string")

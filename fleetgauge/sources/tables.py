@@ -1,11 +1,11 @@
 """History and state tables on plain Parquet, partitioned by day and sorted by minute and server.
 
 Writes only add files, and each may be repeated, so a job that stops anywhere can simply be run again. A table has
-one writer at a time. Files are removed only from a table that the running application made itself. In any other,
-retention marks the expired rows as gone, and ``expired_folders`` tells the store's owner what can be deleted.
+one writer at a time. Retention and compaction each take effect through one marker file, in any application, and
+``obsolete_folders`` tells the store's owner what can then be deleted. Only the purge of a table that the running
+application made itself removes files.
 """
 
-import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.functions.times import moment
 from fleetgauge.sources.folders import leave_marker, names_in
+from fleetgauge.sources.partitions import UNDATED, Partitions, day_of, is_rewritten
 from fleetgauge.sources.regions import from_day, minute_of, on_days
 from fleetgauge.sources.store import Store
 
@@ -26,6 +27,10 @@ _MAKER = "fleetgauge.application"
 _CUTOFF_FORMAT = "%Y%m%dT%H%M%S.%f"
 
 
+def _in_partitions(names: list[str]) -> Column:
+    return F.expr(f"coalesce(period, '{UNDATED}') IN ('{"', '".join(names)}')")
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table whose rows never change once they are written."""
@@ -64,13 +69,15 @@ class AppendTable:
     def is_empty(self, store: Store) -> bool:
         """Whether nothing was ever written, which the catalog knows without a scan."""
         self.create(store)
-        return not self._partitions(store)
+        return not self._partitions(store).live
 
     def stored(self, store: Store) -> DataFrame:
-        """The unexpired rows as they lie in storage. An empty table drops out of a plan, with every join to it."""
-        is_empty, cutoff = self.is_empty(store), self._cutoff(store)
-        rows = store.read(self.name).where(~self._expired(cutoff)) if cutoff else store.read(self.name)
-        return rows.limit(0) if is_empty else rows
+        """The unexpired rows of the live partitions. An empty table drops out of a plan, with every join to it."""
+        self.create(store)
+        live, cutoff = self._partitions(store).live, self._cutoff(store)
+        rows = store.read(self.name).where(_in_partitions(live))
+        rows = rows.where(~self._expired(cutoff)) if cutoff else rows
+        return rows if live else rows.limit(0)
 
     def read(self, store: Store, within: Column | None = None) -> DataFrame:
         """The table's rows: all, or those that a filter from ``regions`` selects."""
@@ -97,22 +104,67 @@ class AppendTable:
         leave_marker(store.spark, f"{self._cutoffs_folder(store)}/{cutoff.strftime(_CUTOFF_FORMAT)}")
         if not self._is_made_here(store):
             return
-        stored, expired = store.read(self.name).drop("minute"), self._expired(cutoff)
+        partitions, expired = self._partitions(store), self._expired(cutoff)
+        stored = store.read(self.name).where(_in_partitions(partitions.live)).drop("minute")
         holding = stored.where(from_day(date.min, cutoff.date()) & expired).select("period").distinct()
         periods = sorted(row.period for row in holding.collect())
         if not periods:
             return
-        suffix = f"_after_{cutoff:%H%M%S%f}"
-        staying = stored.where(on_days([cutoff.date()]) & F.col("period").isin(periods) & ~expired)
+        suffix = f"{partitions.suffix}_after_{cutoff:%H%M%S%f}"
+        staying = stored.where(on_days([cutoff.date()]) & _in_partitions(periods) & ~expired)
         copied = stored.where(F.col("period") == f"{cutoff.date()}{suffix}")
         self._insert(store, staying.drop("period").subtract(copied.drop("period")), suffix)
+        # What a partition has superseded goes before it, or it would count again.
+        self._drop(store, [name for name in partitions.superseded if day_of(name) <= str(cutoff.date())])
         self._drop(store, periods)
 
-    def expired_folders(self, store: Store) -> list[str]:
-        """The partitions of days that have been purged whole, and whose files are still there."""
-        cutoff, folder = self._cutoff(store), f"{store.location}/{self.name}"
-        names = names_in(store.spark, folder) if cutoff else []
-        return [f"{folder}/{name}" for name in names if "period=" < name < f"period={cutoff.date()}"]
+    def compact(self, store: Store, before: date = date.max) -> list[str]:
+        """Rewrite the days before a date that have had appends into few files, without repeats. Returns those days.
+
+        Any application may do this to any table. The new files take the place of the old ones all at once, or never.
+        """
+        self.create(store)
+        partitions, cutoff = self._partitions(store), self._cutoff(store) or datetime.min
+        closed = [name for name in partitions.live if cutoff.date().isoformat() <= name < before.isoformat()]
+        days = self._days_to_rewrite(closed)
+        if not days:
+            return []
+        rows = self.stored(store).where(_in_partitions([name for name in closed if day_of(name) in days]))
+        commit = partitions.next_commit()
+        self._write(store, self._condensed(self._placed(rows, f"_{commit}"), is_whole=before == date.max))
+        # A day of which nothing is left needs a partition all the same, to supersede its old ones.
+        rewritten = " ".join(f"PARTITION (period = '{day}_{commit}')" for day in days)
+        store.spark.sql(f"ALTER TABLE {store.name_of(self.name)} ADD IF NOT EXISTS {rewritten}")
+        self._commit(store, commit)
+        return days
+
+    def obsolete_folders(self, store: Store) -> dict[str, str]:
+        """The folders of the partitions that no reader needs any more, each 'expired' or 'superseded'."""
+        folder, cutoff, commits = f"{store.location}/{self.name}", self._cutoff(store), self._commits(store)
+        names = [name.removeprefix("period=") for name in names_in(store.spark, folder) if name.startswith("period=")]
+        reasons = dict.fromkeys(Partitions(names, commits).superseded, "superseded")
+        reasons |= {name: "expired" for name in names if cutoff and name < cutoff.date().isoformat()}
+        return {f"{folder}/period={name}": reason for name, reason in reasons.items()}
+
+    @property
+    def _file_order(self) -> list[str]:
+        return ["period", "minute", self.key[0]]
+
+    def _days_to_rewrite(self, closed: list[str]) -> list[str]:
+        return sorted({day_of(name) for name in closed if not is_rewritten(name)})
+
+    def _condensed(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """One shuffle brings repeats together and gives each file its own range of minutes."""
+        return rows.repartitionByRange(*self._file_order).distinct()
+
+    def _commits_folder(self, store: Store) -> str:
+        return f"{store.location}/_compacted/{self.name}"
+
+    def _commits(self, store: Store) -> list[str]:
+        return names_in(store.spark, self._commits_folder(store))
+
+    def _commit(self, store: Store, commit: str) -> None:
+        leave_marker(store.spark, f"{self._commits_folder(store)}/{commit}")
 
     def _cutoffs_folder(self, store: Store) -> str:
         return f"{store.location}/_purged/{self.name}"
@@ -128,18 +180,33 @@ class AppendTable:
         properties = dict(store.spark.sql(f"SHOW TBLPROPERTIES {store.name_of(self.name)}").collect())
         return properties.get(_MAKER) == store.spark.sparkContext.applicationId
 
-    def _insert(self, store: Store, rows: DataFrame, suffix: str = "") -> None:
+    def _placed(self, rows: DataFrame, suffix: str) -> DataFrame:
         period = F.concat(F.col(self.time_column).cast("date").cast("string"), F.lit(suffix))
-        placed = rows.withColumns({"minute": minute_of(self.time_column), "period": period}).hint("rebalance", "period")
-        placed.sortWithinPartitions("period", "minute", self.key[0]).write.insertInto(store.name_of(self.name))
+        return rows.withColumns({"minute": minute_of(self.time_column), "period": period})
+
+    def _write(self, store: Store, placed: DataFrame) -> None:
+        placed.sortWithinPartitions(self._file_order).write.insertInto(store.name_of(self.name))
+
+    def _insert(self, store: Store, rows: DataFrame, suffix: str | None = None) -> None:
+        suffix = suffix or Partitions([], self._commits(store)).suffix
+        self._write(store, self._placed(rows, suffix).hint("rebalance", "period"))
+
+    def _partitions(self, store: Store) -> Partitions:
+        def listed() -> list[str]:
+            shown = store.spark.sql(f"SHOW PARTITIONS {store.name_of(self.name)}").collect()
+            return sorted(row.partition.removeprefix("period=") for row in shown)
 
-    def _partitions(self, store: Store) -> list[str]:
-        listed = store.spark.sql(f"SHOW PARTITIONS {store.name_of(self.name)}").collect()
-        return sorted(row.partition.removeprefix("period=") for row in listed)
+        # The markers are read first, so that all they name has been written by the time it is looked for.
+        commits = self._commits(store)
+        if (partitions := Partitions(listed(), commits)).misses_a_commit:
+            store.spark.catalog.recoverPartitions(store.name_of(self.name))
+            return Partitions(listed(), commits)
+        return partitions
 
     def _drop(self, store: Store, periods: list[str]) -> None:
-        partitions = ", ".join(f"PARTITION (period = '{period}')" for period in periods)
-        store.spark.sql(f"ALTER TABLE {store.name_of(self.name)} DROP IF EXISTS {partitions}")
+        if periods:
+            partitions = ", ".join(f"PARTITION (period = '{period}')" for period in periods)
+            store.spark.sql(f"ALTER TABLE {store.name_of(self.name)} DROP IF EXISTS {partitions}")
 
 
 class DistinctLog(AppendTable):
@@ -185,23 +252,15 @@ class MergeTable(AppendTable):
         changes = changes.selectExpr("coalesce(new, old) AS row", "new IS NULL AS is_deleted")
         self._insert(store, changes.select("row.*", revision.alias("revision"), "is_deleted"))
 
-    def compact(self, store: Store, before: date = date.max) -> None:
-        """Rewrite the days before a date that have new changes, without the superseded ones and in few files.
+    def _days_to_rewrite(self, closed: list[str]) -> list[str]:
+        """Unless the time is part of the key, a change may supersede a row of any other day."""
+        days = super()._days_to_rewrite(closed)
+        return days if self.time_column in self.key or not days else sorted(set(map(day_of, closed)))
 
-        A deletion stays until the rows it hides are gone, in case this stops halfway. A table that another application
-        made is left as it is.
-        """
-        self.create(store)
-        periods = [period for period in self._partitions(store) if period < before.isoformat()]
-        changed = {period[:10] for period in periods if before == date.max or "_compacted_" not in period}
-        periods = [period for period in periods if period[:10] in changed]
-        if not (periods and self._is_made_here(store)):
-            return
-        changes = super().read(store, F.col("period").isin(periods))
-        counted = changes.withColumn("changes", F.count("*").over(Window.partitionBy(self.key)))
-        needed = self._latest(counted).where("NOT is_deleted OR changes > 1").drop("changes")
-        self._insert(store, needed, f"_compacted_{uuid.uuid4().hex[:12]}")
-        self._drop(store, periods)
+    def _condensed(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """Each key's latest change. A deletion goes too, unless it may hide a row of a day that is not rewritten."""
+        is_needed = ~F.col("is_deleted") if is_whole or self.time_column in self.key else F.lit(True)
+        return self._latest(rows).where(is_needed).hint("rebalance", "period")
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("revision")))

@@ -39,7 +39,7 @@ def test_merge_writes_only_changes_and_compaction_keeps_the_result(spark, store,
     assert table.stored(store).count() == 7
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(AppendTable, "_drop", stop)
+        patch.setattr(AppendTable, "_commit", stop)
         table.compact(store)
     for _ in range(2):
         assert_rows(table.read(store), "id sampled_at value", fresh.collect())
