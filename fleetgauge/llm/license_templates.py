@@ -1,59 +1,89 @@
-"""Wordings by which common licenses are recognised: their names, and sentences of their standard notices."""
+"""Wordings by which common licenses are recognised: their titles, their SPDX lines, and the sentences that grant them.
 
-# Keys are SPDX identifiers, but for the last, which marks a text that grants no license.
-TEMPLATES: dict[str, tuple[str, ...]] = {
-    "AGPL-3.0": (
-        "GNU Affero General Public License, version 3",
-        "GNU Affero General Public License as published by the Free Software Foundation, either version 3",
-    ),
+A license's bare name is no template where other licenses' texts mention it.
+"""
+
+# With numbers, these words tell related licenses apart, and a grant from a mention.
+DECISIVE_WORDS = ("under", "gnu", "affero", "lesser", "library", "attribution", "noncommercial", "identifier")
+
+# The GNU licenses by name, and the dates of their versions.
+_GNU = {
+    ("AGPL", "GNU Affero General Public License"): {"3": "19 November 2007"},
+    ("GFDL", "GNU Free Documentation License"): {"1.1": "March 2000", "1.2": "November 2002", "1.3": "3 November 2008"},
+    ("GPL", "GNU General Public License"): {"1": "February 1989", "2": "June 1991", "3": "29 June 2007"},
+    ("LGPL", "GNU Library General Public License"): {"2": "June 1991"},
+    ("LGPL", "GNU Lesser General Public License"): {"2.1": "February 1999", "3": "29 June 2007"},
+}
+# The Creative Commons licenses by code and title, and their versions.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _gnu_wordings(name: str, version: str, date: str) -> tuple[str, ...]:
+    return (
+        f"{name}, Version {version}, {date}",
+        f"under the {name}, version {version}",
+        f"under the terms of the {name}, version {version}",
+        f"{name} as published by the Free Software Foundation; either version {version}",
+    )
+
+
+def _commons_wordings(code: str, version: str) -> tuple[str, ...]:
+    title = _COMMONS[code] if version == "4.0" else _COMMONS[code].replace("NoDerivatives", "NoDerivs")
+    return f"CC {code} {version}", f"Creative Commons {title} {version}"
+
+
+_WITHOUT_SPDX_LINES = {
+    **{
+        f"{family}-{float(version)}": _gnu_wordings(name, version, date)
+        for (family, name), versions in _GNU.items()
+        for version, date in versions.items()
+    },
     "Apache-2.0": (
         "Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ),
-    "BSD-2-Clause": ("BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"),
+    "Artistic-1.0": (
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package",
+    ),
+    "Artistic-2.0": ("Artistic License 2.0", "Artistic License, version 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": (
         "BSD 3-Clause License",
-        "SPDX-License-Identifier: BSD-3-Clause",
         "nor the names of its contributors may be used to endorse or promote products derived from this software "
         "without specific prior written permission.",
     ),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    "CC0-1.0": ("CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
-    "GPL-2.0": (
-        "GNU General Public License, version 2",
-        "SPDX-License-Identifier: GPL-2.0",
-        "GNU General Public License as published by the Free Software Foundation; either version 2",
-    ),
-    "GPL-3.0": (
-        "GNU General Public License, version 3",
-        "SPDX-License-Identifier: GPL-3.0",
-        "GNU General Public License as published by the Free Software Foundation, either version 3",
-    ),
+    "CC0-1.0": ("CC0 1.0 Universal",),
     "ISC": (
         "under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "LGPL-3.0": (
-        "GNU Lesser General Public License, version 3",
-        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3",
-    ),
     "MIT": (
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": (
         "Mozilla Public License, version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+}
+
+# Keys are SPDX identifiers, but for the last, which marks a text that grants no license.
+TEMPLATES: dict[str, tuple[str, ...]] = {
+    **{name: (*wordings, f"SPDX-License-Identifier: {name}") for name, wordings in _WITHOUT_SPDX_LINES.items()},
+    **{f"CC-{code}-{version}": _commons_wordings(code, version) for code in _COMMONS for version in _COMMONS_VERSIONS},
     "all-rights-reserved": ("All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés"),
 }

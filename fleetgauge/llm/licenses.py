@@ -8,13 +8,14 @@ by a join, and only the texts with a collision are read again.
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import one_per_id, only, texts_of
 from fleetgauge.llm.expressions import find_all, let, literal_rows, window_hashes, word_windows
-from fleetgauge.llm.license_templates import TEMPLATES
+from fleetgauge.llm.license_templates import DECISIVE_WORDS, TEMPLATES
 from fleetgauge.operators.skew import broadcast_if_few
 from fleetgauge.sources.workspace import checkpointed
 
@@ -33,7 +34,12 @@ def bands_needed(template_shingles: int, containment: float, rows_per_band: int,
 
 
 def _words(text: str) -> Column:
-    return find_all(F.lower(text), r"[\p{L}\p{N}]+")
+    """Runs of letters and digits. A version like 2.1 is one word, so that it does not pass for 2, as 2.0 does."""
+    return find_all(F.lower(text), r"[\p{L}\p{N}]++(?:(?<=[0-9])\.[1-9][0-9]*+)?")
+
+
+def _is_decisive(shingle: Column) -> Column:
+    return shingle.rlike(f"[0-9]|(?<![^ ])(?:{'|'.join(DECISIVE_WORDS)})(?![^ ])")
 
 
 def _band_keys(rows: DataFrame, owner: list[str], width: int, stride: int, bands: int, rows_per_band: int) -> DataFrame:
@@ -56,24 +62,39 @@ def _band_keys(rows: DataFrame, owner: list[str], width: int, stride: int, bands
 def _verified(candidates: DataFrame, texts: DataFrame, templates: DataFrame, containment: float) -> DataFrame:
     """The best occurrence of each retrieved template in each text, by the exact share of its shingles found there."""
 
-    def occurrence(nearby: Column) -> Column:
-        shared = F.array_intersect("shingles", nearby)
-        places = F.transform(shared, lambda shingle: F.col("offset") + F.array_position(nearby, shingle) - 1)
-        return F.struct(
-            (F.size(shared) / F.size("shingles")).alias("containment"),
-            F.size(shared).alias("n_shared"),
-            F.array_min(places).alias("first_word"),
-            (F.array_max(places) + SHINGLE_WORDS).alias("end_word"),
-        )
+    def best_occurrence(nearby: Column, ranks: Column) -> Column:
+        """``ranks`` tells for each nearby shingle which of the template's it is, or 0."""
+
+        def occurrence(start: Column, seen: Column) -> Column:
+            shared = F.array_remove(F.array_distinct(seen), 0)
+            last = F.array_position(seen, F.element_at(shared, -1)) - 1
+            is_decided = F.size(F.array_except("decisive", F.slice(nearby, start + 1, F.size(seen)))) == 0
+            found = F.struct(F.size(shared).alias("n_shared"), (-last).alias("brevity"), (-start).alias("earliness"))
+            return F.when(is_decided, found)
+
+        width = F.floor(F.col("n_shingles") / containment).cast("int")
+        starts = F.filter(F.transform(ranks, lambda _, at: at), lambda at: ranks[at] > 0)
+        return F.array_max(F.transform(starts, lambda at: let(F.slice(ranks, at + 1, width), partial(occurrence, at))))
+
+    def searched(nearby: Column) -> Column:
+        ranks = F.transform(nearby, lambda shingle: F.array_position("shingles", shingle))
+        may_hold_it = F.size(F.array_intersect("shingles", nearby)) / F.size("shingles") >= containment
+        return F.when(may_hold_it, let(ranks, partial(best_occurrence, nearby)))
 
     suspects = only(texts, candidates).select("doc_id", _words("text").alias("words"))
     paired = suspects.join(candidates, "doc_id").join(templates.drop("text"), "template")
     paired = paired.withColumn("offset", F.greatest((F.col("zone") - 1) * F.col("reach"), F.lit(0)))
     passage = F.slice("words", F.col("offset") + 1, 3 * F.col("reach"))
-    found = F.inline(F.array(let(word_windows(passage, SHINGLE_WORDS), occurrence)))
-    matched = paired.select("doc_id", "template", "license", found).where(F.col("containment") >= containment)
+    first_word = (F.col("offset") - F.col("earliness")).cast("long")
+    measures = {
+        "containment": F.col("n_shared") / F.size("shingles"),
+        "first_word": first_word,
+        "end_word": first_word - F.col("brevity") + SHINGLE_WORDS,
+    }
+    found = paired.select("*", F.inline(F.array(let(word_windows(passage, SHINGLE_WORDS), searched))))
+    matched = found.withColumns(measures).where(F.col("containment") >= containment)
     notice = F.struct("first_word", "end_word", "license", "containment", "n_shared")
-    best = F.max_by(notice, F.struct("containment", -F.col("first_word"), -F.col("end_word")))
+    best = F.max_by(notice, F.struct("containment", "brevity", -F.col("first_word")))
     return matched.groupBy("doc_id", "template").agg(best.alias("notice"))
 
 
@@ -97,8 +118,12 @@ def scan_licenses(
     """Each document's ``doc_id`` and ``notices``: license, containment, shared shingles and range of words.
 
     A notice is a passage with at least ``containment`` of a template's three-word shingles, in any case and with any
-    punctuation. A template is reported once per document, at its best and then earliest place. Templates as short as
-    one shingle are why a band has one row by default: more rows suit long templates, and need many more bands.
+    punctuation, that is no longer than the template divided by that share. It must hold every shingle with a number or
+    one of the ``DECISIVE_WORDS``, because related licenses differ in little else. A template is reported once per
+    document, at its best, then shortest, then earliest place. Overlapping notices that fit equally well all stay.
+
+    Templates as short as one shingle are why a band has one row by default: more rows suit long templates, and need
+    many more bands.
 
     Null and empty texts have no notices, and texts of any length are read whole. Rows count as in ``one_per_id``.
     """
@@ -108,7 +133,13 @@ def scan_licenses(
     rows = [(number, *wording) for number, wording in enumerate(wordings)]
     listed = literal_rows(documents.sparkSession, rows, "template int, license string, text string")
     shingles = F.array_distinct(word_windows(_words("text"), SHINGLE_WORDS))
-    known = broadcast_if_few(listed.withColumns({"shingles": shingles, "reach": F.size(_words("text")) + WINDOW}))
+    measures = {
+        "shingles": shingles,
+        "decisive": F.filter(shingles, _is_decisive),
+        "n_shingles": F.size(_words("text")) - (SHINGLE_WORDS - 1),
+        "reach": F.ceil(F.size(_words("text")) / containment).cast("int") + WINDOW,
+    }
+    known = broadcast_if_few(listed.withColumns(measures))
     sizes = [size for size, in known.select(F.least(F.size("shingles"), F.lit(PIECE))).distinct().collect()]
     if min(sizes, default=0) == 0:
         raise ValueError(f"Give at least one template, and at least {SHINGLE_WORDS} words in each.")

@@ -4,13 +4,15 @@ import re
 import pytest
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.license_templates import TEMPLATES
+from fleetgauge.llm.license_templates import DECISIVE_WORDS, TEMPLATES
 from fleetgauge.llm.licenses import bands_needed, scan_licenses
 from tests.llm.corpora import by_id, documents_of, prose
 
+WORD = r"[^\W_]+(?:(?<=[0-9])\.[1-9][0-9]*)?"
+
 
 def normal(text):
-    return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
+    return f" {' '.join(re.findall(WORD, text.lower()))} "
 
 
 def test_notices_match_a_plain_search(spark, corpus):
@@ -61,3 +63,56 @@ def test_bands_are_just_enough_for_the_recall():
 def test_a_template_needs_a_shingle(spark):
     with pytest.raises(ValueError, match="3 words"):
         scan_licenses(documents_of(spark, []), {"short": ["MIT License"]})
+
+
+def test_versions_and_mere_mentions_are_told_apart(spark):
+    granted = "You can redistribute it under the terms of the GNU {}General Public License as published by the Free "
+    granted += "Software Foundation; either version {}, or (at your option) any later version."
+    cases = {
+        granted.format("Lesser ", "2.1 of the License"): ["LGPL-2.1"],
+        granted.format("Library ", "2 of the License"): ["LGPL-2.0"],
+        granted.format("", "1"): ["GPL-1.0"],
+        granted.format("", "4"): [],
+        "Mozilla Public License Version 2.0. 1. Definitions. A Secondary License is either the GNU General Public "
+        "License, Version 2.0, the GNU Lesser General Public License, Version 2.1, or the GNU Affero General Public "
+        "License, Version 3.0.": ["MPL-2.0"],
+        "under the GNU General Public License, version 2, not the GNU Affero General Public License, version 3": [
+            "GPL-2.0"
+        ],
+        "Photos CC BY-SA 3.0, text CC BY-NC-ND 4.0": ["CC-BY-SA-3.0", "CC-BY-NC-ND-4.0"],
+        "Copy this under the terms of the GNU Free Documentation License, Version 1.3": ["GFDL-1.3"],
+        "Distributed under the Artistic License 2.0": ["Artistic-2.0"],
+        "// SPDX-License-Identifier: AGPL-3.0-or-later": ["AGPL-3.0"],
+    }
+    assert by_id(scan_licenses(documents_of(spark, cases)), "notices.license") == dict(enumerate(cases.values()))
+
+
+def plain_containment(template, text):
+    def shingles(some):
+        words = normal(some).split()
+        return list(zip(words, words[1:], words[2:]))
+
+    wanted, held = shingles(template), shingles(text)
+    decisive = {each for each in wanted if re.search("[0-9]", "".join(each)) or set(each) & set(DECISIVE_WORDS)}
+    windows = [set(held[at : at + int(len(wanted) / 0.8)]) for at in range(len(held))]
+    return max((len(window & set(wanted)) / len(set(wanted)) for window in windows if decisive <= window), default=0)
+
+
+def test_edited_notices_match_containment_in_every_window(spark):
+    draw, texts = random.Random(3), []
+    wordings = [(name, wording) for name, some in TEMPLATES.items() for wording in some]
+    for at, (_, wording) in enumerate(each for each in wordings for _ in range(len(each[1]) // 50 + 1)):
+        # Made up for the test: the notice with one word added, replaced or dropped.
+        words, place = wording.split(), draw.randrange(len(wording.split()))
+        words[place : place + draw.randrange(2)] = draw.choice([["x"], ["x"], []])
+        texts.append(f"{prose(at, at % 40)} {' '.join(words)} {prose(-at, 5)}")
+    best = [max(plain_containment(wording, text) for _, wording in wordings) for text in texts]
+    found = by_id(scan_licenses(documents_of(spark, texts)), "notices.containment")
+    assert [max(found[at], default=0) for at in range(len(texts))] == [share * (share >= 0.8) for share in best]
+    assert sum(0.8 <= share < 1 for share in best) > 15
+
+
+def test_licenses_that_fit_equally_well_are_both_reported(spark):
+    templates = {"one": [f"{prose(1, 20)} left"], "other": [f"{prose(1, 20)} right"]}
+    found = scan_licenses(documents_of(spark, [prose(1, 20), f"{prose(1, 20)} right"]), templates)
+    assert by_id(found, "notices.license") == {0: ["one", "other"], 1: ["other"]}
