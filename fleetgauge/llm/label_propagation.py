@@ -6,6 +6,7 @@ capacities allow. Only those sums leave the cluster, and their number depends on
 """
 
 import heapq
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -15,6 +16,8 @@ from fleetgauge.llm.expressions import literal_rows
 from fleetgauge.operators.skew import join_summary
 from fleetgauge.sources.workspace import carried_over
 
+LOG = logging.getLogger(__name__)
+
 LOTS_PER_SHARD = 256
 # Requests are ranked by gain per weight in so many classes, each 16 times as urgent as the one before.
 URGENCY_CLASSES = 8
@@ -74,7 +77,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _requests(placed: DataFrame, links: DataFrame, shards: int, number: int) -> DataFrame:
-    """The placement with a ``request`` for each node that would gain by moving: its target, urgency and lot."""
+    """The placement, whether each node ``gains`` by moving, and if this pass lets it, its ``request`` to do so."""
     neighbours = links.join(placed.selectExpr("node AS neighbour", "shard AS target"), "neighbour")
     pull = F.struct(F.sum("strength").alias("pull"), F.bool_or("is_senior").alias("has_senior"), "target")
     pulls = neighbours.groupBy("node", "target").agg(pull.alias("pull"))
@@ -91,7 +94,7 @@ def _requests(placed: DataFrame, links: DataFrame, shards: int, number: int) ->
         F.pmod(F.xxhash64("node", F.lit(number)), F.lit(MAX_SHARDS // shards)).alias("lot"),
     )
     wanted = (gain > 0) & _is_open(source, best, shards, number)
-    return pulled.select("node", "weight", "shard", F.when(wanted, request).alias("request"))
+    return pulled.select("node", "weight", "shard", F.when(wanted, request).alias("request"), (gain > 0).alias("gains"))
 
 
 def grant(lots: list[tuple[Row, int]], loads: list[int], slack: float) -> tuple[list[Row], list[int]]:
@@ -127,6 +130,10 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, balance: Balance = Bala
 
     ``nodes`` has a distinct ``node`` and a positive whole ``weight``. ``links`` has ``node``, ``neighbour`` and a whole
     ``strength``; their direction does not matter, repeats add up, and loops and links to no node count for nothing.
+    A node stays where another shard only pulls as hard as its own, and of equal others it asks for the highest.
+
+    The passes end early once no node would gain by moving. The log tells whether it came to that, and if not, how many
+    nodes still would have when the last pass began.
     """
     nodes = carried_over(nodes.select("node", "weight"))
     links = _both_ways(links)
@@ -134,8 +141,14 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, balance: Balance = Bala
     placed = start
     for number in range(balance.passes):
         asking = carried_over(_requests(placed, links, balance.shards, number))
-        lots = asking.where("request IS NOT NULL").groupBy("request").sum("weight").collect()
-        requests, loads = grant(lots, loads, balance.slack)
+        lots = asking.where("gains").groupBy("request").agg(F.sum("weight"), F.count("*").alias("nodes")).collect()
+        if not lots:
+            LOG.info("The shards settled after %d passes.", number)
+            break
+        if number == balance.passes - 1:
+            restless = sum(lot.nodes for lot in lots)
+            LOG.warning("The shards had not settled by pass %d: %d nodes would gain by moving.", number + 1, restless)
+        requests, loads = grant([lot[:2] for lot in lots if lot.request], loads, balance.slack)
         granted = literal_rows(nodes.sparkSession, requests, "source int, target int, urgency long, lot long")
         moved = asking.join(F.broadcast(granted.select(F.struct("*").alias("request"), "target")), "request", "left")
         placed = moved.select("node", "weight", F.coalesce("target", "shard").alias("shard"))

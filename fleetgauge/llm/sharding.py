@@ -11,7 +11,6 @@ from fleetgauge.sources.workspace import checkpointed
 MIN_LINE_BYTES = 60
 # A line that two texts share links them this strongly. One that many share has this strength in all.
 LINE_STRENGTH = 10_000
-PIECES_PER_SHARD = 64
 
 
 def _line_hashes(text: Column) -> Column:
@@ -21,13 +20,17 @@ def _line_hashes(text: Column) -> Column:
 
 
 def _with_nodes(described: DataFrame, shards: int) -> DataFrame:
-    """Equal texts are one node and move as one. A group that no shard could hold is cut into small nodes."""
+    """Equal texts are one node and move as one. A group that no shard could hold is cut into the fewest that fit."""
     mean = (described.agg(F.sum("size")).first()[0] or 1) / shards
-    groups = described.groupBy("text_hash").agg(F.sum("size").alias("bytes"))
     # Fewer groups than shards can be this heavy.
-    heavy = F.broadcast(groups.where(F.col("bytes") > mean))
-    piece = F.pmod(F.xxhash64("doc_id"), F.ceil(PIECES_PER_SHARD * F.col("bytes") / mean))
-    return described.join(heavy, "text_hash", "left").withColumn("node", F.xxhash64("text_hash", piece)).drop("bytes")
+    heavy = described.groupBy("text_hash").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > mean).collect()
+    is_heavy = F.col("text_hash").isin([group.text_hash for group in heavy])
+    whole = described.where(~is_heavy).withColumn("node", F.xxhash64("text_hash"))
+    if not heavy:
+        return whole
+    copies = numbered(described.where(is_heavy), ["text_hash"], ["doc_id"], "copy", "long")
+    piece = F.floor((F.col("copy") - 1) / F.greatest(F.floor(mean / F.col("size")), F.lit(1)))
+    return whole.unionByName(copies.withColumn("node", F.xxhash64("text_hash", piece)).drop("copy"))
 
 
 def _shared_line_links(documents: DataFrame) -> DataFrame:
@@ -48,8 +51,9 @@ def assign_shards(documents: DataFrame, links: DataFrame | None = None, balance:
     """Each document's ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, its place there by id from 0.
 
     The size is the text's UTF-8 bytes plus one for a separator. Equal texts share a shard unless together they
-    outweigh one. ``links`` has pairs of ``doc_id`` and ``other_id``, such as hyperlinks or similar pairs; without it,
-    texts are linked by the long lines that they share.
+    outweigh one, and then fill as few as they can. ``links`` has pairs of ``doc_id`` and ``other_id``, such as
+    hyperlinks or similar pairs; without it, texts are linked by the long lines that they share. Ties are settled as in
+    ``propagate_labels``.
 
     A null text is an empty one. A text longer than a shard's share gets a shard to itself, and with few documents
     some shards stay empty. The result does not depend on the order of the rows, which count as in ``one_per_id``.

@@ -1,11 +1,13 @@
+import logging
+import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Row
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.label_propagation import Balance, grant
+from fleetgauge.llm.label_propagation import Balance, grant, propagate_labels
 from fleetgauge.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import by_id, documents_of, prose
 
@@ -78,3 +80,50 @@ def test_written_shards_hold_every_text_in_its_place(spark, tmp_path):
     write_shards(documents, placed, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert by_id(written, "shard", "slot", "text") == by_id(placed.join(documents, "doc_id"), "shard", "slot", "text")
+
+
+def test_a_group_that_outweighs_a_shard_fills_the_fewest(spark):
+    texts = [prose(0 if at % 100 < 7 else at, 20) for at in range(3000)]
+    placed = assign_shards(documents_of(spark, texts))
+    assert len({shard for doc_id, shard in by_id(placed, "shard").items() if texts[doc_id] == texts[0]}) == 2
+    assert max(loads(placed)) < 1.03 * min(loads(placed))
+
+
+def plain_propagation(shard, links, shards, passes):
+    """The passes where no capacity binds."""
+    neighbours = defaultdict(list)
+    for one, other, strength in links:
+        neighbours[one].append((other, strength))
+        neighbours[other].append((one, strength))
+
+    def next_shard(node, number):
+        pulls, seniors, home = Counter(), set(), shard[node]
+        for other, strength in neighbours[node]:
+            pulls[shard[other]] += strength
+            if (len(neighbours[other]), other) > (len(neighbours[node]), node):
+                seniors.add(shard[other])
+        best = max(pulls, key=lambda target: (pulls[target], target in seniors, target), default=home)
+        is_forwards = ((best - home) % shards, home) < ((home - best) % shards, best)
+        is_allowed = is_forwards == (number % 4 == 1) if number % 2 else best in seniors
+        return best if pulls[best] > pulls[home] and is_allowed else home
+
+    for number in range(passes):
+        shard = {node: next_shard(node, number) for node in shard}
+    return shard
+
+
+def test_passes_with_many_equal_pulls_match_plain_python_and_tell_if_they_settled(spark, caplog):
+    def shards_after(passes, links):
+        linked = spark.createDataFrame(links, "node long, neighbour long, strength long")
+        nodes = spark.range(120).selectExpr("id AS node", "1L AS weight")
+        return dict(propagate_labels(nodes, linked, Balance(4, slack=3, passes=passes)).collect())
+
+    caplog.set_level(logging.INFO, "fleetgauge.llm")
+    draw = random.Random(6)
+    links = [(*draw.sample(range(120), 2), draw.choice([1, 1, 2])) for _ in range(200)]
+    start = shards_after(4, [])
+    assert shards_after(4, links) == plain_propagation(start, links, shards=4, passes=4) != start
+    assert [message[:34] for message in caplog.messages] == [
+        "The shards settled after 0 passes.",
+        "The shards had not settled by pass",
+    ]
