@@ -1,7 +1,7 @@
 """Corpus-wide counts of keys that are too many for a row each, such as all shingles of all documents.
 
 The documents are shuffled once, by id, into chunks of a bounded size. A chunk adds up its own keys and sends them to
-buckets, as one parcel of fixed-width records per bucket. A bucket adds up what it gets, and answers each chunk with the
+buckets, as fixed-width records in a few ``parcels``. A bucket adds up what it gets, and answers each chunk with the
 totals of those keys that occur more than once. However common a key is, its bucket gets it once per chunk. Steps of
 one query that go back to the chunks share that one shuffle of the texts.
 """
@@ -9,66 +9,22 @@ one query that go back to the chunks share that one shuffle of the texts.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.arrays import run_starts
+from fleetgauge.llm.parcels import FAN_OUT, PARCELS, Post, opened
 
 CHUNK_BYTES = 8 << 20
-PARCELS = "target int, sender int, n_records int, packed boolean, payload binary"
-# Compressing pays for its call only on parcels of about so many records.
-PACKING_RECORDS = 32
 
 _KEY_COUNT = np.dtype([("fingerprint", "u4"), ("count", "u4")])
 _MAX_COUNT = np.iinfo("u4").max
 
 
-def parcels(records: np.ndarray, targets: np.ndarray, sender: int) -> pa.Table:
-    """One row per target. Large parcels are compressed, with the same byte of all their records side by side."""
-    order = np.argsort(targets, kind="stable")
-    raw = records[order].view(np.uint8).reshape(-1, records.itemsize)
-    starts = run_starts(targets[order])
-    bounds = np.append(starts, len(raw))
-    packed = len(raw) >= PACKING_RECORDS * len(starts)
-    if packed:
-        compress = zstandard.ZstdCompressor(level=1).compress
-        payload = pa.array(
-            [compress(raw[start:end].T.tobytes()) for start, end in zip(starts, bounds[1:])], pa.binary()
-        )
-    else:
-        offsets = (bounds * records.itemsize).astype(np.int32)
-        payload = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw)])
-    return pa.table(
-        {
-            "target": targets[order[starts]].astype(np.int32),
-            "sender": np.full(len(starts), sender, np.int32),
-            "n_records": np.diff(bounds).astype(np.int32),
-            "packed": np.full(len(starts), packed),
-            "payload": payload,
-        }
-    )
-
-
-def opened(mail: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some parcels, and the sender of each."""
-    plain, packed = mail.filter(pc.invert(mail["packed"])), mail.filter(mail["packed"])
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(payload.as_py()), np.uint8) for payload in packed["payload"])
-    raw = b"".join([*plain["payload"].to_numpy(), *(plane.reshape(dtype.itemsize, -1).T.tobytes() for plane in planes)])
-    both = pa.concat_tables([plain, packed])
-    return np.frombuffer(raw, dtype), np.repeat(both["sender"].to_numpy(), both["n_records"].to_numpy())
-
-
-def answered(mail: DataFrame, answer: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """Deliver parcels, and let each target answer all of its own with new ones."""
-    return mail.groupBy("target").applyInArrow(lambda key, table: answer(key[0].as_py(), table), PARCELS)
-
-
 def _shortened(keys: np.ndarray, buckets: int) -> np.ndarray:
     """A key's bucket in the high half, and 32 more bits. Keys that agree in both are counted as one."""
     return ((keys >> 32) % np.uint64(buckets)) << 32 | (keys & np.uint64(0xFFFFFFFF))
@@ -80,27 +36,27 @@ def _key_counts(fingerprints: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return records
 
 
-def _add_up(bucket: int, mail: pa.Table) -> pa.Table:
+def _add_up(post: Post, bucket: int, mail: pa.Table) -> pa.Table:
     records, senders = opened(mail, _KEY_COUNT)
     _, key = np.unique(records["fingerprint"], return_inverse=True)
     totals = np.bincount(key, records["count"])[key]
     shared = totals > 1
-    return parcels(_key_counts(records["fingerprint"][shared], totals[shared]), senders[shared], bucket)
+    return post.parcels(_key_counts(records["fingerprint"][shared], totals[shared]), senders[shared], bucket)
 
 
 @dataclass(frozen=True)
 class Chunk:
-    """The documents of chunk ``number`` out of ``count``, in the order of their ids, as a task sees them."""
+    """The documents of chunk ``number``, in the order of their ids, as a task sees them."""
 
     number: int
-    count: int
+    post: Post
     doc_ids: np.ndarray
     texts: list[bytes]
 
     @classmethod
-    def of(cls, key: tuple, count: int, rows: pa.Table) -> "Chunk":
+    def of(cls, key: tuple, post: Post, rows: pa.Table) -> "Chunk":
         ordered = rows.sort_by("doc_id")
-        return cls(key[0].as_py(), count, ordered["doc_id"].to_numpy(), ordered["text"].to_pylist())
+        return cls(key[0].as_py(), post, ordered["doc_id"].to_numpy(), ordered["text"].to_pylist())
 
     def totals(self, keys: np.ndarray, mail: pa.Table) -> np.ndarray:
         """Look the chunk's keys up in the answers of ``count_keys``. A total is the same in every chunk.
@@ -109,32 +65,34 @@ class Chunk:
         """
         records, buckets = opened(mail, _KEY_COUNT)
         listed = buckets.astype(np.uint64) << 32 | records["fingerprint"]
-        places = pc.index_in(_shortened(keys, self.count), value_set=pa.array(listed)).fill_null(len(listed))
+        places = pc.index_in(_shortened(keys, self.post.groups), value_set=pa.array(listed)).fill_null(len(listed))
         return np.append(records["count"], np.uint32(1))[places.to_numpy()]
 
 
 class Chunks:
     """Documents with distinct ids, dealt into chunks of about ``chunk_bytes`` of text."""
 
-    def __init__(self, texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> None:
+    def __init__(self, texts: DataFrame, chunk_bytes: int = CHUNK_BYTES, fan_out: int = FAN_OUT) -> None:
         total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-        self.count = max(math.ceil(total_bytes / chunk_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-        chunk = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int")
-        self._groups = texts.select(chunk.alias("chunk"), "doc_id", F.col("text").cast("binary")).groupBy("chunk")
+        count = max(math.ceil(total_bytes / chunk_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+        self.post = Post(count, fan_out)
+        chunk = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("chunk")
+        self._groups = self.post.grouped(texts.select(chunk, "doc_id", F.col("text").cast("binary")), "chunk")
 
     def count_keys(self, keys_of: Callable[[Chunk], np.ndarray]) -> DataFrame:
         """Count evenly spread 64-bit keys over all chunks, and return the parcels that ``Chunk.totals`` reads."""
-        count = self.count
+        post = self.post
 
         def send(key: tuple, rows: pa.Table) -> pa.Table:
-            chunk = Chunk.of(key, count, rows)
-            keys, counts = np.unique(_shortened(keys_of(chunk), count), return_counts=True)
-            return parcels(_key_counts(keys.astype(np.uint32), counts), keys >> 32, chunk.number)
+            chunk = Chunk.of(key, post, rows)
+            keys, counts = np.unique(_shortened(keys_of(chunk), post.groups), return_counts=True)
+            return post.parcels(_key_counts(keys.astype(np.uint32), counts), keys >> 32, chunk.number)
 
-        return answered(self._groups.applyInArrow(lambda key, rows: send(key, rows), PARCELS), _add_up)
+        sent = self._groups.applyInArrow(lambda key, rows: send(key, rows), PARCELS)
+        return post.answered(sent, partial(_add_up, post))
 
     def receive(self, mail: DataFrame, handle: Callable[[Chunk, pa.Table], pa.Table], schema: str) -> DataFrame:
-        """Call ``handle`` on each chunk that has documents, with the parcels addressed to it."""
-        count = self.count
-        both = self._groups.cogroup(mail.groupBy("target"))
-        return both.applyInArrow(lambda key, rows, received: handle(Chunk.of(key, count, rows), received), schema)
+        """Call ``handle`` on each chunk that has documents, with the forwarded parcels addressed to it."""
+        post = self.post
+        both = self._groups.cogroup(post.grouped(mail))
+        return both.applyInArrow(lambda key, rows, received: handle(Chunk.of(key, post, rows), received), schema)

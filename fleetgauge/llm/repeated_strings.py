@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import joined
-from fleetgauge.llm.chunks import CHUNK_BYTES, PARCELS, Chunk, Chunks, answered, opened, parcels
+from fleetgauge.llm.chunks import CHUNK_BYTES, Chunk, Chunks
 from fleetgauge.llm.corpus import one_per_id, texts_of
+from fleetgauge.llm.parcels import FAN_OUT, PARCELS, Post, opened
 from fleetgauge.llm.prefix_free import Parsing, fingerprints
 
 COMMON_TRIGGER = 50_000
@@ -63,7 +64,7 @@ class _Inquiry:
         self.entry_of = np.concatenate([np.arange(len(rare)), len(rare) + single_of])
         width = singles["context"].shape[1]
         single_keys = fingerprints(singles["context"].ravel(), np.arange(len(singles)) * width, width)
-        self.buckets = np.concatenate([parse.keys[examples[rare]], single_keys]) % np.uint64(chunk.count)
+        self.buckets = np.concatenate([parse.keys[examples[rare]], single_keys]) % np.uint64(chunk.post.groups)
 
     def _distinct_by_slice(self) -> tuple[np.ndarray, np.ndarray]:
         """In a run of one byte every position is a phrase, so their contexts are never all spelled out at once."""
@@ -107,16 +108,16 @@ def _answer_type(parsing: Parsing) -> np.dtype:
 
 def _ask(parsing: Parsing, common: int, chunk: Chunk, counts: pa.Table) -> pa.Table:
     inquiry = _Inquiry(parsing, common, chunk, counts)
-    return parcels(inquiry.entries, inquiry.buckets, chunk.number)
+    return chunk.post.parcels(inquiry.entries, inquiry.buckets, chunk.number)
 
 
-def _answer(parsing: Parsing, bucket: int, mail: pa.Table) -> pa.Table:
+def _answer(parsing: Parsing, post: Post, bucket: int, mail: pa.Table) -> pa.Table:
     entries, senders = opened(mail, parsing.entry)
     repeated = parsing.repeated(entries)
     hit = repeated.any(axis=1)
     answers = np.empty(np.count_nonzero(hit), _answer_type(parsing))
     answers["number"], answers["leads"] = entries["number"][hit], np.packbits(repeated[hit], axis=1)
-    return parcels(answers, senders[hit], bucket)
+    return post.parcels(answers, senders[hit], bucket)
 
 
 def _cut(parsing: Parsing, common: int, chunk: Chunk, mail: pa.Table) -> pa.Table:
@@ -146,22 +147,26 @@ def _cut(parsing: Parsing, common: int, chunk: Chunk, mail: pa.Table) -> pa.Tabl
 
 
 def remove_repeated_strings(
-    documents: DataFrame, length: int = 50, common_trigger: int = COMMON_TRIGGER, chunk_bytes: int = CHUNK_BYTES
+    documents: DataFrame,
+    length: int = 50,
+    common_trigger: int = COMMON_TRIGGER,
+    chunk_bytes: int = CHUNK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
     Returns each document's ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (start and exclusive end in UTF-8
     bytes) and the ``kept`` bytes, which may end or begin inside a character. Strings are judged on the input and never
-    cross documents; a repeat within one document stays. The last two parameters spread the work and change no result.
+    cross documents; a repeat within one document stays. The last three parameters spread the work and change no result.
 
     Null, empty and short texts stay as they are, and texts of any length are read whole. Rows count as in
     ``one_per_id``, so a repeated row does not erase itself.
     """
     parsing = Parsing(length)
-    chunks = Chunks(one_per_id(texts_of(documents)), chunk_bytes)
+    chunks = Chunks(one_per_id(texts_of(documents)), chunk_bytes, fan_out)
     counts = chunks.count_keys(lambda chunk: _Parse(parsing, chunk).keys)
     questions = chunks.receive(counts, partial(_ask, parsing, common_trigger), PARCELS)
-    answers = answered(questions, partial(_answer, parsing))
+    answers = chunks.post.answered(questions, partial(_answer, parsing, chunks.post))
     mail = counts.withColumn("is_answer", F.lit(False)).union(answers.withColumn("is_answer", F.lit(True)))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return chunks.receive(mail, partial(_cut, parsing, common_trigger), schema)
