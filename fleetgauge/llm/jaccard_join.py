@@ -7,6 +7,9 @@ bound the overlap of two sets from above, and only the pairs that pass have thei
 Tiles of all blocks would be quadratic in the corpus. Linked sets must share one of their rarest shingles (the prefix
 filter of Xiao et al., 2008), so only blocks that share one, at sizes that allow a link, form a tile. Every pair of
 sets lies in one tile at most, and no link is lost.
+
+Groups need fewer comparisons than pairs do. Where near copies fill many blocks, each block first meets just a few
+others, which connects most of them into a *crowd*. The blocks of one crowd then form no tiles with each other.
 """
 
 import math
@@ -14,21 +17,27 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import joined
 from fleetgauge.llm.chunks import Chunks
 from fleetgauge.llm.components import connected_components
 from fleetgauge.llm.corpus import one_per_id, texts_of
-from fleetgauge.llm.jaccard_tiles import Similarity, describe_sets, list_links, sum_up_links
-from fleetgauge.operators.skew import join_summary
+from fleetgauge.llm.jaccard_tiles import Similarity, connect, describe_sets, list_links, sum_up_links
+from fleetgauge.operators.skew import join_fanning_out, join_summary
 from fleetgauge.sources.workspace import checkpointed
 
 BLOCK_SETS = 512
 # A set of more shingles takes the room of several in its block.
 USUAL_SHINGLES = 1000
 
+_JOINS = "doc_id long, reached long"
+
+
+def _tile(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
+
 
 class JaccardJoin:
     """The links between the documents of a corpus, to be read as ``groups`` or as ``pairs`` with ``members``.
@@ -43,7 +52,7 @@ class JaccardJoin:
     def __init__(
         self, documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
     ) -> None:
-        self._similarity = similarity
+        self._similarity, self._block_sets = similarity, block_sets
         chunks = Chunks(one_per_id(texts_of(documents)))
         counts = chunks.count_keys(lambda chunk: joined([similarity.shingles(text) for text in chunk.texts]))
         schema = "doc_id long, n_shingles long, digest binary, shingles array<long>, prefix array<long>, n_leading long"
@@ -51,9 +60,10 @@ class JaccardJoin:
         digests = self._sets.where("digest IS NOT NULL").select("doc_id", "digest")
         equal = digests.groupBy("digest").agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
         self.members = checkpointed(join_summary(digests, equal, ["digest"]).drop("digest"))
-        self._blocks = checkpointed(self._deal_into_blocks(block_sets))
+        unconnected = {"known": F.col("doc_id"), "crowd": F.lit(None).cast("long")}
+        self._blocks = self._dealt(self._homed().withColumns(unconnected))
 
-    def _deal_into_blocks(self, block_sets: int) -> DataFrame:
+    def _homed(self) -> DataFrame:
         """Each set goes with those that share its most used prefix shingle, so near copies fill blocks together."""
         distinct = self._sets.drop("shingles").join(self.members.where("doc_id = representative"), "doc_id")
         postings = distinct.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
@@ -66,60 +76,92 @@ class JaccardJoin:
             F.collect_list(F.struct("shingle", "leads")).alias("prefix"),
         )
         band = F.floor(F.log("n_shingles") / math.log(101 / self._similarity.percent))
-        banded = checkpointed(homed.withColumn("band", band))
+        return homed.withColumn("band", band)
+
+    def _dealt(self, sets: DataFrame) -> DataFrame:
+        """Give each set a ``block``, one of the ``parts`` that its home, its band and its crowd fill."""
+        sets, shelf = checkpointed(sets.drop("parts", "block")), ["home", "band", "crowd"]
         room = F.sum(F.ceil(F.col("n_shingles") / USUAL_SHINGLES))
-        parts = banded.groupBy("home", "band").agg(F.ceil(room / block_sets).alias("parts"))
-        block = F.xxhash64("home", "band", F.pmod(F.xxhash64("doc_id"), "parts"))
-        return join_summary(banded, parts, ["home", "band"]).select(
-            "doc_id", "n_shingles", "copies", "prefix", block.alias("block")
-        )
+        parts = sets.groupBy(shelf).agg(F.ceil(room / self._block_sets).alias("parts"))
+        block = F.xxhash64(*shelf, F.pmod(F.xxhash64("doc_id"), "parts"))
+        return checkpointed(join_summary(sets, parts, shelf).withColumn("block", block))
 
-    def _tiles(self) -> DataFrame:
-        """For each ``block``, the blocks that it meets (``partner``), in both directions."""
-        postings = self._blocks.select("block", "n_shingles", F.inline("prefix")).groupBy("shingle", "block")
+    def _tiles(self, blocks: DataFrame) -> DataFrame:
+        """The pairs of blocks that may hold a link, but for those of one crowd."""
+        postings = blocks.select("block", "crowd", "n_shingles", F.inline("prefix")).groupBy("shingle", "block", "crowd")
         side = F.struct(
             "block",
+            "crowd",
             F.min("n_shingles").alias("smallest"),
             F.max("n_shingles").alias("largest"),
             F.bool_or("leads").alias("leads"),
             F.count("*").alias("users"),
         )
-        sides = postings.agg(side.alias("side")).drop("block")
+        sides = checkpointed(postings.agg(side.alias("side")))
+        # A shingle's largest crowd stands on one side of the join only, so pairs of its blocks never form.
+        largest = sides.groupBy("shingle").agg(F.mode("crowd", deterministic=True).alias("crowd")).dropna()
+        others = join_summary(sides, largest, ["shingle", "crowd"], "left_anti").selectExpr("shingle", "side AS one")
+        paired = join_fanning_out(others, sides.selectExpr("shingle", "side AS other"), ["shingle"], ["one"])
         percent = self._similarity.percent
-        meeting = sides.toDF("shingle", "one").join(sides.toDF("shingle", "other"), "shingle").where(
+        meeting = paired.where(
             (F.col("one.leads") | F.col("other.leads"))
             & ((F.col("one.block") != F.col("other.block")) | (F.col("one.users") > 1))
+            & F.coalesce(F.col("one.crowd") != F.col("other.crowd"), F.lit(True))
             & (100 * F.col("one.largest") >= percent * F.col("other.smallest"))
             & (100 * F.col("other.largest") >= percent * F.col("one.smallest"))
         )
-        return meeting.select("one.block", F.col("other.block").alias("partner")).distinct()
+        return meeting.select(_tile("one.block", "other.block")).distinct()
 
-    def _in_tiles(self, compare: Callable[[Similarity, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def _in_tiles(self, blocks: DataFrame, tiles: DataFrame, compare: Callable[..., pa.Table], schema: str) -> DataFrame:
         similarity = self._similarity
-        seats = self._blocks.select("doc_id", "copies", "block").join(self._tiles(), "block")
-        seats = seats.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        filled = seats.drop("partner").join(
-            self._sets.where("digest IS NOT NULL").select("doc_id", "shingles"), "doc_id"
-        )
+        invited = tiles.withColumn("block", F.expr("explode(array_distinct(array(low, high)))"))
+        seats = blocks.select("doc_id", "copies", "known", "block").join(invited, "block")
+        filled = seats.join(self._sets.where("digest IS NOT NULL").select("doc_id", "shingles"), "doc_id")
         return filled.groupBy("low", "high").applyInArrow(lambda tile: compare(similarity, tile), schema)
 
+    def _with_crowds(self) -> DataFrame:
+        """The blocks dealt anew, with the smallest id that each set is ``known`` to reach, and crowds by themselves.
+
+        For that, the blocks of crowded homes meet themselves and one hub of each such home in their band and the next.
+        """
+        crowded = self._blocks.where("parts > 1")
+        if crowded.isEmpty():
+            return self._blocks
+        visits = crowded.select("block", "band", F.explode("prefix.shingle").alias("home")).distinct()
+        visits = checkpointed(join_summary(visits, crowded.select("home").distinct(), ["home"], "left_semi"))
+        hubs = visits.groupBy("home", "band").agg(F.min("block").alias("hub"))
+        spokes = join_summary(visits.withColumn("band", F.expr("explode(array(band, band + 1))")), hubs, ["home", "band"])
+        tiles = spokes.withColumn("hub", F.expr("explode(array(hub, block))")).select(_tile("block", "hub")).distinct()
+        found = connected_components(self._in_tiles(crowded, tiles, connect, _JOINS))
+        sizes = found.groupBy("component").count()
+        labels = join_summary(found, sizes, ["component"]).union(sizes.selectExpr("component AS node", "*"))
+        crowd = F.when(F.col("count") >= self._block_sets // 2, F.col("component"))
+        labelled = self._blocks.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        labelled = labelled.withColumns({"known": F.coalesce("component", "doc_id"), "crowd": crowd})
+        return self._dealt(labelled.select(self._blocks.columns))
+
     def pairs(self) -> DataFrame:
         """Every link between two representatives: ``doc_id``, the greater ``other_id`` and their ``jaccard``."""
-        return self._in_tiles(list_links, "doc_id long, other_id long, jaccard double")
+        schema = "doc_id long, other_id long, jaccard double"
+        return self._in_tiles(self._blocks, self._tiles(self._blocks), list_links, schema)
 
-    def groups(self) -> DataFrame:
-        """Each document's ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``n_links``.
+    def groups(self, count_links: bool = False) -> DataFrame:
+        """Each document's ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        Links are counted inside the tiles and never listed.
+        ``count_links`` adds its ``n_links``. They are counted inside the tiles and never listed, but that takes
+        comparing all pairs in a group of near copies.
         """
-        linked = checkpointed(self._in_tiles(sum_up_links, "doc_id long, reached long, n_links long"))
-        components = connected_components(linked.select("doc_id", "reached")).toDF("representative", "component")
-        degrees = linked.groupBy(F.col("doc_id").alias("representative")).agg(F.sum("n_links").alias("n_links"))
-        outcomes = degrees.join(components, "representative", "left")
+        if count_links:
+            compared = self._in_tiles(self._blocks, self._tiles(self._blocks), sum_up_links, f"{_JOINS}, n_links long")
+        else:
+            blocks = self._with_crowds()
+            compared = self._in_tiles(blocks, self._tiles(blocks), connect, _JOINS).union(blocks["doc_id", "known"])
+        linked = checkpointed(compared)
+        outcomes = connected_components(linked.select("doc_id", "reached")).toDF("representative", "component")
+        columns = ["doc_id", "n_shingles", "coalesce(component, representative, doc_id) AS component_id"]
+        if count_links:
+            degrees = linked.groupBy(F.col("doc_id").alias("representative")).agg(F.sum("n_links").alias("n_links"))
+            outcomes = degrees.join(outcomes, "representative", "left")
+            columns.append("coalesce(n_links, 0) + coalesce(copies, 1) - 1 AS n_links")
         placed = join_summary(self.members, outcomes, ["representative"], "left")
-        return self._sets.select("doc_id", "n_shingles").join(placed, "doc_id", "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component", "representative", "doc_id").alias("component_id"),
-            (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        )
+        return self._sets.select("doc_id", "n_shingles").join(placed, "doc_id", "left").selectExpr(*columns)

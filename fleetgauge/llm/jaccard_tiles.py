@@ -1,6 +1,7 @@
 """What one task of the Jaccard join does: cut a chunk's sets and prefixes, or compare the sets of one tile."""
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,33 +80,71 @@ def _bitmaps(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.uint64)
 
 
-def _links(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The linked pairs of rows, with their similarity: within one block, or else between the tile's two blocks."""
-    sets = rows_of(tile["shingles"])
-    sizes = np.array([len(shingles) for shingles in sets])
-    bitmaps = _bitmaps(sets, sizes)
-    blocks = tile["block"].to_numpy()
-    own_block, other_block = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks != blocks[0])
-    firsts, seconds, similarities = [], [], []
-    for row in own_block:
-        rivals = other_block if len(other_block) else own_block[row + 1 :]
-        sums = sizes[row] + sizes[rivals]
+class _Tile:
+    """The sets of one block, to be compared with each other, or of two blocks, to be compared across."""
+
+    def __init__(self, similarity: Similarity, rows: pa.Table) -> None:
+        self.similarity, self.sets, self.blocks = similarity, rows_of(rows["shingles"]), rows["block"].to_numpy()
+        self.sizes = np.array([len(shingles) for shingles in self.sets])
+        self.bitmaps = _bitmaps(self.sets, self.sizes)
+
+    def meetings(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Rows with their rivals, such that each pair comes once."""
+        own, other = np.flatnonzero(self.blocks == self.blocks[0]), np.flatnonzero(self.blocks != self.blocks[0])
+        return ((row, other if len(other) else own[row + 1 :]) for row in own)
+
+    def hopeful(self, row: int, rivals: np.ndarray) -> np.ndarray:
+        """The rivals that the bitmaps do not rule out, the most promising first."""
+        sums = self.sizes[row] + self.sizes[rivals]
         # Every bit in which two bitmaps differ stands for a shingle that only one of the sets has.
-        differing = np.bitwise_count(bitmaps[row] ^ bitmaps[rivals]).sum(axis=1, dtype=np.int64)
-        at_most = np.minimum((sums - differing) // 2, np.minimum(sizes[row], sizes[rivals]))
-        hopeful = similarity.reached_by(at_most, sums)
-        if hopeful.any():
-            rivals, sums = rivals[hopeful], sums[hopeful]
-            theirs = np.concatenate([sets[rival] for rival in rivals])
-            found = sets[row].take(np.searchsorted(sets[row], theirs), mode="clip") == theirs
-            overlap = np.add.reduceat(found, np.cumsum(sizes[rivals]) - sizes[rivals], dtype=np.int64)
-            linked = similarity.reached_by(overlap, sums)
-            firsts.append(np.full(np.count_nonzero(linked), row))
-            seconds.append(rivals[linked])
-            similarities.append((overlap / (sums - overlap))[linked])
+        differing = np.bitwise_count(self.bitmaps[row] ^ self.bitmaps[rivals]).sum(axis=1, dtype=np.int64)
+        at_most = np.minimum((sums - differing) // 2, np.minimum(self.sizes[row], self.sizes[rivals]))
+        passes = self.similarity.reached_by(at_most, sums)
+        return rivals[passes][np.argsort(differing[passes])]
+
+    def linked(self, row: int, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rivals that link by the exact intersection of their sorted shingles, and their similarities."""
+        if not len(rivals):
+            return rivals, np.empty(0)
+        own, sizes, theirs = self.sets[row], self.sizes[rivals], np.concatenate([self.sets[each] for each in rivals])
+        found = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
+        overlap, sums = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64), len(own) + sizes
+        passes = self.similarity.reached_by(overlap, sums)
+        return rivals[passes], (overlap / (sums - overlap))[passes]
+
+
+def _links(similarity: Similarity, rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All linked pairs of a tile's rows, with their similarity."""
+    tile, firsts, seconds, similarities = _Tile(similarity, rows), [], [], []
+    for row, rivals in tile.meetings():
+        partners, shares = tile.linked(row, tile.hopeful(row, rivals))
+        firsts.append(np.full(len(partners), row))
+        seconds.append(partners)
+        similarities.append(shares)
     return joined(firsts, np.int64), joined(seconds, np.int64), joined(similarities, np.float64)
 
 
+def connect(similarity: Similarity, rows: pa.Table) -> pa.Table:
+    """The sets' ``known`` groups that the tile's links join to a smaller one, with the smallest that each reaches.
+
+    Sets that are in one group by then are not compared. Of another group, the most promising set is tried first, and
+    the rest only if that one does not link. So near copies cost one intersection each, and not one for each pair.
+    """
+    tile, known = _Tile(similarity, rows), rows["known"].to_numpy()
+    reached = known.copy()
+    for row, rivals in tile.meetings():
+        if not len(hopeful := tile.hopeful(row, rivals[reached[rivals] != reached[row]])):
+            continue
+        leaders = np.unique(reached[hopeful], return_index=True)[1]
+        for tried in (hopeful[leaders], np.delete(hopeful, leaders)):
+            partners, _ = tile.linked(row, tried[reached[tried] != reached[row]])
+            if len(partners):
+                merged = reached[np.append(partners, row)]
+                reached[np.isin(reached, merged)] = merged.min()
+    joins = np.unique(np.column_stack([known, reached])[known != reached], axis=0)
+    return pa.table({"doc_id": joins[:, 0], "reached": joins[:, 1]})
+
+
 def list_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
     first, second, jaccard = _links(similarity, tile)
     ids = tile["doc_id"].to_numpy()

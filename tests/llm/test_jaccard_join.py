@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -7,6 +8,7 @@ from fleetgauge.llm import queries
 from fleetgauge.llm.components import connected_components
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.jaccard_tiles import Similarity
+from fleetgauge.parallel import together
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents_of, prose
 
@@ -20,8 +22,8 @@ def expected_groups(texts, width, percent):
 
 
 def test_groups_match_brute_force(spark, corpus):
-    result = by_id(queries.jaccard_groups(spark, corpus.folder), "n_shingles", "component_id", "n_links")
-    assert result == expected_groups(corpus.texts, 4, 85)
+    result = by_id(queries.jaccard_groups(spark, corpus.folder), "n_shingles", "component_id")
+    assert result == {key: row[:2] for key, row in expected_groups(corpus.texts, 4, 85).items()}
 
 
 def drifting_copies(count):
@@ -40,12 +42,28 @@ def drifting_copies(count):
 def test_no_link_is_lost_or_counted_twice(spark, width, percent, block_sets):
     texts = dict(enumerate(drifting_copies(400)))
     join = JaccardJoin(documents_of(spark, texts.values()), Similarity(width, percent), block_sets)
-    assert by_id(join.groups(), "n_shingles", "component_id", "n_links") == expected_groups(texts, width, percent)
+    expected = expected_groups(texts, width, percent)
+    counted, grouped, listed = together(spark, partial(join.groups, count_links=True), join.groups, join.pairs)
+    assert by_id(counted, "n_shingles", "component_id", "n_links") == expected
+    assert by_id(grouped, "n_shingles", "component_id") == {key: row[:2] for key, row in expected.items()}
     distinct = {key: texts[key] for key in by_id(join.members, "representative").values()}
-    pairs = [((row.doc_id, row.other_id), row.jaccard) for row in join.pairs().collect()]
+    pairs = [((row.doc_id, row.other_id), row.jaccard) for row in listed.collect()]
     assert sorted(pairs) == sorted(brute_force.similar_pairs(distinct, width, percent).items())
 
 
+def test_the_tiles_of_a_large_group_of_near_copies_grow_with_its_blocks_and_not_their_square(spark, monkeypatch):
+    def counting(join, blocks, tiles, *arguments):
+        formed.append(tiles.count())
+        return in_tiles(join, blocks, tiles, *arguments)
+
+    formed, in_tiles, words = [], JaccardJoin._in_tiles, prose(1, 150).split()
+    monkeypatch.setattr(JaccardJoin, "_in_tiles", counting)
+    texts = [" ".join([*words[: at % 150], f"edit{at}", *words[at % 150 + at % 4 :]]) for at in range(4_000)]
+    groups = JaccardJoin(documents_of(spark, texts), block_sets=40).groups()
+    assert set(by_id(groups, "component_id").values()) == {0}
+    assert sum(formed) < 10 * 4_000 / 40, formed
+
+
 def test_a_similarity_equal_to_the_threshold_links(spark):
     texts = [prose(1, 103), prose(1, 88), prose(2, 103), prose(2, 87)]
     groups = JaccardJoin(documents_of(spark, texts), Similarity(4, 85)).groups()
