@@ -129,12 +129,15 @@ class AppendTable:
         days = self._days_to_rewrite(closed)
         if not days:
             return []
-        rows = self.stored(store).where(_in_partitions([name for name in closed if day_of(name) in days]))
-        commit = partitions.next_commit()
+        replaced, commit = on_days(map(date.fromisoformat, days)), partitions.next_commit()
+        rows = self.stored(store).where(replaced)
+        files = set(rows.inputFiles())
         self._write(store, self._condensed(self._placed(rows, f"_{commit}"), is_whole=before == date.max))
         # A day of which nothing is left needs a partition all the same, to supersede its old ones.
         rewritten = " ".join(f"PARTITION (period = '{day}_{commit}')" for day in days)
         store.spark.sql(f"ALTER TABLE {store.name_of(self.name)} ADD IF NOT EXISTS {rewritten}")
+        if set(self.stored(store).where(replaced).inputFiles()) != files:
+            raise RuntimeError(f"{self.name} was written to during its compaction, which was therefore given up.")
         self._commit(store, commit)
         return days
 

@@ -98,6 +98,20 @@ def test_readers_see_the_old_files_or_the_new_ones_also_after_a_stop(spark, stor
     }
 
 
+def test_an_append_during_a_compaction_is_not_lost(spark, store, monkeypatch):
+    def write_then_append(table, *arguments):
+        monkeypatch.undo()
+        table._write(*arguments)
+        table.append(store, frame(spark, (2, 0, "meanwhile")))
+
+    THINGS.create(store)
+    THINGS.append(store, frame(spark, (1, 0, "before")))
+    monkeypatch.setattr(AppendTable, "_write", write_then_append)
+    with pytest.raises(RuntimeError, match="given up"):
+        THINGS.compact(store)
+    assert_rows(THINGS.read(store), "id", [1, 2])
+
+
 def test_a_purge_brings_back_nothing_that_was_superseded(spark, store):
     THINGS.create(store)
     for rows in ([(2, 60, "")] * 2, [(1, 0, "")]):

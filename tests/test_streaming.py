@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from fleetgauge.operators.episodes import AlertThresholds
 from fleetgauge.plans import blocking_sql as batch_sql
 from fleetgauge.plans.blocking import blocker_command_counts
-from fleetgauge.plans.retention import purge_store
+from fleetgauge.plans.retention import compact_store, purge_store
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import MergeTable
 from fleetgauge.streaming import (
@@ -243,6 +243,7 @@ def test_state_survives_a_stop_after_its_write(spark, landing, store, monkeypatc
         patch.setattr(MergeTable, "merge", merge_then_stop)
         state()
     purge_store(store, now=at(0))
+    compact_store(store, now=at(0))
     landing.land(session_samples=[session(2, 200, host_name="web  ")])
     assert_rows(
         state(), "session_id block_start blocked_seconds host_name", [(2, at(60), 140, "web"), (4, at(200), 0, "")]
