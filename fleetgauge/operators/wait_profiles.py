@@ -32,7 +32,8 @@ def wait_profile_clusters(waits: DataFrame, groups: int = 5, idle_types: Collect
     """Cluster the servers by the shares that the wait types have in their wait time.
 
     ``distance`` is the Euclidean distance from a server's shares to the mean shares of its cluster. A warning tells
-    if even the best start leaves more than half of the fleet's scatter within the clusters.
+    if even the best start leaves more than half of the fleet's scatter within the clusters, and another if that
+    start had not settled after ``MOST_PASSES``.
     """
     busy = checkpointed(without_idle(latest_waits(waits), idle_types).where("wait_time_ms > 0"))
     types = busy.select("wait_type").distinct().count()
@@ -51,6 +52,8 @@ def wait_profile_clusters(waits: DataFrame, groups: int = 5, idle_types: Collect
     assigned = _assigned(profiles, centres).withColumn("square", _square(own_mean))
     scatter = dict(assigned.groupBy("start").agg(F.round(F.sum("square"), PLACES)).collect())
     best = min(range(STARTS), key=scatter.get)
+    if centres[best] != means[best]:
+        warnings.warn(f"The clusters were still moving after {MOST_PASSES} passes.", stacklevel=2)
     if scatter[best] > ACCEPTED_SCATTER * scatter[STARTS]:
         warnings.warn(f"{groups} clusters leave {scatter[best] / scatter[STARTS]:.0%} of the scatter.", stacklevel=2)
     return assigned.where(F.col("start") == best).selectExpr(

@@ -78,3 +78,11 @@ def test_clusters_of_few_or_no_servers(spark, landing):
     assert waits.wait_profile_clusters(spark, landing.land(wait_stats=[wait("WAITFOR", 0, 1, 5)])).isEmpty()
     folder = landing.land(wait_stats=[wait("a", 0, 1, ms, server_name=f"s{ms}") for ms in (5, 50)])
     assert_rows(waits.wait_profile_clusters(spark, folder), "top_share cluster_id distance", [(1.0, 0, 0.0)] * 2)
+
+
+def test_clusters_that_have_not_settled_say_so(spark, landing, monkeypatch):
+    monkeypatch.setattr(wait_profiles, "MOST_PASSES", 1)
+    shares = [(f"s{ms}", kind, waited) for ms in range(1, 40) for kind, waited in (("a", ms), ("b", 40))]
+    folder = landing.land(wait_stats=[wait(kind, 0, 1, waited, server_name=name) for name, kind, waited in shares])
+    with pytest.warns(UserWarning, match="still moving"):
+        waits.wait_profile_clusters(spark, folder)
