@@ -16,7 +16,6 @@ import math
 from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +87,7 @@ class JaccardJoin:
 
     def _tiles(self, blocks: DataFrame) -> DataFrame:
         """The pairs of blocks that may hold a link, but for those of one crowd."""
-        postings = blocks.select("block", "crowd", "n_shingles", F.inline("prefix")).groupBy("shingle", "block", "crowd")
+        postings = blocks.select("block", "crowd", "n_shingles", F.inline("prefix"))
         side = F.struct(
             "block",
             "crowd",
@@ -97,7 +96,7 @@ class JaccardJoin:
             F.bool_or("leads").alias("leads"),
             F.count("*").alias("users"),
         )
-        sides = checkpointed(postings.agg(side.alias("side")))
+        sides = checkpointed(postings.groupBy("shingle", "block", "crowd").agg(side.alias("side")))
         # A shingle's largest crowd stands on one side of the join only, so pairs of its blocks never form.
         largest = sides.groupBy("shingle").agg(F.mode("crowd", deterministic=True).alias("crowd")).dropna()
         others = join_summary(sides, largest, ["shingle", "crowd"], "left_anti").selectExpr("shingle", "side AS one")
@@ -112,7 +111,7 @@ class JaccardJoin:
         )
         return meeting.select(_tile("one.block", "other.block")).distinct()
 
-    def _in_tiles(self, blocks: DataFrame, tiles: DataFrame, compare: Callable[..., pa.Table], schema: str) -> DataFrame:
+    def _in_tiles(self, blocks: DataFrame, tiles: DataFrame, compare: Callable, schema: str) -> DataFrame:
         similarity = self._similarity
         invited = tiles.withColumn("block", F.expr("explode(array_distinct(array(low, high)))"))
         seats = blocks.select("doc_id", "copies", "known", "block").join(invited, "block")
@@ -130,7 +129,8 @@ class JaccardJoin:
         visits = crowded.select("block", "band", F.explode("prefix.shingle").alias("home")).distinct()
         visits = checkpointed(join_summary(visits, crowded.select("home").distinct(), ["home"], "left_semi"))
         hubs = visits.groupBy("home", "band").agg(F.min("block").alias("hub"))
-        spokes = join_summary(visits.withColumn("band", F.expr("explode(array(band, band + 1))")), hubs, ["home", "band"])
+        reaching = visits.withColumn("band", F.expr("explode(array(band, band + 1))"))
+        spokes = join_summary(reaching, hubs, ["home", "band"])
         tiles = spokes.withColumn("hub", F.expr("explode(array(hub, block))")).select(_tile("block", "hub")).distinct()
         found = connected_components(self._in_tiles(crowded, tiles, connect, _JOINS))
         sizes = found.groupBy("component").count()
