@@ -55,7 +55,7 @@ def element(tag: str, /, *content: Column, **attributes: ColumnOrName) -> Column
 
 
 def struct_element(tag: str, struct: Column, fields: StructType) -> Column:
-    """A struct as an element with a child for each field, to any depth. Null fields are left out, and null stays null."""
+    """A struct as an element with a child for each field, to any depth. Null fields are left out; null stays null."""
 
     def child(name: str) -> Column:
         if isinstance(inner := fields[name].dataType, StructType):

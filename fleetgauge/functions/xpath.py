@@ -95,7 +95,7 @@ def _marked(token: Column, place: Column) -> Column:
 
 
 def _spans(marks: Column) -> Column:
-    """Pair the marks of selected elements, which may lie inside each other. At one depth, they open and close in turn."""
+    """Pair the marks of selected elements, which may be nested. At one depth, they open and close in turn."""
 
     def by_depth(sign: int) -> Column:
         places = F.filter(F.transform(marks, lambda _, place: place), lambda place: marks[place] * sign > 0)

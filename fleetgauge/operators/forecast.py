@@ -22,7 +22,7 @@ def _at_least_one(step: str) -> Column:
 
 
 def _fires_on(day: Column, first: Column) -> Column:
-    """Whether the row's schedule fires on a day. Days, weeks and months are counted from those of its ``first`` date."""
+    """Whether the row's schedule fires on a day. Days, weeks and months count from those of its ``first`` date."""
     kind, interval, every = F.col("freq_type"), F.col("freq_interval"), _at_least_one("freq_recurrence_factor")
     days = F.datediff(day, first)
     is_its_week = quotient(days + F.dayofweek(first) - 1, 7) % every == 0

@@ -2,10 +2,10 @@
 
 Blocking makes one graph per sample and role nesting one per database, so nearly all graphs are tiny. Those are
 traversed inside tasks, which costs one shuffle whatever their depth. A graph that would give a task too much work, by
-its links, its walks or its tangled cycles, never meets in one. Its trees and chains are contracted in a logarithmic
-number of joins, and what is left is measured again. A core that is still too large is cut into pieces of a task's
-size: ``graph_regions`` walks it, ``graph_components`` finds its cycles, and ``graph_counts`` counts in it. Every route
-gives the same rows.
+its links, its walks or its tangled cycles, never meets in one. It is cut into pieces of a task's size:
+``graph_regions`` walks it, ``graph_components`` finds its cycles, and ``graph_counts`` counts in it. Where that would
+be very many pieces, trees and chains are first contracted in a logarithmic number of joins. Every route gives the same
+rows.
 """
 
 from collections.abc import Callable
@@ -24,6 +24,8 @@ from fleetgauge.sources.workspace import checkpointed
 TASK_LIMIT = 40_000
 # How many times a task may walk that many links. With more origins than that, the walks are spread.
 WALKS_PER_TASK = 100
+# Contraction takes some forty passes. That pays for a graph of more pieces than this, which may each cost a few.
+PIECES_WORTH_CONTRACTING = 16
 
 _WEIGHTED = ["source", "target", "weight"]
 
@@ -35,6 +37,7 @@ class Graphs:
     small: DataFrame
     large: DataFrame | None
     task_limit: int
+    most_pieces: float = 1
 
     @classmethod
     def of(cls, links: DataFrame, scope: list[str], task_limit: int | None = None) -> "Graphs":
@@ -52,7 +55,8 @@ class Graphs:
         if large.isEmpty():
             return cls(links, None, task_limit)
         large = checkpointed(large)
-        return cls(links.join(large, "graph", "anti"), checkpointed(links.join(large, "graph", "semi")), task_limit)
+        small, most_work = links.join(large, "graph", "anti"), large.agg(F.max("work")).first()[0]
+        return cls(small, checkpointed(links.join(large, "graph", "semi")), task_limit, most_work / task_limit)
 
     def where(self, condition: Column | str) -> "Graphs":
         """The same graphs with only some of their links, chosen by further columns that they were given."""
@@ -90,13 +94,16 @@ class Graphs:
         Parallel links make separate paths. A count is exact up to 38 digits, and null beyond.
         """
         counts = self._contracted(Graphs._path_counts, Contraction.counts)
-        return _unpacked(counts if self.large is None else self._completed(counts, self.large))
+        return _unpacked(self._completed(counts, self.large) if self._contracts else counts)
+
+    @property
+    def _contracts(self) -> bool:
+        return self.most_pieces > PIECES_WORTH_CONTRACTING
 
     def _contracted(self, solve: Callable[["Graphs"], DataFrame], expand: Callable) -> DataFrame:
-        solved = solve(replace(self, large=None))
-        if self.large is None:
-            return solved
-        contraction = Contraction(self.large)
+        if not self._contracts:
+            return solve(self)
+        solved, contraction = solve(replace(self, large=None)), Contraction(self.large)
         core = Graphs._measured(contraction.links.withColumn("origin", F.lit(0)), self.task_limit)
         return solved.unionByName(expand(contraction, checkpointed(solve(core))))
 

@@ -117,7 +117,7 @@ def _gather_paths(nodes: DataFrame, entering: DataFrame | None, has_tangles: boo
 
 
 class _Condensed:
-    """``nodes`` have a place and a weight. ``steps`` join two different nodes, in as many ``ways`` as they have links."""
+    """``nodes`` have a place and a weight. ``steps`` join two nodes, in as many ``ways`` as they have links."""
 
     def __init__(self, links: DataFrame, task_limit: int) -> None:
         self.task_limit = task_limit

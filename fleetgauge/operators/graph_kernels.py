@@ -180,7 +180,7 @@ def line_up(links: Links) -> Iterator[tuple]:
 
 
 def least_values(rows: Links, step: int) -> Iterator[tuple]:
-    """Dijkstra's search from each origin's seeds. A row is a link or a seed, with the regions of the node it leads to."""
+    """Dijkstra's search from each origin's seeds. A row is a link or a seed, with its last node's regions."""
     targets, regions, seeds = defaultdict(list), {}, defaultdict(list)
     for node, target, first, last, origin, value in rows:
         regions[node if target is None else target] = first, last
@@ -226,7 +226,7 @@ def paths_onward(rows: Links) -> Iterator[tuple]:
 
 
 def _nearest_diamond(sources: Ways, end: int, taken: set[int]) -> tuple[int, set[int], int] | None:
-    """The nearest node with several paths to ``end`` that avoid the taken nodes: itself, those between, and how many."""
+    """The nearest node with several paths to ``end`` past the taken nodes: itself, those between, and how many."""
     toward, queue = {}, [end]
 
     def between(node: int) -> Iterator[int]:

@@ -85,6 +85,6 @@ def like_join(rows: DataFrame, text: str, patterns: DataFrame, escape: str = "")
 
     distinct = rows.select(F.col(text).alias("text")).dropna().distinct()
     texts = checkpointed(distinct.withColumn("text_id", F.monotonically_increasing_id()))
-    fitting = candidate_pairs(texts, patterns, escape).join(texts, "text_id").where(F.regexp_like("text", F.col("regex")))
-    pairs = fitting.select(digest("text").alias("_digest"), "pattern")
+    candidates = candidate_pairs(texts, patterns, escape).join(texts, "text_id")
+    pairs = candidates.where(F.regexp_like("text", F.col("regex"))).select(digest("text").alias("_digest"), "pattern")
     return rows.withColumn("_digest", digest(text)).join(pairs, "_digest").drop("_digest")

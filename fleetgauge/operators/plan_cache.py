@@ -157,7 +157,8 @@ def plan_regressions(batches: DataFrame, objects: DataFrame, factor: float = 2)
         earlier = F.array_min(F.filter(plans, lambda plan: plan.creation_time < latest))
         return F.struct(newest.alias("newest"), earlier.alias("earlier"))
 
-    stats = only_fields("query_stats", *_ENTRY, "creation_time", "statement_plan", "execution_count", "total_worker_time")
+    fields = *_ENTRY, "creation_time", "statement_plan", "execution_count", "total_worker_time"
+    stats = only_fields("query_stats", *fields)
     plans = F.transform(F.filter(stats, lambda entry: entry.creation_time.isNotNull()), costed)
     pairs = batches.select("*", F.inline(per_group(plans, ["start_offset", "end_offset"], compared)))
     regressed = pairs.where(F.col("newest.avg_cpu") > F.col("earlier.avg_cpu").cast(EXACT) * Decimal(str(factor)))

@@ -1,4 +1,4 @@
-"""The share of each server's requests that are blocked, over sliding windows. All of it runs in batch and on streams."""
+"""The share of each server's requests that are blocked, over sliding windows, in batch and on streams."""
 
 from dataclasses import dataclass
 
@@ -14,7 +14,7 @@ WINDOW = [*SERVER, "window_start"]
 
 @dataclass(frozen=True)
 class SlidingWindows:
-    """Windows of ``length`` seconds start every ``slide`` seconds. A stream waits ``lateness`` seconds past their end."""
+    """In seconds: windows of this ``length`` start every ``slide``, and a stream waits ``lateness`` past their end."""
 
     length: int = 5 * MINUTE
     slide: int = MINUTE

@@ -38,7 +38,7 @@ def _readable_once(records: DataFrame) -> DataFrame:
 
 
 def event_fields(records: DataFrame, having: str | None = None) -> DataFrame:
-    """A row per data element of the readable events from files; of all, or of those in which ``having`` finds a node."""
+    """A row per data element of the readable events from files, or of those in which ``having`` finds a node."""
     events = _readable_once(records.where("file_name IS NOT NULL"))
     if having:
         events = events.where(xpath.exists("event", having))
@@ -89,7 +89,7 @@ def deadlock_participants(records: DataFrame) -> DataFrame:
 def plan_operators(batches: DataFrame, path: str = "//RelOp") -> DataFrame:
     """For each table and way of reading it, the fleet's cached statements whose plans do so, and what they cost.
 
-    Each distinct plan is parsed once. A statement counts once for a table and operator, however often its plan has them.
+    Each distinct plan is parsed once. A statement counts once for a table and operator, also if they recur.
     """
     stats = F.inline(only_fields("query_stats", "statement_plan", "execution_count", "total_worker_time"))
     planned = batches.select(stats).where("statement_plan IS NOT NULL").groupBy("statement_plan")

@@ -53,7 +53,8 @@ DEADLOCK_PARTICIPANTS = f"""
 WITH {DEADLOCK_REPORTS}, deadlocks AS (
     SELECT *, {_each("event_data", "<deadlock>.*?</deadlock>", "deadlock")} FROM reports
 ), processes AS (
-    SELECT event_id, deadlock_no, {xml_attribute("process", "id")} AS process_id, arg_min(process, process_no) AS process
+    SELECT event_id, deadlock_no, {xml_attribute("process", "id")} AS process_id,
+           arg_min(process, process_no) AS process
     FROM (SELECT *, {_each("deadlock", "<process .*?</process>", "process")} FROM deadlocks) GROUP BY ALL
 ), resources AS (
     SELECT *, {_each("deadlock", "<[A-Za-z]+( [^>]*)?><owner-list.*?waiter-list/?></[A-Za-z]+>", "resource")}

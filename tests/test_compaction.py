@@ -33,7 +33,8 @@ def files_read(table, store):
 def test_names_and_markers_tell_which_partitions_count():
     live = ["2024-01-01_g000002", "2024-01-01_g000002_by_bb", "2024-01-02", "2024-01-02_g000001_after_12", UNDATED]
     superseded = ["2024-01-01", "2024-01-01_g000001", "2024-01-01_g000001_by_aa", "2024-01-02_g000002_by_ee"]
-    partitions = Partitions(sorted([*live, *superseded, "2024-01-02_g000003_by_cc"]), ["g000001_by_aa", "g000002_by_bb"])
+    unfinished = "2024-01-02_g000003_by_cc"
+    partitions = Partitions(sorted([*live, *superseded, unfinished]), ["g000001_by_aa", "g000002_by_bb"])
     assert (partitions.live, partitions.superseded, partitions.suffix) == (live, superseded, "_g000002")
 
 
@@ -66,7 +67,8 @@ def test_late_rows_are_merged_into_their_day_alone(spark, landing, store):
         return retention.reconcile_sample_history(spark, landing.folder, store, now, grace_days=1)
 
     now, columns = at(2 * DAY), "is_closed rows_appended rows_stored samples first_at last_at"
-    archive_session_samples(spark, landing.land(session_samples=[session(1, time) for time in (-DAY, 0, DAY)] * 2), store)
+    twice = [session(1, time) for time in (-DAY, 0, DAY)] * 2
+    archive_session_samples(spark, landing.land(session_samples=twice), store)
     retention.compact_sample_history(reopened(store), now, grace_days=1)
     archive_session_samples(spark, landing.land(session_samples=[session(1), session(2, 60)]), store)
     untouched = [(True, 2, 1, 1, at(-DAY), at(-DAY)), (False, 2, 2, 1, at(DAY), at(DAY))]
@@ -93,9 +95,8 @@ def test_readers_see_the_old_files_or_the_new_ones_also_after_a_stop(spark, stor
     assert_rows(begun_before, "id", [1, 1, 2, 3])
     assert_rows(THINGS.read(store), "id", [1, 2, 3])
     needed = {path.parent for path in files_read(THINGS, store)}
-    assert set(THINGS.obsolete_folders(store)) == {f"file:{each.parent}" for each in files_under(store)} - {
-        f"file:{folder}" for folder in needed
-    }
+    unread = {path.parent for path in files_under(store)} - needed
+    assert set(THINGS.obsolete_folders(store)) == {f"file:{folder}" for folder in unread}
 
 
 def test_an_append_during_a_compaction_is_not_lost(spark, store, monkeypatch):

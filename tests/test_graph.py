@@ -6,7 +6,7 @@ from itertools import islice, pairwise, permutations
 
 import pytest
 
-from fleetgauge.operators import graph_joins, graph_kernels
+from fleetgauge.operators import graph, graph_joins, graph_kernels
 from fleetgauge.operators.graph import TASK_LIMIT, Graphs
 from tests.support import bag, run_cases_ahead
 
@@ -102,7 +102,9 @@ def by_every_route(request, spark):
         expected = [(number, *row) for number, each in enumerate(graphs) for row in EXPECTED[name](each)]
         assert bag(getattr(measured, name)().collect()) == bag(expected)
 
-    return run_cases_ahead(request, check)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(graph, "PIECES_WORTH_CONTRACTING", 1)
+        return run_cases_ahead(request, check)
 
 
 @pytest.mark.parametrize("name", EXPECTED)

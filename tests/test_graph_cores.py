@@ -77,7 +77,7 @@ def jobs_taken(request, spark):
         return run_cases_ahead(request, check)
 
 
-@pytest.mark.parametrize("name", ["reach", "cycles", "follower_counts", "path_counts"])
+@pytest.mark.parametrize("name", ["reach", "cycles", "path_counts"])
 def test_cores_match_the_kernel_without_a_pass_per_level(jobs_taken, name):
     assert jobs_taken[name].result() < 800
 

@@ -1,4 +1,4 @@
-"""The jobs on a chain, a ring and a star that no task gets whole.
+"""The jobs on a chain, a ring, a star and a ladder that no task gets whole. In the ladder, each waits for two others.
 
 By default the graphs and the task limit are scaled down. ``TEST_GRAPH_LINKS=100000`` runs them at the real limit.
 """
@@ -19,11 +19,23 @@ BEHIND = [
     *[("ring", each, LINKS - 1) for each in IDS],
     ("star", 1, LINKS),
 ]
+RUNGS = LINKS // 2 + 2
+BEHIND_RUNGS = [("ladder", each, RUNGS - each) for each in range(RUNGS - 1, 0, -1)]
+
+
+def ladder_paths():
+    """From the last blocker to the first: the paths into the two sessions behind it, and their two links."""
+    nearer, farther = 1, 0
+    while True:
+        yield nearer if nearer < 10**38 else None
+        nearer, farther = min(nearer + farther + 2, 10**38), nearer
+
+
 CASES = {
     "counts": (
         blocking.blocked_session_counts,
         "server_name session_id session_count path_count",
-        [(*row, row[-1]) for row in BEHIND],
+        [*[(*row, row[-1]) for row in BEHIND], *[(*row, paths) for row, paths in zip(BEHIND_RUNGS, ladder_paths())]],
     ),
     "cycles": (
         blocking.blocking_cycles,
@@ -33,12 +45,13 @@ CASES = {
     "chains": (
         blocking.blocking_chains,
         "server_name session_id root_session_id depth",
-        [row for each in IDS for row in (("chain", each + 1, 1, each), ("star", each + 1, 1, 1))],
+        [row for each in IDS for row in (("chain", each + 1, 1, each), ("star", each + 1, 1, 1))]
+        + [("ladder", each + 1, 1, each) for each in range(1, RUNGS)],
     ),
     "activity": (
         lambda spark, folder: activity.session_activity_preset(spark, folder).where("blocked_session_count > 0"),
         "server_name session_id blocked_session_count",
-        BEHIND,
+        BEHIND + BEHIND_RUNGS,
     ),
     "roles": (
         security.effective_role_members,
@@ -54,10 +67,12 @@ def landed(tmp_path_factory):
         "chain": [(1, 0), *[(each + 1, each) for each in IDS]],
         "ring": [(each, each % LINKS + 1) for each in IDS],
         "star": [(1, 0), *[(each + 1, 1) for each in IDS]],
+        "ladder": [(each, each - 1) for each in range(1, RUNGS + 1)],
     }
+    second_waits = [request(each, each - 2, request_id=1, server_name="ladder") for each in range(3, RUNGS + 1)]
     roles = [principal(each, "r", "R", member_of=[0] * (each > 0)) for each in range(LINKS + 1)]
     return Landing.empty(tmp_path_factory.mktemp("graphs")).land(
-        request_samples=[request(*link, server_name=shape) for shape in links for link in links[shape]],
+        request_samples=[request(*link, server_name=shape) for shape in links for link in links[shape]] + second_waits,
         session_samples=[session(waiter, server_name=shape) for shape in links for waiter, _ in links[shape]],
         cached_batches=[batch(server_name=shape) for shape in links],
         security_principals=[*roles, principal(LINKS + 1, "ann", member_of=list(IDS))],

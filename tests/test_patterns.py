@@ -47,7 +47,7 @@ def random_cases(patterns, texts):
 
 def test_a_table_of_random_patterns_joins_like_brute_force(spark):
     patterns, texts = random_cases(3_000, 250)
-    rows = spark.createDataFrame([(number, text) for number in (1, 2) for text in (*texts, None)], "copy int, said string")
+    rows = spark.createDataFrame([(copy, text) for copy in (1, 2) for text in (*texts, None)], "copy int, said string")
     table = spark.createDataFrame([(each,) for each in (*patterns, *patterns[:50], None)], "pattern string")
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = like_join(rows, "said", table, escape="!")
@@ -110,7 +110,8 @@ def test_watch_list_totals(spark, landing, tmp_path):
             cached(None, "c", 8),
         ]
     )
-    listed = [("one", r"update_\[a\]"), ("two", r"update_\[a\]"), ("all", "%"), ("none", "x"), ("open", "["), ("", None)]
+    update = r"update_\[a\]"
+    listed = [("one", update), ("two", update), ("all", "%"), ("none", "x"), ("open", "["), ("", None)]
     spark.createDataFrame(listed, "owner string, pattern string").write.parquet(str(tmp_path / "list"))
     assert_rows(
         plan_cache.statement_watchlist(spark, folder, f"parquet.`{tmp_path / 'list'}`"),

@@ -44,7 +44,9 @@ def test_values_existence_and_rows_without_nodes(spark):
     documents = texts_of(spark, [NESTED, "<b/>", "<a>", None]).select(xpath.document("text").alias("xml"))
     many = xpath.values("xml", **{f"k{at}": f"(//@k)[{at}]" for at in range(1, 13)})
     asked = documents.select(
-        xpath.exists("xml", "/a/b[a/@k = '<3']").alias("found"), xpath.value("xml", "//b").alias("text"), many.alias("all")
+        xpath.exists("xml", "/a/b[a/@k = '<3']").alias("found"),
+        xpath.value("xml", "//b").alias("text"),
+        many.alias("all"),
     )
     keys, nothing = ("/>", "2", "<3", "4", "5", *[None] * 7), (None, None, None)
     assert_rows(asked, "found text all", [(True, "x</a>é😀", keys), (False, None, (None,) * 12), nothing, nothing])
@@ -60,8 +62,9 @@ def test_damaged_documents_become_null_and_never_fail(spark):
             return None
 
     draw, whole = random.Random(9), NESTED.partition("?>")[2]
-    damage = [*"<>&\"'/= \x00\x0b\uffff\u2003😀", "", "", "]]>", "--", "&#1;", "&#32;", "<![CDATA[ ]]>", ' k="1"', "<c/>"]
-    texts = {f"{whole[:cut]}{draw.choice(damage)}{whole[cut + draw.randrange(3) :]}" for cut in [*range(len(whole))] * 8}
+    damage = [*"<>&\"'/= \x00\x0b\uffff\u2003😀", "", ""]
+    damage += ["]]>", "--", "&#1;", "&#32;", "<![CDATA[ ]]>", ' k="1"', "<c/>"]
+    texts = {whole[:cut] + draw.choice(damage) + whole[cut + draw.randrange(3) :] for cut in [*range(len(whole))] * 8}
     texts |= {text for each in damage for text in (each + whole, whole + each)} | {"", "<?xml a?><?xml a?><a/>"}
     counted = texts_of(spark, texts).select("text", F.size(xpath.nodes(xpath.document("text"), "//*")))
     assert dict(counted.collect()) == {text: count_elements(text) for text in texts}
@@ -110,7 +113,8 @@ def test_deadlock_participants_against_python(spark, fleet, landing):
 
 def test_fields_of_the_events_that_a_path_picks(spark, landing):
     def reported(number):
-        fields = f'<data name="error"><value>{number}</value></data><data><value><x/></value><text>a &amp; b</text></data>'
+        fields = f'<data name="error"><value>{number}</value></data>'
+        fields += "<data><value><x/></value><text>a &amp; b</text></data>"
         return event("error_reported", f"<event {STAMP}>{fields}</event>", file_name="a.xel")
 
     folder = landing.land(event_records=[reported(17), reported(1205)])
@@ -150,7 +154,8 @@ def as_json(xml):
 
 def test_lock_documents_parse_back_to_the_same_locks(spark, small_fleet, landing):
     odd = [lock(kind, ODD_TEXT, 1, database_name=ODD_TEXT) for kind in ("APPLICATION", "DATABASE", "OBJECT")]
-    landing.land(**{name: small_fleet.rows(name) for name in ("lock_samples", "catalog_objects", "security_principals")})
+    for name in ("lock_samples", "catalog_objects", "security_principals"):
+        landing.land(**{name: small_fleet.rows(name)})
     folder = landing.land(lock_samples=odd, catalog_objects=[catalog_object(1, ODD_TEXT)])
     written = {row[:-1]: as_json(row.locks) for row in locks.lock_documents_xml(spark, folder).collect()}
     assert written == {row[:-1]: json.loads(row.locks) for row in locks.lock_documents(spark, folder).collect()}
