@@ -15,6 +15,8 @@ SETTINGS = {
     # Streaming state lies on the executors' disks, so that a large batch does not have to fit their heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A micro-batch generates more classes than the 100 that Spark keeps, and would compile them all anew each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression costs more than running a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
