@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_pairs import Vocabulary, encode_documents
-from fleetgauge.llm.corpus import one_per_id, prefer_small_arrow_batches, read_table, without
+from fleetgauge.llm.corpus import in_small_batches, one_per_id, read_table, without
 from fleetgauge.llm.decontamination import find_leaks
 from fleetgauge.llm.jaccard_join import JaccardJoin
 from fleetgauge.llm.quality_rules import apply_quality_rules
@@ -31,9 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of an item of the ``benchmark`` table. Null and empty texts stay."""
-    prefer_small_arrow_batches(spark)
     docs = one_per_id(docs)
-    return without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    return without(docs, find_leaks(in_small_batches(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,13 +43,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null or empty text, and a digest of what they decode to, for audits."""
-    prefer_small_arrow_batches(spark)
     vocabulary = Vocabulary.load()
-    return encode_documents(docs, vocabulary).select(
+    return vocabulary.decode(encode_documents(in_small_batches(docs), vocabulary)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

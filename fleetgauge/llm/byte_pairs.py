@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.arrays import release_memory
 from fleetgauge.llm.corpus import texts_of
-from fleetgauge.llm.expressions import let, literal
+from fleetgauge.llm.expressions import let, literal, with_constants
 
 # The split pattern of the rank files, with its commonest case first.
 SPLIT_PATTERN = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -59,36 +59,28 @@ class Vocabulary:
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANK_FILE)).read_bytes().splitlines()
         return cls({base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, filter(None, lines))})
 
-    def _pair_ranks(self, codes: list[int]) -> Column:
-        """The literal rank map, for every two tokens that make up a third. Its ranks leave room for a place.
+    def _pair_ranks(self, codes: np.ndarray) -> pa.MapArray:
+        """The rank map, for every two tokens that make up a third. Its ranks leave room for a place.
 
         Spark searches a map from end to end, so there is a small one, by left code, for each XOR of two codes.
         """
-        maps = [{} for _ in codes]
-        for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
-                if left is not None and right is not None:
-                    maps[codes[left] ^ codes[right]][codes[left]] = rank << _PLACE_BITS
-        return literal(maps, "array<map<string,int>>").cast("array<map<int,int>>")
-
-    def with_fold(self, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
-        """Hand ``body`` the function that turns an array of up to ``FOLDED_BYTES`` bytes into its ids.
-
-        During the fold a token stands as its code, a shuffled id, which fills the small maps evenly. The tables are
-        bound outermost, because Spark copies a literal's text at every level of nesting when it describes a plan.
+        cuts = ((piece, cut, rank) for piece, rank in self.ranks.items() for cut in range(1, len(piece)))
+        merges = ((self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:]), rank) for piece, cut, rank in cuts)
+        left, right, rank = np.fromiter((merge for merge in merges if None not in merge), (np.int32, 3)).T
+        slots = codes[left] ^ codes[right]
+        order = np.argsort(slots, kind="stable")
+        offsets = np.searchsorted(slots[order], np.arange(len(codes) + 1))
+        return pa.MapArray.from_arrays(offsets, codes[left[order]], rank[order] << _PLACE_BITS)
+
+    def with_fold(self, rows: DataFrame, name: str, body: Callable[[Callable[[Column], Column]], Column]) -> DataFrame:
+        """Add the column that ``body`` makes with a function from up to ``FOLDED_BYTES`` bytes to their ids.
+
+        During the fold a token stands as its code, a shuffled id, which fills the small maps evenly.
         """
-        codes = np.random.default_rng(0).permutation(1 << max(self.ranks.values()).bit_length()).tolist()
-        byte_codes = literal([codes[self.ranks[bytes([byte])]] for byte in range(256)], "array<int>")
-        ids = np.argsort(codes).tolist()
-        tables = self._pair_ranks(codes), literal(codes, "array<int>"), literal(ids, "array<int>")
-
-        def bind(*bound: Column) -> Column:
-            if len(bound) == len(tables):
-                return body(partial(self._merged, byte_codes, *bound))
-            return let(tables[len(bound)], partial(bind, *bound))
-
-        return bind()
+        codes = np.random.default_rng(0).permutation(1 << max(self.ranks.values()).bit_length()).astype(np.int32)
+        byte_codes = literal([int(codes[self.ranks[bytes([byte])]]) for byte in range(256)], "array<int>")
+        tables = self._pair_ranks(codes), pa.array(codes), pa.array(np.argsort(codes), pa.int32())
+        return with_constants(rows, name, tables, lambda *bound: body(partial(self._merged, byte_codes, *bound)))
 
     @staticmethod
     def _merged(byte_codes: Column, pair_ranks: Column, code_of: Column, id_of: Column, word: Column) -> Column:
@@ -115,14 +107,17 @@ class Vocabulary:
         folded = F.aggregate(F.sequence(F.size(word), F.lit(2)), single_bytes, merge_lowest)
         return F.transform(folded, lambda code: F.get(id_of, code))
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for, or null for null. An id outside the vocabulary is an error."""
-        pieces = [base64.b64encode(piece).decode() for piece in sorted(self.ranks, key=self.ranks.get)]
-        # Only strings can be joined in linear time. The casts leave the bytes as they are, valid UTF-8 or not.
-        table = literal(pieces, "array<binary>").cast("array<string>")
-        joined = F.concat_ws("", F.transform(ids, lambda one: F.get(table, one))).cast("binary")
-        is_unknown = (F.array_min(ids) < 0) | (F.array_max(ids) >= len(pieces))
-        return F.when(is_unknown, F.raise_error("An id is not in the vocabulary.")).when(ids.isNotNull(), joined)
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add ``decoded``: the bytes that the ``ids`` stand for, or null for null. An unknown id is an error."""
+        pieces = pa.array(sorted(self.ranks, key=self.ranks.get), pa.binary())
+
+        def spelled(table: Column) -> Column:
+            # Only strings can be joined in linear time. The casts leave the bytes as they are, valid UTF-8 or not.
+            joined = F.concat_ws("", F.transform("ids", lambda one: F.get(table, one).cast("string"))).cast("binary")
+            is_unknown = (F.array_min("ids") < 0) | (F.array_max("ids") >= len(pieces))
+            return F.when(is_unknown, F.raise_error("An id is not in the vocabulary.")).when(F.isnotnull("ids"), joined)
+
+        return with_constants(encoded, "decoded", [pieces], spelled)
 
 
 def _encode_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -339,5 +334,5 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes:
         partial(_number_words, vocabulary.ranks, block_bytes),
         "doc_id long, numbers array<int>, n_known int, new_words array<array<int>>, ready_ids array<array<int>>",
     )
-    folded = numbered.select("doc_id", "numbers", "n_known", vocabulary.with_fold(encoded).alias("new_ids"))
+    folded = vocabulary.with_fold(numbered, "new_ids", encoded).select("doc_id", "numbers", "n_known", "new_ids")
     return folded.mapInArrow(_spell_out, "doc_id long, ids array<int>")

@@ -1,5 +1,7 @@
 """Reading the corpus tables, and picking documents by id."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,24 @@ from fleetgauge.operators.skew import broadcast_if_few
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def prefer_small_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
-    """Have the session pass rows to Python in small batches from now on, unless it names a size of its own.
+def in_small_batches(rows: DataFrame, size: str = "4m") -> DataFrame:
+    """The same rows, from which jobs pass small batches to Python, unless their session names a size of its own.
 
-    An executor holds several copies of each task's batch outside its heap. Results do not depend on the size.
+    An executor holds several copies of each task's batch outside its heap. Results do not depend on the size. It is
+    set in a copy of the session, so the caller's stays as it is.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, size)
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is not None:
+        return rows
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, ARROW_BATCH_SETTING: size}.items():
+        if session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

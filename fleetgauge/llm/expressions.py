@@ -2,7 +2,9 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,26 @@ def literal(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def with_constants(rows: DataFrame, name: str, arrays: Sequence[pa.Array], body: Callable[..., Column]) -> DataFrame:
+    """Add the column that ``body`` makes of some large constant arrays.
+
+    Spark spells a literal out in every description of a plan, and keeps several of those. So each array is given as the
+    only value of a subquery, which becomes a literal when the job starts and reaches the tasks like one.
+    """
+    constants = {
+        f"_constant_{place}": rows.sparkSession.createDataFrame(
+            pa.table({"items": pa.ListArray.from_arrays([0, len(array)], array)})
+        ).scalar()
+        for place, array in enumerate(arrays)
+    }
+
+    def bind(*bound: Column) -> Column:
+        unbound = list(constants)[len(bound) :]
+        return let(F.col(unbound[0]), partial(bind, *bound)) if unbound else body(*bound)
+
+    return rows.withColumns(constants).withColumn(name, bind()).drop(*constants)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of constants that starts no Python worker."""
     struct = StructType.fromDDL(schema)

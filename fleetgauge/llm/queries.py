@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_pairs import Vocabulary, encode_documents
 from fleetgauge.llm.centroid_clustering import KMeans, cluster_vectors
-from fleetgauge.llm.corpus import prefer_small_arrow_batches, read_table
+from fleetgauge.llm.corpus import read_table
 from fleetgauge.llm.decontamination import find_leaks
 from fleetgauge.llm.fill_in_middle import Infilling, fill_in_middle, frame_documents, with_digests
 from fleetgauge.llm.jaccard_join import JaccardJoin
@@ -74,13 +74,12 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    prefer_small_arrow_batches(spark)
     vocabulary = Vocabulary.load(rank_file)
-    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return vocabulary.decode(encode_documents(read_table(spark, data_dir, "documents"), vocabulary)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -131,7 +130,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector of the ``embeddings`` table in one of 40 clusters, with how tight that cluster and all of them are."""
+    """Each vector of ``embeddings`` in one of 40 clusters, with how tight that cluster and all of them are."""
     means = KMeans(clusters=40, dimensions=64, rounds=5, scale=256, seed=2)
     clustering = cluster_vectors(read_table(spark, data_dir, "embeddings"), means)
     clusters = clustering.clusters.select(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import queries
 from fleetgauge.llm.byte_pairs import FOLDED_BYTES, Vocabulary, encode_documents
-from fleetgauge.llm.corpus import ARROW_BATCH_SETTING, prefer_small_arrow_batches
+from fleetgauge.llm.corpus import ARROW_BATCH_SETTING, in_small_batches
 from tests.llm.brute_force import tokenizer
-from tests.llm.corpora import by_id, documents_of, sha256
-from tests.support import spark_settings
+from tests.llm.corpora import Corpus, by_id, documents_of, sha256
+from tests.support import executed_plan, spark_settings
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
@@ -68,7 +68,7 @@ def test_decoding_keeps_broken_characters_and_refuses_unknown_ids(spark):
     vocabulary = Vocabulary({piece: rank for rank, piece in enumerate(SINGLE_BYTES)})
 
     def decoded(ids):
-        return spark.range(1).select(vocabulary.decode(F.lit(ids).cast("array<int>"))).first()[0]
+        return vocabulary.decode(spark.range(1).select(F.lit(ids).cast("array<int>").alias("ids"))).first().decoded
 
     assert [decoded([0xF0, 0x41, 0xFF]), decoded([]), decoded(None)] == [b"\xf0A\xff", b"", None]
     with pytest.raises(PySparkException, match="not in the vocabulary"):
@@ -80,9 +80,21 @@ def test_every_byte_needs_a_rank():
         Vocabulary({b"a": 0})
 
 
-def test_a_batch_size_that_the_session_names_is_kept(spark):
+def test_small_batches_leave_the_session_alone_and_keep_a_size_that_it_names(spark):
     session = spark.newSession()
     session.conf.unset(ARROW_BATCH_SETTING)
-    prefer_small_arrow_batches(session, "2m")
-    prefer_small_arrow_batches(session)
-    assert session.conf.get(ARROW_BATCH_SETTING) == "2m"
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    rows = in_small_batches(in_small_batches(session.range(2), "2m")).where("id > 0")
+    assert [rows.sparkSession.conf.get(name) for name in (ARROW_BATCH_SETTING, "spark.sql.shuffle.partitions")] == [
+        "2m",
+        "3",
+    ]
+    assert rows.collect() == [(1,)]
+    assert session.conf.get(ARROW_BATCH_SETTING, None) is None
+
+
+def test_the_tables_are_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, tmp_path):
+    corpus = Corpus.write(tmp_path, documents=[{"doc_id": 1, "text": "word"}])
+    plan = executed_plan(queries.byte_pair_round_trip(spark, corpus.folder))
+    assert len(plan) < 50_000
+    assert "_constant_" not in plan
