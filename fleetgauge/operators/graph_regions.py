@@ -2,6 +2,7 @@
 
 The links are cut into regions of one task's size, such that neighbours mostly share one. In each pass a task follows
 its region's links to their end, so a way through the graph costs a pass per border that it crosses and not per link.
+Any cut gives the same result; a poor one only takes more passes.
 """
 
 from functools import partial
@@ -11,15 +12,37 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import graph_kernels
 from fleetgauge.operators.graph_tasks import NODE, in_blocks, in_tasks
-from fleetgauge.operators.skew import numbered
+from fleetgauge.operators.skew import join_summary, numbered
 from fleetgauge.sources.workspace import carried_over
 
+# A node with so many times the usual number of neighbours is a hub.
+HUB_FACTOR = 16
+
 
 def _undirected(links: DataFrame) -> DataFrame:
     pairs = links.selectExpr("graph", "least(source, target) AS source", "greatest(source, target) AS target")
     return carried_over(pairs.where("source != target").distinct())
 
 
+def _where_ids_mislead(links: DataFrame, task_limit: int) -> DataFrame:
+    """Leave out the graphs in which nearly every node links to a nearby id, as when sessions queue up as they come."""
+    gap = F.abs(F.col("source").cast("double") - F.col("target"))
+    nodes = links.groupBy("graph", "source").agg((F.min(gap) <= task_limit**0.5).alias("is_near"))
+    return links.join(nodes.groupBy("graph").agg(F.expr("avg(int(is_near)) AS near")).where("near < 0.99"), "graph")
+
+
+def _without_hubs(pairs: DataFrame) -> DataFrame:
+    """Through a hub everything is near everything, so its links say nothing of what belongs together."""
+    degrees = pairs.selectExpr("graph", "explode(array(source, target)) AS node").groupBy(NODE).count()
+    usual = degrees.groupBy("graph").agg(F.avg("count").alias("usual"))
+    hubs = carried_over(join_summary(degrees, usual, ["graph"]).where(f"count > {HUB_FACTOR} * usual").select(NODE))
+    if hubs.isEmpty():
+        return pairs
+    for end in ("source", "target"):
+        pairs = pairs.join(hubs.withColumnRenamed("node", end), ["graph", end], "anti")
+    return carried_over(pairs)
+
+
 def _clusters(pairs: DataFrame, seed: int) -> DataFrame:
     """Each node joins the ``cluster`` of whichever has the lowest hash, itself or a neighbour."""
     ends = pairs.selectExpr("graph", "stack(2, source, target, target, source) AS (node, neighbour)")
@@ -28,12 +51,12 @@ def _clusters(pairs: DataFrame, seed: int) -> DataFrame:
 
 
 def _addresses(links: DataFrame, task_limit: int) -> DataFrame:
-    """An ``address`` for each node, by which neighbours sort close to each other whatever their ids.
+    """An ``address`` by which neighbours sort close to each other, for the nodes whose ids do not already.
 
     Nodes are merged into clusters, and those again, until the links between the clusters fit a task. That task lines
     the clusters up, and an address leads from a place in that line down through the clusters to the node.
     """
-    pairs, levels = _undirected(links), []
+    pairs, levels = _without_hubs(_undirected(_where_ids_mislead(links, task_limit))), []
     while not pairs.groupBy("graph").count().where(F.col("count") > task_limit).isEmpty():
         levels.append(carried_over(_clusters(pairs, len(levels))))
         for end in ("source", "target"):
@@ -56,8 +79,8 @@ def in_regions(links: DataFrame, task_limit: int) -> DataFrame:
     """
     links = links.select("graph", "source", "target").where("source != target")
     addresses = _addresses(links, task_limit).withColumnRenamed("node", "source")
-    addressed = carried_over(links.distinct().join(addresses, ["graph", "source"]))
-    ordered = numbered(addressed, ["graph"], ["address", "target"], as_type="bigint")
+    addressed = carried_over(links.distinct().join(addresses, ["graph", "source"], "left"))
+    ordered = numbered(addressed, ["graph"], ["address", "source", "target"], as_type="bigint")
     return carried_over(ordered.selectExpr("graph", "source", "target", f"(position - 1) div {task_limit} AS region"))
 
 

@@ -38,6 +38,7 @@ SHAPES = {
     "shallow": two_each(lambda node, draw: draw.sample(range(-2, node), 2)),
     "necklace": two_each(lambda node, _: (node - 3, node - node % 3 + (node + 1) % 3)),
     "hubs": two_each(lambda node, _: (node - 1, 0) if node > 1 else ()),
+    "queue": [(node, target) for node in range(1, NODES) for target in (node - 1, node // 2)],
     "closed ladder": two_each(lambda node, _: ((node + 1) % NODES, (node + 2) % NODES)),
     "random": two_each(lambda _, draw: draw.sample(range(NODES), 2)),
 }
@@ -103,7 +104,7 @@ def with_paths(count):
 
 def test_counts_end_exactly_at_38_digits_also_inside_a_contracted_chain(spark):
     shapes = {"chain": [*with_paths(10**38 - 4), *pairwise(range(0, -9, -1))], "at the limit": with_paths(10**38)}
-    paths = {row[:2]: row.paths for row in assert_like_kernel(spark, "path_counts", shapes, task_limit=30)}
+    paths = {row[:2]: row.paths for row in assert_like_kernel(spark, "path_counts", shapes, task_limit=100)}
     assert [paths["chain", -3], paths["chain", -4], paths["at the limit", 0]] == [10**38 - 1, None, None]
 
 

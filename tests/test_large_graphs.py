@@ -51,7 +51,7 @@ CASES = {
     "activity": (
         lambda spark, folder: activity.session_activity_preset(spark, folder).where("blocked_session_count > 0"),
         "server_name session_id blocked_session_count",
-        BEHIND + BEHIND_RUNGS,
+        BEHIND + BEHIND_RUNGS + BEHIND_RUNGS[:-2],
     ),
     "roles": (
         security.effective_role_members,
