@@ -106,7 +106,7 @@ def script_text(store: Store, table: str, *folder: str) -> str:
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def _jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
