@@ -85,10 +85,7 @@ def test_small_batches_leave_the_session_alone_and_keep_a_size_that_it_names(spa
     session.conf.unset(ARROW_BATCH_SETTING)
     session.conf.set("spark.sql.shuffle.partitions", "3")
     rows = in_small_batches(in_small_batches(session.range(2), "2m")).where("id > 0")
-    assert [rows.sparkSession.conf.get(name) for name in (ARROW_BATCH_SETTING, "spark.sql.shuffle.partitions")] == [
-        "2m",
-        "3",
-    ]
+    assert list(map(rows.sparkSession.conf.get, (ARROW_BATCH_SETTING, "spark.sql.shuffle.partitions"))) == ["2m", "3"]
     assert rows.collect() == [(1,)]
     assert session.conf.get(ARROW_BATCH_SETTING, None) is None
 

@@ -87,7 +87,6 @@ def test_the_greatest_text_of_an_id_stays(spark):
 @pytest.mark.parametrize("query", [queries.byte_pair_round_trip, queries.secret_scan, queries.infilling_examples])
 def test_work_on_single_texts_needs_no_shuffle(spark, tmp_path, query):
     corpus = Corpus.write(tmp_path, documents=[{"doc_id": 1, "text": "word"}])
-    # Only the steps of the plan count. The word "Exchange" is also a token of the vocabulary that it holds.
     steps = re.findall(r"(?m)^[ :]*[+:]- (?:\*\(\d+\) )?(\w+)", executed_plan(query(spark, corpus.folder)))
     assert "FileScan" in steps
     assert not any("Exchange" in step for step in steps)

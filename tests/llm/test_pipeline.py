@@ -23,3 +23,23 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     encode = tokenizer(Vocabulary.load()).encode_ordinary
     expected = {doc_id: (encode(text), sha256(text)) for doc_id, text in kept.items()}
     assert by_id(corpus_pipeline.run(spark, corpus.folder), "ids", "decoded_sha256") == expected
+
+
+def test_every_stage_reads_very_long_texts_to_their_end(spark, tmp_path):
+    long, item = [prose(seed, 40_000) for seed in range(4)], prose(500, 30)
+    # The password is made up for the test.
+    texts = [
+        f"{long[0]} password=abcd1234",
+        f"{long[0]} and more",
+        f"{long[0]} {long[1]}",
+        f"{long[2]} {item}",
+        f"{long[3]} {'again ' * 30_000}",
+    ]
+    corpus = Corpus.write(
+        tmp_path,
+        documents=[{"doc_id": at, "text": text} for at, text in enumerate(texts)],
+        benchmark=[{"item_id": 1, "text": item}],
+    )
+    encode = tokenizer(Vocabulary.load()).encode_ordinary
+    expected = {at: (len(encode(text)), sha256(text)) for at, text in {0: f"{long[0]} [REDACTED]", 2: texts[2]}.items()}
+    assert by_id(corpus_pipeline.run(spark, corpus.folder), "n_tokens", "decoded_sha256") == expected
