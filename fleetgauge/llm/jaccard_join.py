@@ -24,7 +24,7 @@ from fleetgauge.llm.chunks import Chunks
 from fleetgauge.llm.components import connected_components
 from fleetgauge.llm.corpus import one_per_id, texts_of
 from fleetgauge.llm.jaccard_tiles import Similarity, connect, describe_sets, list_links, sum_up_links
-from fleetgauge.operators.skew import join_fanning_out, join_summary
+from fleetgauge.operators.skew import broadcast_if_few, join_fanning_out, join_summary
 from fleetgauge.sources.workspace import checkpointed
 
 BLOCK_SETS = 512
@@ -114,7 +114,7 @@ class JaccardJoin:
     def _in_tiles(self, blocks: DataFrame, tiles: DataFrame, compare: Callable, schema: str) -> DataFrame:
         similarity = self._similarity
         invited = tiles.withColumn("block", F.expr("explode(array_distinct(array(low, high)))"))
-        seats = blocks.select("doc_id", "copies", "known", "block").join(invited, "block")
+        seats = broadcast_if_few(blocks.select("doc_id", "copies", "known", "block").join(invited, "block"))
         filled = seats.join(self._sets.where("digest IS NOT NULL").select("doc_id", "shingles"), "doc_id")
         return filled.groupBy("low", "high").applyInArrow(lambda tile: compare(similarity, tile), schema)
 
