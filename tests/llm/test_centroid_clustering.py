@@ -58,7 +58,7 @@ def test_report_matches_its_sql(spark):
 def test_rounds_match_plain_python_when_a_third_of_the_vectors_are_one(spark):
     draw = random.Random(2)
     vectors = {at: [draw.randint(-5, 5) for _ in range(3)] if at % 3 else [1, -2, 3] for at in range(300)}
-    centroids = [vectors[at] for at in sorted(vectors, key=lambda at: sha256(f"7:{at}"))[:20]]
+    centroids = [vectors[at] for at in sorted(vectors, key=lambda at: sha256(f"3:{at}"))[:20]]
     assert centroids.count([1, -2, 3]) > 1
     for _ in range(2):
         groups = [[each for each in vectors.values() if nearest(each, centroids)[0] == at] for at in range(20)]
@@ -66,7 +66,7 @@ def test_rounds_match_plain_python_when_a_third_of_the_vectors_are_one(spark):
     expected = [(at, *nearest(vector, centroids)) for at, vector in vectors.items()]
 
     rows = embeddings_of(spark, [(at, [(part + 0.5) / 4 for part in vector]) for at, vector in vectors.items()])
-    result = cluster_vectors(rows.repartition(5), KMeans(clusters=20, dimensions=3, rounds=2, scale=4, seed=7))
+    result = cluster_vectors(rows.repartition(5), KMeans(clusters=20, dimensions=3, rounds=2, scale=4, seed=3))
     assert_rows(result.assignments, "vec_id cluster distance", expected)
     distances = [[distance for _, cluster, distance in expected if cluster == at] for at in range(20)]
     clusters = [(at, centroids[at], len(own), sum(own)) for at, own in enumerate(distances)]
