@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_pairs import Vocabulary, encode_documents
 from fleetgauge.llm.centroid_clustering import KMeans, cluster_vectors
-from fleetgauge.llm.corpus import read_table
+from fleetgauge.llm.corpus import in_small_batches, read_table
 from fleetgauge.llm.decontamination import find_leaks
 from fleetgauge.llm.fill_in_middle import Infilling, fill_in_middle, frame_documents, with_digests
 from fleetgauge.llm.jaccard_join import JaccardJoin
@@ -74,8 +74,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of the bytes that they decode to."""
-    vocabulary = Vocabulary.load(rank_file)
-    return vocabulary.decode(encode_documents(read_table(spark, data_dir, "documents"), vocabulary)).select(
+    documents, vocabulary = in_small_batches(read_table(spark, data_dir, "documents")), Vocabulary.load(rank_file)
+    return vocabulary.decode(encode_documents(documents, vocabulary)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
