@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.graph_tasks import NODE
-from fleetgauge.operators.skew import join_summary
 from fleetgauge.parallel import together
 from fleetgauge.sources.workspace import carried_over
 
