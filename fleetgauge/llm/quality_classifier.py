@@ -1,18 +1,20 @@
 """Scoring quality from a document's own text and from the company it keeps, by hierarchical empirical Bayes.
 
-A logistic classifier judges each text. Its verdicts, or the labels where there are any, are summed up per path and per
-host. How much paths differ within hosts, and hosts within the corpus, is estimated from those sums by moments (the
-hierarchical credibility model of Jewell, 1975). That says how far a sparse path shrinks towards its host, and a sparse
-host towards the corpus. A document's prior leaves its own verdict out, and Bayes' rule then adds that as evidence.
+A logistic classifier judges each text by its hashed words and word pairs (``ngram_evidence``) and by its make-up. Its
+verdicts, or the labels where there are any, are summed up per path and per host. How much paths differ within hosts,
+and hosts within the corpus, is estimated from those sums by moments (the hierarchical credibility model of Jewell,
+1975). That says how far a sparse path shrinks towards its host, and a sparse host towards the corpus. A document's
+prior leaves its own verdict out, and Bayes' rule then adds that as evidence.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.corpus import quality_labels
-from fleetgauge.llm.expressions import find_all, let
+from fleetgauge.llm.corpus import quality_labels, texts_of
+from fleetgauge.llm.expressions import find_all, let, with_constants
 from fleetgauge.llm.logistic import fit_logistic
+from fleetgauge.llm.ngram_evidence import count_ngrams, ngram_evidence, ngram_weights
 from fleetgauge.operators.skew import join_summary
 from fleetgauge.sources.workspace import checkpointed
 
@@ -31,7 +33,7 @@ def with_site(documents: DataFrame, url: str = "url") -> DataFrame:
     return documents.withColumns({"host": host, "path": path})
 
 
-def _features(text: Column) -> Column:
+def _make_up(text: Column) -> Column:
     def measured(words: Column, lines: Column) -> Column:
         n_words, n_chars = F.size(words) + 1, F.length(text) + 1
         marks = (r"\p{Lu}", r"\p{Nd}", r"\p{P}", r"\p{S}", "[.?]")
@@ -131,16 +133,23 @@ def score_quality(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``text_quality``, ``host_quality``, ``path_quality``, ``quality`` and ``kept``.
 
-    Only the classifier is fitted on a sample, of about ``training_rows`` rows at most; the sites' figures cover all
-    rows. A document's own label is left out of its prior. A quality equal to ``threshold`` is kept.
+    Only the classifier's few coefficients are fitted on a sample, of about ``training_rows`` rows at most. The n-gram
+    counts cover all labelled texts, and the sites' figures all rows. A document's own label is left out of its n-gram
+    evidence and of its prior. A quality equal to ``threshold`` is kept.
 
     Every row gets a result, also a repeated one or one without an id. A null text is an empty one, texts of any length
     are read whole, and null is a host or path of its own. Null and conflicting labels are ignored. Without any label
     every quality is 0.5.
     """
     sites = F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
-    described = documents.select("doc_id", *sites, _features(F.coalesce("text", F.lit(""))).alias("features"))
-    rows = checkpointed(described.join(quality_labels(labels), "doc_id", "left"))
+    agreed, text = quality_labels(labels), F.col("text")
+    described = with_constants(
+        documents.select("doc_id", *sites, F.coalesce(text, F.lit("")).alias("text")),
+        "features",
+        [ngram_weights(count_ngrams(texts_of(documents), agreed))],
+        lambda weights: F.concat(_make_up(text), ngram_evidence(text, weights)),
+    )
+    rows = checkpointed(described.drop("text").join(agreed, "doc_id", "left"))
     scored = rows.withColumn("logit", _text_logit(rows.where("good IS NOT NULL"), training_rows)).drop("features")
     text_quality = _sigmoid(F.col("logit"))
     pooled = pool_by_site(scored.withColumn("verdict", F.coalesce(F.col("good").cast("double"), text_quality)))

@@ -1,9 +1,13 @@
+import os
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import read_table
+from fleetgauge.llm.logistic import logit, sigmoid
 from fleetgauge.llm.quality_classifier import pool_by_site, score_quality, with_site
 from tests.llm.corpora import by_id, documents_of, prose, table
 from tests.support import assert_rows
@@ -22,6 +26,75 @@ def test_accuracy_on_held_out_labels(spark, corpus, training_rows):
         assert sum(kept[doc_id] == quality for doc_id in held_out) >= least * len(held_out)
 
 
+def text_qualities(spark, texts, labels):
+    rows = table("labels", ({"doc_id": doc_id, "quality": quality} for doc_id, quality in labels.items()))
+    scored = score_quality(documents_of(spark, texts), spark.createDataFrame(rows), "source", "lang")
+    return by_id(scored, "text_quality")
+
+
+def test_prose_is_told_from_its_shuffled_words(spark, corpus):
+    draw, given, texts = random.Random(5), corpus.texts, []
+    for text in sorted({given[row["doc_id"]] for row in corpus.rows("labels") if row["quality"] == 1}):
+        words = text.split()
+        texts += [" ".join(draw.sample(words, len(words))), " ".join(words)]
+    labels = {doc_id: doc_id % 2 for doc_id in range(len(texts)) if doc_id // 2 % 3}
+    quality = text_qualities(spark, texts, labels)
+    accuracy = np.mean([(quality[doc_id] > 0.5) == doc_id % 2 for doc_id in quality.keys() - labels.keys()])
+    assert accuracy >= 0.9
+
+
+def test_random_labels_are_not_learned_by_heart_even_from_copies(spark):
+    texts = [prose(seed, 40) for seed in range(300)] * 2
+    quality = text_qualities(spark, texts, {doc_id: doc_id % 2 for doc_id in range(600)})
+    assert np.mean([(own > 0.5) == doc_id % 2 for doc_id, own in quality.items()]) < 0.65
+
+
+def strength_of(families, noise):
+    """The variance within groups over that between them. A family lists the size and mean of each of its groups."""
+    excess = exposure = 0
+    for family in families:
+        sizes, means = np.array(family).T
+        excess += sizes @ (means - np.average(means, weights=sizes)) ** 2 - noise * (len(family) - 1)
+        exposure += sizes @ (1 - sizes / sizes.sum())
+    return max(noise * exposure / excess, 1) if excess > 0 else 1e9
+
+
+def pooled_by_hand(rows):
+    """Each row's quality, with its prior built from the other rows of its path and the other paths of its host."""
+    hosts, mean = defaultdict(lambda: defaultdict(list)), np.mean([row.verdict for row in rows])
+    for row in rows:
+        hosts[row.host][row.path].append(row.verdict)
+    every = [own for paths in hosts.values() for own in paths.values()]
+    noise = sum(len(own) * np.var(own) for own in every) / (len(rows) - len(every))
+    within = strength_of([[(len(own), np.mean(own)) for own in paths.values()] for paths in hosts.values()], noise)
+
+    def credited(paths):
+        sizes = [1 / (1 / len(own) + 1 / within) for own in paths]
+        return (sum(sizes), np.average([np.mean(own) for own in paths], weights=sizes)) if sizes else (0, mean)
+
+    between = strength_of([[credited(paths.values()) for paths in hosts.values()]], noise)
+    for row in rows:
+        size, level = credited([own for path, own in hosts[row.host].items() if path != row.path])
+        of_host, own = np.average([level, mean], weights=[size, between]), hosts[row.host][row.path]
+        prior = (sum(own) - row.verdict + within * of_host) / (len(own) - 1 + within)
+        yield sigmoid(row.logit + logit(np.clip(prior, 0.01, 0.99)) - logit(mean))
+
+
+def test_pooling_over_the_sites_of_pages_matches_plain_numpy(spark):
+    pages = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", "pages")
+    draw = random.Random(8)
+    levels = defaultdict(lambda: draw.gauss(0, 1))
+    # The verdicts are made up for the test, such that hosts and paths differ.
+    rows = [
+        (host, path, float(draw.random() < sigmoid(levels[host] + levels[host, path])), draw.gauss(0, 1))
+        for host, path in with_site(pages).orderBy("page_id").select("host", "path").collect()
+    ]
+    pooled = pool_by_site(spark.createDataFrame(rows, "host string, path string, verdict double, logit double"))
+    pooled = pooled.collect()
+    assert [row.quality for row in pooled] == pytest.approx(list(pooled_by_hand(pooled)))
+    assert np.mean([(row.quality > 0.5) != (row.logit > 0) for row in pooled]) > 0.1
+
+
 def judged(spark, rows):
     frame = spark.createDataFrame(rows, "host string, path string, verdict double")
     return pool_by_site(frame.withColumn("logit", F.lit(0.0)))
