@@ -93,21 +93,23 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda bound: F.aggregate(F.filter(reaches, lambda reach: reach < F.size(bound)), bound, widen))
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, both_sides: bool = False) -> Column:
     """The leftmost non-overlapping matches of a pattern that never matches the empty string.
 
     Each has its ``start`` and exclusive ``end`` in code points, its ``value``, and ``before``: up to
-    ``CONTEXT_CHARS`` characters that lie between the previous match and this one.
+    ``CONTEXT_CHARS`` characters that lie between the previous match and this one. With ``both_sides`` it also has
+    ``after``, as many that lie before the next.
     """
 
     def located(values: Column, gaps: Column) -> Column:
         def match(end: Column, at: Column) -> Column:
-            return F.struct(
+            found = F.struct(
                 (end - F.length(values[at])).alias("start"),
                 end.alias("end"),
                 values[at].alias("value"),
                 F.substring(gaps[at], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"),
             )
+            return found.withField("after", F.substring(gaps[at + 1], 1, CONTEXT_CHARS)) if both_sides else found
 
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(running(strides, lambda earlier, own: earlier + own), match)

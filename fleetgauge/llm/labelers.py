@@ -26,6 +26,7 @@ IMPERSONAL_WORDS = """
 """
 TOP_DOMAINS = "at be ca ch com de edu es eu fr gov info io mx net org uk us"
 STREET_WORDS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way"
+STREET_ENDINGS = "allee gasse platz strasse straße weg"
 
 # Context: words that come before a name, and words that announce a number which is not about a person.
 NAME_CUES = "Contact Dear Doctor Dr Frau Hello Herr Hi Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
@@ -88,6 +89,8 @@ _MAIL_CUE = _any_of("contact correo courriel email mail mailto write")
 _PHONE_CUE = _any_of("call cell fax mobile phone tel telefon teléfono téléphone")
 _SPELLED_AT = r"(?: ?[\[(]at[\])] ?)"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?|\.)"
+_NUMBER_AND_STREET = rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}} {_any_of(STREET_WORDS)}"
+_STREET_AND_NUMBER = rf"\p{{Lu}}\p{{Ll}}++(?= [0-9])(?<={'|'.join(STREET_ENDINGS.split())}) [0-9]{{1,3}}[a-z]?(?!\w)"
 
 KINDS = (
     Kind(
@@ -164,10 +167,10 @@ KINDS = (
     ),
     Kind(
         "address",
-        rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}} {_any_of(STREET_WORDS)}",
+        f"{_NUMBER_AND_STREET}|{_STREET_AND_NUMBER}",
         base_rate=0.25,
-        cue=_any_of("address home live lives living resides"),
-        listed=rf"{_any_of('avenue boulevard lane road street')}$",
+        cue=_any_of("address home live lives living resides wohnhaft wohnt"),
+        listed=rf"{_any_of('avenue boulevard lane road street')}$|(?:gasse|strasse|straße) [0-9]",
     ),
     Kind(
         "name",

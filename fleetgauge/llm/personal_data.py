@@ -2,7 +2,8 @@
 
 Patterns propose candidates, and the labelers vote on each. Spark counts how often every combination of votes occurs in
 the corpus. From those counts, expectation-maximisation estimates how reliable each labeler is, which turns the votes
-into soft labels; a logistic span classifier is trained on them and applied as a column expression.
+into soft labels. The span classifier is trained on them and applied as a column expression: a logistic model of the
+votes, to which the words around a candidate and its spelling add their own evidence (``span_clues``).
 
 The texts are read once, by built-in functions. The table of counts has at most
 ``len(KINDS) * 3 ** len(LABELERS) * 2 ** len(TRAITS)`` rows, whatever the size of the corpus.
@@ -18,6 +19,7 @@ from fleetgauge.llm.corpus import texts_of
 from fleetgauge.llm.expressions import ends_so_far, let, literal, matches
 from fleetgauge.llm.labelers import KINDS, LABELERS, TRAITS, Kind
 from fleetgauge.llm.logistic import fit_logistic, logit, sigmoid
+from fleetgauge.llm.span_clues import clue_evidence, clues_of, weigh_clues
 from fleetgauge.sources.workspace import checkpointed
 
 # Before the corpus is seen, a labeler is believed to be right this often, on the strength of so many votes.
@@ -29,17 +31,26 @@ RIDGE = 0.02
 
 @dataclass(frozen=True)
 class SpanModel:
-    """Per kind: each labeler's reliability, and the classifier's weights for a constant, the votes and the traits."""
+    """Per kind: each labeler's reliability, and the classifier's weights for a constant, the votes and the traits.
+
+    ``clue_weights`` is a stored table of one row, which serves all kinds.
+    """
 
     reliabilities: dict[str, dict[str, float]]
     weights: dict[str, list[float]]
+    clue_weights: DataFrame
+
+
+def _vote_evidence(candidate: Column, weights: dict[str, list[float]]) -> Column:
+    """The log odds by votes and traits. Null for a kind that the training corpus did not hold."""
+    of_kind = literal(weights, "map<string,array<double>>")[candidate["kind"]]
+    features = F.concat(F.array(F.lit(1)), candidate["votes"], candidate["traits"])
+    terms = F.zip_with(of_kind, features, lambda weight, feature: weight * feature)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
 
-    def probability(self, candidate: Column) -> Column:
-        """Null for a kind that the training corpus did not hold."""
-        weights = literal(self.weights, "map<string,array<double>>")[candidate["kind"]]
-        features = F.concat(F.array(F.lit(1)), candidate["votes"], candidate["traits"])
-        terms = F.zip_with(weights, features, lambda weight, feature: weight * feature)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _candidates_of(kind: Kind, text: Column) -> Column:
@@ -52,14 +63,20 @@ def _candidates_of(kind: Kind, text: Column) -> Column:
             (F.lit(kind.decisive) & passes).alias("base"),
             F.array(*(labeler(kind, match) for labeler in LABELERS.values())).alias("votes"),
             F.array(*(trait(match).cast("int") for trait in TRAITS.values())).alias("traits"),
+            match.alias("match"),
         )
 
-    return F.transform(F.filter(matches(text, kind.pattern), lambda match: match["value"].rlike(kind.plausible)), voted)
+    found = matches(text, kind.pattern, both_sides=True)
+    return F.transform(F.filter(found, lambda match: match["value"].rlike(kind.plausible)), voted)
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and its ``candidates``, with their votes and traits but without their text."""
-    candidates = F.concat(*(_candidates_of(kind, F.col("text")) for kind in KINDS))
+    """Each row's ``doc_id`` and its ``candidates``, with their votes, traits and clues but without their text."""
+
+    def with_clues(candidate: Column) -> Column:
+        return candidate.withField("clues", clues_of(candidate["kind"], candidate["match"])).dropFields("match")
+
+    candidates = F.transform(F.concat(*(_candidates_of(kind, F.col("text")) for kind in KINDS)), with_clues)
     return texts_of(documents).select("doc_id", candidates.alias("candidates"))
 
 
@@ -93,7 +110,10 @@ def train_span_model(candidates: DataFrame) -> SpanModel:
             features = np.column_stack([np.ones(len(rows)), votes, traits])
             reliabilities[kind.name] = dict(zip(LABELERS, reliability.tolist()))
             weights[kind.name] = fit_logistic(features, soft_labels, counts, RIDGE).tolist()
-    return SpanModel(reliabilities, weights)
+    each = candidates.select(F.explode("candidates").alias("candidate"))
+    voted = each.where(F.exists("candidate.votes", lambda vote: vote != 0))
+    personal = _probability(_vote_evidence(F.col("candidate"), weights)).alias("personal")
+    return SpanModel(reliabilities, weights, checkpointed(weigh_clues(voted.select("candidate.*", personal))))
 
 
 def _without_nested(spans: Column) -> Column:
@@ -113,13 +133,16 @@ def _without_nested(spans: Column) -> Column:
 def classify_spans(candidates: DataFrame, model: SpanModel, threshold: float = 0.5) -> DataFrame:
     """Keep the base spans, and the other candidates that the model holds more likely than ``threshold``."""
 
-    def scored(candidate: Column) -> Column:
-        return candidate.withField("probability", model.probability(candidate)).dropFields("votes", "traits")
+    def scored(candidate: Column, clue_weights: Column) -> Column:
+        log_odds = _vote_evidence(candidate, model.weights) + clue_evidence(candidate["clues"], clue_weights)
+        return candidate.withField("probability", _probability(log_odds)).dropFields("votes", "traits", "clues")
 
-    accepted = F.filter(
-        F.transform("candidates", scored), lambda span: span["base"] | (span["probability"] > threshold)
-    )
-    return candidates.select("doc_id", _without_nested(accepted).alias("spans"))
+    def accepted(clue_weights: Column) -> Column:
+        spans = F.transform("candidates", lambda candidate: scored(candidate, clue_weights))
+        return F.filter(spans, lambda span: span["base"] | (span["probability"] > threshold))
+
+    weighed = candidates.withColumn("clue_weights", model.clue_weights.scalar())
+    return weighed.select("doc_id", _without_nested(let(F.col("clue_weights"), accepted)).alias("spans"))
 
 
 def find_personal_data(documents: DataFrame, threshold: float = 0.5) -> DataFrame:

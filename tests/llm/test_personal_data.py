@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm import queries
 from fleetgauge.llm.expressions import redacted
-from fleetgauge.llm.personal_data import estimate_reliabilities, find_personal_data
+from fleetgauge.llm.labelers import FAMILY_NAMES, GIVEN_NAMES
+from fleetgauge.llm.personal_data import (
+    classify_spans,
+    estimate_reliabilities,
+    find_candidates,
+    find_personal_data,
+    train_span_model,
+)
 from tests.llm.corpora import Corpus, by_id, documents_of, sha256
 
 
@@ -76,6 +83,7 @@ def test_the_classifier_adds_what_the_labelers_support(spark):
         "Code DE00 3704 0044 0532 0130 00.": None,
         "Write to jo [at] example [dot] org now": "Write to # now",
         "He lives at 12 Elm Street today": "He lives at # today",
+        "Sie wohnt in der Hauptstraße 12, oben": "Sie wohnt in der #, oben",
         "See the General Public License, Blue Whale and Anna Anna Anna": None,
         "Invoice 4111111111111112, version 1.2.3.400": None,
     }
@@ -91,3 +99,37 @@ def test_reliabilities_are_recovered_without_labels():
     truth = np.where(draw.random((50_000, 1)) < 0.3, 1, -1)
     votes = np.where(draw.random((50_000, 4)) < reliability, truth, -truth) * (draw.random((50_000, 4)) < 0.6)
     assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(reliability, abs=0.02)
+
+
+AROUND_PEOPLE = ["we spoke with", "a letter from", "my colleague", "and then"], ["said so", "who agreed", "smiled", "."]
+AROUND_THINGS = ["we stayed at", "shares of", "the road to", "and then"], ["which closed", "reopened", "was sold", "."]
+
+
+def mentions(seed, count, listed_share):
+    """Texts that each name a person or a thing, with the person's span. Unlisted ones are spelled alike for both."""
+    draw = random.Random(seed)
+    for _ in range(count):
+        is_person, words = draw.random() < 0.5, ["".join(draw.choices("aeioubdgklmnprst", k=7)) for _ in range(2)]
+        if draw.random() < listed_share:
+            lists = (GIVEN_NAMES, FAMILY_NAMES) if is_person else (words[0], "bank hotel museum")
+            words = [draw.choice(listed.split()) for listed in lists]
+        before, after = map(draw.choice, AROUND_PEOPLE if is_person else AROUND_THINGS)
+        name, start = " ".join(words).title(), len(before) + 1
+        yield f"{before} {name} {after}", (start, start + len(name)) if is_person else None
+
+
+def test_unlisted_names_are_learned_from_the_context_of_listed_ones(spark):
+    training = documents_of(spark, (text for text, _ in mentions(1, 2000, listed_share=0.3)))
+    texts, truth = zip(*mentions(2, 1000, listed_share=0))
+    spans = classify_spans(find_candidates(documents_of(spark, texts)), train_span_model(find_candidates(training)))
+    found = {(doc_id, span.start, span.end) for doc_id, own in by_id(spans, "spans").items() for span in own}
+    people = {(doc_id, *span) for doc_id, span in enumerate(truth) if span}
+    precision, recall = len(found & people) / len(found), len(found & people) / len(people)
+    assert precision >= 0.97
+    assert recall >= 0.9
+
+
+def test_copies_of_one_passage_teach_nothing(spark):
+    texts = ["and then John Smith left"] * 500 + ["at Grand Hotel today", "and then Blue Whale left"]
+    kinds = by_id(find_personal_data(documents_of(spark, texts)), "spans.kind")
+    assert [kinds[0], kinds[500], kinds[501]] == [["name"], [], []]
