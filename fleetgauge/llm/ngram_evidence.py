@@ -7,12 +7,14 @@ classifier fitted to this evidence trusts it only as far as it holds for new tex
 The counts have at most ``len(VIEWS) * BUCKETS`` rows and the weights take 6 MB, whatever the size of the corpus.
 """
 
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.expressions import find_all, let, window_hashes
+from fleetgauge.llm.arrays import gram_hashes, run_starts, scrambled
 from fleetgauge.operators.skew import broadcast_if_few
 
 # What n-grams are made of, and how long they are. Shapes recur even where the words are all new.
@@ -21,30 +23,46 @@ BUCKETS = 1 << 17
 FOLDS = 4
 # Every bucket starts with so many texts, good and bad in their overall shares. One that no text holds says nothing.
 PRIOR_TEXTS = 4.0
-# Marks are tokens of their own, so that pairs show how sentences end and begin.
-TOKEN = r"[\p{L}\p{M}\p{N}]++|\S"
 
 
 def _fold(text: Column) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(FOLDS)).cast("int")
 
 
-def _shape(token: Column) -> Column:
-    """``A`` or ``a`` by the case of a word's first letter, and else the first character itself."""
-    first = F.substring(token, 1, 1)
-    return F.when(first != F.upper(first), "a").when(first != F.lower(first), "A").otherwise(first)
+def _shape(character: str) -> str:
+    """``A`` for a capital, ``a`` for another letter or an accent, ``0`` for a digit, a blank for any space."""
+    category = unicodedata.category(character)
+    if category[0] in "LM":
+        return "A" if category in ("Lu", "Lt") else "a"
+    return "0" if category[0] == "N" else " " if character.isspace() else character
+
+
+# The shapes of the basic plane's code points. Those beyond it are marks, like its last.
+_SHAPES = np.array([ord(_shape(chr(point))) for point in range(1 << 16)], np.uint16)
+_IN_WORDS = np.isin(_SHAPES, list(b"Aa0"))
 
 
-def _buckets(text: Column) -> Column:
-    """For each view, the distinct buckets of a text's n-grams. Each view has a range of its own."""
+def _tokens(text: str) -> dict[str, np.ndarray]:
+    """Each token's hash and first shape. Marks are tokens too, so that n-grams show how sentences end and begin."""
+    points = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
+    shapes, in_word = _SHAPES.take(points[1:], mode="clip"), _IN_WORDS.take(points, mode="clip")
+    goes_on, is_seen = in_word[1:] & in_word[:-1], shapes != ord(" ")
+    starts = np.flatnonzero(is_seen & ~goes_on)
+    # A token's hash is the sum of those of its pairs of characters.
+    pairs = scrambled((points[:-1] * goes_on).astype(np.uint64) << 32 | points[1:]) * is_seen
+    return {"tokens": np.add.reduceat(pairs, starts), "shapes": shapes[starts].astype(np.uint64)}
 
-    def in_view(place: int, tokens: Column) -> Column:
-        unit, width = VIEWS[place]
-        grams = window_hashes(F.transform(tokens, _shape) if unit == "shapes" else tokens, width)
-        buckets = F.transform(grams, lambda gram: F.pmod(gram, F.lit(BUCKETS)).cast("int") + place * BUCKETS)
-        return F.array_distinct(buckets)
 
-    return let(find_all(text, TOKEN), lambda tokens: F.array(*(in_view(place, tokens) for place in range(len(VIEWS)))))
+def buckets_of(text: str) -> np.ndarray:
+    """The distinct buckets of a text's n-grams, in order. Each view has a range of its own."""
+    units = _tokens(text)
+    views = (scrambled(gram_hashes(units[unit], width)) & (BUCKETS - 1) for unit, width in VIEWS)
+    buckets = np.sort(np.concatenate([own.astype(np.int32) + place * BUCKETS for place, own in enumerate(views)]))
+    return buckets[run_starts(buckets)]
+
+
+def _bucket_lists(texts: pa.Array) -> pa.Array:
+    return pa.array([buckets_of(text.as_py()) for text in texts], pa.list_(pa.int32()))
 
 
 def count_ngrams(texts: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -56,7 +74,7 @@ def count_ngrams(texts: DataFrame, labels: DataFrame) -> np.ndarray:
     text, cells = F.col("text"), range(2 * FOLDS)
     # The cell is taken before the explosion, or the text would be hashed again for each of its buckets.
     celled = distinct.select("text", (2 * _fold(text) + F.col("good").cast("int")).alias("cell"))
-    held = celled.select("cell", F.explode(F.flatten(_buckets(text))).alias("bucket"))
+    held = celled.select("cell", F.explode(F.arrow_udf(_bucket_lists, "array<int>")(text)).alias("bucket"))
     per_cell = (F.count_if(F.col("cell") == cell).alias(f"n{cell}") for cell in cells)
     sums = held.groupBy("bucket").agg(*per_cell).toArrow()
 
@@ -65,21 +83,26 @@ def count_ngrams(texts: DataFrame, labels: DataFrame) -> np.ndarray:
     return counts.reshape(FOLDS, 2, -1)
 
 
-def ngram_weights(counts: np.ndarray) -> pa.Array:
+def ngram_weights(counts: np.ndarray) -> np.ndarray:
     """For each fold and bucket, the log of how much likelier it is in the other folds' good texts than in their bad."""
     others = counts.sum(axis=0) - counts
     totals = others.sum(axis=2, keepdims=True) + 1
     shares = totals / totals.sum(axis=1, keepdims=True)
     likelihoods = np.log(others / shares + PRIOR_TEXTS)
-    return pa.array((likelihoods[:, 1] - likelihoods[:, 0]).ravel().astype(np.float32))
+    return (likelihoods[:, 1] - likelihoods[:, 0]).astype(np.float32)
+
 
+def ngram_evidence(spark: SparkSession, text: Column, weights: np.ndarray) -> Column:
+    """For each view, the mean weight of the text's buckets, or 0 if it has no such n-gram. No text may be null."""
+    shared = spark.sparkContext.broadcast(weights)
 
-def ngram_evidence(text: Column, weights: Column) -> Column:
-    """For each view, the mean weight of the text's buckets, or 0 if it has no such n-gram."""
+    def mean_weights(buckets: np.ndarray, fold: int) -> np.ndarray:
+        views = buckets // BUCKETS
+        totals = np.bincount(views, shared.value[fold, buckets], len(VIEWS))
+        return totals / np.maximum(np.bincount(views, minlength=len(VIEWS)), 1)
 
-    def mean_weight(buckets: Column, first: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + weights[first + bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1))
+    def judge(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        means = [mean_weights(buckets_of(own.as_py()), fold) for own, fold in zip(texts, folds.to_pylist())]
+        return pa.array(means, pa.list_(pa.float64()))
 
-    first_of_fold = _fold(text) * (len(VIEWS) * BUCKETS)
-    return let(first_of_fold, lambda first: F.transform(_buckets(text), lambda buckets: mean_weight(buckets, first)))
+    return F.arrow_udf(judge, "array<double>")(text, _fold(text))

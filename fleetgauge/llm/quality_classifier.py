@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import quality_labels, texts_of
-from fleetgauge.llm.expressions import find_all, let, with_constants
+from fleetgauge.llm.expressions import find_all, let
 from fleetgauge.llm.logistic import fit_logistic
 from fleetgauge.llm.ngram_evidence import count_ngrams, ngram_evidence, ngram_weights
 from fleetgauge.operators.skew import join_summary
@@ -142,14 +142,10 @@ def score_quality(
     every quality is 0.5.
     """
     sites = F.col(host).cast("string").alias("host"), F.col(path).cast("string").alias("path")
-    agreed, text = quality_labels(labels), F.col("text")
-    described = with_constants(
-        documents.select("doc_id", *sites, F.coalesce(text, F.lit("")).alias("text")),
-        "features",
-        [ngram_weights(count_ngrams(texts_of(documents), agreed))],
-        lambda weights: F.concat(_make_up(text), ngram_evidence(text, weights)),
-    )
-    rows = checkpointed(described.drop("text").join(agreed, "doc_id", "left"))
+    agreed, text = quality_labels(labels), F.coalesce("text", F.lit(""))
+    weights = ngram_weights(count_ngrams(texts_of(documents), agreed))
+    features = F.concat(_make_up(text), ngram_evidence(documents.sparkSession, text, weights))
+    rows = checkpointed(documents.select("doc_id", *sites, features.alias("features")).join(agreed, "doc_id", "left"))
     scored = rows.withColumn("logit", _text_logit(rows.where("good IS NOT NULL"), training_rows)).drop("features")
     text_quality = _sigmoid(F.col("logit"))
     pooled = pool_by_site(scored.withColumn("verdict", F.coalesce(F.col("good").cast("double"), text_quality)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import read_table
 from fleetgauge.llm.logistic import logit, sigmoid
+from fleetgauge.llm.ngram_evidence import BUCKETS, buckets_of
 from fleetgauge.llm.quality_classifier import pool_by_site, score_quality, with_site
 from tests.llm.corpora import by_id, documents_of, prose, table
 from tests.support import assert_rows
@@ -26,6 +27,15 @@ def test_accuracy_on_held_out_labels(spark, corpus, training_rows):
         assert sum(kept[doc_id] == quality for doc_id in held_out) >= least * len(held_out)
 
 
+@pytest.mark.parametrize(
+    ("text", "per_view"),
+    [("", [0, 0, 0]), (" \n", [0, 0, 0]), ("one", [1, 0, 0]), ("on no on no", [2, 2, 1]), ("Él va. 😀😀", [4, 4, 3])],
+)
+def test_distinct_words_pairs_and_shapes(text, per_view):
+    assert np.bincount(buckets_of(text) // BUCKETS, minlength=3).tolist() == per_view
+    assert buckets_of(text).tolist() == buckets_of(text.replace(" ", " \t") + "\n").tolist()
+
+
 def text_qualities(spark, texts, labels):
     rows = table("labels", ({"doc_id": doc_id, "quality": quality} for doc_id, quality in labels.items()))
     scored = score_quality(documents_of(spark, texts), spark.createDataFrame(rows), "source", "lang")
