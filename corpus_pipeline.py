@@ -3,6 +3,9 @@
 Every stage takes the documents that the one before it kept. The first three decide by ``doc_id``, so they drop rows
 without one and keep one row per id (``one_per_id``). All but the last pass every column on, whatever its name. An empty
 table stays empty, and texts of any length are read whole.
+
+Whatever reaches Python goes through ``in_small_batches``. The stages thus share one pool of workers on each executor,
+and none runs beside the idle workers of another.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +29,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80 percent of their five-word shingles. Wordless texts all stay."""
     docs = one_per_id(docs)
-    return without(docs, JaccardJoin(docs).groups().where("doc_id != component_id"))
+    return without(docs, JaccardJoin(in_small_batches(docs)).groups().where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of an item of the ``benchmark`` table. Null and empty texts stay."""
-    docs = one_per_id(docs)
-    return without(docs, find_leaks(in_small_batches(docs), read_table(spark, sf_dir, "benchmark")))
+    docs, benchmark = one_per_id(docs), read_table(spark, sf_dir, "benchmark")
+    return without(docs, find_leaks(in_small_batches(docs), in_small_batches(benchmark)))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a marker in place of every secret, and count ``n_chars`` again. Every row stays, and a null text is null."""
-    masked = redact_secrets(docs)
+    masked = redact_secrets(in_small_batches(docs))
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 

@@ -3,6 +3,7 @@ from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import queries
@@ -90,6 +91,16 @@ def test_small_batches_leave_the_session_alone_and_keep_a_size_that_it_names(spa
     assert session.conf.get(ARROW_BATCH_SETTING, None) is None
 
 
+def test_small_batches_follow_the_settings_of_the_session(spark, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path), "corpus.changed": "old", "corpus.dropped": "old"}
+    session = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, options)
+    in_small_batches(session.range(1))
+    session.conf.set("corpus.changed", "new")
+    session.conf.unset("corpus.dropped")
+    settings = in_small_batches(session.range(1)).sparkSession.conf
+    assert [settings.get(name, None) for name in options] == [str(tmp_path), "new", None]
+
+
 def test_the_tables_are_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, tmp_path):
     corpus = Corpus.write(tmp_path, documents=[{"doc_id": 1, "text": "word"}])
     plan = executed_plan(queries.byte_pair_round_trip(spark, corpus.folder))

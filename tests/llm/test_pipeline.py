@@ -1,3 +1,9 @@
+import os
+from unittest.mock import Mock
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fleetgauge.llm.byte_pairs import Vocabulary
 from tests.llm.brute_force import tokenizer
@@ -43,3 +49,18 @@ def test_every_stage_reads_very_long_texts_to_their_end(spark, tmp_path):
     encode = tokenizer(Vocabulary.load()).encode_ordinary
     expected = {at: (len(encode(text)), sha256(text)) for at, text in {0: f"{long[0]} [REDACTED]", 2: texts[2]}.items()}
     assert by_id(corpus_pipeline.run(spark, corpus.folder), "n_tokens", "decoded_sha256") == expected
+
+
+def test_all_stages_share_one_pool_of_python_workers(spark, tmp_path, monkeypatch):
+    names = "JaccardJoin", "find_leaks", "redact_secrets", "encode_documents"
+    operators = {name: Mock(wraps=getattr(corpus_pipeline, name)) for name in names}
+    for name, operator in operators.items():
+        monkeypatch.setattr(corpus_pipeline, name, operator)
+    corpus = Corpus.write(
+        tmp_path, documents=[{"doc_id": 1, "text": prose(1, 100)}], benchmark=[{"item_id": 1, "text": prose(2, 30)}]
+    )
+    assert corpus_pipeline.run(spark, corpus.folder).count() == 1
+    inputs = [each for operator in operators.values() for each in operator.call_args.args]
+    # The workers of a pool are forked by one process.
+    pool = F.udf(lambda: os.getppid(), "long")
+    assert len({rows.select(pool()).first() for rows in inputs if isinstance(rows, DataFrame)}) == 1
