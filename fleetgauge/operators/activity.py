@@ -52,14 +52,19 @@ def session_activity(telemetry: Telemetry, options: ActivityOptions = ActivityOp
     if "blocked_session_count" in wanted:
         rows = _with_followers(rows, graphs())
     if "additional_info" in wanted:
-        rows = _with_additional_info(rows, telemetry, options)
-    rows = _presented(rows, options, WithinSamples(telemetry.sessions, telemetry.requests))
+        rows = _with_additional_facts(rows, telemetry, options)
+    sources = [telemetry.sessions, telemetry.requests]
     if wanted & {"locks", "locks_part"}:
-        rows = _with_locks(rows, telemetry)
+        rows, sources = _with_locks(rows, telemetry), [*sources, telemetry.locks]
+    # Up to here the rows lie by session. They move twice more: to their samples, and to their texts.
+    rows = _with_layout(rows, options, WithinSamples(*sources))
     # Texts and plans join last, so that they are never shuffled once per row.
     if wanted & {"sql_text", "query_plan", "avg_elapsed_ms", "avg_duration"}:
         rows = _with_texts(rows, telemetry.batches, options)
-    rows = rows.select(*REQUEST, *selected)
+    # Values are spelled out only after the last shuffle, because words take more room than codes and numbers.
+    if "additional_info" in wanted:
+        rows = rows.withColumn("additional_info", _additional_info(telemetry))
+    rows = _formatted(rows, options).select(*REQUEST, *selected)
     return _nested_as_xml(rows) if options.nested == "xml" else rows
 
 
@@ -84,11 +89,12 @@ def _request_side(telemetry: Telemetry, options: ActivityOptions, wanted: set[st
         "waits": tasks.task_waits(),
         "blocking_session_id": F.when(is_blocked(), F.col("blocking_session_id")),
     }
-    requests = once_by_session(telemetry.requests.withColumns(derived).drop("database_id"), "request_id")
-    if "wait_info" not in wanted:
-        return requests
+    requests = telemetry.requests.withColumns(derived).drop("database_id")
     if options.tasks == "all":
-        return requests.withColumn("wait_info", tasks.wait_summary("waits"))
+        requests = requests.withColumn("wait_info", tasks.wait_summary("waits"))
+    requests = once_by_session(requests, "request_id")
+    if options.tasks == "all" or "wait_info" not in wanted:
+        return requests
     labels = request_top_wait(telemetry.requests, telemetry.polls).select(*REQUEST, "wait_info")
     return _with_request_value(requests, labels, "wait_info")
 
@@ -125,7 +131,11 @@ def _with_locks(rows: DataFrame, telemetry: Telemetry) -> DataFrame:
     """A row for each part of a request's lock document. The locks of an idle session are listed under request 0."""
     documents = lock_documents(telemetry.locks, telemetry.objects, telemetry.principals)
     parts = documents.withColumnsRenamed({"request_id": "holder", "part": "locks_part"})
-    return rows.withColumn("holder", or_zero("request_id")).join(parts, [*SESSION, "holder"], "left")
+    parts = parts.withColumnsRenamed({name: f"held_{name}" for name in SESSION})
+    same_session = [F.col(name) == F.col(f"held_{name}") for name in SESSION]
+    # An equality would make the request a key of the join, and the wide rows would be shuffled anew by it.
+    same_request = F.col("holder").between(or_zero("request_id"), or_zero("request_id"))
+    return rows.join(parts, [*same_session, same_request], "left").select(*rows.columns, "locks_part", "locks")
 
 
 def _with_followers(rows: DataFrame, graphs: Graphs) -> DataFrame:
@@ -133,40 +143,60 @@ def _with_followers(rows: DataFrame, graphs: Graphs) -> DataFrame:
     return rows.join(counts, SESSION, "left").withColumn("blocked_session_count", or_zero("followers"))
 
 
-def _with_additional_info(rows: DataFrame, telemetry: Telemetry, options: ActivityOptions) -> DataFrame:
+def _with_additional_facts(rows: DataFrame, telemetry: Telemetry, options: ActivityOptions) -> DataFrame:
+    """Add what ``_additional_info`` reads from other tables."""
     waits = lock_wait_details(telemetry.requests, telemetry.objects).where(F.lit(options.tasks == "all"))
     first_wait = F.min_by(F.struct(*waits.drop(*REQUEST, "task_id").columns), "task_id").alias("block_info")
     jobs = agent_job_sessions(telemetry.sessions, telemetry.jobs).where("job_id IS NOT NULL")
     jobs = jobs.select(*SESSION, F.struct("job_id", "job_name", "step_id", "step_name").alias("agent_job"))
-    command = F.col("command").alias("command_type")
-    further = once_by_session(telemetry.options)
-    settings = *decoded_settings(), *further.drop(*SESSION).columns
-    info = F.struct(*settings, command, "sql_handle", "plan_handle", "agent_job", "block_info")
     return (
         _with_request_value(rows, waits.groupBy(REQUEST).agg(first_wait), "block_info")
         .join(jobs, SESSION, "left")
-        .join(further, SESSION, "left")
-        .withColumn("additional_info", info)
+        .join(once_by_session(telemetry.options), SESSION, "left")
     )
 
 
-def _presented(rows: DataFrame, options: ActivityOptions, samples: WithinSamples) -> DataFrame:
-    """Number each sample's rows by their raw values, and then format them."""
+def _additional_info(telemetry: Telemetry) -> Column:
+    command = F.col("command").alias("command_type")
+    settings = *decoded_settings(), *telemetry.options.drop(*SESSION).columns
+    return F.struct(*settings, command, "sql_handle", "plan_handle", "agent_job", "block_info")
+
+
+def _padded_columns(options: ActivityOptions) -> list[str]:
+    return [name for name in options.selected_columns() if name in FORMATTED_NUMBERS and options.output == "padded"]
+
+
+def _with_layout(rows: DataFrame, options: ActivityOptions, samples: WithinSamples) -> DataFrame:
+    """Number each sample's rows by their raw values, and add its ``widths``: of the days, then of padded columns."""
     selected = options.selected_columns()
     if "position" in selected:
         order = [F.desc(name) if descending else F.asc(name) for name, descending in options.sort_columns().items()]
-        rows = samples.with_position(rows, [*order, "session_id", "request_id"])
+        order += ["session_id", "request_id"]
+        if "locks_part" in rows.columns:
+            rows = samples.with_shared_position(rows, order, "locks_part")
+        else:
+            rows = samples.with_position(rows, order)
     if "session_number" in selected:
         rows = samples.with_session_number(rows)
     if options.output == "raw":
         return rows
 
-    numbers = {name: F.format_number(name, FORMATTED_NUMBERS[name]) for name in selected if name in FORMATTED_NUMBERS}
-    to_pad = list(numbers) if options.output == "padded" else []
-    widths = {"day_width": times.day_digits("elapsed_ms"), **{f"{name}_width": F.length(name) for name in to_pad}}
-    texts = {name: F.lpad(name, F.col(f"{name}_width"), F.lit(" ")) for name in to_pad}
-    texts["duration"] = times.duration_text("elapsed_ms", F.col("day_width"))
-    return samples.with_maxima(rows.withColumns(numbers), widths).withColumns(texts)
+    lengths = {f"{name}_width": F.length(_number_text(name)) for name in _padded_columns(options)}
+    widths = {"day_width": times.day_digits("elapsed_ms"), **lengths}
+    return samples.with_maxima(rows, widths).withColumn("widths", F.array(*widths).cast("array<smallint>"))
+
+
+def _number_text(name: str) -> Column:
+    return F.format_number(name, FORMATTED_NUMBERS[name])
+
+
+def _formatted(rows: DataFrame, options: ActivityOptions) -> DataFrame:
+    if options.output == "raw":
+        return rows
+    texts = {name: _number_text(name) for name in options.selected_columns() if name in FORMATTED_NUMBERS}
+    for place, name in enumerate(_padded_columns(options), 1):
+        texts[name] = F.lpad(texts[name], F.get("widths", place), F.lit(" "))
+    return rows.withColumns({**texts, "duration": times.duration_text("elapsed_ms", F.get("widths", 0))})
 
 
 def _sql_text(kind: str) -> Column:

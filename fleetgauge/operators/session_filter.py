@@ -11,7 +11,8 @@ from fleetgauge.functions.text import equals_any_case, fits_pattern, folded_rege
 from fleetgauge.keys import SAMPLE, SESSION
 from fleetgauge.operators.blockers import waits_for
 from fleetgauge.operators.graph import Graphs
-from fleetgauge.operators.skew import broadcast_if_few
+from fleetgauge.operators.skew import BROADCAST_ROWS, probably_among
+from fleetgauge.sources.workspace import checkpointed
 
 FILTER_COLUMNS = {
     "session": "session_id",
@@ -95,7 +96,11 @@ def with_blockers(sessions: DataFrame, graphs: Graphs, chosen: SessionFilter) ->
     through a session without a row.
     """
     reached = graphs.where("has_row").reach()
-    added = broadcast_if_few(reached.selectExpr(*SAMPLE, "node AS session_id", "distance"))
+    added = checkpointed(reached.selectExpr(*SAMPLE, "node AS session_id", "distance"))
+    if added.count() <= BROADCAST_ROWS:
+        added = F.broadcast(added)
+    else:
+        sessions = probably_among(sessions, added.select(SESSION), also=chosen.condition())
     distance = F.when(chosen.condition(), 0).otherwise(F.col("distance"))
     return sessions.join(added, SESSION, "left").withColumn("distance", distance).where("distance IS NOT NULL")
 

@@ -200,3 +200,26 @@ def test_features_without_columns_read_nothing(spark, busy_server):
         path.split("/")[-2] for path in activity.session_activity_all_options(spark, busy_server, options).inputFiles()
     }
     assert read == {"session_samples.parquet", "request_samples.parquet"}
+
+
+@pytest.mark.parametrize("window_rows", [5, 100])
+def test_the_parts_of_a_lock_document_share_their_request_and_position(spark, landing, monkeypatch, window_rows):
+    monkeypatch.setattr("fleetgauge.operators.locks.ENTRIES_PER_PART", 2)
+    monkeypatch.setattr("fleetgauge.operators.samples.WINDOW_ROWS", window_rows)
+    many = [rows.lock("APPLICATION", f"app{number}", session_id=1, request_id=1) for number in range(5)]
+    folder = landing.land(
+        session_samples=[session(1), session(2)],
+        request_samples=[request(1), request(1, request_id=1), request(2)],
+        lock_samples=[*many, rows.lock("DATABASE", session_id=2)],
+    )
+    options = ActivityOptions(add_blockers=False, locks=True, columns="[locks_part][position]", sort="[session_id]")
+    expected = [(1, 0, None, 1), (1, 1, 1, 2), (1, 1, 2, 2), (1, 1, 3, 2), (2, 0, 1, 3)]
+    report = activity.session_activity_all_options(spark, folder, options)
+    assert_rows(report, "session_id request_id locks_part position", expected)
+
+
+def test_blockers_that_are_too_many_to_broadcast_are_all_added(spark, small_fleet, monkeypatch):
+    monkeypatch.setattr("fleetgauge.operators.session_filter.BROADCAST_ROWS", 0)
+    found = activity.filtered_sessions_with_blockers(spark, small_fleet.folder)
+    assert_matches_sql(found, small_fleet, activity_sql.FILTERED_SESSIONS_WITH_BLOCKERS)
+    assert not found.where("distance > 0").isEmpty()

@@ -84,6 +84,12 @@ def test_summaries_of_tasks_read_only_some_of_their_fields(plan_of, job):
     assert "pending_io_ms" not in plan_of(job)
 
 
+def test_the_full_activity_report_moves_no_rows_for_its_locks_and_none_once_formatted(plan_of):
+    plan = plan_of(activity.session_activity_all_options)
+    assert not re.search("Exchange .*(holder|request_id.*_slice)", plan)
+    assert not re.search("lpad|ReadCommitted", plan.partition("Exchange")[2])
+
+
 def test_bucketed_copies_are_joined_without_a_shuffle(spark, small_fleet, store, plan_of):
     counts = layout.bucket_samples(spark, small_fleet.folder, store, buckets=4)
     assert_rows(counts, "table_name row_count", [(name, len(small_fleet.rows(name))) for name in SESSION_TABLES])

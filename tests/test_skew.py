@@ -98,3 +98,10 @@ def test_a_key_with_many_rows_on_both_sides_is_spread_though_it_is_small(spark):
     ).collect()
     assert bag(row[:2] for row in joined) == bag((user, right) for user in range(1, 5_000) for right in range(1, 20))
     assert len({row[-1] for row in joined}) > 3
+
+
+def test_thinning_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("int(id) AS id")
+    thinned = skew.probably_among(rows, spark.range(0, 20_000, 10), also=F.col("id") < 5)
+    kept, wanted = {row.id for row in thinned.collect()}, {*range(5), *range(0, 20_000, 10)}
+    assert wanted <= kept and len(kept - wanted) < 20
