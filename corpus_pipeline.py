@@ -5,7 +5,7 @@ without one and keep one row per id (``one_per_id``). All but the last pass ever
 table stays empty, and texts of any length are read whole.
 
 Whatever reaches Python goes through ``in_small_batches``. The stages thus share one pool of workers on each executor,
-and none runs beside the idle workers of another.
+and none runs beside the idle workers of another. No task needs more than one worker, so the pool holds one per core.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, none for a null or empty text, and a digest of what they decode to, for audits."""
     vocabulary = Vocabulary.load()
-    return vocabulary.decode(encode_documents(in_small_batches(docs), vocabulary)).select(
+    return vocabulary.decode(encode_documents(in_small_batches(docs), vocabulary, one_worker=True)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

@@ -1,5 +1,7 @@
 """Small numpy and Arrow helpers for code that runs in tasks."""
 
+import ctypes
+import platform
 from collections.abc import Sequence
 
 import numpy as np
@@ -50,4 +52,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 def release_memory() -> None:
     """A worker outlives its task, and its allocators would hold on to the most that they ever needed."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # numpy and Python take their memory from the C heap, which Arrow's call leaves alone.
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def tidied(result: pa.Table) -> pa.Table:
+    """The result of a large step, once the memory that went into making it is released."""
+    release_memory()
+    return result

@@ -2,8 +2,8 @@
 
 Spark folds the merges over the distinct words with higher-order functions, and decodes. Two Arrow steps around the
 fold keep the books: one finds and numbers the distinct words of a block of documents, and the other puts their ids
-back in the order of the texts. All of it runs in the task that reads the texts. A corpus-wide table of words would
-save some folds, but joining it back would shuffle every word of the corpus twice.
+back in the order of the texts. Nothing is shuffled. A corpus-wide table of words would save some folds, but joining it
+back would shuffle every word of the corpus twice.
 """
 
 import base64
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.arrays import release_memory
 from fleetgauge.llm.corpus import texts_of
 from fleetgauge.llm.expressions import let, literal, with_constants
+from fleetgauge.sources.workspace import checkpointed
 
 # The split pattern of the rank files, with its commonest case first.
 SPLIT_PATTERN = r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -319,12 +320,17 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES, one_worker: bool = False
+) -> DataFrame:
     """Each row's ``doc_id`` and token ``ids``; ``vocabulary.decode`` turns them back into the text's UTF-8 bytes.
 
     Every row gets a result, also a repeated one or one without an id. A null or empty text has no ids, and texts and
     words of any length are encoded whole. Letters and digits are those that the ``regex`` package knows.
     ``block_bytes`` trades memory for fewer folds, and never changes an id.
+
+    A task runs both Arrow steps at once, each in a Python worker of its own. ``one_worker`` trades disk for the memory
+    of the second: the words are folded now and kept in the shared folder, and the ids are put back by a later job.
     """
 
     def encoded(fold: Callable[[Column], Column]) -> Column:
@@ -335,4 +341,5 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, block_bytes:
         "doc_id long, numbers array<int>, n_known int, new_words array<array<int>>, ready_ids array<array<int>>",
     )
     folded = vocabulary.with_fold(numbered, "new_ids", encoded).select("doc_id", "numbers", "n_known", "new_ids")
-    return folded.mapInArrow(_spell_out, "doc_id long, ids array<int>")
+    # A checkpoint keeps every partition whole and in order, as the numbering needs. Files may be split when read again.
+    return (checkpointed(folded) if one_worker else folded).mapInArrow(_spell_out, "doc_id long, ids array<int>")

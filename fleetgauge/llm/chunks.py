@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.arrays import tidied
 from fleetgauge.llm.parcels import FAN_OUT, PARCELS, Post, opened
 
 CHUNK_BYTES = 8 << 20
@@ -88,11 +89,11 @@ class Chunks:
             keys, counts = np.unique(_shortened(keys_of(chunk), post.groups), return_counts=True)
             return post.parcels(_key_counts(keys.astype(np.uint32), counts), keys >> 32, chunk.number)
 
-        sent = self._groups.applyInArrow(lambda key, rows: send(key, rows), PARCELS)
+        sent = self._groups.applyInArrow(lambda key, rows: tidied(send(key, rows)), PARCELS)
         return post.answered(sent, partial(_add_up, post))
 
     def receive(self, mail: DataFrame, handle: Callable[[Chunk, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``handle`` on each chunk that has documents, with the forwarded parcels addressed to it."""
         post = self.post
         both = self._groups.cogroup(post.grouped(mail))
-        return both.applyInArrow(lambda key, rows, received: handle(Chunk.of(key, post, rows), received), schema)
+        return both.applyInArrow(lambda key, rows, own: tidied(handle(Chunk.of(key, post, rows), own)), schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from fleetgauge.llm.arrays import joined, run_starts
+from fleetgauge.llm.arrays import joined, run_starts, tidied
 
 FAN_OUT = 256
 GROUPS_PER_TASK = 2
@@ -87,7 +87,7 @@ class Post:
         return self.parcels(_unpacked(mail["payload"], np.dtype(f"V{width}")), targets, senders, hop)
 
     def _at_stops(self, mail: DataFrame, handle: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-        return self.grouped(mail).applyInArrow(lambda key, table: handle(key[0].as_py(), table), PARCELS)
+        return self.grouped(mail).applyInArrow(lambda key, table: tidied(handle(key[0].as_py(), table)), PARCELS)
 
     def forwarded(self, mail: DataFrame) -> DataFrame:
         """Take new parcels through all hops but the last, after which their ``stop`` is their target."""

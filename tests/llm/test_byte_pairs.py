@@ -10,7 +10,7 @@ from fleetgauge.llm import queries
 from fleetgauge.llm.byte_pairs import FOLDED_BYTES, Vocabulary, encode_documents
 from fleetgauge.llm.corpus import ARROW_BATCH_SETTING, in_small_batches
 from tests.llm.brute_force import tokenizer
-from tests.llm.corpora import Corpus, by_id, documents_of, sha256
+from tests.llm.corpora import Corpus, by_id, documents_of, prose, sha256
 from tests.support import executed_plan, spark_settings
 
 SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
@@ -106,3 +106,11 @@ def test_the_tables_are_neither_spelled_out_in_the_plan_nor_copied_into_rows(spa
     plan = executed_plan(queries.byte_pair_round_trip(spark, corpus.folder))
     assert len(plan) < 50_000
     assert "_constant_" not in plan
+
+
+def test_one_worker_gives_the_same_ids_over_many_blocks_and_partitions(spark):
+    session, vocabulary = spark.newSession(), Vocabulary.load()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    texts = ["", *(prose(seed, 30) for seed in range(200))]
+    encoded = encode_documents(documents_of(session, texts).repartition(3), vocabulary, 4000, one_worker=True)
+    assert by_id(encoded, "ids") == dict(enumerate(map(tokenizer(vocabulary).encode_ordinary, texts)))

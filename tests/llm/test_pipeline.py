@@ -1,11 +1,13 @@
 import os
 from unittest.mock import Mock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetgauge.llm.byte_pairs import Vocabulary
+from fleetgauge.llm.corpus import in_small_batches
 from tests.llm.brute_force import tokenizer
 from tests.llm.corpora import Corpus, by_id, prose, sha256
 
@@ -64,3 +66,15 @@ def test_all_stages_share_one_pool_of_python_workers(spark, tmp_path, monkeypatc
     # The workers of a pool are forked by one process.
     pool = F.udf(lambda: os.getppid(), "long")
     assert len({rows.select(pool()).first() for rows in inputs if isinstance(rows, DataFrame)}) == 1
+
+
+def test_tokenizing_takes_one_python_worker_per_task(spark):
+    def worker(batches):
+        return (pa.record_batch({"pid": [os.getpid()]}) for _ in batches)
+
+    session, text = spark.newSession(), prose(1, 100)
+    docs = session.range(0, 3, 1, 1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    ids = tokenizer(Vocabulary.load()).encode_ordinary(text)
+    assert by_id(corpus_pipeline.tokenize(session, docs, ""), "ids") == dict.fromkeys(range(3), ids)
+    # The idle workers of a pool take turns.
+    assert len({in_small_batches(docs).mapInArrow(worker, "pid long").collect()[0] for _ in range(4)}) == 1
