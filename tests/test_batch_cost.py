@@ -1,10 +1,12 @@
 """A micro-batch reads about as much from a store with ten times the samples per day."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from fleetgauge.sources.regions import MOST_STRETCHES, Region
 from fleetgauge.sources.store import Store
-from fleetgauge.streaming import blocking, connections, monitor, recorder, waits
+from fleetgauge.streaming import batches, blocking, connections, monitor, recorder, waits
 from tests.rows import at, batch, request, session, wait
 from tests.support import Landing, counting_rows_read, run_cases_ahead
 
@@ -54,6 +56,22 @@ def test_a_fresh_sample_and_a_row_two_days_late(rows_read, name, record_property
     assert 0 < from_many < 2 * from_few
 
 
+def test_the_collector_reads_the_plan_cache_once_per_batch(spark, landing, store):
+    cached = [batch(handle=f"h{number}") for number in range(5_000)]
+    landing.land(cached_batches=cached)
+    folder = land_samples(landing, [300])
+    read = counting_rows_read(spark, lambda: recorder.record_blocked_sessions(spark, folder, store))
+    assert len(cached) < read < 2 * len(cached)
+
+
+def test_the_collector_lists_the_touched_samples_once_and_only_for_stored_rows(spark, landing, store, monkeypatch):
+    monkeypatch.setattr(batches, "keys_of", listing := Mock(wraps=batches.keys_of))
+    recorder.record_blocked_sessions(spark, land_samples(landing, [300]), store)
+    assert listing.call_count == 0
+    recorder.record_blocked_sessions(spark, land_samples(landing, [360]), store)
+    assert listing.call_count == 1
+
+
 def test_a_region_joins_its_nearest_stretches(spark):
     rows = [(f"s{step}", at(60 * step**2)) for step in range(10, 60)]
     stretches = Region.of(spark.createDataFrame(rows, "server_name string, sampled_at timestamp_ntz")).stretches

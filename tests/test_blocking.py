@@ -1,9 +1,11 @@
 import csv
 import math
 
+from fleetgauge.operators.blocking_history import missing_batches
 from fleetgauge.plans import blocking
 from fleetgauge.plans.shared_sql import REQUESTS
-from fleetgauge.streaming.recorder import backfill_blocking_history
+from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.streaming.recorder import MISSING_BATCHES, backfill_blocking_history
 from tests.rows import at, batch, catalog_object, job, lock, partition, request, session, task, transaction
 from tests.support import assert_rows, bag, local_path
 
@@ -34,6 +36,29 @@ def test_history_holds_those_involved_and_idle_transactions(spark, landing):
     )
 
 
+def test_history_and_missing_batches_with_nulls_and_repeats(spark, landing, store):
+    requests = [
+        request(1, None, sql_handle="textless"),
+        request(2, 1, sql_handle=None),
+        request(3, 8, request_id=None),
+        request(4, 8, sql_handle="evicted"),
+        request(5, sql_handle="uninvolved"),
+        request(6, 8, sql_handle="sessionless"),
+        request(7, 8),
+        request(None, 8, sql_handle=""),
+    ]
+    folder = landing.land(
+        request_samples=requests * 2,
+        session_samples=[session(each, login_name=None, program_name=None) for each in (1, 2, 3, 4, 5, None)] * 2,
+        cached_batches=[batch("SELECT 1"), batch(None, "textless")] * 2,
+    )
+    history = backfill_blocking_history(spark, folder, store)
+    assert_rows(history, "session_id request_id statement", [(1, 0, None), (3, None, "SELECT 1")])
+    tables = Telemetry(spark, folder)
+    for missing in (MISSING_BATCHES.read(store), missing_batches(tables.requests, tables.batches)):
+        assert_rows(missing, "sql_handle", ["evicted", "sessionless", ""])
+
+
 def test_chains_start_at_active_or_idle_roots_only(spark, landing):
     deep = [request(number + 1, number) for number in range(100, 400)]
     rootless = [request(11, 12), request(12, 11), request(13, 12), request(21, 20), request(22, 21)]
