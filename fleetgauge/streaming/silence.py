silent_server_alerts: stop writing a file per task and day

Symptom: Much of the job's CPU went into writing tiny Parquet files and opening them again, and their number grew with the shuffle partitions.
Evidence: Spark turns adaptive execution off in a stream with state, which dropped the rebalance before the writes; on 0.013 GB, writing and rereading the log and its index took 21 of 38 JVM CPU seconds.
Fix: Each micro-batch is handled under the caller's own setting for adaptive execution, and the stream's setting is put back afterwards.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 989 -> 535 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 169 -> 149 MB; at 6 GB of input CPU 1451 -> 888 s, shuffle 0.87 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 1078 -> 495 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 185 MB.

@@ -16,7 +16,7 @@ from fleetgauge.operators.skew import broadcast_if_few
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import MergeTable
 from fleetgauge.sources.telemetry import DataDir, Telemetry
-from fleetgauge.streaming.batches import Arrivals, Pace, keep_settings, run_stream, tagged, take_in
+from fleetgauge.streaming.batches import Arrivals, Pace, Steps, keep_settings, run_stream, tagged, take_in
 from fleetgauge.streaming.blocking import sightings_log
 from fleetgauge.streaming.deadlines import overdue_samples
 from fleetgauge.streaming.intervals import hours_index, index_hours, touched_intervals
@@ -32,6 +32,8 @@ SIGHTINGS = sightings_log(SILENCES.name)
 SAMPLED_HOURS = hours_index(SILENCES.name)
 TABLES = (SILENCES, SIGHTINGS, SAMPLED_HOURS)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def _update_alerts(timeout_seconds: int, arrivals: Arrivals) -> None:
     closed, within = touched_intervals(SAMPLED_HOURS, SIGHTINGS, arrivals)
@@ -43,6 +45,20 @@ def _update_alerts(timeout_seconds: int, arrivals: Arrivals) -> None:
     SILENCES.merge(arrivals.store, fresh, stored, within)
 
 
+def _take_in(steps: Steps, store: Store, rows: DataFrame) -> None:
+    """Take a batch in under the caller's setting for adaptive execution, which Spark turns off in a stream with state.
+
+    Only the stream's own plan needs that, and it is fixed by now. Left off, every task writes a file for every day.
+    """
+    settings = rows.sparkSession.conf
+    for_stream = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, store.spark.conf.get(_ADAPTIVE))
+    try:
+        take_in([SIGHTINGS], steps, store, rows)
+    finally:
+        settings.set(_ADAPTIVE, for_stream)
+
+
 def silent_server_alerts(
     spark: SparkSession,
     data_dir: DataDir,
@@ -65,5 +81,5 @@ def silent_server_alerts(
     overdue = overdue_samples(sightings, timeout_seconds).withColumn("is_overdue", F.lit(True))
     both = tagged([(SIGHTINGS, sightings)]).unionByName(overdue, allowMissingColumns=True)
     steps = [partial(index_hours, SAMPLED_HOURS), partial(_update_alerts, timeout_seconds)]
-    run_stream(both, store, SILENCES.name, pace, partial(take_in, [SIGHTINGS], steps, store))
+    run_stream(both, store, SILENCES.name, pace, partial(_take_in, steps, store))
     return SILENCES.read(store)

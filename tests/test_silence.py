@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import MergeTable
 from fleetgauge.streaming.batches import Pace
-from fleetgauge.streaming.silence import SILENCES, silent_server_alerts
+from fleetgauge.streaming.silence import SAMPLED_HOURS, SIGHTINGS, SILENCES, silent_server_alerts
 from fleetgauge.streaming.silence_sql import SILENT_SERVER_ALERTS
 from tests.rows import at, request
 from tests.support import assert_matches_sql, assert_rows
@@ -66,3 +66,30 @@ def test_samples_in_any_order_give_the_same_alerts(spark, landing, store):
     alerts = silent_server_alerts(spark, landing.folder, store, Pace(batch_bytes=1))
     assert assert_matches_sql(alerts, landing, SILENT_SERVER_ALERTS) > 300
     assert alerts.where("resumed_at IS NULL").count() > 50
+
+
+def test_a_small_batch_adds_one_file_per_day_to_the_log_and_its_index(spark, landing, store):
+    rows = [request(2, 1, day * 86_400, server_name=f"s{server}") for server in range(40) for day in range(3)]
+    assert silent_server_alerts(spark, landing.land(request_samples=rows), store).count() == 80
+    assert [len(table.stored(store).inputFiles()) for table in (SIGHTINGS, SAMPLED_HOURS)] == [3, 3]
+
+
+def test_no_rows_null_values_and_repeats(spark, landing, store):
+    assert silent_server_alerts(spark, landing.land(request_samples=[]), store).isEmpty()
+    rows = [
+        request(2, 1, wait_time=None),
+        request(None, 1, 400),
+        request(2, None, 800),
+        request(3, 1, 1_200, wait_time=5),
+        request(4, 1, sampled_at=None),
+        request(2, 1, server_name=None),
+        request(2, 1, 60, server_name=""),
+        elsewhere(9_000),
+    ]
+    expected = [
+        ("alpha", at(0), at(300), 1, None, at(400), False),
+        ("alpha", at(1_200), at(1_500), 1, 5, None, None),
+        ("", at(60), at(360), 1, 0, None, None),
+    ]
+    alerts = silent_server_alerts(spark, landing.land(request_samples=rows * 2), store)
+    assert_rows(alerts, f"server_name {COLUMNS}", expected)
