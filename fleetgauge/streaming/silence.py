silent_server_alerts: raise timeouts without a neighbour search

Symptom: A micro-batch that held nothing but a few hundred timeouts read the log three times and the index of hours twice.
Evidence: It indexed hours and looked for neighbouring samples although it brought no sample; on 0.013 GB that search read 87,765 log rows twice for 235 timeouts.
Fix: A batch without samples goes straight to the alerts of its overdue samples, and reads the log once, within their minutes and servers.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 989 -> 535 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 169 -> 149 MB; at 6 GB of input CPU 1451 -> 888 s, shuffle 0.87 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 1078 -> 495 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 185 MB.

@@ -6,17 +6,18 @@ come, however late, are logged, and complete, change or withdraw the alerts on e
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.keys import SERVER
 from fleetgauge.operators.episodes import blocking_sightings
 from fleetgauge.operators.silences import TIMEOUT, silence_alerts
 from fleetgauge.operators.skew import broadcast_if_few
+from fleetgauge.parallel import together
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import MergeTable
 from fleetgauge.sources.telemetry import DataDir, Telemetry
-from fleetgauge.streaming.batches import Arrivals, Pace, Steps, keep_settings, run_stream, tagged, take_in
+from fleetgauge.streaming.batches import Arrivals, Pace, keep_settings, run_stream, tagged, take_in
 from fleetgauge.streaming.blocking import sightings_log
 from fleetgauge.streaming.deadlines import overdue_samples
 from fleetgauge.streaming.intervals import hours_index, index_hours, touched_intervals
@@ -35,17 +36,34 @@ TABLES = (SILENCES, SIGHTINGS, SAMPLED_HOURS)
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
-def _update_alerts(timeout_seconds: int, arrivals: Arrivals) -> None:
-    closed, within = touched_intervals(SAMPLED_HOURS, SIGHTINGS, arrivals)
-    ongoing = arrivals.rows.where("is_overdue").selectExpr(*SERVER, "sampled_at AS previous_at")
-    intervals = broadcast_if_few(closed.unionByName(ongoing, allowMissingColumns=True))
+def _ongoing(arrivals: Arrivals) -> DataFrame:
+    overdue = arrivals.rows.where("is_overdue")
+    return overdue.selectExpr(*SERVER, "sampled_at AS previous_at", "CAST(NULL AS timestamp_ntz) AS sampled_at")
+
+
+def _replace_alerts(timeout_seconds: int, arrivals: Arrivals, intervals: DataFrame, within: Column) -> None:
+    intervals = broadcast_if_few(intervals)
     fresh = silence_alerts(arrivals.known(SIGHTINGS, within), intervals, timeout_seconds)
     starts = intervals.withColumnRenamed("previous_at", "last_seen")
     stored = SILENCES.read(arrivals.store, within).join(starts, SILENCES.key, "left_semi")
     SILENCES.merge(arrivals.store, fresh, stored, within)
 
 
-def _take_in(steps: Steps, store: Store, rows: DataFrame) -> None:
+def _update_alerts(timeout_seconds: int, arrivals: Arrivals) -> None:
+    closed, within = touched_intervals(SAMPLED_HOURS, SIGHTINGS, arrivals)
+    _replace_alerts(timeout_seconds, arrivals, closed.unionByName(_ongoing(arrivals)), within)
+
+
+def _update_tables(timeout_seconds: int, arrivals: Arrivals) -> None:
+    """Timeouts often come in a batch of their own. It adds no sample, so no hour or closed interval changes."""
+    if arrivals.new(SIGHTINGS).isEmpty():
+        _replace_alerts(timeout_seconds, arrivals, _ongoing(arrivals), arrivals.region.condition())
+    else:
+        indexing = partial(index_hours, SAMPLED_HOURS, arrivals)
+        together(arrivals.store.spark, indexing, partial(_update_alerts, timeout_seconds, arrivals))
+
+
+def _take_in(timeout_seconds: int, store: Store, rows: DataFrame) -> None:
     """Take a batch in under the caller's setting for adaptive execution, which Spark turns off in a stream with state.
 
     Only the stream's own plan needs that, and it is fixed by now. Left off, every task writes a file for every day.
@@ -54,7 +72,7 @@ def _take_in(steps: Steps, store: Store, rows: DataFrame) -> None:
     for_stream = settings.get(_ADAPTIVE)
     settings.set(_ADAPTIVE, store.spark.conf.get(_ADAPTIVE))
     try:
-        take_in([SIGHTINGS], steps, store, rows)
+        take_in([SIGHTINGS], [partial(_update_tables, timeout_seconds)], store, rows)
     finally:
         settings.set(_ADAPTIVE, for_stream)
 
@@ -80,6 +98,5 @@ def silent_server_alerts(
     sightings = blocking_sightings(Telemetry(spark, data_dir).stream("request_samples", pace.batch_bytes))
     overdue = overdue_samples(sightings, timeout_seconds).withColumn("is_overdue", F.lit(True))
     both = tagged([(SIGHTINGS, sightings)]).unionByName(overdue, allowMissingColumns=True)
-    steps = [partial(index_hours, SAMPLED_HOURS), partial(_update_alerts, timeout_seconds)]
-    run_stream(both, store, SILENCES.name, pace, partial(_take_in, steps, store))
+    run_stream(both, store, SILENCES.name, pace, partial(_take_in, timeout_seconds, store))
     return SILENCES.read(store)

@@ -9,7 +9,7 @@ from fleetgauge.streaming.batches import Pace
 from fleetgauge.streaming.silence import SAMPLED_HOURS, SIGHTINGS, SILENCES, silent_server_alerts
 from fleetgauge.streaming.silence_sql import SILENT_SERVER_ALERTS
 from tests.rows import at, request
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, counting_rows_read
 from tests.test_streaming import random_timelines
 
 COLUMNS = "last_seen alert_at blocked_sessions max_wait_time resumed_at still_blocked"
@@ -74,6 +74,15 @@ def test_a_small_batch_adds_one_file_per_day_to_the_log_and_its_index(spark, lan
     assert [len(table.stored(store).inputFiles()) for table in (SIGHTINGS, SAMPLED_HOURS)] == [3, 3]
 
 
+def test_a_batch_of_timeouts_reads_the_overdue_samples_once(spark, landing, store):
+    blocked = [request(each, 1) for each in range(2, 5_002)]
+    folder = landing.land(request_samples=[*blocked, elsewhere(9_000)])
+    read = counting_rows_read(spark, lambda: silent_server_alerts(spark, folder, store))
+    assert_rows(SILENCES.read(store), COLUMNS, [(at(0), at(300), len(blocked), 0, None, None)])
+    # The stream itself reads each row twice: for the log and for the deadlines.
+    assert 3 * len(blocked) <= read < 4 * len(blocked)
+
+
 def test_no_rows_null_values_and_repeats(spark, landing, store):
     assert silent_server_alerts(spark, landing.land(request_samples=[]), store).isEmpty()
     rows = [
