silent_server_alerts: find neighbours from one row per sample

Symptom: Indexing hours and finding each sample's neighbours went over every request row of a micro-batch five times.
Evidence: Those passes need only server and time, yet four of them worked out the hour of every row; on 0.013 GB they took 3.1 of 13.5 JVM CPU seconds.
Fix: The batch's distinct samples are listed once, and both steps work from that list.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 989 -> 535 s, shuffle 0.12 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.33 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 169 -> 149 MB; at 6 GB of input CPU 1451 -> 888 s, shuffle 0.87 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 1 GB of input CPU 1078 -> 495 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 169 -> 185 MB.

@@ -49,8 +49,8 @@ def _replace_alerts(timeout_seconds: int, arrivals: Arrivals, intervals: DataFra
     SILENCES.merge(arrivals.store, fresh, stored, within)
 
 
-def _update_alerts(timeout_seconds: int, arrivals: Arrivals) -> None:
-    closed, within = touched_intervals(SAMPLED_HOURS, SIGHTINGS, arrivals)
+def _update_alerts(timeout_seconds: int, arrivals: Arrivals, samples: Arrivals) -> None:
+    closed, within = touched_intervals(SAMPLED_HOURS, SIGHTINGS, samples)
     _replace_alerts(timeout_seconds, arrivals, closed.unionByName(_ongoing(arrivals)), within)
 
 
@@ -59,8 +59,9 @@ def _update_tables(timeout_seconds: int, arrivals: Arrivals) -> None:
     if arrivals.new(SIGHTINGS).isEmpty():
         _replace_alerts(timeout_seconds, arrivals, _ongoing(arrivals), arrivals.region.condition())
     else:
-        indexing = partial(index_hours, SAMPLED_HOURS, arrivals)
-        together(arrivals.store.spark, indexing, partial(_update_alerts, timeout_seconds, arrivals))
+        samples = arrivals.samples_only()
+        indexing = partial(index_hours, SAMPLED_HOURS, samples)
+        together(arrivals.store.spark, indexing, partial(_update_alerts, timeout_seconds, arrivals, samples))
 
 
 def _take_in(timeout_seconds: int, store: Store, rows: DataFrame) -> None:

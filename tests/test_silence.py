@@ -1,10 +1,13 @@
 """Alerts for servers that fall silent. Every call of the job is a restart from what it has stored."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetgauge.sources.store import Store
 from fleetgauge.sources.tables import MergeTable
+from fleetgauge.streaming import silence
 from fleetgauge.streaming.batches import Pace
 from fleetgauge.streaming.silence import SAMPLED_HOURS, SIGHTINGS, SILENCES, silent_server_alerts
 from fleetgauge.streaming.silence_sql import SILENT_SERVER_ALERTS
@@ -83,6 +86,16 @@ def test_a_batch_of_timeouts_reads_the_overdue_samples_once(spark, landing, stor
     assert 3 * len(blocked) <= read < 4 * len(blocked)
 
 
+def test_hours_and_neighbours_are_found_from_one_row_per_sample(spark, landing, store, monkeypatch):
+    for name in ("index_hours", "touched_intervals"):
+        monkeypatch.setattr(silence, name, Mock(wraps=getattr(silence, name)))
+    rows = [request(each, 1, time) for each in range(2, 52) for time in (0, 400)]
+    alerts = silent_server_alerts(spark, landing.land(request_samples=rows), store)
+    assert_rows(alerts, COLUMNS, [(at(0), at(300), 50, 0, at(400), True)])
+    for step in (silence.index_hours, silence.touched_intervals):
+        assert_rows(step.call_args.args[-1].rows, "sampled_at", [at(0), at(400)])
+
+
 def test_no_rows_null_values_and_repeats(spark, landing, store):
     assert silent_server_alerts(spark, landing.land(request_samples=[]), store).isEmpty()
     rows = [
